@@ -1,0 +1,70 @@
+"""Output folders whose content is replaced all at once.
+
+Spark's overwrite mode deletes a folder before it writes, so a failed rerun leaves nothing, and a
+mistyped path destroys data. Here every run writes a new numbered subfolder, an *edition*, and
+marks it when done. Readers only see complete editions. A folder takes one writer at a time.
+"""
+
+import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from riskloom.errors import OutputNotFoundError
+from riskloom.sources.files import Location
+
+_PREFIX = "edition-"
+_MARKER = "_COMPLETE"
+
+
+@dataclass(frozen=True, order=True)
+class Edition:
+    """One run's output. The tag is the writer's own note on what it holds."""
+
+    number: int
+    tag: str
+    path: str
+
+    @classmethod
+    def at(cls, path: str) -> "Edition":
+        number, _, tag = posixpath.basename(path).removeprefix(_PREFIX).partition("-")
+        return cls(int(number), tag, path)
+
+
+@dataclass(frozen=True)
+class OutputFolder:
+    """A folder of editions. It is created when first written to."""
+
+    spark: SparkSession
+    path: str
+
+    def editions(self) -> list[Edition]:
+        """The complete editions, oldest first."""
+        markers = Location(self.spark, f"{self.path}/{_PREFIX}*/{_MARKER}").matches()
+        return sorted(Edition.at(posixpath.dirname(marker)) for marker in markers)
+
+    def current(self) -> str:
+        """The path of the newest complete edition."""
+        editions = self.editions()
+        if not editions:
+            raise OutputNotFoundError(f"nothing has been written to {self.path} yet")
+        return editions[-1].path
+
+    @contextmanager
+    def new_edition(self, tag: str = "") -> Iterator[str]:
+        """Give a fresh path to write to, and publish it if the block ends without an error."""
+        started = Location(self.spark, f"{self.path}/{_PREFIX}*").matches()
+        number = max((Edition.at(path).number for path in started), default=0) + 1
+        path = f"{self.path}/{_PREFIX}{number:06d}" + (f"-{tag}" if tag else "")
+        yield path
+        Location(self.spark, f"{path}/{_MARKER}").write_text("")
+
+
+def publish_table(df: DataFrame, folder: str) -> DataFrame:
+    """Write a table as the folder's next Parquet edition, and return it as stored."""
+    spark = df.sparkSession
+    with OutputFolder(spark, folder).new_edition() as path:
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

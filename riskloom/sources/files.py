@@ -1,0 +1,38 @@
+"""The few file operations that DataFrames don't offer, on any file system Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder on a local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
+    def matches(self) -> list[str]:
+        """The paths that match this location as a glob pattern, in order."""
+        found = self._fs.globStatus(self._path) or []
+        return sorted(status.getPath().toString() for status in found)
+
+    def write_text(self, text: str) -> None:
+        """Create a small file, and its folders. It is an error if the file exists."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()

@@ -1,0 +1,58 @@
+"""A stored table with one row per key, on plain Parquet."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from riskloom.sources.editions import Edition, OutputFolder
+
+_WHOLE = "whole"
+_CHANGES = "changes"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """Upserts write only the changed rows; reads take each key's newest row.
+
+    Writing the same rows again changes nothing, which makes retries safe. Every ``max_changes``
+    upserts the table is rewritten whole, so a read never merges more editions than that.
+    """
+
+    folder: OutputFolder
+    schema: StructType | str
+    keys: Sequence[str]
+    max_changes: int = 20
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert new keys and replace known ones. ``rows`` must hold each key once."""
+        with self.folder.new_edition(_CHANGES) as path:
+            rows.write.parquet(path)
+        if len(self._live_editions()) > self.max_changes:
+            with self.folder.new_edition(_WHOLE) as path:
+                self.read().write.parquet(path)
+
+    def read(self) -> DataFrame:
+        """The current rows; none if nothing was written yet."""
+        editions = self._live_editions()
+        if len(editions) <= 1:
+            return self._rows(*editions)
+        numbered = [self._rows(e).withColumn("_edition", F.lit(e.number)) for e in editions]
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_edition"))
+        return (
+            reduce(DataFrame.unionByName, numbered)
+            .withColumn("_age", F.row_number().over(newest_first))
+            .where("_age = 1")
+            .drop("_edition", "_age")
+        )
+
+    def _rows(self, *editions: Edition) -> DataFrame:
+        return self.folder.spark.read.schema(self.schema).parquet(*(e.path for e in editions))
+
+    def _live_editions(self) -> list[Edition]:
+        editions = self.folder.editions()
+        last_whole = max((e.number for e in editions if e.tag == _WHOLE), default=0)
+        return [edition for edition in editions if edition.number >= last_whole]

@@ -1,0 +1,53 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
+
+import atexit
+import shutil
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SETTING = "spark.checkpoint.dir"
+_setup_lock = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, which Spark then also checkpoints into.
+
+    Where it is unset, a local session gets a temporary folder that lasts as long as the process.
+    A cluster does not, because executors could not see that folder.
+    """
+    context = spark.sparkContext
+    with _setup_lock:
+        configured = spark.conf.get(_SETTING, None)
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(configured or _temporary_folder(context.master))
+        return configured or context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a table once, for several steps to read."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def stage(df: DataFrame, *partition_by: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, for readers that each need only part of it."""
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _temporary_folder(master: str) -> str:
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
+    folder = tempfile.mkdtemp(prefix="riskloom-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

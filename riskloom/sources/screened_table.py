@@ -1,0 +1,42 @@
+"""A stored table that keeps accepted and rejected rows in separate partitions.
+
+Both kinds go out in one write, so the input is parsed once and every row lands on exactly one side.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+
+def screened_writer(rows: DataFrame) -> DataFrameWriter | DataStreamWriter:
+    """A Parquet writer, batch or streaming, that sets rows with a ``reject_reason`` apart."""
+    status = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected")
+    rows = rows.withColumn("status", status)
+    writer = rows.writeStream if rows.isStreaming else rows.write
+    return writer.format("parquet").partitionBy("status")
+
+
+@dataclass(frozen=True)
+class ScreenedTable:
+    """Reads what :func:`screened_writer` wrote, with the columns that matter on each side."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    accepted_columns: Sequence[str]
+    rejected_columns: Sequence[str]
+
+    def accepted(self) -> DataFrame:
+        return self._side("accepted").select(*self.accepted_columns)
+
+    def rejected(self) -> DataFrame:
+        return self._side("rejected").select(*self.rejected_columns)
+
+    def _side(self, status: str) -> DataFrame:
+        # Read from the top: that is where a streaming sink lists the files it has committed.
+        schema = StructType(list(self.schema)).add("status", "string")
+        return self.spark.read.schema(schema).parquet(self.path).where(F.col("status") == status)
