@@ -20,7 +20,7 @@ class NotTrainableError(RiskloomError, ValueError):
 
 
 class ModelNotFoundError(RiskloomError, LookupError):
-    """No model version is registered in the requested stage."""
+    """The model store has no such run, or no version in the requested stage."""
 
 
 class OutputNotFoundError(RiskloomError, FileNotFoundError):

@@ -38,7 +38,8 @@ class GapFiller(Stage):
 
     def _fit(self, dataset: DataFrame) -> GapFillerModel:
         found = exact_quantiles(dataset, self.numeric, [0.5])
-        return GapFillerModel({name: median for name, [median] in found.items()}, [*self.categorical])
+        medians = {name: median for name, [median] in found.items()}
+        return GapFillerModel(medians, [*self.categorical])
 
 
 @dataclass

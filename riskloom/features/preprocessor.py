@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSlicer
@@ -14,6 +15,7 @@ from riskloom.features.selection import anova_scores, best_features
 from riskloom.features.stages import FittedStage, Stage
 from riskloom.operators.cleaning import require_columns
 from riskloom.operators.reshape import literal_table
+from riskloom.session import run_concurrently
 
 
 @dataclass
@@ -40,7 +42,7 @@ class PreprocessorModel(FittedStage):
         return len(self.scaler.means) + self.indicator_count
 
     def slot(self, column: str) -> Column:
-        """On transformed rows, the slot of a category's indicator; null for an unseen value."""
+        """On transformed rows, a category's slot before any selection; null if it is unseen."""
         index = F.col(f"{column}_index")
         return F.when(index < self.encoder.size(column), index + self._first_slots()[column])
 
@@ -53,7 +55,10 @@ class PreprocessorModel(FittedStage):
         names = literal_table(
             indicators.sparkSession, enumerate(self.scaler.means), "slot int, feature_name string"
         ).union(indicators.select(first_slot + F.col("index"), "feature_name"))
-        return names.where(F.col("slot").isin(self.kept_slots)) if self.kept_slots else names
+        if not self.kept_slots:
+            return names
+        kept_slot = F.array_position(F.lit(self.kept_slots), F.col("slot")).cast("int") - 1
+        return names.withColumn("slot", kept_slot).where("slot >= 0")
 
     def _first_slots(self) -> dict[str, int]:
         sizes = map(self.encoder.size, self.encoder.columns)
@@ -95,12 +100,19 @@ class Preprocessor(Stage):
 
     def _fit(self, dataset: DataFrame) -> PreprocessorModel:
         require_columns(dataset, [*self.numeric, *self.categorical])
-        filler = GapFiller(self.numeric, self.categorical).fit(dataset)
-        filled = filler.transform(dataset)
-        scaler = Standardizer(self.numeric).fit(filled)
-        model = PreprocessorModel(filler, scaler, CategoryEncoder(self.categorical).fit(dataset))
+        encoder = CategoryEncoder(self.categorical)
+        fits = [partial(self._fit_numbers, dataset), partial(encoder.fit, dataset)]
+        (filler, scaler), vocabularies = run_concurrently(dataset.sparkSession, fits)
+        model = PreprocessorModel(filler, scaler, vocabularies)
         if self.keep_best:
-            best = best_features(anova_scores(filled, self.numeric, self.categorical), self.keep_best)
-            kept = model.feature_names().join(best, F.col("feature_name") == F.col("feature"))
-            model.kept_slots = sorted(row.slot for row in kept.select("slot").collect())
+            model.kept_slots = self._best_slots(filler.transform(dataset), model.feature_names())
         return model
+
+    def _fit_numbers(self, dataset: DataFrame) -> tuple[GapFillerModel, StandardizerModel]:
+        filler = GapFiller(self.numeric, self.categorical).fit(dataset)
+        return filler, Standardizer(self.numeric).fit(filler.transform(dataset))
+
+    def _best_slots(self, filled: DataFrame, names: DataFrame) -> list[int]:
+        best = best_features(anova_scores(filled, self.numeric, self.categorical), self.keep_best)
+        kept = names.join(best, F.col("feature_name") == F.col("feature"), "semi")
+        return sorted(row.slot for row in kept.collect())

@@ -54,6 +54,26 @@ class WoeEncoder(Stage):
         return WoeEncoderModel(encoded, [c for c in self.columns if c not in encoded], weights)
 
 
+def information_value(
+    df: DataFrame, columns: Sequence[str], target: str, smoothing: float = 0.5
+) -> DataFrame:
+    """How strongly each column's weights of evidence separate the classes, as one figure.
+
+    Over the column's values it sums (g - b) * ln(g / b), where g and b are the value's shares of
+    the smoothed non-events and events. The shares each sum to 1, so the class totals drop out of
+    the logarithm and one aggregation is enough.
+    """
+    events, rows = F.col("events"), F.col("row_count")
+    woe = weight_of_evidence(events, rows, smoothing)
+    good, bad = rows - events + smoothing, events + smoothing
+    separation = F.sum(good * woe) / F.sum(good) - F.sum(bad * woe) / F.sum(bad)
+    return (
+        _event_counts(df, columns, target, "string")
+        .groupBy("feature")
+        .agg(F.count("*").alias("distinct_values"), separation.alias("information_value"))
+    )
+
+
 def monotonic_bins(
     df: DataFrame, columns: Sequence[str], target: str, max_bins: int = 20
 ) -> DataFrame:

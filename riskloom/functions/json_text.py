@@ -26,14 +26,14 @@ def unseal(decoded: Column, text: Column) -> Column:
     return F.when(intact, F.get(decoded, 0))
 
 
-def is_absent(value: Column) -> Column:
-    """Whether a decoded field was left out or is a JSON null."""
-    return value.isNull() | F.is_variant_null(value)
+def json_text(value: Column) -> Column:
+    """The content of a decoded string, or the JSON of any other value; null if absent or null."""
+    return value.try_cast("string")
 
 
-def json_string(value: Column) -> Column:
-    """The text of a decoded field, or null unless it is a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def is_json_string(value: Column) -> Column:
+    """Whether a decoded field is a JSON string."""
+    return F.schema_of_variant(value) == "STRING"
 
 
 def _seal(text: Column) -> Column:

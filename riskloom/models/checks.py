@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import NotTrainableError
-from riskloom.schema import LABEL
+from riskloom.operators.splits import ClassCounts, class_sizes
 
 
 def training_checks(customers: DataFrame, numeric: Sequence[str]) -> DataFrame:
     """One row: the number of classes, of null cells and of features with no value to fill from."""
     customer_count = F.count("*")
-    classes = sum((F.count_if(F.col(LABEL) == label) > 0).cast("int") for label in (0, 1))
+    classes = sum((size > 0).cast("int") for size in class_sizes())
     return customers.agg(
         customer_count.alias("customer_count"),
         classes.alias("class_count"),
@@ -21,15 +21,14 @@ def training_checks(customers: DataFrame, numeric: Sequence[str]) -> DataFrame:
     ).withColumn("passed", F.expr("class_count = 2 and empty_features = 0"))
 
 
-def require_trainable(customers: DataFrame, numeric: Sequence[str]) -> None:
-    """Raise ``NotTrainableError`` naming each of the :func:`training_checks` that fails."""
-    result = training_checks(customers, numeric).first()
+def require_trainable(customers: DataFrame, numeric: Sequence[str]) -> ClassCounts:
+    """The class sizes, or ``NotTrainableError`` naming each of the checks that fails."""
+    negatives, positives, *present = customers.agg(*class_sizes(), *map(F.count, numeric)).first()
     failures = []
-    if result.class_count < 2:
-        failures.append(f"the label has {result.class_count} of the two classes")
-    if result.empty_features:
-        present = customers.agg(*map(F.count, numeric)).first()
-        empty = [name for name, count in zip(numeric, present) if not count]
+    if not (negatives and positives):
+        failures.append("the label has fewer than two classes")
+    if empty := [name for name, count in zip(numeric, present) if not count]:
         failures.append(f"no customer has a value for {', '.join(empty)}")
     if failures:
         raise NotTrainableError(f"cannot train: {'; '.join(failures)}")
+    return ClassCounts(negatives, positives)

@@ -62,7 +62,7 @@ class RandomForest(Classifier):
 
     name: ClassVar[str] = "random_forest"
     trees: int = 100
-    max_depth: int = 30
+    max_depth: int = 20
     min_leaf_share: float = 0.001
     seed: int = 42
 

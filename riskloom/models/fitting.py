@@ -9,6 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from riskloom.features.numeric import Standardizer
 from riskloom.features.preprocessor import Preprocessor
 from riskloom.models.checks import require_trainable
 from riskloom.models.classifiers import Classifier
@@ -19,7 +20,7 @@ from riskloom.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """What a model sees: the ``preprocessing`` that builds ``features``, and the numbers it needs."""
+    """What a model sees: the ``preprocessing`` that builds its vector, and the numbers it uses."""
 
     numeric: Sequence[str]
     preprocessing: Estimator
@@ -48,8 +49,7 @@ class TrainingSet:
     @classmethod
     def prepare(cls, customers: DataFrame, features: FeatureSet) -> "TrainingSet":
         """Raises ``NotTrainableError`` for a single class or a feature that cannot be filled."""
-        require_trainable(customers, features.numeric)
-        counts = ClassCounts.of(customers)
+        counts = require_trainable(customers, features.numeric)
         preprocessing = features.preprocessing.fit(customers)
         vectors = preprocessing.transform(customers).select("customer_id", "features", LABEL)
         return cls(preprocessing, arrange_for_fitting(vectors, counts.total), counts)

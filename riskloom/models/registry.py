@@ -1,5 +1,6 @@
 """A folder that keeps trained models, their metrics, and which version is in which stage."""
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,12 +9,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.errors import ModelNotFoundError
 from riskloom.models.fitting import with_probability
 from riskloom.models.linear import PRODUCTION, latest_version
 from riskloom.operators.reshape import literal_table
 from riskloom.sources.editions import OutputFolder
+from riskloom.sources.files import Location
 from riskloom.sources.keyed_table import KeyedTable
 
+logger = logging.getLogger(__name__)
+
 _METRICS_SCHEMA = (
     "run_id string, metric string, experiment string, model_name string, metric_value double"
 )
@@ -57,9 +62,12 @@ class ModelRegistry:
 
     def register(self, run_id: str, stage: str = PRODUCTION) -> int:
         """Make a saved run the next version, in the given stage, and return its number."""
+        if not Location(self.spark, self._model_path(run_id)).exists():
+            raise ModelNotFoundError(f"no run {run_id} is saved in {self.path}")
         version_no = (self.versions.read().agg(F.max("version_no")).first()[0] or 0) + 1
         version = literal_table(self.spark, [(version_no, run_id, stage)], _VERSIONS_SCHEMA)
         self.versions.upsert(version)
+        logger.info("run %s is in %s as version %d", run_id, stage, version_no)
         return version_no
 
     def load(self, stage: str = PRODUCTION) -> TrainedModel:

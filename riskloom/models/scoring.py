@@ -11,7 +11,7 @@ from riskloom.models.linear import LinearModel
 from riskloom.operators.customers import single_payment_features
 from riskloom.operators.joins import lookup
 from riskloom.schema import CATEGORY_COLUMNS, MODEL_FEATURES
-from riskloom.sources.requests import parse_requests, valid_requests
+from riskloom.sources.requests import guess_account_id, parse_requests, valid_requests
 
 DECISION_COLUMNS = ("customer_id", "risk_probability", "risk_category", "model_version")
 RESPONSE_COLUMNS = ("request_id", *DECISION_COLUMNS, "has_history")
@@ -35,23 +35,29 @@ def decide(features: DataFrame, model: RiskModel) -> DataFrame:
 
 
 def answer_requests(
-    requests: DataFrame, model: RiskModel, histories: DataFrame | None = None
+    requests: DataFrame,
+    model: RiskModel,
+    histories: DataFrame | None = None,
+    backlog: DataFrame | None = None,
 ) -> DataFrame:
     """One row per request: a response, or a ``reject_reason`` with the body.
 
     A request is scored as a customer with that one payment, unless its account is a customer in
     ``histories``, a stored or materialized table of ``customer_features``. Works on batches and
-    on streams.
+    on streams; for a stream, a ``backlog`` of logged requests shows which accounts are hot.
     """
-    features = _request_features(parse_requests(requests), histories)
     valid = F.isnull("reject_reason")
+    parsed = parse_requests(requests).withColumn("body_json", F.when(~valid, F.col("body_json")))
+    features = _request_features(parsed)
+    if histories is not None:
+        features = _prefer_history(features, histories, requests if backlog is None else backlog)
     return decide(features, model).select(
         "request_id",
         "received_at",
         *(F.when(valid, F.col(name)).alias(name) for name in (*DECISION_COLUMNS, "has_history")),
         "reject_reason",
         "bad_field",
-        F.when(~valid, F.col("body_json")).alias("body_json"),
+        "body_json",
     )
 
 
@@ -107,16 +113,17 @@ def unseen_categories(requests: DataFrame, model: LinearModel) -> DataFrame:
     )
 
 
-def _request_features(parsed: DataFrame, histories: DataFrame | None = None) -> DataFrame:
-    requests = parsed.withColumnRenamed("account_id", "customer_id")
-    alone = single_payment_features()
-    if histories is None:
-        return requests.withColumns({**alone, "has_history": F.lit(False)})
+def _request_features(parsed: DataFrame) -> DataFrame:
+    features = {**single_payment_features(), "has_history": F.lit(False)}
+    return parsed.withColumnRenamed("account_id", "customer_id").withColumns(features)
 
-    stored = histories.select(
-        "customer_id", "payment_count", *(F.col(name).alias(f"stored_{name}") for name in alone)
+
+def _prefer_history(features: DataFrame, histories: DataFrame, logged: DataFrame) -> DataFrame:
+    replaced = (*MODEL_FEATURES, "has_history")
+    stored = histories.withColumn("has_history", F.lit(True)).select(
+        "customer_id", *(F.col(name).alias(f"stored_{name}") for name in replaced)
+    )
+    traffic = logged.select(guess_account_id().alias("customer_id"))
+    return lookup(features, stored, "customer_id", traffic=traffic).withColumns(
+        {name: F.expr(f"if(stored_has_history, stored_{name}, {name})") for name in replaced}
     )
-    known = F.isnotnull("payment_count")
-    chosen = {c: F.when(known, F.col(f"stored_{c}")).otherwise(own) for c, own in alone.items()}
-    matched = lookup(requests, stored, "customer_id", traffic="payment_count")
-    return matched.withColumns({**chosen, "has_history": known})

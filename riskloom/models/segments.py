@@ -1,5 +1,8 @@
 """Customer segments from k-means on standardised recency, frequency and monetary value."""
 
+import math
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
@@ -8,10 +11,10 @@ from pyspark.sql import functions as F
 from riskloom.features.numeric import Standardizer
 from riskloom.models.fitting import arrange_for_fitting
 from riskloom.schema import CUSTOMER_MEASURES, LABEL
+from riskloom.session import run_concurrently
 
-_MAX_ITERATIONS = 300
-_TOLERANCE = 1e-6
-_MAX_STARTS = 10
+_CONVERGENCE = {"maxIter": 300, "tol": 1e-6}
+_STARTS = 4
 
 
 def assign_segments(customers: DataFrame, segments: int = 3, seed: int = 42) -> DataFrame:
@@ -59,17 +62,10 @@ def label_least_engaged(segmented: DataFrame) -> DataFrame:
 
 
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """Fit k-means, starting again if a segment ends up empty that the data could have filled."""
-    kmeans = KMeans(
-        featuresCol="point",
-        predictionCol="segment",
-        k=segments,
-        maxIter=_MAX_ITERATIONS,
-        tol=_TOLERANCE,
-    )
-    for start in range(_MAX_STARTS):
-        model = kmeans.setSeed(seed + start).fit(points)
-        filled = sum(size > 0 for size in model.summary.clusterSizes)
-        if filled == segments or filled == points.select("point").distinct().count():
-            break
-    return model
+    """The tightest of several converged fits. One alone may spend its segments on outliers."""
+    settings = dict(featuresCol="point", predictionCol="segment", k=segments, **_CONVERGENCE)
+    fits = [partial(KMeans(seed=seed + n, **settings).fit, points) for n in range(_STARTS)]
+    models = run_concurrently(points.sparkSession, fits)
+    # Starts that reach the same optimum differ by rounding noise, which must not pick the winner.
+    lowest = min(model.summary.trainingCost for model in models)
+    return next(m for m in models if math.isclose(m.summary.trainingCost, lowest, abs_tol=1e-9))

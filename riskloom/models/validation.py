@@ -5,7 +5,7 @@ turn. Here each fold is preprocessed once, and all fits share the cluster side b
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 
 from pyspark.ml import PipelineModel
@@ -17,7 +17,7 @@ from riskloom.models.fitting import FeatureSet, TrainingSet, with_probability
 from riskloom.operators.metrics import evaluate
 from riskloom.operators.reshape import literal_table
 from riskloom.schema import LABEL
-from riskloom.session import map_concurrently
+from riskloom.session import run_concurrently
 from riskloom.sources.scratch import materialize
 
 
@@ -37,16 +37,15 @@ def cross_validate(
     Candidates are numbered from 1. ``train_rows`` and ``cv_mean_auc`` cover all of their folds.
     """
     spark, fold = customers.sparkSession, F.col("fold")
-    training_sets = map_concurrently(
-        spark, lambda n: TrainingSet.prepare(customers.where(fold != n), features), range(folds)
-    )
+    others = [customers.where(fold != n) for n in range(folds)]
+    prepared = run_concurrently(spark, [partial(TrainingSet.prepare, o, features) for o in others])
 
-    def validate(task: tuple[tuple[int, Classifier], int]) -> DataFrame:
-        (candidate_no, candidate), n = task
-        model = training_sets[n].fit(candidate)
+    def validate(candidate_no: int, n: int) -> DataFrame:
+        model = prepared[n].fit(candidates[candidate_no - 1])
         return scored_outcomes(model, customers.where(fold == n), candidate_no=candidate_no, fold=n)
 
-    predictions = map_concurrently(spark, validate, product(enumerate(candidates, 1), range(folds)))
+    fits = product(range(1, len(candidates) + 1), range(folds))
+    predictions = run_concurrently(spark, [partial(validate, *fit) for fit in fits])
     all_folds = Window.partitionBy("candidate_no")
     fold_rows = F.col("positives") + F.col("negatives")
     return evaluate(reduce(DataFrame.union, predictions), ["candidate_no", "fold"]).select(
@@ -65,7 +64,7 @@ def tune_boosted_trees(
     folds: int,
     depths: Sequence[int] = (5, 6),
     learning_rates: Sequence[float] = (0.1, 0.3),
-    trees: int = 20,
+    trees: int = BoostedTrees.trees,
 ) -> DataFrame:
     """The cross-validated ROC AUC of every depth and learning rate, on the same folds."""
     grid = list(product(depths, learning_rates))

@@ -1,8 +1,9 @@
 """Typing transactions, and finding the rows that cannot be used."""
 
+import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.errors import MissingColumnsError
@@ -10,6 +11,9 @@ from riskloom.functions.numbers import finite, parse_flag, parse_number
 from riskloom.functions.times import parse_time, parse_time_strictly
 from riskloom.operators.reshape import select_once
 from riskloom.schema import FLAG_COLUMNS, IDENTIFIER_COLUMNS, LABEL_INPUTS, MONEY_COLUMNS
+from riskloom.sources.scratch import materialize
+
+logger = logging.getLogger(__name__)
 
 
 def require_columns(df: DataFrame, columns: Iterable[str], source: str = "the input") -> DataFrame:
@@ -80,15 +84,32 @@ def screen_feed(feed: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def bad_time_report(feed: DataFrame, order_by: str = "record_id", examples: int = 5) -> DataFrame:
-    """The first rows of a text feed whose time is null or unreadable, and how many there are."""
-    failed = parse_time(F.col("start_time")).isNull()
-    totals = feed.agg(F.struct(F.count_if(failed).alias("failed"), F.count("*").alias("rows")))
-    first = feed.where(failed).orderBy(order_by).limit(examples)
-    return first.withColumn("totals", totals.scalar()).select(
-        F.row_number().over(Window.orderBy(order_by)).alias("example_no"),
-        order_by,
-        F.col("start_time").alias("raw_start_time"),
-        F.col("totals.failed").alias("failed_rows"),
-        F.col("totals.rows").alias("total_rows"),
+def report_dropped(rows: int) -> None:
+    """Log how many incomplete transactions a job left out."""
+    level = logging.WARNING if rows else logging.INFO
+    logger.log(level, "dropped %d rows without a customer, a time or an amount", rows)
+
+
+def time_failure(time: Column, raw_time: Column) -> Column:
+    """A grouping key that tells rows without a readable time apart, and is null for all others."""
+    example = F.struct("record_id", raw_time.alias("raw_start_time"))
+    return F.when(time.isNull(), example).alias("failure")
+
+
+def first_failures(tally: DataFrame, examples: int = 5) -> DataFrame:
+    """The earliest failures and the totals, from a materialized ``row_count`` per failure key."""
+    rows, failed = F.col("row_count"), F.isnotnull("failure")
+    failed_rows = F.sum(F.when(failed, rows)).alias("failed_rows")
+    totals = F.struct(failed_rows, F.sum(rows).alias("total_rows"))
+    first = tally.where(failed).select("failure.*").orderBy("record_id").limit(examples)
+    example_no = F.row_number().over(Window.orderBy("record_id")).alias("example_no")
+    return first.withColumn("totals", tally.agg(totals).scalar()).select(
+        example_no, "record_id", "raw_start_time", "totals.*"
     )
+
+
+def bad_time_report(feed: DataFrame, examples: int = 5) -> DataFrame:
+    """The first rows of a text feed whose time is null or unreadable, and how many there are."""
+    text = F.col("start_time")
+    by_failure = feed.groupBy(time_failure(parse_time(text), text))
+    return first_failures(materialize(by_failure.agg(F.count("*").alias("row_count"))), examples)

@@ -32,10 +32,9 @@ def feature_aggregates() -> list[Column]:
 
 
 def customer_features(transactions: DataFrame) -> DataFrame:
-    """Each customer's features and ``payment_count``. Works on batches and on streams."""
+    """Each customer's features, from complete transactions. Works on batches and on streams."""
     complete = drop_incomplete(require_columns(transactions, TRAINING_INPUTS))
-    payment_count = F.count("*").alias("payment_count")
-    return complete.groupBy("customer_id").agg(*feature_aggregates(), payment_count)
+    return complete.groupBy("customer_id").agg(*feature_aggregates())
 
 
 def single_payment_features() -> dict[str, Column]:

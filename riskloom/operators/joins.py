@@ -13,7 +13,7 @@ def lookup(
     table: DataFrame,
     key: str,
     table_bytes: int | None = None,
-    traffic: str | None = None,
+    traffic: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join ``table``, which has one row per ``key``, so that every fact stays one row.
 
@@ -23,8 +23,8 @@ def lookup(
     Args:
         table: read more than once, so it should be stored or materialized.
         table_bytes: its size, if already measured with :func:`size_in_bytes`.
-        traffic: a column of ``table`` that is proportional to each key's facts. It replaces the
-            search for hot keys among the facts, which a stream does not allow.
+        traffic: a table whose ``key`` is distributed like that of the facts, to search for hot
+            keys instead of them. Needed for a stream, and worthwhile for facts that are costly.
     """
     spark = facts.sparkSession
     if table_bytes is None:
@@ -33,11 +33,8 @@ def lookup(
         return facts.join(F.broadcast(table), key, "left")
 
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot_share = 0.5 / partitions
-    if traffic:
-        hot_keys = _busiest_keys(table, key, traffic, hot_share)
-    else:
-        hot_keys = [] if facts.isStreaming else _frequent_keys(facts, key, hot_share)
+    traffic = facts if traffic is None else traffic
+    hot_keys = [] if traffic.isStreaming else _frequent_keys(traffic, key, 0.5 / partitions)
     return _salted_join(facts, table, key, hot_keys, partitions)
 
 
@@ -61,11 +58,6 @@ def _frequent_keys(facts: DataFrame, key: str, share: float) -> list:
     return [item for item, count in top if item is not None and count > rows * share]
 
 
-def _busiest_keys(table: DataFrame, key: str, traffic: str, share: float) -> list:
-    busy = table.where(F.col(traffic) > table.agg(F.sum(traffic) * share).scalar())
-    return [row[key] for row in busy.orderBy(F.desc(traffic)).select(key).take(_MAX_HOT_KEYS)]
-
-
 def _salted_join(
     facts: DataFrame, table: DataFrame, key: str, hot_keys: list, salts: int
 ) -> DataFrame:

@@ -3,16 +3,22 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from riskloom.functions.numbers import sum_or_zero, varies
 from riskloom.operators.quantiles import QUARTILES, number_counts, quantile
 from riskloom.operators.ranking import running_totals
-from riskloom.operators.reshape import aggregate_to_rows, value_counts, with_every_column
+from riskloom.operators.reshape import (
+    aggregate_to_rows,
+    literal_table,
+    select_once,
+    value_counts,
+    with_every_column,
+)
 from riskloom.schema import IDENTIFIER_COLUMNS
 from riskloom.sources.scratch import materialize
 
@@ -71,16 +77,16 @@ def distinct_counts(df: DataFrame) -> DataFrame:
 
 def approx_distinct_counts(df: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """HyperLogLog estimates of the distinct counts; 14 bits give a standard error of 0.8%."""
-
-    def estimate(name: str) -> Column:
-        # Hashing lets the sketch take any type, and the empty string, which it would skip.
-        hashed = F.when(F.isnotnull(name), F.xxhash64(name))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, sketch_bits))
-
+    # Hashing lets the sketch take any type, and the empty string, which it would skip.
+    hashes = {name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in df.columns}
     return aggregate_to_rows(
-        df,
+        select_once(df, [], hashes),
         (
-            {"column_name": name, "value_count": F.count(name), "distinct_estimate": estimate(name)}
+            {
+                "column_name": name,
+                "value_count": F.count(name),
+                "distinct_estimate": F.hll_sketch_estimate(F.hll_sketch_agg(name, sketch_bits)),
+            }
             for name in df.columns
         ),
     )
@@ -144,17 +150,25 @@ def correlation_matrix(df: DataFrame) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric columns, in one pass.
 
     Each pair uses the rows where both are present. It is null if either is constant on them.
+    Pairs are stacked as rows, because side by side their aggregates are too wide to be compiled.
     """
-    cells = {}
-    for a, b in combinations_with_replacement(numeric_columns(df), 2):
-        cells[a, b] = cells[b, a] = _correlation(F.col(a), F.col(b))
-    return aggregate_to_rows(
-        df, ({"column_a": a, "column_b": b, **cell} for (a, b), cell in cells.items())
+    pairs = list(combinations_with_replacement(numeric_columns(df), 2))
+    cells = ", ".join(f"{n}, double(`{a}`), double(`{b}`)" for n, (a, b) in enumerate(pairs))
+    stacked = df.selectExpr(f"stack({len(pairs)}, {cells}) as (pair_no, x, y)")
+    # Spark's own corr raises an error for a constant column.
+    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    correlation = F.when(varies("x") & varies("y"), pearson)
+    figures = (
+        stacked.where("x is not null and y is not null")
+        .groupBy("pair_no")
+        .agg(F.count("*").alias("n"), correlation.alias("correlation"))
+    )
+    both_ways = literal_table(
+        df.sparkSession,
+        sorted({(n, *names) for n, pair in enumerate(pairs) for names in permutations(pair)}),
+        "pair_no int, column_a string, column_b string",
+    )
+    # The figures are one row per pair of columns.
+    return both_ways.join(F.broadcast(figures), "pair_no", "left").select(
+        "column_a", "column_b", F.zeroifnull("n").alias("pair_count"), "correlation"
     )
-
-
-def _correlation(a: Column, b: Column) -> dict[str, Column]:
-    # Spark's corr raises an error for a constant column.
-    x, y = F.when(b.isNotNull(), a), F.when(a.isNotNull(), b)
-    correlation = F.try_divide(F.covar_pop(a, b), F.stddev_pop(x) * F.stddev_pop(y))
-    return {"pair_count": F.count(x), "correlation": F.when(varies(x) & varies(y), correlation)}

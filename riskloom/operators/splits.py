@@ -1,4 +1,4 @@
-"""Class-proportional test sets and folds, with exact sizes, and the weights that balance classes."""
+"""Class-proportional test sets and folds of exact sizes, and the weights that balance classes."""
 
 import math
 from dataclasses import dataclass
@@ -21,7 +21,7 @@ class ClassCounts(NamedTuple):
 
     @classmethod
     def of(cls, labelled: DataFrame) -> "ClassCounts":
-        return cls(*labelled.agg(*(F.count_if(F.col(LABEL) == label) for label in (0, 1))).first())
+        return cls(*labelled.agg(*class_sizes()).first())
 
     @property
     def total(self) -> int:
@@ -95,6 +95,11 @@ def class_weights(labelled: DataFrame, plan: SplitPlan = SplitPlan()) -> DataFra
     )
 
 
+def class_sizes() -> list[Column]:
+    """Aggregates: the number of negatives and of positives."""
+    return [F.count_if(F.col(LABEL) == label) for label in (0, 1)]
+
+
 def by_class(for_negatives: float, for_positives: float) -> Column:
     """One of two constants, chosen by the row's label."""
     return F.when(F.col(LABEL) == 1, for_positives).otherwise(for_negatives)

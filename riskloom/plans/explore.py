@@ -1,4 +1,4 @@
-"""The exploration job: from raw CSV exports to a profile, and the two tables that training reads."""
+"""The exploration job: from raw CSV exports to a profile and the tables that training reads."""
 
 import logging
 from collections.abc import Callable
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators import distributions, outliers, profiling
 from riskloom.operators.accounts import account_rfm
 from riskloom.schema import ACCOUNT_MEASURES, TRANSACTION_COLUMNS
-from riskloom.session import map_concurrently
+from riskloom.session import run_concurrently
 from riskloom.sources import csv_files
 from riskloom.sources.csv_exports import scan_exports
 from riskloom.sources.editions import OutputFolder
@@ -78,7 +78,7 @@ def explore(lines: DataFrame, output: str) -> Exploration:
             partial(csv_files.write_accounts, accounts, result.accounts_csv),
             *(partial(save_report, name) for name in reports),
         ]
-        map_concurrently(spark, lambda write: write(), writes)
+        run_concurrently(spark, writes)
     logger.info("wrote transactions, accounts and %d reports to %s", len(reports), path)
     return result
 

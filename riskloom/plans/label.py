@@ -4,12 +4,14 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.models.segments import assign_segments, label_least_engaged
-from riskloom.operators.cleaning import bad_time_report, screen_feed
-from riskloom.operators.labels import RiskRule, risk_labels
+from riskloom.operators.cleaning import first_failures, screen_feed, time_failure
+from riskloom.operators.labels import RiskRule, activity_aggregates
 from riskloom.plans.prepare import labelled_customers
 from riskloom.sources.editions import publish_table
+from riskloom.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -17,14 +19,17 @@ logger = logging.getLogger(__name__)
 def label_feed(feed: DataFrame, rule: RiskRule) -> DataFrame:
     """Label the customers of a text feed by rule, and warn about times that cannot be read.
 
-    Those rows are left out. A row with an unreadable amount still counts as recent activity.
+    Those rows are left out. A row with an unreadable amount still counts as recent activity. One
+    aggregation serves both the labels and the warning, so the text is parsed once.
     """
-    typed = screen_feed(feed).where("customer_id != ''")
-    order_by = "record_id" if "record_id" in feed.columns else "start_time"
-    if examples := bad_time_report(feed, order_by).collect():
+    failure = time_failure(F.col("start_time"), F.col("raw_start_time"))
+    groups = screen_feed(feed).groupBy("customer_id", failure)
+    tally = materialize(groups.agg(*activity_aggregates(), F.count("*").alias("row_count")))
+    if examples := first_failures(tally).collect():
         texts = [example.raw_start_time for example in examples]
         logger.warning("%d times could not be read, such as %r", examples[0].failed_rows, texts)
-    return risk_labels(typed, rule)
+    activity = tally.where("failure is null and customer_id != ''").drop("failure", "row_count")
+    return rule.apply(activity)
 
 
 def label_by_segment(

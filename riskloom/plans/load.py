@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from riskloom.operators.accounts import attach_account_rfm
-from riskloom.operators.cleaning import require_columns, screen_feed
+from riskloom.operators.cleaning import report_dropped, require_columns, screen_feed
 from riskloom.schema import TRAINING_INPUTS
 from riskloom.sources.csv_files import read_accounts
 from riskloom.sources.editions import OutputFolder
@@ -15,19 +15,18 @@ from riskloom.sources.screened_table import ScreenedTable, screened_writer
 
 logger = logging.getLogger(__name__)
 
+PREVIEW_ROWS = 5
+
 
 @dataclass(frozen=True)
 class LoadedFeed:
-    """The usable transactions of a feed, and the dropped ones with their reason and raw text."""
+    """A feed's usable transactions, the first few of them, and the dropped rows with raw text."""
 
     transactions: DataFrame
+    preview: DataFrame
     rejected: DataFrame
     dropped_rows: int
 
-    def preview(self, rows: int = 5, order_by: str = "record_id") -> DataFrame:
-        """The first transactions in order of arrival."""
-        return self.transactions.orderBy(order_by).limit(rows)
-
 
 def load_feed(
     feed: DataFrame, output: str, accounts_csv: str | None = None, strict: bool = False
@@ -47,8 +46,10 @@ def load_feed(
     table = ScreenedTable(spark, path, screened.schema, feed.columns, screened.columns)
 
     transactions, rejected = table.accepted(), table.rejected()
+    preview = transactions.orderBy("record_id").limit(PREVIEW_ROWS)
+    logger.info("first transactions: %s", preview.collect())
+    dropped_rows = rejected.count()
+    report_dropped(dropped_rows)
     if accounts is not None:
         transactions = attach_account_rfm(transactions, materialize(accounts), key="customer_id")
-    dropped_rows = rejected.count()
-    logger.info("dropped %d rows without a customer, a time or an amount", dropped_rows)
-    return LoadedFeed(transactions, rejected, dropped_rows)
+    return LoadedFeed(transactions, preview, rejected, dropped_rows)

@@ -1,7 +1,7 @@
 """Preparing features: the labelled customer table, and vectors for single transactions."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.features.preprocessor import Preprocessor, PreprocessorModel
 from riskloom.functions.numbers import sum_or_zero
-from riskloom.operators.cleaning import drop_incomplete, require_columns
+from riskloom.operators.cleaning import drop_incomplete, report_dropped, require_columns
 from riskloom.operators.customers import feature_aggregates
 from riskloom.operators.labels import RiskRule, activity_aggregates, default_rate_labels
 from riskloom.schema import (
@@ -32,6 +32,15 @@ class PreparedTable:
     rows: DataFrame
     preprocessing: PreprocessorModel
 
+    def publish(self, output: str) -> "PreparedTable":
+        """Write the rows, the slot names and the preprocessing together; return them as stored."""
+        spark = self.rows.sparkSession
+        with OutputFolder(spark, output).new_edition() as path:
+            self.preprocessing.save(f"{path}/preprocessing")
+            self.preprocessing.feature_names().write.parquet(f"{path}/feature_names")
+            self.rows.write.parquet(f"{path}/rows")
+        return replace(self, rows=spark.read.schema(self.rows.schema).parquet(f"{path}/rows"))
+
 
 def labelled_customers(transactions: DataFrame, rule: RiskRule) -> DataFrame:
     """One materialized row per customer with features, RFM measures and the proxy label.
@@ -52,7 +61,7 @@ def labelled_customers(transactions: DataFrame, rule: RiskRule) -> DataFrame:
         F.count_if(is_customer),
         F.zeroifnull(F.avg(F.when(is_customer, F.col(LABEL)))),
     ).first()
-    logger.info("dropped %d rows without a customer, a time or an amount", dropped)
+    report_dropped(dropped)
     logger.info("labelled %d customers, of whom %.1f%% are high-risk", customers, 100 * high_risk)
     return groups.where(is_customer)
 
@@ -75,14 +84,8 @@ def training_table(
     return PreparedTable(preprocessing.transform(customers), preprocessing)
 
 
-def preprocess_transactions(transactions: DataFrame, output: str) -> PreparedTable:
-    """Write a feature vector for every transaction, its slot names and the fitted preprocessing."""
-    spark = transactions.sparkSession
+def preprocess_transactions(transactions: DataFrame) -> PreparedTable:
+    """A feature vector for every transaction, from its money, category and channel."""
     preprocessing = Preprocessor(MONEY_COLUMNS, CATEGORY_COLUMNS).fit(transactions)
     inputs = [name for name in transactions.columns if name != "transaction_id"]
-    rows = preprocessing.transform(transactions).drop(*inputs)
-    with OutputFolder(spark, output).new_edition() as path:
-        preprocessing.save(f"{path}/preprocessing")
-        preprocessing.feature_names().write.parquet(f"{path}/feature_names")
-        rows.write.parquet(f"{path}/features")
-    return PreparedTable(spark.read.schema(rows.schema).parquet(f"{path}/features"), preprocessing)
+    return PreparedTable(preprocessing.transform(transactions).drop(*inputs), preprocessing)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.times import instant, utc_date
 from riskloom.operators.accounts import account_measures, account_totals, merged_totals
+from riskloom.operators.cleaning import require_columns
 from riskloom.sources.editions import OutputFolder
 from riskloom.sources.scratch import stage
 
@@ -47,6 +48,7 @@ class AccountStore:
         ``open_month`` and later months are left for a later run, because they are still being
         loaded. However many loads are pending, their transactions are scanned once.
         """
+        require_columns(payments, ["loaded_at"])
         if merged := self.merged_months():
             next_month = max(merged) + timedelta(days=31)
             payments = payments.where(F.col("loaded_at") >= _month_start(next_month))

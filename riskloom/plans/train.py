@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +15,12 @@ from riskloom.models.fitting import FeatureSet, TrainingSet, standard_features,
 from riskloom.models.registry import ModelRegistry, TrainedModel
 from riskloom.models.scorecard import scorecard_features, scorecard_table
 from riskloom.models.validation import candidate_means, cross_validate, is_best, scored_outcomes
-from riskloom.operators.joins import lookup
 from riskloom.operators.labels import RiskRule
 from riskloom.operators.metrics import METRICS, evaluate
 from riskloom.operators.splits import SplitPlan, split_customers
 from riskloom.plans.prepare import labelled_customers
 from riskloom.schema import ACCOUNT_MEASURES, LABEL
-from riskloom.session import map_concurrently
+from riskloom.session import run_concurrently
 from riskloom.sources.editions import publish_table
 from riskloom.sources.scratch import materialize
 
@@ -30,12 +29,17 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Experiment:
-    """A named comparison: which classifiers compete, on which features and which split."""
+    """A named comparison: which classifiers compete, on which features and which split.
+
+    Cross-validation shows how steady a candidate is, but the winner is chosen on the test set.
+    Turning ``cross_validation`` off saves one fit per candidate and fold.
+    """
 
     name: str = "customer_risk"
     candidates: Sequence[Classifier] = CANDIDATES
     features: FeatureSet = field(default_factory=standard_features)
     split: SplitPlan = SplitPlan()
+    cross_validation: bool = True
 
 
 @dataclass(frozen=True)
@@ -95,8 +99,7 @@ def release_model(
 ) -> TrainedModel:
     """Fit on all labelled customers, and make the result the new production version."""
     model = registry.save(TrainingSet.prepare(customers, features).fit(classifier))
-    version_no = registry.register(model.version)
-    logger.info("run %s is in production as version %d", model.version, version_no)
+    registry.register(model.version)
     return model
 
 
@@ -114,39 +117,44 @@ def train_and_compare(
     """
     customers = labelled_customers(transactions, rule)
     if accounts is not None:
-        measures = [F.col(name).alias(f"account_{name}") for name in ACCOUNT_MEASURES]
-        by_customer = accounts.select(F.col("account_id").alias("customer_id"), *measures)
-        customers = materialize(lookup(customers, materialize(by_customer), "customer_id"))
+        customers = _with_account_measures(customers, accounts)
     customers = split_for_training(customers, experiment.features, experiment.split)
 
-    def validate() -> DataFrame:
-        folds = experiment.split.folds
-        return cross_validate(customers, experiment.features, experiment.candidates, folds)
-
-    def test() -> DataFrame:
-        return _test_candidates(customers, experiment, registry)
-
-    fold_scores, tested = map_concurrently(registry.spark, lambda step: step(), [validate, test])
+    steps, metrics = [partial(_test_candidates, customers, experiment, registry)], [*METRICS]
+    if experiment.cross_validation:
+        steps.append(partial(_validate_candidates, customers, experiment))
+        metrics.insert(0, "cv_mean_auc")
+    parts = run_concurrently(registry.spark, steps)
+    figures = reduce(lambda left, right: left.join(right, "candidate_no"), parts)
     results = materialize(
-        tested.join(candidate_means(fold_scores), "candidate_no").select(
-            *("run_id", "model_name", "train_rows", "test_rows", "cv_mean_auc", *METRICS),
-            is_best("roc_auc").alias("is_best"),
+        figures.withColumn("is_best", is_best("roc_auc")).select(
+            "run_id", "model_name", "train_rows", "test_rows", *metrics, "is_best"
         )
     )
-    recorded = results.withColumn("experiment", F.lit(experiment.name))
-    registry.record_metrics(recorded, ["cv_mean_auc", *METRICS])
+    registry.record_metrics(results.withColumn("experiment", F.lit(experiment.name)), metrics)
     best = results.where("is_best").select("model_name", "run_id").first() or (None, None)
     logger.info("best model of %s: %s (run %s)", experiment.name, *best)
     return Comparison(results, *best)
 
 
+def _with_account_measures(customers: DataFrame, accounts: DataFrame) -> DataFrame:
+    measures = [F.col(name).alias(f"account_{name}") for name in ACCOUNT_MEASURES]
+    by_customer = accounts.select(F.col("account_id").alias("customer_id"), *measures)
+    return materialize(customers.join(by_customer, "customer_id", "left"))
+
+
+def _validate_candidates(customers: DataFrame, experiment: Experiment) -> DataFrame:
+    folds = experiment.split.folds
+    fold_scores = cross_validate(customers, experiment.features, experiment.candidates, folds)
+    return candidate_means(fold_scores).drop("train_rows")
+
+
 def _test_candidates(
     customers: DataFrame, experiment: Experiment, registry: ModelRegistry
 ) -> DataFrame:
     training_set = TrainingSet.prepare(customers.where("split = 'train'"), experiment.features)
 
-    def run(numbered: tuple[int, Classifier]) -> DataFrame:
-        candidate_no, candidate = numbered
+    def run(candidate_no: int, candidate: Classifier) -> DataFrame:
         model = registry.save(training_set.fit(candidate))
         return scored_outcomes(
             model.stages,
@@ -156,6 +164,11 @@ def _test_candidates(
             model_name=candidate.name,
         )
 
-    scores = map_concurrently(registry.spark, run, enumerate(experiment.candidates, 1))
-    metrics = evaluate(reduce(DataFrame.union, scores), ["candidate_no", "run_id", "model_name"])
-    return metrics.withColumn("test_rows", F.col("positives") + F.col("negatives"))
+    runs = [partial(run, *numbered) for numbered in enumerate(experiment.candidates, 1)]
+    scores = reduce(DataFrame.union, run_concurrently(registry.spark, runs))
+    return evaluate(scores, ["candidate_no", "run_id", "model_name"]).withColumns(
+        {
+            "train_rows": F.lit(training_set.counts.total).cast("bigint"),
+            "test_rows": F.col("positives") + F.col("negatives"),
+        }
+    )

@@ -8,7 +8,7 @@ from riskloom.features.categorical import CategoryEncoder
 from riskloom.features.numeric import GapFiller, Standardizer
 from riskloom.features.preprocessor import Preprocessor, PreprocessorModel
 from riskloom.features.selection import anova_scores, best_features
-from riskloom.features.woe import WoeEncoder, monotonic_bins
+from riskloom.features.woe import WoeEncoder, information_value, monotonic_bins
 from riskloom.operators import customers
 from riskloom.operators.cleaning import parse_columns
 from riskloom.plans import prepare
@@ -19,6 +19,7 @@ from riskloom.schema import (
     CUSTOMER_MEASURES,
     DIMENSION_COLUMNS,
     LABEL,
+    MODEL_FEATURES,
     MONEY_COLUMNS,
     NUMERIC_FEATURES,
 )
@@ -58,7 +59,7 @@ filled AS (SELECT * REPLACE ({sql.each(_FILL, NUMERIC_FEATURES, ", ")}) FROM cus
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's amount and value statistics, usual category and channel, and active span."""
-    return customers.customer_features(payments(spark, data_dir)).drop("payment_count")
+    return customers.customer_features(payments(spark, data_dir))
 
 
 CUSTOMER_FEATURES_SQL = f"""
@@ -159,7 +160,7 @@ FROM raw_payments, vocabularies
 def preprocess_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a feature vector for every transaction, and return the parts each is made of."""
     output = scratch_path(spark, "vectors")
-    table = prepare.preprocess_transactions(payments(spark, data_dir), output)
+    table = prepare.preprocess_transactions(payments(spark, data_dir)).publish(output)
     parts = _vector_parts(table.rows, table.preprocessing, "transaction_id")
     return parts.withColumn("vector_size", F.lit(table.preprocessing.vector_size))
 
@@ -234,6 +235,21 @@ FROM centred GROUP BY feature
 """
 
 
+def select_features(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """The slots of the training vector when only the ``k`` most separating features are kept."""
+    table = prepare.training_table(payments(spark, data_dir), RULE, keep_best=k)
+    return table.preprocessing.feature_names()
+
+
+SELECTED_FEATURES_SQL = f"""
+SELECT row_number() OVER (
+           ORDER BY list_position({list(MODEL_FEATURES)}, split_part(feature, '=', 1)), feature
+       )::INT - 1 AS slot,
+       feature AS feature_name
+FROM (SELECT * FROM ({F_SCORES_SQL}) ORDER BY f_score DESC NULLS LAST, feature LIMIT 8)
+"""
+
+
 def woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of evidence against default of every category, channel, country and account."""
     return WoeEncoder(WOE_FEATURES, "default_flag").fit(payments(spark, data_dir)).table()
@@ -273,6 +289,22 @@ SELECT * FROM (
 """
 
 
+def woe_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each categorical feature says about default, to choose which are worth encoding."""
+    return information_value(payments(spark, data_dir), WOE_FEATURES, "default_flag")
+
+
+INFORMATION_VALUE_SQL = sql.each(
+    """SELECT '@' AS feature, count(*) AS distinct_values,
+              sum((good - bad) * ln(good / bad)) AS information_value
+       FROM (SELECT n0 / sum(n0) OVER () AS good, n1 / sum(n1) OVER () AS bad
+             FROM (SELECT sum(1 - default_flag) + 5e-1 AS n0, sum(default_flag) + 5e-1 AS n1
+                   FROM payments WHERE default_flag IN (0, 1) AND @ IS NOT NULL GROUP BY @))
+       HAVING count(*) > 0""",
+    WOE_FEATURES,
+)
+
+
 def monotonic_woe_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finest quantile bins of each money column whose default rate is monotonic."""
     return monotonic_bins(payments(spark, data_dir), MONEY_COLUMNS, "default_flag")

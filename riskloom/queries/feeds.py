@@ -1,7 +1,5 @@
 """Loading the raw text feed, and what goes wrong in it."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.accounts import account_rfm
@@ -14,17 +12,12 @@ from riskloom.sources.csv_files import write_accounts
 from riskloom.sources.scratch import scratch_path
 from riskloom.sources.tables import read_table
 
-logger = logging.getLogger(__name__)
-
 
 def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's usable rows, typed, with measures from the transaction log's account table."""
     accounts_csv = scratch_path(spark, "accounts")
     write_accounts(account_rfm(payments(spark, data_dir)), accounts_csv)
-    loaded = _load(spark, data_dir, accounts_csv)
-    if logger.isEnabledFor(logging.DEBUG):
-        logger.debug("first rows: %s", loaded.preview().collect())
-    return loaded.transactions
+    return _load(spark, data_dir, accounts_csv).transactions
 
 
 LOADED_FEED_SQL = f"""
@@ -38,7 +31,7 @@ WHERE reject_reason IS NULL
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five usable rows of the feed, to check by eye before training."""
-    return _load(spark, data_dir).preview()
+    return _load(spark, data_dir).preview
 
 
 FIRST_ROWS_SQL = f"""

@@ -8,6 +8,7 @@ from riskloom.models.linear import PRODUCTION, STAGING
 from riskloom.operators.customers import customer_features
 from riskloom.operators.reshape import literal_table
 from riskloom.plans import serve
+from riskloom.plans.train import Experiment
 from riskloom.queries import sql_fragments as sql
 from riskloom.queries.inputs import RULE, payments
 from riskloom.schema import MODEL_FEATURES
@@ -125,9 +126,13 @@ UNSEEN_CATEGORIES_SQL = f"WITH {sql.ANSWERS} " + sql.each(
 
 
 def retrain_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The responses of the best model that can be trained from the CSV exports."""
+    """The responses of the best model that can be trained from the CSV exports.
+
+    The candidates are not cross-validated here, since that has no say in which one is served.
+    """
     lines, output = read_table(spark, data_dir, "export_lines"), scratch_path(spark, "retrained")
-    answers = serve.retrain_and_serve(lines, _logged(spark, data_dir), output, RULE)
+    experiment = Experiment(cross_validation=False)
+    answers = serve.retrain_and_serve(lines, _logged(spark, data_dir), output, RULE, experiment)
     return answers.accepted()
 
 

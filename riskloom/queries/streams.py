@@ -41,7 +41,7 @@ CURRENT_LABELS_SQL = f"WITH {sql.TX} {sql.rule_labels('tx')}"
 def stream_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer feature table that streaming the transaction log leaves."""
     stream = jobs.maintain_features(spark, *_source_and_output(spark, data_dir, "payments"))
-    return stream.finish().read().drop("payment_count")
+    return stream.finish().read()
 
 
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:

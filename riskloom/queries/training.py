@@ -18,6 +18,8 @@ from riskloom.schema import LABEL, NUMERIC_FEATURES
 from riskloom.sources.scratch import materialize, scratch_path
 
 SPLIT = splits.SplitPlan()
+# The search makes twenty fits, so it compares short ensembles.
+SEARCH_TREES = 12
 
 
 def training_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +110,7 @@ def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated ROC AUC of boosted trees at two depths and two learning rates."""
     features = standard_features()
     customers = train.split_for_training(_customers(spark, data_dir), features, SPLIT)
-    return tune_boosted_trees(customers, features, SPLIT.folds)
+    return tune_boosted_trees(customers, features, SPLIT.folds, trees=SEARCH_TREES)
 
 
 def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_MAX_CONCURRENT_STEPS = 20
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -38,16 +39,14 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], workers: int = 8
-) -> list[Result]:
-    """Apply ``action`` to every item from several threads and return the results in order.
+def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent steps from several threads and return their results in order.
 
     The threads only submit Spark jobs, so that one job's short stages don't leave the cluster
     idle. They inherit the caller's job group and tags, and can be cancelled with it.
     """
-    with ThreadPoolExecutor(workers) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    with ThreadPoolExecutor(_MAX_CONCURRENT_STEPS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         try:
             return [future.result() for future in futures]
         finally:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.functions.numbers import parse_number
 from riskloom.operators.cleaning import normalize, parse_columns, require_columns
-from riskloom.schema import ACCOUNTS_SCHEMA, EXTERNAL_NAMES
-from riskloom.sources.editions import OutputFolder
+from riskloom.schema import ACCOUNTS_SCHEMA, EXTERNAL_NAMES, FLAG_COLUMNS
+from riskloom.sources.editions import OutputFolder, resolve
 
 # Account columns, each with the name it has in CSV files.
 ACCOUNT_HEADERS = {
@@ -44,7 +45,10 @@ def read_transactions(spark: SparkSession, path: str, strict: bool = False) -> D
 
     Unreadable values become null; with ``strict``, an unreadable time fails the job instead.
     """
-    return parse_columns(_read(spark, path, EXTERNAL_NAMES), strict)
+    text = _read(spark, path, EXTERNAL_NAMES)
+    # Flags are read as plain numbers, so that even an unexpected one comes back as it was written.
+    flags = {c: parse_number(F.col(c)).try_cast("int") for c in FLAG_COLUMNS if c in text.columns}
+    return parse_columns(text.withColumns(flags), strict)
 
 
 def write_accounts(accounts: DataFrame, folder: str) -> None:
@@ -68,9 +72,7 @@ def _write(df: DataFrame, headers: dict[str, str], folder: str) -> None:
 
 
 def _read(spark: SparkSession, path: str, headers: dict[str, str]) -> DataFrame:
-    """All fields as text, from the current edition or, without editions, from the path itself."""
-    editions = OutputFolder(spark, path).editions()
     reader = spark.read.options(**_LOSSLESS, multiLine=True, enforceSchema=False)
-    text = reader.csv(editions[-1].path if editions else path)
+    text = reader.csv(resolve(spark, path))
     names = {header: name for name, header in headers.items()}
     return text.toDF(*(names.get(header, header) for header in text.columns))

@@ -8,7 +8,7 @@ marks it when done. Readers only see complete editions. A folder takes one write
 import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +39,7 @@ class OutputFolder:
 
     spark: SparkSession
     path: str
+    _own_editions: list[Edition] = field(default_factory=list, init=False, compare=False)
 
     def editions(self) -> list[Edition]:
         """The complete editions, oldest first."""
@@ -60,6 +61,18 @@ class OutputFolder:
         path = f"{self.path}/{_PREFIX}{number:06d}" + (f"-{tag}" if tag else "")
         yield path
         Location(self.spark, f"{path}/{_MARKER}").write_text("")
+        self._own_editions.append(Edition(number, tag, path))
+
+    def discard_own_editions(self, before: int) -> None:
+        """Delete the editions below a number that this very object wrote. Others are left alone."""
+        while self._own_editions and self._own_editions[0].number < before:
+            Location(self.spark, self._own_editions.pop(0).path).remove()
+
+
+def resolve(spark: SparkSession, path: str) -> str:
+    """The current edition if ``path`` is an output folder, else the path itself."""
+    editions = OutputFolder(spark, path).editions()
+    return editions[-1].path if editions else path
 
 
 def publish_table(df: DataFrame, folder: str) -> DataFrame:

@@ -16,11 +16,24 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def holds(self, suffix: str) -> bool:
+        """Whether the first data file found under this location has the given suffix."""
+        files = self._fs.listFiles(self._path, True) if self.exists() else None
+        while files and files.hasNext():
+            name = files.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return name.endswith(suffix)
+        return False
+
     def matches(self) -> list[str]:
         """The paths that match this location as a glob pattern, in order."""
         found = self._fs.globStatus(self._path) or []
         return sorted(status.getPath().toString() for status in found)
 
+    def remove(self) -> None:
+        """Delete the folder and all it holds."""
+        self._fs.delete(self._path, True)
+
     def write_text(self, text: str) -> None:
         """Create a small file, and its folders. It is an error if the file exists."""
         stream = self._fs.create(self._path, False)

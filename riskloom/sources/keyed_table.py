@@ -31,9 +31,12 @@ class KeyedTable:
         """Insert new keys and replace known ones. ``rows`` must hold each key once."""
         with self.folder.new_edition(_CHANGES) as path:
             rows.write.parquet(path)
-        if len(self._live_editions()) > self.max_changes:
+        live = self._live_editions()
+        if len(live) > self.max_changes:
             with self.folder.new_edition(_WHOLE) as path:
                 self.read().write.parquet(path)
+            # The editions just merged stay for now, as a reader may still be using them.
+            self.folder.discard_own_editions(before=live[0].number)
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing was written yet."""

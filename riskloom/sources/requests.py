@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.json_text import decode_sealed, is_absent, json_string, unseal
+from riskloom.functions.json_text import decode_sealed, is_json_string, json_text, unseal
 from riskloom.functions.numbers import parse_number
 from riskloom.operators.reshape import select_once
 from riskloom.schema import MONEY_COLUMNS
@@ -27,31 +27,27 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     may be a JSON number or a string holding one; all other fields must be strings. A rejected
     request has no decoded fields. Works on batches and on streams.
     """
-    kept = requests.columns
-    body = F.col("body_json")
-    decoded = select_once(requests, kept, {"sealed": decode_sealed(body, REQUEST_FIELDS.values())})
-    fields = {name: F.col(f"object.{field}") for name, field in REQUEST_FIELDS.items()}
-    typed = select_once(
-        decoded.withColumn("object", unseal(F.col("sealed"), body)),
-        kept,
-        {
-            **{name: _typed(name, value) for name, value in fields.items()},
-            "is_object": F.col("object").isNotNull(),
-            "first_absent": _first_field({name: is_absent(v) for name, v in fields.items()}),
-        },
+    kept, names, body = requests.columns, list(REQUEST_FIELDS), F.col("body_json")
+    sealed = select_once(requests, kept, {"sealed": decode_sealed(body, REQUEST_FIELDS.values())})
+    objects = select_once(sealed, kept, {"object": unseal(F.col("sealed"), body)})
+    values = {name: F.col(f"object.{field}") for name, field in REQUEST_FIELDS.items()}
+    texts = select_once(objects, ["*"], {name: json_text(values[name]) for name in names})
+
+    numbers = {name: parse_number(F.col(name)) for name in MONEY_COLUMNS}
+    mistyped = {name: ~is_json_string(values[name]) for name in names}
+    mistyped |= {name: number.isNull() for name, number in numbers.items()}
+    fault = F.coalesce(
+        F.when(F.isnull("object"), _fault("not_object")),
+        *(F.when(F.isnull(name), _fault("missing_field", name)) for name in names),
+        *(F.when(mistyped[name], _fault("wrong_type", name)) for name in names),
     )
-    first_mistyped = _first_field({name: F.isnull(name) for name in fields})
-    checked = typed.withColumns(
-        {
-            "reject_reason": F.when(~F.col("is_object"), "not_object")
-            .when(F.col("first_absent").isNotNull(), "missing_field")
-            .when(first_mistyped.isNotNull(), "wrong_type"),
-            "bad_field": F.when(F.col("is_object"), F.coalesce("first_absent", first_mistyped)),
-        }
+    valid = F.isnull("fault")
+    return select_once(texts, [*kept, *names], {"fault": fault}).select(
+        *kept,
+        *(F.when(valid, numbers.get(name, F.col(name))).alias(name) for name in names),
+        F.get("fault", 0).alias("reject_reason"),
+        F.get("fault", 1).alias("bad_field"),
     )
-    valid = F.col("reject_reason").isNull()
-    values = [F.when(valid, F.col(name)).alias(name) for name in fields]
-    return checked.select(*kept, *values, "reject_reason", "bad_field")
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:
@@ -60,9 +56,10 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     return parsed.where("reject_reason is null").drop("body_json", "reject_reason", "bad_field")
 
 
-def _typed(name: str, value: Column) -> Column:
-    return parse_number(value.try_cast("string")) if name in MONEY_COLUMNS else json_string(value)
+def guess_account_id() -> Column:
+    """The account that ``body_json`` seems to name: cheap, and good enough to measure traffic."""
+    return F.regexp_extract("body_json", r'"AccountId"\s*:\s*"([^"]*)"', 1)
 
 
-def _first_field(faults: dict[str, Column]) -> Column:
-    return F.coalesce(*(F.when(fault, REQUEST_FIELDS[name]) for name, fault in faults.items()))
+def _fault(reason: str, column: str | None = None) -> Column:
+    return F.array(F.lit(reason), F.lit(REQUEST_FIELDS.get(column)))

@@ -5,6 +5,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,8 +21,8 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _setup_lock:
-        configured = spark.conf.get(_SETTING, None)
-        if context.getCheckpointDir() is None:
+        configured, current = spark.conf.get(_SETTING, None), context.getCheckpointDir()
+        if current is None or (configured and urlparse(configured).path not in current):
             context.setCheckpointDir(configured or _temporary_folder(context.master))
         return configured or context.getCheckpointDir()
 

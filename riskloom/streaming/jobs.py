@@ -65,7 +65,9 @@ def serve_requests(
 ) -> RunningStream[ScreenedTable]:
     """Answer requests with the model that is in production at the start."""
     model = load_model(spark, model_store)
-    answers = answer_requests(stream_table(spark, source, REQUESTS_SCHEMA), model, histories)
+    requests = stream_table(spark, source, REQUESTS_SCHEMA)
+    backlog = spark.read.schema(REQUESTS_SCHEMA).parquet(source)
+    answers = answer_requests(requests, model, histories, backlog)
     return append_screened(answers, output, RESPONSE_COLUMNS, REJECTION_COLUMNS, interval)
 
 

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -85,6 +86,13 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     assert_rows(actual, rows_of(expected))
 
 
+def pairwise_auc(outcomes: Sequence[int], scores: Sequence[float]) -> float:
+    """ROC AUC by comparing every positive with every negative."""
+    outcomes, scores = np.asarray(outcomes), np.asarray(scores)
+    differences = scores[outcomes == 1][:, None] - scores[outcomes == 0]
+    return float((np.sign(differences).mean() + 1) / 2)
+
+
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
