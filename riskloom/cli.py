@@ -16,15 +16,16 @@ from riskloom.models.registry import ModelRegistry
 from riskloom.models.validation import tune_boosted_trees
 from riskloom.operators.cleaning import normalize
 from riskloom.operators.customers import customer_features
-from riskloom.operators.labels import RiskRule
+from riskloom.operators.labels import RiskRule, risk_labels
 from riskloom.operators.splits import SplitPlan
 from riskloom.plans import explore, ingest, label, load, prepare, refresh, serve, train
 from riskloom.session import build_session
 from riskloom.sources import csv_exports, csv_files
-from riskloom.sources.editions import publish_table, resolve
-from riskloom.sources.files import Location
-from riskloom.sources.scratch import scratch_path, stage
+from riskloom.storage.editions import publish_table, resolve
+from riskloom.storage.files import Location
+from riskloom.storage.scratch import scratch_path, stage
 from riskloom.streaming import jobs
+from riskloom.streaming.sinks import read_upserted
 
 logger = logging.getLogger(__name__)
 
@@ -42,6 +43,7 @@ _OPTIONS = {
     "output": dict(help="folder to write to"),
     "--accounts": dict(help="CSV account table written by explore"),
     "--history": dict(help="transactions from which known customers are scored"),
+    "--features": dict(help="instead of --history, the output of stream-features"),
     "--strict": dict(action="store_true", help="fail on an unreadable time"),
     "--as-of": dict(type=datetime.fromisoformat, help="UTC time that recency runs to (now)"),
     "--recency-limit": dict(type=int, help="high-risk above this many idle days (90)"),
@@ -56,6 +58,7 @@ _OPTIONS = {
     "--interval": dict(help="keep running, a batch per interval such as '1 minute'"),
 }
 _RULE = ("--as-of", "--recency-limit", "--frequency-limit", "--monetary-limit")
+_HISTORY = ("--history", "--features")
 _EXPERIMENT = ("--experiment", "--models", "--keep-best", "--no-folds")
 
 _commands: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -123,10 +126,13 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     store.catch_up(_transactions(spark, args.transactions), datetime.now(UTC).date())
 
 
-@_command("label", "feed", "output", *_RULE)
+@_command("label", "transactions", "output", *_RULE)
 def _label(spark: SparkSession, args: Namespace) -> None:
-    """Label the customers of a raw feed by recency, frequency and spend."""
-    publish_table(label.label_feed(spark.read.parquet(args.feed), _rule(args)), args.output)
+    """Label customers by recency, frequency and spend; also takes a raw feed."""
+    transactions = _transactions(spark, args.transactions)
+    is_feed = ("start_time", "string") in transactions.dtypes
+    labeller = label.label_feed if is_feed else risk_labels
+    publish_table(labeller(transactions, _rule(args)), args.output)
 
 
 @_command("segment", "transactions", "output", "--as-of")
@@ -170,7 +176,7 @@ def _promote(spark: SparkSession, args: Namespace) -> None:
     ModelRegistry(spark, args.registry).register(args.run_id, args.stage)
 
 
-@_command("score", "requests", "model_store", "output", "--history")
+@_command("score", "requests", "model_store", "output", *_HISTORY)
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Answer logged requests with the production model."""
     requests = spark.read.parquet(args.requests)
@@ -202,7 +208,7 @@ def _stream_features(spark: SparkSession, args: Namespace) -> None:
     jobs.maintain_features(spark, args.source, args.output, args.interval).finish()
 
 
-@_command("stream-score", "source", "model_store", "output", "--history", "--interval")
+@_command("stream-score", "source", "model_store", "output", "--interval", *_HISTORY)
 def _stream_score(spark: SparkSession, args: Namespace) -> None:
     """Answer requests as they arrive."""
     jobs.serve_requests(
@@ -234,7 +240,11 @@ def _transactions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _histories(spark: SparkSession, args: Namespace) -> DataFrame | None:
-    return stage(customer_features(_transactions(spark, args.history))) if args.history else None
+    if args.features:
+        return stage(read_upserted(spark, args.features, "customer_id"))
+    if args.history:
+        return stage(customer_features(_transactions(spark, args.history)))
+    return None
 
 
 def _rule(args: Namespace) -> RiskRule:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import lookup, size_in_bytes
-from riskloom.sources.scratch import materialize
+from riskloom.storage.scratch import materialize
 
 
 @dataclass

@@ -9,7 +9,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources.files import Location
+from riskloom.storage.files import Location
 
 
 class Stage(Estimator):

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 _DECIMAL = r"^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 _INTEGER = r"^ *[+-]?[0-9]{1,18} *\z"
 
+_ROUNDING_NOISE = 1e-12
+
 
 def finite(number: Column) -> Column:
     """The number itself, or null if it is NaN or infinite."""
@@ -46,5 +48,10 @@ def sum_or_zero(column: Column | str) -> Column:
 
 
 def varies(column: Column | str) -> Column:
-    """Aggregate: whether the values differ. Unlike a variance, it is immune to rounding noise."""
-    return F.min(column) < F.max(column)
+    """Aggregate: whether the values differ by more than rounding noise.
+
+    A variance cannot tell: that of a constant is often just above 0, and dividing by it would
+    blow the noise up into a signal.
+    """
+    low, high = F.min(column).cast("double"), F.max(column).cast("double")
+    return high - low > _ROUNDING_NOISE * F.greatest(F.abs(low), F.abs(high))

@@ -1,16 +1,26 @@
 """The candidate classifiers: their settings, and how each makes up for class imbalance."""
 
+import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.operators.splits import ClassCounts, by_class
 from riskloom.schema import LABEL
 
+_COLUMNS = {"labelCol": LABEL, "weightCol": "weight"}
+
+# A Newton step sums a features-by-features matrix in every task.
+MAX_NEWTON_FEATURES = 1000
+_MAX_NEWTON_STEPS = 25
+_MAX_NEWTON_FITS = 10
+
 
 class Classifier(ABC):
     """Settings from which an MLlib classifier is fitted."""
@@ -20,36 +30,55 @@ class Classifier(ABC):
     def fit(self, examples: DataFrame, counts: ClassCounts) -> Model:
         """Fit on rows of ``features`` and label, whose class sizes are ``counts``."""
         weight = by_class(self.class_weight(counts, 0), self.class_weight(counts, 1))
-        estimator = self.estimator(counts).setLabelCol(LABEL).setWeightCol("weight")
-        return estimator.fit(examples.withColumn("weight", weight))
+        return self._fit_weighted(examples.withColumn("weight", weight), counts)
 
     def class_weight(self, counts: ClassCounts, label: int) -> float:
         """The weight of each training row with this label."""
         return counts.balanced_weight(label)
 
     @abstractmethod
-    def estimator(self, counts: ClassCounts) -> Estimator:
-        """The MLlib estimator for these settings."""
+    def _fit_weighted(self, examples: DataFrame, counts: ClassCounts) -> Model:
+        """A model that adds ``probability``: that of class 1, or a vector for both classes."""
 
 
 @dataclass(frozen=True)
 class Logistic(Classifier):
-    """Minimises the summed, weighted log loss plus ``penalty`` / 2 times the squared weights."""
+    """Minimises the summed, weighted log loss plus ``penalty`` / 2 times the squared weights.
+
+    One huge customer squeezes the scaled sums of all others, and L-BFGS then needs hundreds of
+    passes over the data, more the larger it is. Newton's method needs about twenty, so L-BFGS is
+    only used for very wide vectors or where Newton's method does not converge.
+    """
 
     name: ClassVar[str] = "logistic_regression"
     penalty: float = 1.0
-    max_iterations: int = 1000
-    # One huge customer squeezes the scaled sums of all others, so the optimum is in a flat valley.
-    tolerance: float = 1e-8
-
-    def estimator(self, counts: ClassCounts) -> Estimator:
-        # MLlib penalises the mean loss, and balanced weights add up to the number of rows.
-        return LogisticRegression(
-            regParam=self.penalty / counts.total,
-            standardization=False,
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
+
+    def _fit_weighted(self, examples: DataFrame, counts: ClassCounts) -> Model:
+        narrow = examples.select("features").first()[0].size <= MAX_NEWTON_FEATURES
+        if narrow and (model := self._fit_by_newton(examples, counts)):
+            return model
+        # This solver penalises the mean loss, and balanced weights add up to the number of rows.
+        strength = self.penalty / counts.total
+        settings = {"standardization": False, "maxIter": 1000, "tol": 1e-8}
+        return LogisticRegression(regParam=strength, **settings, **_COLUMNS).fit(examples)
+
+    def _fit_by_newton(self, examples: DataFrame, counts: ClassCounts) -> Model | None:
+        # This solver multiplies its penalty by the curvature of the loss, which is only known
+        # after fitting. So it is fitted again with the curvature found, until that settles.
+        solver = GeneralizedLinearRegression(
+            family="binomial", predictionCol="probability", maxIter=_MAX_NEWTON_STEPS, **_COLUMNS
         )
+        curvature = F.expr("sum(weight * probability * (1 - probability))")
+        assumed = counts.total / 5
+        for _ in range(_MAX_NEWTON_FITS):
+            model = solver.setRegParam(self.penalty / assumed).fit(examples)
+            if model.summary.numIterations >= _MAX_NEWTON_STEPS:
+                break
+            found = model.transform(examples).agg(curvature).first()[0]
+            if math.isclose(found, assumed, rel_tol=1e-3):
+                return model
+            assumed = found
+        return None
 
 
 @dataclass(frozen=True)
@@ -66,14 +95,15 @@ class RandomForest(Classifier):
     min_leaf_share: float = 0.001
     seed: int = 42
 
-    def estimator(self, counts: ClassCounts) -> Estimator:
+    def _fit_weighted(self, examples: DataFrame, counts: ClassCounts) -> Model:
         return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.max_depth,
             minWeightFractionPerNode=self.min_leaf_share,
             featureSubsetStrategy="sqrt",
             seed=self.seed,
-        )
+            **_COLUMNS,
+        ).fit(examples)
 
 
 @dataclass(frozen=True)
@@ -89,10 +119,14 @@ class BoostedTrees(Classifier):
     def class_weight(self, counts: ClassCounts, label: int) -> float:
         return counts.boosting_weight(label)
 
-    def estimator(self, counts: ClassCounts) -> Estimator:
+    def _fit_weighted(self, examples: DataFrame, counts: ClassCounts) -> Model:
         return GBTClassifier(
-            maxIter=self.trees, maxDepth=self.max_depth, stepSize=self.learning_rate, seed=self.seed
-        )
+            maxIter=self.trees,
+            maxDepth=self.max_depth,
+            stepSize=self.learning_rate,
+            seed=self.seed,
+            **_COLUMNS,
+        ).fit(examples)
 
 
 CANDIDATES = (Logistic(), RandomForest(), BoostedTrees())

@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.features.numeric import Standardizer
 from riskloom.features.preprocessor import Preprocessor
@@ -15,7 +17,7 @@ from riskloom.models.checks import require_trainable
 from riskloom.models.classifiers import Classifier
 from riskloom.operators.splits import ClassCounts
 from riskloom.schema import CATEGORY_COLUMNS, LABEL, NUMERIC_FEATURES
-from riskloom.sources.scratch import materialize
+from riskloom.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -73,5 +75,7 @@ def arrange_for_fitting(customers: DataFrame, row_count: int) -> DataFrame:
 
 def with_probability(model: PipelineModel, rows: DataFrame, output: str) -> DataFrame:
     """The rows with the model's probability of class 1, and none of its working columns."""
-    probability = vector_to_array("probability")[1].alias(output)
-    return model.transform(rows).select(*rows.columns, probability)
+    scored, probability = model.transform(rows), F.col("probability")
+    if isinstance(scored.schema["probability"].dataType, VectorUDT):
+        probability = vector_to_array(probability)[1]
+    return scored.select(*rows.columns, probability.alias(output))

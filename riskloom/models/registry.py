@@ -13,9 +13,9 @@ from riskloom.errors import ModelNotFoundError
 from riskloom.models.fitting import with_probability
 from riskloom.models.linear import PRODUCTION, latest_version
 from riskloom.operators.reshape import literal_table
-from riskloom.sources.editions import OutputFolder
-from riskloom.sources.files import Location
-from riskloom.sources.keyed_table import KeyedTable
+from riskloom.storage.editions import OutputFolder
+from riskloom.storage.files import Location
+from riskloom.storage.keyed_table import KeyedTable
 
 logger = logging.getLogger(__name__)
 

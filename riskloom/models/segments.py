@@ -13,7 +13,8 @@ from riskloom.models.fitting import arrange_for_fitting
 from riskloom.schema import CUSTOMER_MEASURES, LABEL
 from riskloom.session import run_concurrently
 
-_CONVERGENCE = {"maxIter": 300, "tol": 1e-6}
+# The block solver fails when there are fewer distinct points than segments.
+_SOLVER = {"solver": "row", "maxIter": 300, "tol": 1e-6}
 _STARTS = 4
 
 
@@ -63,7 +64,7 @@ def label_least_engaged(segmented: DataFrame) -> DataFrame:
 
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
     """The tightest of several converged fits. One alone may spend its segments on outliers."""
-    settings = dict(featuresCol="point", predictionCol="segment", k=segments, **_CONVERGENCE)
+    settings = dict(featuresCol="point", predictionCol="segment", k=segments, **_SOLVER)
     fits = [partial(KMeans(seed=seed + n, **settings).fit, points) for n in range(_STARTS)]
     models = run_concurrently(points.sparkSession, fits)
     # Starts that reach the same optimum differ by rounding noise, which must not pick the winner.

@@ -18,7 +18,7 @@ from riskloom.operators.metrics import evaluate
 from riskloom.operators.reshape import literal_table
 from riskloom.schema import LABEL
 from riskloom.session import run_concurrently
-from riskloom.sources.scratch import materialize
+from riskloom.storage.scratch import materialize
 
 
 def scored_outcomes(model: PipelineModel, customers: DataFrame, **run: int | str) -> DataFrame:

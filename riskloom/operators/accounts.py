@@ -8,7 +8,7 @@ from riskloom.functions.times import elapsed_days
 from riskloom.operators.cleaning import require_columns
 from riskloom.operators.joins import lookup
 from riskloom.schema import ACCOUNT_MEASURES
-from riskloom.sources.scratch import materialize
+from riskloom.storage.scratch import materialize
 
 
 def account_totals(transactions: DataFrame, *also_by: str) -> DataFrame:

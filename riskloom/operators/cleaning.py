@@ -11,7 +11,7 @@ from riskloom.functions.numbers import finite, parse_flag, parse_number
 from riskloom.functions.times import parse_time, parse_time_strictly
 from riskloom.operators.reshape import select_once
 from riskloom.schema import FLAG_COLUMNS, IDENTIFIER_COLUMNS, LABEL_INPUTS, MONEY_COLUMNS
-from riskloom.sources.scratch import materialize
+from riskloom.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 

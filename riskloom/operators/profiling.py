@@ -20,7 +20,7 @@ from riskloom.operators.reshape import (
     with_every_column,
 )
 from riskloom.schema import IDENTIFIER_COLUMNS
-from riskloom.sources.scratch import materialize
+from riskloom.storage.scratch import materialize
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -52,10 +52,10 @@ def schema_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def missing_counts(df: DataFrame) -> DataFrame:
-    """The columns that have missing values, and how many."""
+def missing_counts(profile: DataFrame) -> DataFrame:
+    """The columns of a :func:`schema_profile` that have missing values, and how many."""
     missing = (F.col("total_rows") - F.col("non_missing")).alias("missing_rows")
-    return schema_profile(df).select("column_name", missing).where("missing_rows > 0")
+    return profile.select("column_name", missing).where("missing_rows > 0")
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.sources.scratch import materialize
+from riskloom.storage.scratch import materialize
 
 ROWS_PER_RANGE = 200_000
 _MAX_RANGES = 50_000

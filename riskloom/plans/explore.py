@@ -1,7 +1,6 @@
 """The exploration job: from raw CSV exports to a profile and the tables that training reads."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,15 +11,17 @@ from riskloom.operators.accounts import account_rfm
 from riskloom.schema import ACCOUNT_MEASURES, TRANSACTION_COLUMNS
 from riskloom.session import run_concurrently
 from riskloom.sources import csv_files
-from riskloom.sources.csv_exports import scan_exports
-from riskloom.sources.editions import OutputFolder
-from riskloom.sources.scratch import materialize, stage
+from riskloom.sources.csv_exports import ExportScan, scan_exports
+from riskloom.storage.editions import OutputFolder
+from riskloom.storage.scratch import materialize, stage
 
 logger = logging.getLogger(__name__)
 
 AMOUNT_BINS = 50
 ACCOUNT_BINS = 30
 
+Reports = dict[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class Exploration:
@@ -58,47 +59,62 @@ class Exploration:
 def explore(lines: DataFrame, output: str) -> Exploration:
     """Write every record and the account table as CSV, and the profile reports as Parquet.
 
-    The records are typed once, into columns that each report reads only its part of. All outputs
+    The lines are parsed once, into columns that each report reads only its part of. All outputs
     of a run appear together, and replace those of the run before.
     """
     spark = lines.sparkSession
-    scan = scan_exports(lines)
-    transactions = stage(scan.records.select(*TRANSACTION_COLUMNS))
-    accounts = materialize(account_rfm(transactions))
-    reports = {**_reports(transactions, accounts), "malformed_lines": lambda: scan.malformed}
+    scan = ExportScan(stage(scan_exports(lines).rows))
+    transactions = scan.records.select(*TRANSACTION_COLUMNS)
+    accounts = account_rfm(transactions)
+
+    sections = [partial(section, transactions) for section in (_columns, _values, _amounts)]
+    reports = {"malformed_lines": scan.malformed}
+    for section in run_concurrently(spark, [*sections, partial(_accounts, accounts)]):
+        reports |= section
 
     with OutputFolder(spark, output).new_edition() as path:
         result = Exploration(spark, path)
-
-        def save_report(name: str) -> None:
-            reports[name]().write.parquet(result.report_path(name))
-
         writes = [
             partial(csv_files.write_transactions, transactions, result.transactions_csv),
             partial(csv_files.write_accounts, accounts, result.accounts_csv),
-            *(partial(save_report, name) for name in reports),
+            *(partial(df.write.parquet, result.report_path(name)) for name, df in reports.items()),
         ]
         run_concurrently(spark, writes)
     logger.info("wrote transactions, accounts and %d reports to %s", len(reports), path)
     return result
 
 
-def _reports(transactions: DataFrame, accounts: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+def _columns(transactions: DataFrame) -> Reports:
+    profile = materialize(profiling.schema_profile(transactions))
+    return {
+        "schema_profile": profile,
+        "missing_counts": profiling.missing_counts(profile),
+        "numeric_columns": profiling.describe_numeric(transactions),
+        "correlations": profiling.correlation_matrix(transactions),
+    }
+
+
+def _values(transactions: DataFrame) -> Reports:
+    # Counting the values of the id columns is the job's largest shuffle, so two reports share it.
+    text = materialize(profiling.describe_categorical(transactions))
+    others = profiling.distinct_counts(transactions.drop(*profiling.text_columns(transactions)))
+    return {"text_columns": text, "distinct_counts": others.union(text.select(*others.columns))}
+
+
+def _amounts(transactions: DataFrame) -> Reports:
     quartiles = outliers.exact_quartiles(transactions, ["amount"])
     return {
-        "schema_profile": lambda: profiling.schema_profile(transactions),
-        "numeric_columns": lambda: profiling.describe_numeric(transactions),
-        "text_columns": lambda: profiling.describe_categorical(transactions),
-        "distinct_counts": lambda: profiling.distinct_counts(transactions),
-        "missing_counts": lambda: profiling.missing_counts(transactions),
-        "correlations": lambda: profiling.correlation_matrix(transactions),
-        "amount_histogram": lambda: distributions.histogram(transactions, ["amount"], AMOUNT_BINS),
-        "amount_density": lambda: distributions.density_curve(transactions, "amount", AMOUNT_BINS),
-        "amount_box": lambda: outliers.box_stats(transactions, "amount", quartiles["amount"]),
-        "amount_outliers": lambda: outliers.outlier_summary(transactions, quartiles),
-        "fraud_rates": lambda: outliers.fraud_rates(transactions, quartiles["amount"]),
-        "rfm_histograms": lambda: distributions.histogram(accounts, ACCOUNT_MEASURES, ACCOUNT_BINS),
-        "rfm_outliers": lambda: outliers.outlier_summary(
-            accounts, outliers.exact_quartiles(accounts, ACCOUNT_MEASURES)
-        ),
+        "amount_histogram": distributions.histogram(transactions, ["amount"], AMOUNT_BINS),
+        "amount_density": distributions.density_curve(transactions, "amount", AMOUNT_BINS),
+        "amount_box": outliers.box_stats(transactions, "amount", quartiles["amount"]),
+        "amount_outliers": outliers.outlier_summary(transactions, quartiles),
+        "fraud_rates": outliers.fraud_rates(transactions, quartiles["amount"]),
+    }
+
+
+def _accounts(accounts: DataFrame) -> Reports:
+    quartiles = outliers.exact_quartiles(accounts, ACCOUNT_MEASURES)
+    return {
+        "rfm_histograms": distributions.histogram(accounts, ACCOUNT_MEASURES, ACCOUNT_BINS),
+        "rfm_outliers": outliers.outlier_summary(accounts, quartiles),
     }

@@ -9,8 +9,8 @@ from riskloom.functions.times import parse_time
 from riskloom.operators.joins import lookup
 from riskloom.schema import TRANSACTIONS_SCHEMA
 from riskloom.sources.csv_exports import field_text, read_headers, scan_exports, split_lines
-from riskloom.sources.editions import OutputFolder
-from riskloom.sources.scratch import materialize
+from riskloom.storage.editions import OutputFolder
+from riskloom.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.models.segments import assign_segments, label_least_engaged
-from riskloom.operators.cleaning import first_failures, screen_feed, time_failure
+from riskloom.operators.cleaning import first_failures, require_columns, screen_feed, time_failure
 from riskloom.operators.labels import RiskRule, activity_aggregates
 from riskloom.plans.prepare import labelled_customers
-from riskloom.sources.editions import publish_table
-from riskloom.sources.scratch import materialize
+from riskloom.schema import LABEL_INPUTS
+from riskloom.storage.editions import publish_table
+from riskloom.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -22,6 +23,7 @@ def label_feed(feed: DataFrame, rule: RiskRule) -> DataFrame:
     Those rows are left out. A row with an unreadable amount still counts as recent activity. One
     aggregation serves both the labels and the warning, so the text is parsed once.
     """
+    require_columns(feed, ["record_id", *LABEL_INPUTS])
     failure = time_failure(F.col("start_time"), F.col("raw_start_time"))
     groups = screen_feed(feed).groupBy("customer_id", failure)
     tally = materialize(groups.agg(*activity_aggregates(), F.count("*").alias("row_count")))

@@ -9,9 +9,9 @@ from riskloom.operators.accounts import attach_account_rfm
 from riskloom.operators.cleaning import report_dropped, require_columns, screen_feed
 from riskloom.schema import TRAINING_INPUTS
 from riskloom.sources.csv_files import read_accounts
-from riskloom.sources.editions import OutputFolder
-from riskloom.sources.scratch import materialize
-from riskloom.sources.screened_table import ScreenedTable, screened_writer
+from riskloom.storage.editions import OutputFolder
+from riskloom.storage.scratch import materialize
+from riskloom.storage.screened_table import ScreenedTable, screened_writer
 
 logger = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ def load_feed(
         strict: fail on an unreadable time instead of dropping its row.
     """
     spark = feed.sparkSession
-    screened = screen_feed(require_columns(feed, TRAINING_INPUTS), strict)
+    screened = screen_feed(require_columns(feed, ["record_id", *TRAINING_INPUTS]), strict)
     accounts = read_accounts(spark, accounts_csv) if accounts_csv else None
     with OutputFolder(spark, output).new_edition() as path:
         screened_writer(screened).save(path)

@@ -19,8 +19,8 @@ from riskloom.schema import (
     NUMERIC_FEATURES,
     TRAINING_INPUTS,
 )
-from riskloom.sources.editions import OutputFolder
-from riskloom.sources.scratch import materialize
+from riskloom.storage.editions import OutputFolder
+from riskloom.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 

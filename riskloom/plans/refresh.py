@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.times import instant, utc_date
 from riskloom.operators.accounts import account_measures, account_totals, merged_totals
 from riskloom.operators.cleaning import require_columns
-from riskloom.sources.editions import OutputFolder
-from riskloom.sources.scratch import stage
+from riskloom.storage.editions import OutputFolder
+from riskloom.storage.scratch import stage
 
 logger = logging.getLogger(__name__)
 

@@ -11,10 +11,10 @@ from riskloom.models.scoring import REJECTION_COLUMNS, RESPONSE_COLUMNS, RiskMod
 from riskloom.operators.labels import RiskRule
 from riskloom.plans.explore import explore
 from riskloom.plans.train import Experiment, train_and_compare
-from riskloom.sources.editions import OutputFolder
-from riskloom.sources.files import Location
-from riskloom.sources.screened_table import ScreenedTable, screened_writer
 from riskloom.sources.tables import read_table, table_path
+from riskloom.storage.editions import OutputFolder
+from riskloom.storage.files import Location
+from riskloom.storage.screened_table import ScreenedTable, screened_writer
 
 logger = logging.getLogger(__name__)
 

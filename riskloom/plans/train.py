@@ -21,8 +21,8 @@ from riskloom.operators.splits import SplitPlan, split_customers
 from riskloom.plans.prepare import labelled_customers
 from riskloom.schema import ACCOUNT_MEASURES, LABEL
 from riskloom.session import run_concurrently
-from riskloom.sources.editions import publish_table
-from riskloom.sources.scratch import materialize
+from riskloom.storage.editions import publish_table
+from riskloom.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 

@@ -9,7 +9,7 @@ from riskloom.plans.refresh import AccountStore
 from riskloom.queries import sql_fragments as sql
 from riskloom.queries.inputs import payments
 from riskloom.schema import ACCOUNT_MEASURES
-from riskloom.sources.scratch import scratch_path
+from riskloom.storage.scratch import scratch_path
 
 
 def rfm_account_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.models.registry import ModelRegistry
 from riskloom.operators import metrics
 from riskloom.queries import sql_fragments as sql
-from riskloom.sources.scratch import scratch_path
 from riskloom.sources.tables import read_table
+from riskloom.storage.scratch import scratch_path
 
 _PER_RUN = ["run_id"]
 

@@ -6,8 +6,8 @@ from riskloom.plans.explore import explore
 from riskloom.plans.ingest import ExportStore
 from riskloom.queries import sql_fragments as sql
 from riskloom.sources import csv_exports, csv_files
-from riskloom.sources.scratch import scratch_path
 from riskloom.sources.tables import read_table
+from riskloom.storage.scratch import scratch_path
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ GROUP BY file_name, names
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the transaction log as CSV, and return what a later job reads from those files."""
     folder = scratch_path(spark, "transactions")
-    csv_files.write_transactions(read_table(spark, data_dir, "payments"), folder)
+    csv_files.publish_transactions(read_table(spark, data_dir, "payments"), folder)
     return csv_files.read_transactions(spark, folder, strict=True)
 
 

@@ -23,8 +23,8 @@ from riskloom.schema import (
     MONEY_COLUMNS,
     NUMERIC_FEATURES,
 )
-from riskloom.sources.scratch import materialize, scratch_path
 from riskloom.sources.tables import read_table
+from riskloom.storage.scratch import materialize, scratch_path
 
 WOE_FEATURES = (*DIMENSION_COLUMNS, "account_id")
 
@@ -214,7 +214,8 @@ def anova_feature_scores(spark: SparkSession, data_dir: str, k: int | None = Non
     return best_features(anova_scores(filled, NUMERIC_FEATURES, CATEGORY_COLUMNS), k)
 
 
-_NUMBER_CELLS = "SELECT '@' AS feature, @ AS x, is_high_risk FROM filled"
+_NUMBER_CELLS = """SELECT '@' AS feature, @ AS x, is_high_risk
+    FROM (SELECT 1) LEFT JOIN filled ON true"""
 _INDICATOR_CELLS = """SELECT '@=' || known, (@ = known)::INT, is_high_risk
     FROM filled, (SELECT DISTINCT @ AS known FROM filled)"""
 

@@ -9,8 +9,8 @@ from riskloom.queries import sql_fragments as sql
 from riskloom.queries.inputs import payments
 from riskloom.schema import TRAINING_INPUTS
 from riskloom.sources.csv_files import write_accounts
-from riskloom.sources.scratch import scratch_path
 from riskloom.sources.tables import read_table
+from riskloom.storage.scratch import scratch_path
 
 
 def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

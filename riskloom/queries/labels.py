@@ -11,8 +11,8 @@ from riskloom.plans.label import label_by_segment, label_feed
 from riskloom.queries import sql_fragments as sql
 from riskloom.queries.inputs import REPORTING_DATE, RULE, payments, training_labels
 from riskloom.schema import CUSTOMER_MEASURES, LABEL
-from riskloom.sources.scratch import materialize, scratch_path
 from riskloom.sources.tables import read_table
+from riskloom.storage.scratch import materialize, scratch_path
 
 HISTORY_DATES = [*(datetime(2024, month, 1, tzinfo=UTC) for month in range(2, 13)), REPORTING_DATE]
 

@@ -46,7 +46,7 @@ FROM counts
 
 def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that have null or non-finite values, and how many."""
-    return profiling.missing_counts(payments(spark, data_dir))
+    return profiling.missing_counts(schema_profile(spark, data_dir))
 
 
 MISSING_COUNTS_SQL = f"""

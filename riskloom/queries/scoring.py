@@ -13,8 +13,8 @@ from riskloom.queries import sql_fragments as sql
 from riskloom.queries.inputs import RULE, payments
 from riskloom.schema import MODEL_FEATURES
 from riskloom.sources import requests
-from riskloom.sources.scratch import materialize, scratch_path
 from riskloom.sources.tables import read_table
+from riskloom.storage.scratch import materialize, scratch_path
 
 _COMPARISON_SCHEMA = """
     production_category string, staging_category string, request_count bigint,

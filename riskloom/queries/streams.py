@@ -9,8 +9,8 @@ from riskloom.operators.customers import customer_features
 from riskloom.queries import sql_fragments as sql
 from riskloom.queries.inputs import RULE, payments
 from riskloom.schema import CATEGORY_COLUMNS, CUSTOMER_MEASURES, LABEL, MONEY_COLUMNS
-from riskloom.sources.scratch import scratch_path, stage
 from riskloom.sources.tables import table_path
+from riskloom.storage.scratch import scratch_path, stage
 from riskloom.streaming import jobs
 
 

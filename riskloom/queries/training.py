@@ -15,7 +15,7 @@ from riskloom.plans.prepare import defaulting_customers, labelled_customers
 from riskloom.queries import sql_fragments as sql
 from riskloom.queries.inputs import REPORTING_DATE, RULE, payments, training_labels
 from riskloom.schema import LABEL, NUMERIC_FEATURES
-from riskloom.sources.scratch import materialize, scratch_path
+from riskloom.storage.scratch import materialize, scratch_path
 
 SPLIT = splits.SplitPlan()
 # The search makes twenty fits, so it compares short ensembles.

@@ -1 +1 @@
-"""Readers and writers: input tables, CSV files, JSON requests and stored outputs."""
+"""The data formats: Parquet input tables, CSV files and JSON requests."""

@@ -6,7 +6,7 @@ few numbers that describe its header, so a file of any size is read by many task
 """
 
 from collections.abc import Iterable
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,14 +18,24 @@ from riskloom.operators.cleaning import parse_columns
 from riskloom.operators.joins import lookup
 from riskloom.operators.reshape import select_once
 from riskloom.schema import EXTERNAL_NAMES, LABEL_INPUTS, TRAINING_INPUTS, TRANSACTION_COLUMNS
-from riskloom.sources.scratch import materialize, stage
+from riskloom.storage.scratch import materialize, stage
 
 
-class ExportScan(NamedTuple):
-    """The typed records of some exports, and the lines that are neither header nor record."""
+@dataclass(frozen=True)
+class ExportScan:
+    """All lines below the headers: typed if they are records, else with a ``reject_reason``."""
 
-    records: DataFrame
-    malformed: DataFrame
+    rows: DataFrame
+
+    @property
+    def records(self) -> DataFrame:
+        kept = self.rows.where("reject_reason is null")
+        return kept.select("file_name", "line_no", *TRANSACTION_COLUMNS)
+
+    @property
+    def malformed(self) -> DataFrame:
+        rejected = self.rows.where("reject_reason is not null")
+        return rejected.select("file_name", "line_no", "line_text", "reject_reason")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -95,13 +105,15 @@ def scan_exports(lines: DataFrame, headers: DataFrame | None = None) -> ExportSc
     Extra columns are ignored. Absent columns and unreadable values become null.
     """
     split = split_lines(lines, read_headers(lines) if headers is None else headers)
-    text = split.where("line_kind = 'record'").select(
-        "file_name", "line_no", *(field_text(name).alias(name) for name in TRANSACTION_COLUMNS)
-    )
-    malformed = split.where("line_kind not in ('header', 'record')").select(
-        "file_name", "line_no", "line_text", F.col("line_kind").alias("reject_reason")
+    malformed = F.col("line_kind") != "record"
+    text = split.where("line_kind != 'header'").select(
+        "file_name",
+        "line_no",
+        *(field_text(name).alias(name) for name in TRANSACTION_COLUMNS),
+        F.when(malformed, F.col("line_text")).alias("line_text"),
+        F.when(malformed, F.col("line_kind")).alias("reject_reason"),
     )
-    return ExportScan(parse_columns(text), malformed)
+    return ExportScan(parse_columns(text))
 
 
 def infer_types(lines: DataFrame) -> DataFrame:

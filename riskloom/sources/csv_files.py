@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from riskloom.functions.numbers import parse_number
 from riskloom.operators.cleaning import normalize, parse_columns, require_columns
 from riskloom.schema import ACCOUNTS_SCHEMA, EXTERNAL_NAMES, FLAG_COLUMNS
-from riskloom.sources.editions import OutputFolder, resolve
+from riskloom.storage.editions import OutputFolder, resolve
 
 # Account columns, each with the name it has in CSV files.
 ACCOUNT_HEADERS = {
@@ -32,12 +32,18 @@ _LOSSLESS = {
 _ROWS_PER_FILE = 1_000_000
 
 
-def write_transactions(transactions: DataFrame, folder: str) -> None:
-    """Write the transaction columns as CSV with a header, replacing the folder's earlier content.
+def write_transactions(transactions: DataFrame, path: str) -> None:
+    """Write the transaction columns to a new folder, as CSV with a header.
 
     Nulls, empty text and non-finite numbers become empty fields. All else reads back unchanged.
     """
-    _write(normalize(transactions), EXTERNAL_NAMES, folder)
+    _write(normalize(transactions), EXTERNAL_NAMES, path)
+
+
+def publish_transactions(transactions: DataFrame, folder: str) -> None:
+    """Write transactions as CSV files that replace what an output folder held before."""
+    with OutputFolder(transactions.sparkSession, folder).new_edition() as path:
+        write_transactions(transactions, path)
 
 
 def read_transactions(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
@@ -51,9 +57,9 @@ def read_transactions(spark: SparkSession, path: str, strict: bool = False) -> D
     return parse_columns(text.withColumns(flags), strict)
 
 
-def write_accounts(accounts: DataFrame, folder: str) -> None:
-    """Write account measures as CSV with their key, replacing the folder's earlier content."""
-    _write(accounts, ACCOUNT_HEADERS, folder)
+def write_accounts(accounts: DataFrame, path: str) -> None:
+    """Write account measures to a new folder, as CSV with their key."""
+    _write(accounts, ACCOUNT_HEADERS, path)
 
 
 def read_accounts(spark: SparkSession, path: str) -> DataFrame:
@@ -64,11 +70,10 @@ def read_accounts(spark: SparkSession, path: str) -> DataFrame:
     return accounts.select(*(F.col(field.name).try_cast(field.dataType) for field in fields))
 
 
-def _write(df: DataFrame, headers: dict[str, str], folder: str) -> None:
+def _write(df: DataFrame, headers: dict[str, str], path: str) -> None:
     columns = [F.col(name).alias(headers[name]) for name in df.columns if name in headers]
     writer = df.select(*columns).write.options(**_LOSSLESS, maxRecordsPerFile=_ROWS_PER_FILE)
-    with OutputFolder(df.sparkSession, folder).new_edition() as path:
-        writer.csv(path, emptyValue="")
+    writer.csv(path, emptyValue="")
 
 
 def _read(spark: SparkSession, path: str, headers: dict[str, str]) -> DataFrame:

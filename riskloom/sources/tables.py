@@ -5,7 +5,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import schema
-from riskloom.sources.files import Location
+from riskloom.storage.files import Location
 
 # Transaction tables are not listed: they are read as stored, so that an absent column is noticed
 # rather than filled with nulls.

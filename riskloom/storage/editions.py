@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import OutputNotFoundError
-from riskloom.sources.files import Location
+from riskloom.storage.files import Location
 
 _PREFIX = "edition-"
 _MARKER = "_COMPLETE"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.sources.editions import Edition, OutputFolder
+from riskloom.storage.editions import Edition, OutputFolder
 
 _WHOLE = "whole"
 _CHANGES = "changes"

@@ -21,9 +21,9 @@ from riskloom.operators.customers import customer_features
 from riskloom.operators.labels import RiskRule, risk_labels
 from riskloom.plans.serve import load_model
 from riskloom.schema import PAYMENTS_SCHEMA, RAW_PAYMENTS_SCHEMA, REQUESTS_SCHEMA
-from riskloom.sources.keyed_table import KeyedTable
-from riskloom.sources.screened_table import ScreenedTable
 from riskloom.sources.tables import stream_table
+from riskloom.storage.keyed_table import KeyedTable
+from riskloom.storage.screened_table import ScreenedTable
 from riskloom.streaming.sinks import RunningStream, append_screened, upsert_changes
 
 

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Generic, TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from riskloom.sources.editions import OutputFolder
-from riskloom.sources.keyed_table import KeyedTable
-from riskloom.sources.screened_table import ScreenedTable, screened_writer
+from riskloom.storage.editions import OutputFolder
+from riskloom.storage.keyed_table import KeyedTable
+from riskloom.storage.screened_table import ScreenedTable, screened_writer
 
 Table = TypeVar("Table", KeyedTable, ScreenedTable)
 
@@ -56,6 +56,12 @@ def upsert_changes(
     return RunningStream(_schedule(writer, output, interval).start(), table)
 
 
+def read_upserted(spark: SparkSession, output: str, key: str) -> DataFrame:
+    """The current rows of a table that :func:`upsert_changes` maintains, for another job."""
+    folder = OutputFolder(spark, f"{output}/table")
+    return KeyedTable(folder, spark.read.parquet(folder.current()).schema, [key]).read()
+
+
 def _schedule(writer: DataStreamWriter, output: str, interval: str | None) -> DataStreamWriter:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from riskloom.operators import ranking
 from riskloom.session import build_session
-from riskloom.sources.files import Location
+from riskloom.storage.files import Location
 from tests.odd_tables import write_odd_tables
 
 

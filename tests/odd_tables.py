@@ -57,6 +57,30 @@ def write_odd_tables(folder: Path) -> None:
         write_parquet(folder / f"{name}.parquet", rows, table_schema)
 
 
+def write_learnable_payments(folder: Path) -> None:
+    """The odd payments, and 400 customers whose number of payments shows in their sums."""
+    draw = random.Random(11)
+    rows = _payments(draw)
+    for n in range(400):
+        idle_days = 200 if draw.random() < 0.03 else 0
+        for _ in range(draw.randint(1, 12)):
+            amount = draw.randrange(40, 160) / 4
+            rows.append(
+                {
+                    "transaction_id": f"t{len(rows)}",
+                    "customer_id": f"regular{n}",
+                    "product_category": draw.choice(CATEGORIES),
+                    "channel_id": draw.choice(CHANNELS),
+                    "amount": amount,
+                    "txn_value": draw.choice([amount, amount + 1, None]),
+                    "start_time": utc("2024-12-31") - timedelta(idle_days + draw.randrange(80)),
+                    "default_flag": int(draw.random() < (0.8 if amount > 25 else 0.05)),
+                    "loaded_at": utc("2025-01-01"),
+                }
+            )
+    write_parquet(folder / "payments.parquet", rows, schema.PAYMENTS_SCHEMA)
+
+
 def _someone(draw: random.Random) -> str | None:
     """One customer holds about a third of the rows."""
     others = ["C1", "c1 ", "", None, *(f"c{n}" for n in range(2, 25))]

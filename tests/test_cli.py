@@ -8,8 +8,8 @@ from riskloom.cli import main
 from riskloom.models.registry import ModelRegistry
 from riskloom.plans.explore import Exploration
 from riskloom.queries import exports, scoring
-from riskloom.sources.editions import resolve
 from riskloom.sources.tables import read_table, table_path
+from riskloom.storage.editions import resolve
 from tests.support import assert_matches_sql, assert_rows, column_of, data_dir, rows_of
 
 

@@ -11,8 +11,8 @@ from riskloom.errors import MissingColumnsError
 from riskloom.plans.ingest import ExportStore
 from riskloom.schema import EXPORT_LINES_SCHEMA
 from riskloom.sources import csv_exports, csv_files
-from riskloom.sources.editions import resolve
-from riskloom.sources.scratch import scratch_path
+from riskloom.storage.editions import resolve
+from riskloom.storage.scratch import scratch_path
 from tests.support import assert_rows, column_of, table, utc
 
 SMALL_SCHEMA = "transaction_id string, product_category string, amount double, start_time timestamp"
@@ -25,7 +25,7 @@ def lines_of(spark, **files: list[str]):
 
 def round_trip(spark, rows):
     folder = scratch_path(spark, "csv")
-    csv_files.write_transactions(table(spark, rows, SMALL_SCHEMA).coalesce(2), folder)
+    csv_files.publish_transactions(table(spark, rows, SMALL_SCHEMA).coalesce(2), folder)
     return csv_files.read_transactions(spark, folder, strict=True)
 
 
@@ -61,7 +61,7 @@ def test_empty_and_non_finite_values_come_back_null(spark):
 def test_rerun_replaces_the_earlier_files(spark, tmp_path):
     folder = str(tmp_path / "not" / "there" / "yet")
     for amount in (1.0, 2.0):
-        csv_files.write_transactions(table(spark, [(amount,)], "amount double"), folder)
+        csv_files.publish_transactions(table(spark, [(amount,)], "amount double"), folder)
     assert column_of(csv_files.read_transactions(spark, folder), "amount") == [2.0]
     assert column_of(spark.read.text(resolve(spark, folder)), "value") == ["Amount", "2.0"]
 

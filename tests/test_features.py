@@ -85,7 +85,7 @@ def test_stages_save_and_load_inside_a_pipeline(fitted_on, new_rows, tmp_path):
 
 
 def test_constant_column_scales_to_zero_despite_rounding(spark):
-    constant = spark.range(1000, numPartitions=7).selectExpr("0.1D as x")
+    constant = spark.range(1000, numPartitions=7).selectExpr("0.1D * (id + 1) / (id + 1) as x")
     scaled = Standardizer(["x"]).fit(constant).transform(constant)
     assert column_of(scaled, "x_scaled") == pytest.approx([0] * 1000, abs=1e-12)
 

@@ -73,7 +73,7 @@ def test_segments_converge_repeatably_and_label_the_least_engaged(spark, odd_dir
     assert_rows(written.select(*feature_table.columns), feature_table)
 
 
-@pytest.mark.parametrize("sizes", [[], [5], [1, 9], [1, 1, 200]], ids=str)
+@pytest.mark.parametrize("sizes", [[], [1], [5], [1, 9], [1, 1, 200]], ids=str)
 def test_each_of_up_to_three_distinct_points_gets_a_segment(spark, sizes):
     rows = [(f"c{p}-{n}", p, 1, 0.1) for p, size in enumerate(sizes) for n in range(size)]
     segmented = assign_segments(table(spark, rows, f"customer_id string, {MEASURES_SCHEMA}"))

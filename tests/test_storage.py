@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from riskloom.errors import OutputNotFoundError
-from riskloom.sources.editions import OutputFolder, publish_table
-from riskloom.sources.keyed_table import KeyedTable
-from riskloom.sources.scratch import materialize, scratch_path, shared_folder
+from riskloom.storage.editions import OutputFolder, publish_table
+from riskloom.storage.keyed_table import KeyedTable
+from riskloom.storage.scratch import materialize, scratch_path, shared_folder
 from tests.support import assert_rows, table
 
 SCHEMA = "key string, value int"

@@ -14,8 +14,8 @@ from riskloom.plans.load import load_feed
 from riskloom.plans.serve import load_model, serve_batch
 from riskloom.queries.inputs import RULE, payments
 from riskloom.schema import PAYMENTS_SCHEMA
-from riskloom.sources.scratch import stage
 from riskloom.sources.tables import read_table
+from riskloom.storage.scratch import stage
 from riskloom.streaming import jobs
 from tests.support import assert_rows, column_of, payment, write_parquet
 

@@ -10,23 +10,29 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import ModelNotFoundError, NotTrainableError
 from riskloom.features.preprocessor import Preprocessor
+from riskloom.models import classifiers
 from riskloom.models.checks import require_trainable
 from riskloom.models.classifiers import BoostedTrees, Logistic, RandomForest
-from riskloom.models.fitting import FeatureSet, standard_features
+from riskloom.models.fitting import FeatureSet, TrainingSet, standard_features, with_probability
 from riskloom.models.registry import ModelRegistry
 from riskloom.models.validation import is_best, tune_boosted_trees
 from riskloom.operators.splits import ClassCounts, SplitPlan, split_customers
 from riskloom.plans import train
 from riskloom.plans.prepare import defaulting_customers, labelled_customers
-from riskloom.queries import training
+from riskloom.queries import scoring, training
 from riskloom.queries.inputs import REPORTING_DATE, RULE, payments
 from riskloom.schema import CATEGORY_COLUMNS, NUMERIC_FEATURES
+from tests.odd_tables import write_learnable_payments
 from tests.support import assert_rows, column_of, data_dir, pairwise_auc, rows_of, table
 
+AUC_FLOORS = {"logistic_regression": 0.6, "random_forest": 0.82, "boosted_trees": 0.82}
+
 
 @pytest.fixture(scope="module")
-def folder() -> str:
-    return data_dir("sf0.01")
+def folder(spark, tmp_path_factory) -> str:
+    path = tmp_path_factory.mktemp("learnable")
+    write_learnable_payments(path)
+    return str(path)
 
 
 @pytest.fixture(scope="module")
@@ -83,16 +89,26 @@ def held_out_auc(predictions: pd.DataFrame) -> float:
 def test_logistic_regression_reaches_the_optimum_of_the_training_rows(spark, folder, customers):
     predictions = frame(training.train_logistic(spark, folder))
     exact = exact_probabilities(frame(customers), predictions.split == "train")
-    np.testing.assert_allclose(predictions.probability, exact, atol=0.005)
+    np.testing.assert_allclose(predictions.probability, exact, atol=0.001)
     assert held_out_auc(predictions) > 0.6
 
 
+@pytest.mark.parametrize("newton_features", [1000, 0], ids=["newton", "l-bfgs"])
+def test_both_solvers_cope_with_constant_features(customers, monkeypatch, newton_features):
+    monkeypatch.setattr(classifiers, "MAX_NEWTON_FEATURES", newton_features)
+    uniform = customers.withColumns({"channel_id": F.lit("web"), "value_std": F.lit(0.1)})
+    model = TrainingSet.prepare(uniform, standard_features()).fit(Logistic())
+    rows = frame(with_probability(model, uniform, "p"))
+    exact = exact_probabilities(rows, np.full(len(rows), True), NUMERIC_FEATURES[:-1])
+    np.testing.assert_allclose(rows.p, exact, atol=0.001)
+
+
 def test_default_model_reaches_the_optimum(spark, folder):
     predictions = frame(training.train_default_model(spark, folder))
     rows = frame(defaulting_customers(payments(spark, folder), REPORTING_DATE))
     measures = ["recency", "frequency", "monetary_sum", "monetary_mean"]
     exact = exact_probabilities(rows, predictions.split == "train", measures, [])
-    np.testing.assert_allclose(predictions.probability, exact, atol=0.005)
+    np.testing.assert_allclose(predictions.probability, exact, atol=0.001)
     assert held_out_auc(predictions) > 0.6
 
 
@@ -100,12 +116,11 @@ def test_reloaded_model_scores_odd_customers_as_before(spark, odd_dir):
     scored = frame(training.score_saved_model(spark, odd_dir))
     rows = frame(labelled_customers(payments(spark, odd_dir), RULE))
     exact = exact_probabilities(rows, np.full(len(rows), True))
-    np.testing.assert_allclose(scored.risk_probability, exact, atol=0.005)
+    np.testing.assert_allclose(scored.risk_probability, exact, atol=0.001)
     assert scored.same_as_unsaved.all() and scored.model_version.nunique() == 1
 
 
-def test_each_fold_is_scored_by_a_model_of_the_other_four(spark):
-    folder = data_dir("sf0.001")
+def test_each_fold_is_scored_by_a_model_of_the_other_four(spark, folder):
     rows = frame(split_customers(labelled_customers(payments(spark, folder), RULE)))
     in_training, areas = rows.fold.notna(), []
     for fold in range(5):
@@ -117,12 +132,12 @@ def test_each_fold_is_scored_by_a_model_of_the_other_four(spark):
         for fold, area in enumerate(areas)
     ]
     found = sorted(rows_of(training.cross_validated_auc(spark, folder)))
-    np.testing.assert_allclose(found, expected, atol=0.01)
+    np.testing.assert_allclose(found, expected, atol=0.002)
 
 
-def test_scorecard_table_reproduces_every_prediction(customers, registry):
-    run, scorecard = train.train_scorecard(customers, registry)
-    predictions, rows, card = frame(run.predictions), frame(customers), scorecard.collect()
+def test_scorecard_table_reproduces_every_prediction(spark, folder, customers):
+    predictions, rows = frame(training.train_woe_scorecard(spark, folder)), frame(customers)
+    card = training.scorecard_points(spark, folder).collect()
     in_training = predictions.split == "train"
     rows = rows.fillna(rows[in_training][list(NUMERIC_FEATURES)].median())
     log_odds = np.full(len(rows), card[0].intercept)
@@ -141,14 +156,13 @@ def test_scorecard_table_reproduces_every_prediction(customers, registry):
 
 def test_comparison_records_saves_and_ranks_every_run(spark, folder, customers, registry):
     watched = WatchedPreprocessor(NUMERIC_FEATURES, CATEGORY_COLUMNS)
-    candidates = [Logistic(max_iterations=15), RandomForest(10, max_depth=8), BoostedTrees(4)]
+    candidates = [Logistic(), RandomForest(10, max_depth=8), BoostedTrees(4)]
     plan = SplitPlan(folds=2)
     experiment = train.Experiment("small", candidates, FeatureSet(NUMERIC_FEATURES, watched), plan)
     comparison = train.train_and_compare(payments(spark, folder), registry, RULE, experiment)
 
     results = {row.model_name: row for row in comparison.results.collect()}
-    floors = {"logistic_regression": 0.6, "random_forest": 0.82, "boosted_trees": 0.82}
-    for name, floor in floors.items():
+    for name, floor in AUC_FLOORS.items():
         assert min(results[name].cv_mean_auc, results[name].roc_auc) > floor
     best = max(results.values(), key=lambda row: row.roc_auc)
     assert [name for name in results if results[name].is_best] == [comparison.best_model_name]
@@ -190,12 +204,43 @@ def test_releases_are_repeatable_versioned_and_loaded_by_stage(spark, customers,
     assert later_job.load("staging").version == first.version
 
 
-def test_default_ensembles_are_full_sized(spark):
+@pytest.mark.parametrize(
+    "query", [training.train_random_forest, training.train_boosted_trees], ids=["forest", "boosted"]
+)
+def test_tree_ensembles_rank_held_out_customers(spark, folder, query):
+    assert held_out_auc(frame(query(spark, folder))) > 0.82
+
+
+@pytest.mark.parametrize("classifier", [Logistic(), RandomForest(), BoostedTrees()], ids=repr)
+def test_both_classes_carry_the_same_total_weight(classifier):
     counts = ClassCounts(30, 10)
-    forest, boosted = RandomForest().estimator(counts), BoostedTrees().estimator(counts)
-    assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getSeed()) == (100, 20, 42)
-    assert (boosted.getMaxIter(), boosted.getMaxDepth(), boosted.getStepSize()) == (100, 6, 0.3)
-    assert [BoostedTrees().class_weight(counts, label) for label in (0, 1)] == [1, 3]
+    negatives, positives = (counts[n] * classifier.class_weight(counts, n) for n in (0, 1))
+    assert negatives == pytest.approx(positives)
+
+
+@pytest.mark.slow
+def test_full_comparison_on_sample_tables(spark):
+    results = training.train_and_compare_models(spark, data_dir("sf0.01")).collect()
+    assert len(results) == 3
+    for row in results:
+        assert min(row.cv_mean_auc, row.roc_auc) > AUC_FLOORS[row.model_name]
+        assert row.f1 == pytest.approx(2 / (1 / row.precision + 1 / row.recall))
+        assert row.is_best == (row is max(results, key=lambda other: other.roc_auc))
+
+
+@pytest.mark.slow
+def test_full_search_on_sample_tables(spark):
+    results = sorted(rows_of(training.tune_hyperparameters(spark, data_dir("sf0.01"))))
+    assert [row[:3] for row in results] == [(1, 5, 0.1), (2, 5, 0.3), (3, 6, 0.1), (4, 6, 0.3)]
+    assert [area > 0.82 for *_, area, best in results if best] == [True]
+
+
+@pytest.mark.slow
+def test_full_chain_answers_every_valid_request(spark):
+    answers = scoring.retrain_and_serve(spark, data_dir("sf0.01"))
+    sound = answers.where("(risk_category = 'high') = (risk_probability between 0.5 and 1)")
+    served = scoring.score_batch(spark, data_dir("sf0.01"))
+    assert_rows(*(df.select("request_id", "customer_id") for df in (sound, served)))
 
 
 @pytest.mark.parametrize(
