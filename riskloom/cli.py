@@ -70,7 +70,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
     try:
-        args.run(spark or build_session(f"riskloom {args.command}"), args)
+        args.run(spark or build_session(f"riskloom {args.command}", dict(args.conf)), args)
     except RiskloomError as error:
         logger.error("%s", error)
         return 1
@@ -79,6 +79,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="riskloom", description=__doc__)
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE"
+    )
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (run, options) in _commands.items():
         subparser = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -88,6 +91,11 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _command(name: str, *options: str) -> Callable[[Command], Command]:
     def register(run: Command) -> Command:
         _commands[name] = (run, options)

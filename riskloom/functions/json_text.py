@@ -1,6 +1,6 @@
 """Strict decoding of JSON objects."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def decode_sealed(text: Column, fields: Iterable[str]) -> Column:
-    """Decode the named top-level fields as variants; :func:`unseal` gives the object.
+def decode_sealed(text: Column, fields: Mapping[str, str]) -> Column:
+    """Decode top-level fields to the given Spark types; :func:`unseal` gives the object.
 
     ``from_json`` stops reading at the end of the first value, so it would accept ``{...} junk``.
     The text is therefore decoded as ``[text, seal]``, where the seal is a hash of the text: only
     text that is exactly one value gets the parser through to the seal.
     """
-    schema = ", ".join(f"`{name}`: variant" for name in fields)
+    schema = ", ".join(f"`{name}`: {data_type}" for name, data_type in fields.items())
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), _seal(text), F.lit('"}]'))
     return F.from_json(sealed, f"array<struct<{schema}, _seal: string>>", _STANDARD_JSON)
 
@@ -32,7 +32,7 @@ def json_text(value: Column) -> Column:
 
 
 def is_json_string(value: Column) -> Column:
-    """Whether a decoded field is a JSON string."""
+    """Whether a field that was decoded as a variant is a JSON string."""
     return F.schema_of_variant(value) == "STRING"
 
 

@@ -101,6 +101,8 @@ class RandomForest(Classifier):
             maxDepth=self.max_depth,
             minWeightFractionPerNode=self.min_leaf_share,
             featureSubsetStrategy="sqrt",
+            # Saves walking every row down every tree again at each level.
+            cacheNodeIds=True,
             seed=self.seed,
             **_COLUMNS,
         ).fit(examples)

@@ -6,10 +6,12 @@ A loaded model is a single column expression, so scoring with it needs no join a
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.errors import ModelNotFoundError
+from riskloom.features.preprocessor import PreprocessorModel
 from riskloom.functions.risk import logistic
 from riskloom.schema import CATEGORY_COLUMNS
 
@@ -59,10 +61,25 @@ class LinearModel:
         version = latest_version(versions, stage)
         own_terms = terms.where(F.col("run_id") == version.run_id).select(*Term._fields)
         rows = own_terms.take(MAX_TERMS + 1)
-        if len(rows) > MAX_TERMS:
-            raise ValueError(f"run {version.run_id} has more than {MAX_TERMS} terms")
+        _check_size(version.run_id, len(rows))
         return cls(version.run_id, version.intercept, tuple(sorted(map(Term._make, rows))))
 
+    @classmethod
+    def from_trained(cls, version: str, model: PipelineModel) -> "LinearModel":
+        """The terms of a logistic regression that was trained on the standard features."""
+        preprocessing, regression = model.stages
+        if not isinstance(preprocessing, PreprocessorModel) or not hasattr(regression, "intercept"):
+            raise ValueError(f"run {version} is not a logistic regression on the standard features")
+        _check_size(version, preprocessing.vector_size)
+        weights, scaler = regression.coefficients.toArray().tolist(), preprocessing.scaler
+        terms = []
+        for slot, name in preprocessing.feature_names().collect():
+            feature, _, category = name.partition("=")
+            fill_value = preprocessing.filler.medians.get(feature, 0.0)
+            center, spread = scaler.means.get(feature, 0.0), scaler.deviations.get(feature, 1.0)
+            terms.append(Term(feature, category, fill_value, center, spread, weights[slot]))
+        return cls(version, regression.intercept, tuple(sorted(terms)))
+
     def categories(self, feature: str) -> list[str]:
         """The values of a categorical feature that the model knows."""
         return [term.category for term in self._terms_of(feature)]
@@ -86,3 +103,8 @@ class LinearModel:
 
     def _terms_of(self, feature: str) -> list[Term]:
         return [term for term in self.terms if term.feature == feature]
+
+
+def _check_size(run_id: str, term_count: int) -> None:
+    if term_count > MAX_TERMS:
+        raise ValueError(f"run {run_id} has more than {MAX_TERMS} terms")

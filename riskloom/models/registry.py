@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import ModelNotFoundError
 from riskloom.models.fitting import with_probability
-from riskloom.models.linear import PRODUCTION, latest_version
+from riskloom.models.linear import PRODUCTION, LinearModel, latest_version
 from riskloom.operators.reshape import literal_table
+from riskloom.sources.tables import read_table, table_path
 from riskloom.storage.editions import OutputFolder
 from riskloom.storage.files import Location
 from riskloom.storage.keyed_table import KeyedTable
@@ -80,3 +81,21 @@ class ModelRegistry:
 
     def _table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(OutputFolder(self.spark, f"{self.path}/{name}"), schema, keys)
+
+
+def load_model(
+    spark: SparkSession, store: str, stage: str = PRODUCTION
+) -> LinearModel | TrainedModel:
+    """The newest model in a stage, from a folder of linear model tables or from a registry."""
+    if not Location(spark, table_path(store, "model_terms")).exists():
+        return ModelRegistry(spark, store).load(stage)
+    versions, terms = (read_table(spark, store, name) for name in ("model_versions", "model_terms"))
+    return LinearModel.load(versions, terms, stage)
+
+
+def load_linear_model(spark: SparkSession, store: str, stage: str = PRODUCTION) -> LinearModel:
+    """Like :func:`load_model`, for jobs that look inside the model, which has to be logistic."""
+    model = load_model(spark, store, stage)
+    if isinstance(model, TrainedModel):
+        return LinearModel.from_trained(model.version, model.stages)
+    return model

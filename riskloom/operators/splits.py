@@ -1,8 +1,10 @@
 """Class-proportional test sets and folds of exact sizes, and the weights that balance classes."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -59,26 +61,43 @@ class SplitPlan:
         test = self.test_counts(counts)
         return ClassCounts(counts.negatives - test.negatives, counts.positives - test.positives)
 
+    def fold_starts(self, counts: ClassCounts) -> Iterator[tuple[int, int, int]]:
+        """(label, fold, position): where each fold begins in a class lined up test set first."""
+        test, train = self.test_counts(counts), self.train_counts(counts)
+        # Spare positives go to the folds after those with a spare negative, which keeps the
+        # overall sizes even too.
+        for label, first_larger in enumerate((0, train.negatives)):
+            position = test[label]
+            size, spare = divmod(train[label], self.folds)
+            for fold in range(self.folds):
+                if fold_size := size + ((fold - first_larger) % self.folds < spare):
+                    yield label, fold, position
+                    position += fold_size
+
 
 def split_customers(
     labelled: DataFrame, plan: SplitPlan = SplitPlan(), key: str = "customer_id"
 ) -> DataFrame:
     """Add ``split`` ('train' or 'test') and, for training customers, their ``fold``.
 
-    Each class is put in the order of a seeded hash of the unique ``key``, so the outcome does not
-    depend on row order or partitioning. Its first customers are held out, and the rest are dealt
-    to the folds in turn. ``labelled`` is read twice, so it should be stored or materialized.
+    Each class is lined up by a seeded hash of the unique ``key``, so the outcome does not depend
+    on row order or partitioning. Only the keys are ranked, to find who begins each fold. The rows
+    themselves are just compared with those few, and are never shuffled. ``labelled`` is read
+    several times, so it should be stored or materialized.
     """
-    counts = ClassCounts.of(labelled)
-    drawn = labelled.withColumn("_draw", F.xxhash64(F.lit(plan.seed), key))
-    turn = F.col("position") - by_class(*plan.test_counts(counts))
-    # Positives start at the fold where negatives stopped, which evens out the overall sizes too.
-    first_fold = by_class(0, plan.train_counts(counts).negatives)
-    return with_position(drawn, [LABEL], ["_draw", key]).select(
-        *labelled.columns,
-        F.when(turn < 0, "test").otherwise("train").alias("split"),
-        F.when(turn >= 0, (turn + first_fold) % plan.folds).cast("int").alias("fold"),
+    draw = F.xxhash64(F.lit(plan.seed), key)
+    ranked = with_position(labelled.select(LABEL, draw.alias("draw"), key), [LABEL], ["draw", key])
+    starts = literal_table(
+        labelled.sparkSession,
+        plan.fold_starts(ClassCounts.of(labelled)),
+        f"{LABEL} int, fold int, position bigint",
     )
+    fold = F.lit(None).cast("int")
+    for first in sorted(ranked.join(starts, [LABEL, "position"]).collect(), key=attrgetter("fold")):
+        reached = (draw > first.draw) | ((draw == first.draw) & (F.col(key) >= first[key]))
+        fold = F.when((F.col(LABEL) == first[LABEL]) & reached, first.fold).otherwise(fold)
+    split = F.when(fold.isNull(), "test").otherwise("train")
+    return labelled.withColumns({"split": split, "fold": fold})
 
 
 def class_weights(labelled: DataFrame, plan: SplitPlan = SplitPlan()) -> DataFrame:

@@ -10,6 +10,7 @@ from riskloom.functions.times import instant, utc_date
 from riskloom.operators.accounts import account_measures, account_totals, merged_totals
 from riskloom.operators.cleaning import require_columns
 from riskloom.storage.editions import OutputFolder
+from riskloom.storage.files import Location
 from riskloom.storage.scratch import stage
 
 logger = logging.getLogger(__name__)
@@ -24,7 +25,7 @@ class AccountStore:
     """Stored account totals, to which each UTC calendar month of ``loaded_at`` is one load.
 
     Recency is derived on reading, so accounts age without being touched. Every merge writes an
-    edition tagged with its month, which makes the totals and the record of progress one commit.
+    edition that lists the months it includes, so totals and progress are committed together.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -32,7 +33,9 @@ class AccountStore:
 
     def merged_months(self) -> list[date]:
         """The first day of each month that the totals include."""
-        return [date.fromisoformat(edition.tag) for edition in self._folder.editions()]
+        editions = self._folder.editions()
+        listed = self._month_list(editions[-1].path).read_text() if editions else ""
+        return [date.fromisoformat(line) for line in listed.splitlines()]
 
     def accounts(self) -> DataFrame:
         """The current measures of every account, and the number of loads it appeared in."""
@@ -60,7 +63,8 @@ class AccountStore:
             self._merge(month, pending.where(F.col("month") == month.isoformat()).drop("month"))
 
     def _merge(self, month: date, load_totals: DataFrame) -> None:
-        if month in self.merged_months():
+        months = self.merged_months()
+        if month in months:
             logger.info("the load of %s is already merged", month)
             return
         merged = (
@@ -69,10 +73,14 @@ class AccountStore:
             .groupBy("account_id")
             .agg(*merged_totals(), F.sum("load_count").alias("load_count"))
         )
-        with self._folder.new_edition(month.isoformat()) as path:
+        with self._folder.new_edition() as path:
             merged.write.parquet(path)
+            self._month_list(path).write_text("\n".join(map(str, [*months, month])))
         logger.info("merged the load of %s", month)
 
+    def _month_list(self, edition_path: str) -> Location:
+        return Location(self._folder.spark, f"{edition_path}/_months.txt")
+
     def _totals(self) -> DataFrame:
         newest = [edition.path for edition in self._folder.editions()[-1:]]
         return self._folder.spark.read.schema(_TOTALS_SCHEMA).parquet(*newest)

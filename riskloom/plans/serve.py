@@ -2,36 +2,21 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from riskloom.errors import NotTrainableError
-from riskloom.models.linear import PRODUCTION, LinearModel
-from riskloom.models.registry import ModelRegistry
-from riskloom.models.scoring import REJECTION_COLUMNS, RESPONSE_COLUMNS, RiskModel, answer_requests
+from riskloom.models.linear import PRODUCTION
+from riskloom.models.registry import ModelRegistry, load_model
+from riskloom.models.scoring import REJECTION_COLUMNS, RESPONSE_COLUMNS, answer_requests
 from riskloom.operators.labels import RiskRule
 from riskloom.plans.explore import explore
 from riskloom.plans.train import Experiment, train_and_compare
-from riskloom.sources.tables import read_table, table_path
 from riskloom.storage.editions import OutputFolder
-from riskloom.storage.files import Location
 from riskloom.storage.screened_table import ScreenedTable, screened_writer
 
 logger = logging.getLogger(__name__)
 
 
-def load_linear_model(spark: SparkSession, store: str, stage: str = PRODUCTION) -> LinearModel:
-    """The newest model in a stage, from a folder's ``model_versions`` and ``model_terms``."""
-    versions, terms = (read_table(spark, store, name) for name in ("model_versions", "model_terms"))
-    return LinearModel.load(versions, terms, stage)
-
-
-def load_model(spark: SparkSession, store: str, stage: str = PRODUCTION) -> RiskModel:
-    """The newest model in a stage, from a folder of linear model tables or from a registry."""
-    if Location(spark, table_path(store, "model_terms")).exists():
-        return load_linear_model(spark, store, stage)
-    return ModelRegistry(spark, store).load(stage)
-
-
 def serve_batch(
     requests: DataFrame, model_store: str, output: str, histories: DataFrame | None = None
 ) -> ScreenedTable:

@@ -62,9 +62,9 @@ class Comparison:
 def split_for_training(
     customers: DataFrame, features: FeatureSet, plan: SplitPlan = SplitPlan()
 ) -> DataFrame:
-    """Check that labelled customers can be trained on, and materialize their split and folds."""
+    """Check that labelled customers can be trained on, and give each their split and fold."""
     require_trainable(customers, features.numeric)
-    return materialize(split_customers(customers, plan))
+    return split_customers(customers, plan)
 
 
 def train_model(

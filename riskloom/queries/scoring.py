@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.errors import ModelNotFoundError
 from riskloom.models import scoring
 from riskloom.models.linear import PRODUCTION, STAGING
+from riskloom.models.registry import load_linear_model, load_model
 from riskloom.operators.customers import customer_features
 from riskloom.operators.reshape import literal_table
 from riskloom.plans import serve
@@ -45,7 +46,7 @@ RESPONSES_SQL = f"WITH {sql.ANSWERS} SELECT * FROM production"
 
 def score_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses from the customer's history where there is one, else from the request alone."""
-    model = serve.load_model(spark, data_dir)
+    model = load_model(spark, data_dir)
     histories = materialize(customer_features(payments(spark, data_dir)))
     answers = scoring.answer_requests(_logged(spark, data_dir), model, histories)
     return answers.where("reject_reason is null").select(*scoring.RESPONSE_COLUMNS)
@@ -66,7 +67,7 @@ SELECT * EXCLUDE (has_history), has_history FROM production
 
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production model's verdict on every customer, from their transaction history."""
-    model = serve.load_model(spark, data_dir)
+    model = load_model(spark, data_dir)
     decided = scoring.decide(customer_features(payments(spark, data_dir)), model)
     return decided.select(*scoring.DECISION_COLUMNS)
 
@@ -79,7 +80,7 @@ SELECT * FROM production
 
 def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feature added to the log-odds of each answer."""
-    model = serve.load_linear_model(spark, data_dir)
+    model = load_linear_model(spark, data_dir)
     return scoring.explain_requests(_logged(spark, data_dir), model)
 
 
@@ -95,7 +96,7 @@ GROUP BY request_id, feature
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decisions that promoting the staging model would change; none without both models."""
     try:
-        models = [serve.load_model(spark, data_dir, stage) for stage in (PRODUCTION, STAGING)]
+        models = [load_model(spark, data_dir, stage) for stage in (PRODUCTION, STAGING)]
     except ModelNotFoundError:
         return literal_table(spark, [], _COMPARISON_SCHEMA)
     return scoring.compare_models(_logged(spark, data_dir), *models)
@@ -112,7 +113,7 @@ FROM production JOIN staging USING (request_id) GROUP BY ALL
 
 def unseen_request_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories and channels in requests that the production model silently ignores."""
-    model = serve.load_linear_model(spark, data_dir)
+    model = load_linear_model(spark, data_dir)
     return scoring.unseen_categories(_logged(spark, data_dir), model)
 
 

@@ -106,12 +106,15 @@ def scan_exports(lines: DataFrame, headers: DataFrame | None = None) -> ExportSc
     """
     split = split_lines(lines, read_headers(lines) if headers is None else headers)
     malformed = F.col("line_kind") != "record"
-    text = split.where("line_kind != 'header'").select(
-        "file_name",
-        "line_no",
-        *(field_text(name).alias(name) for name in TRANSACTION_COLUMNS),
-        F.when(malformed, F.col("line_text")).alias("line_text"),
-        F.when(malformed, F.col("line_kind")).alias("reject_reason"),
+    text = select_once(
+        split.where("line_kind != 'header'").withColumns(
+            {
+                "line_text": F.when(malformed, F.col("line_text")),
+                "reject_reason": F.when(malformed, F.col("line_kind")),
+            }
+        ),
+        ["file_name", "line_no", "line_text", "reject_reason"],
+        {name: field_text(name) for name in TRANSACTION_COLUMNS},
     )
     return ExportScan(parse_columns(text))
 

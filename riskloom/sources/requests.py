@@ -19,6 +19,12 @@ REQUEST_FIELDS = {
     "start_time_text": "TransactionStartTime",
 }
 
+# Any JSON value decodes to a string. Only a variant remembers whether it was one to begin with.
+_DECODED_TYPES = {
+    field: "string" if name in MONEY_COLUMNS else "variant"
+    for name, field in REQUEST_FIELDS.items()
+}
+
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Add the decoded fields of ``body_json``, or a ``reject_reason`` and its ``bad_field``.
@@ -28,7 +34,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     request has no decoded fields. Works on batches and on streams.
     """
     kept, names, body = requests.columns, list(REQUEST_FIELDS), F.col("body_json")
-    sealed = select_once(requests, kept, {"sealed": decode_sealed(body, REQUEST_FIELDS.values())})
+    sealed = select_once(requests, kept, {"sealed": decode_sealed(body, _DECODED_TYPES)})
     objects = select_once(sealed, kept, {"object": unseal(F.col("sealed"), body)})
     values = {name: F.col(f"object.{field}") for name, field in REQUEST_FIELDS.items()}
     texts = select_once(objects, ["*"], {name: json_text(values[name]) for name in names})

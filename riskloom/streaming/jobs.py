@@ -10,6 +10,7 @@ customer or hour.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.models.registry import load_model
 from riskloom.models.scoring import (
     REJECTION_COLUMNS,
     RESPONSE_COLUMNS,
@@ -19,7 +20,6 @@ from riskloom.models.scoring import (
 from riskloom.operators.cleaning import normalize, screen_feed
 from riskloom.operators.customers import customer_features
 from riskloom.operators.labels import RiskRule, risk_labels
-from riskloom.plans.serve import load_model
 from riskloom.schema import PAYMENTS_SCHEMA, RAW_PAYMENTS_SCHEMA, REQUESTS_SCHEMA
 from riskloom.sources.tables import stream_table
 from riskloom.storage.keyed_table import KeyedTable

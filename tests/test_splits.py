@@ -3,6 +3,8 @@
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from riskloom.operators.splits import ClassCounts, SplitPlan, split_customers
 from riskloom.queries import training
@@ -28,6 +30,16 @@ def test_test_set_rounds_up_and_shares_half_up(counts, held_out):
     assert SplitPlan().test_counts(ClassCounts(*counts)) == held_out
 
 
+@given(st.integers(0, 300), st.integers(0, 300))
+@settings(database=None)
+def test_planned_folds_are_even_for_any_class_sizes(negatives, positives):
+    counts = ClassCounts(negatives, positives)
+    folds = {label: [None] * size for label, size in enumerate(counts)}
+    for label, fold, position in SplitPlan().fold_starts(counts):
+        folds[label][position:] = [fold] * (counts[label] - position)
+    assert_even_folds([(label, fold) for label in folds for fold in folds[label]])
+
+
 def test_class_weights():
     counts = ClassCounts(3, 2)
     assert [counts.balanced_weight(label) for label in (0, 1)] == pytest.approx([5 / 6, 1.25])

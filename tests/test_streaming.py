@@ -7,11 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskloom.errors import ModelNotFoundError
+from riskloom.models.registry import load_model
 from riskloom.models.scoring import answer_requests, hourly_summary
 from riskloom.operators.customers import customer_features
 from riskloom.operators.labels import risk_labels
 from riskloom.plans.load import load_feed
-from riskloom.plans.serve import load_model, serve_batch
+from riskloom.plans.serve import serve_batch
 from riskloom.queries.inputs import RULE, payments
 from riskloom.schema import PAYMENTS_SCHEMA
 from riskloom.sources.tables import read_table

@@ -14,7 +14,7 @@ from riskloom.models import classifiers
 from riskloom.models.checks import require_trainable
 from riskloom.models.classifiers import BoostedTrees, Logistic, RandomForest
 from riskloom.models.fitting import FeatureSet, TrainingSet, standard_features, with_probability
-from riskloom.models.registry import ModelRegistry
+from riskloom.models.registry import ModelRegistry, load_linear_model
 from riskloom.models.validation import is_best, tune_boosted_trees
 from riskloom.operators.splits import ClassCounts, SplitPlan, split_customers
 from riskloom.plans import train
@@ -120,6 +120,11 @@ def test_reloaded_model_scores_odd_customers_as_before(spark, odd_dir):
     assert scored.same_as_unsaved.all() and scored.model_version.nunique() == 1
 
 
+def test_trained_logistic_model_scores_the_same_as_its_terms(spark, customers, registry):
+    trained = train.release_model(customers, Logistic(), standard_features(keep_best=12), registry)
+    assert_rows(load_linear_model(spark, registry.path).score(customers), trained.score(customers))
+
+
 def test_each_fold_is_scored_by_a_model_of_the_other_four(spark, folder):
     rows = frame(split_customers(labelled_customers(payments(spark, folder), RULE)))
     in_training, areas = rows.fold.notna(), []
