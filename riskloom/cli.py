@@ -14,15 +14,14 @@ from riskloom.models.fitting import standard_features
 from riskloom.models.linear import PRODUCTION
 from riskloom.models.registry import ModelRegistry
 from riskloom.models.validation import tune_boosted_trees
-from riskloom.operators.cleaning import normalize
 from riskloom.operators.customers import customer_features
 from riskloom.operators.labels import RiskRule, risk_labels
 from riskloom.operators.splits import SplitPlan
 from riskloom.plans import explore, ingest, label, load, prepare, refresh, serve, train
+from riskloom.plans.inputs import is_text_feed, open_lines, open_transactions, typed
 from riskloom.session import build_session
-from riskloom.sources import csv_exports, csv_files
-from riskloom.storage.editions import publish_table, resolve
-from riskloom.storage.files import Location
+from riskloom.sources import csv_files
+from riskloom.storage.editions import publish_table
 from riskloom.storage.scratch import scratch_path, stage
 from riskloom.streaming import jobs
 from riskloom.streaming.sinks import read_upserted
@@ -34,7 +33,7 @@ Command = Callable[[SparkSession, Namespace], None]
 _OPTIONS = {
     "exports": dict(help="folder of CSV exports, or a Parquet table of their lines"),
     "feed": dict(help="Parquet table of raw transactions, with record_id and text fields"),
-    "transactions": dict(help="typed transactions, as Parquet or CSV"),
+    "transactions": dict(help="Parquet, CSV, or the output folder of explore or ingest"),
     "requests": dict(help="Parquet table of logged scoring requests"),
     "source": dict(help="folder in which Parquet files arrive"),
     "registry": dict(help="folder of trained models"),
@@ -44,6 +43,7 @@ _OPTIONS = {
     "--accounts": dict(help="CSV account table written by explore"),
     "--history": dict(help="transactions from which known customers are scored"),
     "--features": dict(help="instead of --history, the output of stream-features"),
+    "--split-csv": dict(action="store_true", help="split large CSV files; no field spans lines"),
     "--strict": dict(action="store_true", help="fail on an unreadable time"),
     "--as-of": dict(type=datetime.fromisoformat, help="UTC time that recency runs to (now)"),
     "--recency-limit": dict(type=int, help="high-risk above this many idle days (90)"),
@@ -58,6 +58,7 @@ _OPTIONS = {
     "--interval": dict(help="keep running, a batch per interval such as '1 minute'"),
 }
 _RULE = ("--as-of", "--recency-limit", "--frequency-limit", "--monetary-limit")
+_TRANSACTIONS = ("transactions", "--split-csv")
 _HISTORY = ("--history", "--features")
 _EXPERIMENT = ("--experiment", "--models", "--keep-best", "--no-folds")
 
@@ -107,14 +108,20 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
 @_command("explore", "exports", "output")
 def _explore(spark: SparkSession, args: Namespace) -> None:
     """Profile CSV exports; write processed transactions and account measures."""
-    explore.explore(_lines(spark, args.exports), args.output)
+    explore.explore_exports(open_lines(spark, args.exports), args.output)
+
+
+@_command("profile", *_TRANSACTIONS, "output")
+def _profile(spark: SparkSession, args: Namespace) -> None:
+    """Like explore, for transactions that are one table already."""
+    explore.explore(_transactions(spark, args), args.output)
 
 
 @_command("ingest", "exports", "output")
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load new CSV exports into a typed table, refusing files with bad times."""
     store = ingest.ExportStore(spark, args.output)
-    store.ingest(_lines(spark, args.exports))
+    store.ingest(open_lines(spark, args.exports))
     store.report().groupBy("accepted", "refusal").count().show()
 
 
@@ -127,40 +134,39 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     publish_table(loaded.rejected, f"{args.output}/rejected")
 
 
-@_command("refresh", "transactions", "output")
+@_command("refresh", *_TRANSACTIONS, "output")
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge finished monthly loads into the stored account table."""
     store = refresh.AccountStore(spark, args.output)
-    store.catch_up(_transactions(spark, args.transactions), datetime.now(UTC).date())
+    store.catch_up(_transactions(spark, args), datetime.now(UTC).date())
 
 
-@_command("label", "transactions", "output", *_RULE)
+@_command("label", *_TRANSACTIONS, "output", *_RULE)
 def _label(spark: SparkSession, args: Namespace) -> None:
-    """Label customers by recency, frequency and spend; also takes a raw feed."""
-    transactions = _transactions(spark, args.transactions)
-    is_feed = ("start_time", "string") in transactions.dtypes
-    labeller = label.label_feed if is_feed else risk_labels
+    """Label customers by recency, frequency and spend."""
+    transactions = open_transactions(spark, args.transactions, not args.split_csv)
+    labeller = label.label_feed if is_text_feed(transactions) else risk_labels
     publish_table(labeller(transactions, _rule(args)), args.output)
 
 
-@_command("segment", "transactions", "output", "--as-of")
+@_command("segment", *_TRANSACTIONS, "output", "--as-of")
 def _segment(spark: SparkSession, args: Namespace) -> None:
     """Cluster customers and label the least engaged segment high-risk."""
-    label.label_by_segment(_transactions(spark, args.transactions), args.output, _rule(args).as_of)
+    label.label_by_segment(_transactions(spark, args), args.output, _rule(args).as_of)
 
 
-@_command("prepare", "transactions", "output", "--keep-best", *_RULE)
+@_command("prepare", *_TRANSACTIONS, "output", "--keep-best", *_RULE)
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Write one labelled, preprocessed row per customer."""
-    transactions = _transactions(spark, args.transactions)
+    transactions = _transactions(spark, args)
     prepare.training_table(transactions, _rule(args), args.keep_best).publish(args.output)
 
 
-@_command("train", "transactions", "registry", "--accounts", *_EXPERIMENT, *_RULE)
+@_command("train", *_TRANSACTIONS, "registry", "--accounts", *_EXPERIMENT, *_RULE)
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train, compare, save and record the candidate classifiers."""
     comparison = train.train_and_compare(
-        _transactions(spark, args.transactions),
+        _transactions(spark, args),
         ModelRegistry(spark, args.registry),
         _rule(args),
         _experiment(args),
@@ -169,11 +175,11 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     comparison.results.show(truncate=False)
 
 
-@_command("tune", "transactions", "--trees", *_RULE)
+@_command("tune", *_TRANSACTIONS, "--trees", *_RULE)
 def _tune(spark: SparkSession, args: Namespace) -> None:
     """Search depth and learning rate of the boosted trees."""
     features, plan = standard_features(), SplitPlan()
-    labelled = prepare.labelled_customers(_transactions(spark, args.transactions), _rule(args))
+    labelled = prepare.labelled_customers(_transactions(spark, args), _rule(args))
     customers = train.split_for_training(labelled, features, plan)
     tune_boosted_trees(customers, features, plan.folds, trees=args.trees).show()
 
@@ -194,7 +200,7 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 @_command("retrain", "exports", "requests", "output", *_EXPERIMENT, *_RULE)
 def _retrain(spark: SparkSession, args: Namespace) -> None:
     """Explore, train, promote the best model and answer requests, in one run."""
-    lines, requests = _lines(spark, args.exports), spark.read.parquet(args.requests)
+    lines, requests = open_lines(spark, args.exports), spark.read.parquet(args.requests)
     serve.retrain_and_serve(lines, requests, args.output, _rule(args), _experiment(args))
 
 
@@ -230,28 +236,15 @@ def _stream_monitor(spark: SparkSession, args: Namespace) -> None:
     jobs.monitor_requests(spark, args.source, args.output, args.model_store, args.interval).finish()
 
 
-def _is_parquet(spark: SparkSession, path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet") or Location(spark, path).holds(".parquet")
-
-
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    if _is_parquet(spark, path):
-        return spark.read.parquet(path)
-    return csv_exports.read_lines(spark, path)
-
-
-def _transactions(spark: SparkSession, path: str) -> DataFrame:
-    path = resolve(spark, path)
-    if _is_parquet(spark, path):
-        return normalize(spark.read.parquet(path))
-    return csv_files.read_transactions(spark, path, strict=True)
+def _transactions(spark: SparkSession, args: Namespace) -> DataFrame:
+    return typed(open_transactions(spark, args.transactions, not args.split_csv))
 
 
 def _histories(spark: SparkSession, args: Namespace) -> DataFrame | None:
     if args.features:
         return stage(read_upserted(spark, args.features, "customer_id"))
     if args.history:
-        return stage(customer_features(_transactions(spark, args.history)))
+        return stage(customer_features(typed(open_transactions(spark, args.history))))
     return None
 
 

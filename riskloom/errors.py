@@ -23,5 +23,5 @@ class ModelNotFoundError(RiskloomError, LookupError):
     """The model store has no such run, or no version in the requested stage."""
 
 
-class OutputNotFoundError(RiskloomError, FileNotFoundError):
-    """An output folder holds no complete edition yet."""
+class DataNotFoundError(RiskloomError, FileNotFoundError):
+    """A path holds no data files, or an output folder no complete edition."""

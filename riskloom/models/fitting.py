@@ -74,8 +74,10 @@ def arrange_for_fitting(customers: DataFrame, row_count: int) -> DataFrame:
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, output: str) -> DataFrame:
-    """The rows with the model's probability of class 1, and none of its working columns."""
-    scored, probability = model.transform(rows), F.col("probability")
+    """The rows, unchanged, with the model's probability of class 1."""
+    # Preprocessing fills gaps in place, so the rows are restored from copies of their columns.
+    copies = {f"_original_{name}": F.col(name) for name in rows.columns}
+    scored, probability = model.transform(rows.withColumns(copies)), F.col("probability")
     if isinstance(scored.schema["probability"].dataType, VectorUDT):
         probability = vector_to_array(probability)[1]
-    return scored.select(*rows.columns, probability.alias(output))
+    return scored.select(*copies, probability).toDF(*rows.columns, output)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import distributions, outliers, profiling
 from riskloom.operators.accounts import account_rfm
+from riskloom.operators.cleaning import require_columns
 from riskloom.schema import ACCOUNT_MEASURES, TRANSACTION_COLUMNS
 from riskloom.session import run_concurrently
 from riskloom.sources import csv_files
@@ -56,19 +57,26 @@ class Exploration:
         return self.spark.read.parquet(self.report_path(name))
 
 
-def explore(lines: DataFrame, output: str) -> Exploration:
-    """Write every record and the account table as CSV, and the profile reports as Parquet.
+def explore_exports(lines: DataFrame, output: str) -> Exploration:
+    """:func:`explore` the records of CSV exports, and report their malformed lines as well.
 
-    The lines are parsed once, into columns that each report reads only its part of. All outputs
-    of a run appear together, and replace those of the run before.
+    The lines are parsed once, into columns that each report reads only its part of.
     """
-    spark = lines.sparkSession
     scan = ExportScan(stage(scan_exports(lines).rows))
     transactions = scan.records.select(*TRANSACTION_COLUMNS)
-    accounts = account_rfm(transactions)
+    return explore(transactions, output, malformed_lines=scan.malformed)
+
+
+def explore(transactions: DataFrame, output: str, **reports: DataFrame) -> Exploration:
+    """Write the transactions and the account table as CSV, and the profile reports as Parquet.
+
+    All outputs of a run, any further ``reports`` included, appear together and replace those of
+    the run before.
+    """
+    spark = transactions.sparkSession
+    accounts = account_rfm(require_columns(transactions, ["fraud_result"]))
 
     sections = [partial(section, transactions) for section in (_columns, _values, _amounts)]
-    reports = {"malformed_lines": scan.malformed}
     for section in run_concurrently(spark, [*sections, partial(_accounts, accounts)]):
         reports |= section
 

@@ -72,8 +72,7 @@ class ExportStore:
         return marked.where("checked_at is null").select(*lines.columns)
 
     def _read(self, part: str, schema: str) -> DataFrame:
-        paths = [f"{edition.path}/{part}" for edition in self._folder.editions()]
-        return self._folder.spark.read.schema(schema).parquet(*paths)
+        return self._folder.read(self._folder.editions(), schema, part)
 
 
 def _verdicts(split: DataFrame) -> DataFrame:

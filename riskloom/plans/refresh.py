@@ -82,8 +82,7 @@ class AccountStore:
         return Location(self._folder.spark, f"{edition_path}/_months.txt")
 
     def _totals(self) -> DataFrame:
-        newest = [edition.path for edition in self._folder.editions()[-1:]]
-        return self._folder.spark.read.schema(_TOTALS_SCHEMA).parquet(*newest)
+        return self._folder.read(self._folder.editions()[-1:], _TOTALS_SCHEMA)
 
 
 def _month_start(day: date) -> Column:

@@ -9,7 +9,7 @@ from riskloom.models.linear import PRODUCTION
 from riskloom.models.registry import ModelRegistry, load_model
 from riskloom.models.scoring import REJECTION_COLUMNS, RESPONSE_COLUMNS, answer_requests
 from riskloom.operators.labels import RiskRule
-from riskloom.plans.explore import explore
+from riskloom.plans.explore import explore_exports
 from riskloom.plans.train import Experiment, train_and_compare
 from riskloom.storage.editions import OutputFolder
 from riskloom.storage.screened_table import ScreenedTable, screened_writer
@@ -44,7 +44,7 @@ def retrain_and_serve(
 
     Each step reads only what the one before stored under ``output``, as separate jobs would.
     """
-    explored = explore(lines, f"{output}/exploration")
+    explored = explore_exports(lines, f"{output}/exploration")
     registry = ModelRegistry(lines.sparkSession, f"{output}/registry")
     comparison = train_and_compare(
         explored.transactions(), registry, rule, experiment, explored.accounts()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.plans.explore import explore
+from riskloom.plans.explore import explore_exports
 from riskloom.plans.ingest import ExportStore
 from riskloom.queries import sql_fragments as sql
 from riskloom.sources import csv_exports, csv_files
@@ -118,7 +118,7 @@ FROM tx
 def explore_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the exploration job on the exports, and return the account table it wrote."""
     lines = read_table(spark, data_dir, "export_lines")
-    return explore(lines, scratch_path(spark, "exploration")).accounts()
+    return explore_exports(lines, scratch_path(spark, "exploration")).accounts()
 
 
 EXPORT_ACCOUNTS_SQL = f"WITH {sql.EXPORTS}, {sql.accounts('records')} SELECT * FROM accounts"

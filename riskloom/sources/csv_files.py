@@ -46,12 +46,17 @@ def publish_transactions(transactions: DataFrame, folder: str) -> None:
         write_transactions(transactions, path)
 
 
-def read_transactions(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
-    """Typed transactions from CSV files that share one header.
-
-    Unreadable values become null; with ``strict``, an unreadable time fails the job instead.
+def read_transactions(
+    spark: SparkSession, path: str, strict: bool = False, multi_line: bool = True
+) -> DataFrame:
+    """Typed transactions from CSV files that share one header. Unreadable values become null.
+
+    Args:
+        strict: fail on an unreadable time instead.
+        multi_line: allow line breaks in quoted fields. Each file is then read by a single task,
+            which suits the small files written here. Turn it off for huge files from elsewhere.
     """
-    text = _read(spark, path, EXTERNAL_NAMES)
+    text = _read(spark, path, EXTERNAL_NAMES, multi_line)
     # Flags are read as plain numbers, so that even an unexpected one comes back as it was written.
     flags = {c: parse_number(F.col(c)).try_cast("int") for c in FLAG_COLUMNS if c in text.columns}
     return parse_columns(text.withColumns(flags), strict)
@@ -64,7 +69,7 @@ def write_accounts(accounts: DataFrame, path: str) -> None:
 
 def read_accounts(spark: SparkSession, path: str) -> DataFrame:
     """Typed account measures from CSV files."""
-    accounts = _read(spark, path, ACCOUNT_HEADERS)
+    accounts = _read(spark, path, ACCOUNT_HEADERS, multi_line=True)
     require_columns(accounts, ACCOUNT_HEADERS, path)
     fields = StructType.fromDDL(ACCOUNTS_SCHEMA)
     return accounts.select(*(F.col(field.name).try_cast(field.dataType) for field in fields))
@@ -76,8 +81,8 @@ def _write(df: DataFrame, headers: dict[str, str], path: str) -> None:
     writer.csv(path, emptyValue="")
 
 
-def _read(spark: SparkSession, path: str, headers: dict[str, str]) -> DataFrame:
-    reader = spark.read.options(**_LOSSLESS, multiLine=True, enforceSchema=False)
+def _read(spark: SparkSession, path: str, headers: dict[str, str], multi_line: bool) -> DataFrame:
+    reader = spark.read.options(**_LOSSLESS, multiLine=multi_line, enforceSchema=False)
     text = reader.csv(resolve(spark, path))
     names = {header: name for name, header in headers.items()}
     return text.toDF(*(names.get(header, header) for header in text.columns))

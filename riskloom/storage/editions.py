@@ -11,8 +11,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from riskloom.errors import OutputNotFoundError
+from riskloom.errors import DataNotFoundError
 from riskloom.storage.files import Location
 
 _PREFIX = "edition-"
@@ -50,9 +51,15 @@ class OutputFolder:
         """The path of the newest complete edition."""
         editions = self.editions()
         if not editions:
-            raise OutputNotFoundError(f"nothing has been written to {self.path} yet")
+            raise DataNotFoundError(f"nothing has been written to {self.path} yet")
         return editions[-1].path
 
+    def read(self, editions: list[Edition], schema: StructType | str, part: str = "") -> DataFrame:
+        """The rows of some Parquet editions, or of the subfolder ``part`` of each."""
+        if not editions:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*(f"{e.path}/{part}" for e in editions))
+
     @contextmanager
     def new_edition(self, tag: str = "") -> Iterator[str]:
         """Give a fresh path to write to, and publish it if the block ends without an error."""

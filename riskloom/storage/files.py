@@ -16,14 +16,14 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def holds(self, suffix: str) -> bool:
-        """Whether the first data file found under this location has the given suffix."""
+    def first_data_file(self) -> str | None:
+        """The name of some file at or under this location that Spark would not skip as hidden."""
         files = self._fs.listFiles(self._path, True) if self.exists() else None
         while files and files.hasNext():
-            name = files.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                return name.endswith(suffix)
-        return False
+            path = files.next().getPath()
+            if not any(p.getName().startswith(("_", ".")) for p in (path, path.getParent())):
+                return path.getName()
+        return None
 
     def matches(self) -> list[str]:
         """The paths that match this location as a glob pattern, in order."""

@@ -42,8 +42,11 @@ class KeyedTable:
         """The current rows; none if nothing was written yet."""
         editions = self._live_editions()
         if len(editions) <= 1:
-            return self._rows(*editions)
-        numbered = [self._rows(e).withColumn("_edition", F.lit(e.number)) for e in editions]
+            return self.folder.read(editions, self.schema)
+        numbered = [
+            self.folder.read([edition], self.schema).withColumn("_edition", F.lit(edition.number))
+            for edition in editions
+        ]
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_edition"))
         return (
             reduce(DataFrame.unionByName, numbered)
@@ -52,9 +55,6 @@ class KeyedTable:
             .drop("_edition", "_age")
         )
 
-    def _rows(self, *editions: Edition) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet(*(e.path for e in editions))
-
     def _live_editions(self) -> list[Edition]:
         editions = self.folder.editions()
         last_whole = max((e.number for e in editions if e.tag == _WHOLE), default=0)

@@ -64,12 +64,13 @@ def crash_before_publishing(monkeypatch):
 
     @contextmanager
     def crashing(after_editions: int = 0) -> Iterator[None]:
-        published, write_marker = count(), Location.write_text
+        published, write_text = count(), Location.write_text
 
         def write_or_crash(location: Location, text: str) -> None:
-            if next(published) >= after_editions:
+            is_marker = text == ""
+            if is_marker and next(published) >= after_editions:
                 raise OSError("made-up crash")
-            write_marker(location, text)
+            write_text(location, text)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
             patch.setattr(Location, "write_text", write_or_crash)

@@ -7,7 +7,7 @@ import pytest
 from riskloom.cli import main
 from riskloom.models.registry import ModelRegistry
 from riskloom.plans.explore import Exploration
-from riskloom.queries import exports, scoring
+from riskloom.queries import exports, feeds, scoring
 from riskloom.sources.tables import read_table, table_path
 from riskloom.storage.editions import resolve
 from tests.support import assert_matches_sql, assert_rows, column_of, data_dir, rows_of
@@ -61,6 +61,33 @@ def test_output_of_one_command_is_input_to_the_next(spark, run, odd_dir, tmp_pat
     assert_rows(rows.select("customer_id"), customers)
 
 
+def test_ingested_exports_can_be_labelled(spark, run, odd_dir, tmp_path):
+    assert run("ingest", table_path(odd_dir, "export_lines"), tmp_path / "store") == 0
+    assert run("label", tmp_path / "store", tmp_path / "labels") == 0
+    labels = read_output(spark, tmp_path / "labels").select("customer_id", "frequency")
+    assert_rows(labels, [("c1", 1), ("c2", 0)])
+
+
+def test_profiled_log_gives_the_same_histories_as_streamed_features(spark, run, odd_dir, tmp_path):
+    log, requests = table_path(odd_dir, "payments"), table_path(odd_dir, "score_requests")
+    assert run("profile", log, tmp_path / "history") == 0
+    assert run("stream-features", log, tmp_path / "features") == 0
+    known = []
+    for source in ("history", "features"):
+        output = tmp_path / f"from-{source}"
+        assert run("score", requests, odd_dir, output, f"--{source}", tmp_path / source) == 0
+        # CSV cannot tell an empty customer id from none.
+        answers = read_output(spark, output).where("has_history and customer_id != ''")
+        known.append(sorted(column_of(answers, "request_id")))
+    assert known[0] == known[1] != []
+
+
+def test_raw_feed_is_typed_for_commands_that_need_it(spark, run, odd_dir, tmp_path):
+    assert run("segment", table_path(odd_dir, "raw_payments"), tmp_path) == 0
+    customers = feeds.load_transactions(spark, odd_dir).select("customer_id").distinct()
+    assert_rows(read_output(spark, tmp_path).select("customer_id"), customers)
+
+
 def test_limits_are_options(spark, run, odd_dir, tmp_path):
     limits = ["--recency-limit", "999", "--frequency-limit", "0", "--monetary-limit", "1e9"]
     feed = table_path(odd_dir, "raw_payments")
@@ -71,3 +98,5 @@ def test_limits_are_options(spark, run, odd_dir, tmp_path):
 def test_unusable_input_ends_with_a_message_and_a_failing_status(run, odd_dir, tmp_path, caplog):
     assert run("train", table_path(odd_dir, "backtest_scores"), tmp_path) == 1
     assert "lacks required columns: amount, channel_id" in caplog.text
+    assert run("label", tmp_path / "nowhere", tmp_path) == 1
+    assert "no data files" in caplog.text

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from riskloom.errors import OutputNotFoundError
+from riskloom.errors import DataNotFoundError
 from riskloom.storage.editions import OutputFolder, publish_table
 from riskloom.storage.keyed_table import KeyedTable
 from riskloom.storage.scratch import materialize, scratch_path, shared_folder
@@ -16,7 +16,7 @@ SCHEMA = "key string, value int"
 
 def test_failed_rerun_leaves_the_earlier_output(spark, tmp_path, crash_before_publishing):
     folder = OutputFolder(spark, str(tmp_path))
-    with pytest.raises(OutputNotFoundError):
+    with pytest.raises(DataNotFoundError):
         folder.current()
     publish_table(spark.range(1), folder.path)
     with crash_before_publishing():

@@ -190,7 +190,15 @@ def test_search_tries_every_setting_and_marks_the_best(customers):
     result = sorted(rows_of(tune_boosted_trees(split, features, 2, depths=(1, 4), trees=2)))
     assert [row[:3] for row in result] == [(1, 1, 0.1), (2, 1, 0.3), (3, 4, 0.1), (4, 4, 0.3)]
     best = max(result, key=lambda row: row[4])
-    assert [row for row in result if row[5]] == [best] and best[1] == 4 and best[4] > 0.82
+    assert [row for row in result if row[5]] == [best] and best[4] > 0.82
+
+    folds = [split.where(f"fold = {n}") for n in (0, 1)]
+    others = [TrainingSet.prepare(fold, features) for fold in reversed(folds)]
+    for _, depth, rate, _, mean_area, _ in result:
+        models = [other.fit(BoostedTrees(2, depth, rate)) for other in others]
+        scored = [frame(with_probability(model, fold, "p")) for model, fold in zip(models, folds)]
+        areas = [pairwise_auc(rows.is_high_risk, rows.p) for rows in scored]
+        assert mean_area == pytest.approx(np.mean(areas))
 
 
 def test_releases_are_repeatable_versioned_and_loaded_by_stage(spark, customers, registry):
