@@ -1,40 +1,49 @@
-"""Strict decoding of JSON objects."""
+"""Strict decoding of JSON objects.
 
-from collections.abc import Mapping
+On its own, ``from_json`` reads the number 901 and the string "901" as the same text, ignores
+whatever follows the first value, and returns what it could save of a damaged one. So the text is
+prepared in two ways:
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+* A mark is put at the start of every string, names included. No other JSON value starts with it.
+* The text is placed in an array before a closing object. That object's name has no mark, so the
+  text cannot imitate it, and it comes second only if the text is exactly one value.
+"""
 
+from collections.abc import Iterable
 
-def decode_sealed(text: Column, fields: Mapping[str, str]) -> Column:
-    """Decode top-level fields to the given Spark types; :func:`unseal` gives the object.
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-    ``from_json`` stops reading at the end of the first value, so it would accept ``{...} junk``.
-    The text is therefore decoded as ``[text, seal]``, where the seal is a hash of the text: only
-    text that is exactly one value gets the parser through to the seal.
-    """
-    schema = ", ".join(f"`{name}`: {data_type}" for name, data_type in fields.items())
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), _seal(text), F.lit('"}]'))
-    return F.from_json(sealed, f"array<struct<{schema}, _seal: string>>", _STANDARD_JSON)
+_MARK = "s"
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 
 
-def unseal(decoded: Column, text: Column) -> Column:
-    """The struct of decoded fields, or null unless the text is exactly one JSON object."""
-    intact = (F.size(decoded) == 2) & (F.get(decoded, 1)["_seal"] == _seal(text))
-    return F.when(intact, F.get(decoded, 0))
+def decode_object(text: Column, fields: Iterable[str]) -> Column:
+    """Decode the named top-level fields, for the other functions here to read."""
+    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
+    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"closing":true}]}'))
+    members = ", ".join(f"`{_MARK}{name}`: string" for name in fields)
+    schema = f"items array<struct<{members}, closing: boolean>>, damaged string"
+    return F.from_json(wrapped, schema, _OPTIONS)
 
 
-def json_text(value: Column) -> Column:
-    """The content of a decoded string, or the JSON of any other value; null if absent or null."""
-    return value.try_cast("string")
+def is_object(decoded: Column) -> Column:
+    """Whether the text was exactly one standard JSON object."""
+    items = decoded["items"]
+    closed = F.get(items, 1)["closing"].isNotNull()
+    return decoded["damaged"].isNull() & F.get(items, 0).isNotNull() & closed
 
 
-def is_json_string(value: Column) -> Column:
-    """Whether a field that was decoded as a variant is a JSON string."""
-    return F.schema_of_variant(value) == "STRING"
+def member(decoded: Column, name: str) -> Column:
+    """A field's marked value; null if the field is absent or a JSON null."""
+    return F.get(decoded["items"], 0)[f"{_MARK}{name}"]
 
 
-def _seal(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
+def string_content(value: Column) -> Column:
+    """The text of a :func:`member` that is a JSON string, else null."""
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))

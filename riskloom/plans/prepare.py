@@ -35,11 +35,13 @@ class PreparedTable:
     def publish(self, output: str) -> "PreparedTable":
         """Write the rows, the slot names and the preprocessing together; return them as stored."""
         spark = self.rows.sparkSession
+        # MLlib describes every slot in the column's metadata, which each file would repeat.
+        rows = self.rows.withMetadata("features", {})
         with OutputFolder(spark, output).new_edition() as path:
             self.preprocessing.save(f"{path}/preprocessing")
             self.preprocessing.feature_names().write.parquet(f"{path}/feature_names")
-            self.rows.write.parquet(f"{path}/rows")
-        return replace(self, rows=spark.read.schema(self.rows.schema).parquet(f"{path}/rows"))
+            rows.write.parquet(f"{path}/rows")
+        return replace(self, rows=spark.read.schema(rows.schema).parquet(f"{path}/rows"))
 
 
 def labelled_customers(transactions: DataFrame, rule: RiskRule) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.json_text import decode_sealed, is_json_string, json_text, unseal
+from riskloom.functions.json_text import decode_object, is_object, member, string_content
 from riskloom.functions.numbers import parse_number
 from riskloom.operators.reshape import select_once
 from riskloom.schema import MONEY_COLUMNS
@@ -19,12 +19,6 @@ REQUEST_FIELDS = {
     "start_time_text": "TransactionStartTime",
 }
 
-# Any JSON value decodes to a string. Only a variant remembers whether it was one to begin with.
-_DECODED_TYPES = {
-    field: "string" if name in MONEY_COLUMNS else "variant"
-    for name, field in REQUEST_FIELDS.items()
-}
-
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Add the decoded fields of ``body_json``, or a ``reject_reason`` and its ``bad_field``.
@@ -33,24 +27,20 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     may be a JSON number or a string holding one; all other fields must be strings. A rejected
     request has no decoded fields. Works on batches and on streams.
     """
-    kept, names, body = requests.columns, list(REQUEST_FIELDS), F.col("body_json")
-    sealed = select_once(requests, kept, {"sealed": decode_sealed(body, _DECODED_TYPES)})
-    objects = select_once(sealed, kept, {"object": unseal(F.col("sealed"), body)})
-    values = {name: F.col(f"object.{field}") for name, field in REQUEST_FIELDS.items()}
-    texts = select_once(objects, ["*"], {name: json_text(values[name]) for name in names})
-
-    numbers = {name: parse_number(F.col(name)) for name in MONEY_COLUMNS}
-    mistyped = {name: ~is_json_string(values[name]) for name in names}
-    mistyped |= {name: number.isNull() for name, number in numbers.items()}
+    kept, body = requests.columns, F.col("decoded")
+    decoded = decode_object(F.col("body_json"), REQUEST_FIELDS.values())
+    given = {name: member(body, field) for name, field in REQUEST_FIELDS.items()}
+    typed = {name: _typed(name, value) for name, value in given.items()}
     fault = F.coalesce(
-        F.when(F.isnull("object"), _fault("not_object")),
-        *(F.when(F.isnull(name), _fault("missing_field", name)) for name in names),
-        *(F.when(mistyped[name], _fault("wrong_type", name)) for name in names),
+        F.when(~is_object(body), _fault("not_object")),
+        *(F.when(value.isNull(), _fault("missing_field", name)) for name, value in given.items()),
+        *(F.when(F.isnull(name), _fault("wrong_type", name)) for name in typed),
     )
-    valid = F.isnull("fault")
-    return select_once(texts, [*kept, *names], {"fault": fault}).select(
+    for step in ({"decoded": decoded}, typed, {"fault": fault}):
+        requests = select_once(requests, ["*"], step)
+    return requests.select(
         *kept,
-        *(F.when(valid, numbers.get(name, F.col(name))).alias(name) for name in names),
+        *(F.when(F.isnull("fault"), F.col(name)).alias(name) for name in typed),
         F.get("fault", 0).alias("reject_reason"),
         F.get("fault", 1).alias("bad_field"),
     )
@@ -67,5 +57,10 @@ def guess_account_id() -> Column:
     return F.regexp_extract("body_json", r'"AccountId"\s*:\s*"([^"]*)"', 1)
 
 
+def _typed(column: str, value: Column) -> Column:
+    text = string_content(value)
+    return parse_number(F.coalesce(text, value)) if column in MONEY_COLUMNS else text
+
+
 def _fault(reason: str, column: str | None = None) -> Column:
     return F.array(F.lit(reason), F.lit(REQUEST_FIELDS.get(column)))

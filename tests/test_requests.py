@@ -26,7 +26,7 @@ def test_layout_and_extra_fields_do_not_matter(spark):
         f" \n{VALID}\t",
         request_body(Amount=" 1e1 ", Value="+12."),
         request_body(amount="ignored", Device={"Amount": "n/a", "tags": ["]", '"}']}),
-        request_body(Trace="x" * 200_000, _seal=[1]),
+        request_body(Trace="x" * 200_000, closing=[1], damaged="no"),
         with_extra('"Device": {"os": 1, "os": 2}'),
         VALID.replace("AccountId", "\\u0041ccountId"),
     ]
@@ -35,14 +35,14 @@ def test_layout_and_extra_fields_do_not_matter(spark):
 
 
 def test_text_is_decoded_but_otherwise_unchanged(spark):
-    texts = ["", " 7 ", "null", 'a"\\\n🚜', '{"a":1}']
+    texts = ["", "s", " 7 ", '"\\' * 100_000, "null", 'a"\\\n🚜', '{"a":1}']
     parsed = parse(spark, [request_body(AccountId=text) for text in texts])
     assert sorted(fields[0] for fields in parsed.values()) == sorted(texts)
 
 
 def test_only_exactly_one_standard_object_is_accepted(spark):
     bodies = [None, "", " ", "null", "7", '"text"', f"[{VALID}]", VALID[:-1]]
-    bodies += [VALID + tail for tail in (" junk", "]", ",", VALID, f",{VALID}", ',{"_seal":"1"}]')]
+    bodies += [VALID + tail for tail in (" junk", "]}", VALID, f",{VALID}", ',{"closing":true}]}')]
     bodies += [VALID.replace('"', "'"), VALID.replace("10.0", "NaN"), VALID.replace("10.0", "010")]
     bodies += [with_extra(field) for field in ("", '"a": "\n"', '"a": "\\x"', '"a": 1 /* note */')]
     assert parse(spark, bodies) == dict.fromkeys(bodies, rejection("not_object"))
@@ -56,6 +56,7 @@ def test_first_fault_is_named_and_absence_comes_before_type(spark):
         request_body(CountryCode=901, Value=True): rejection("wrong_type", "Value"),
         request_body(CountryCode=901): rejection("wrong_type", "CountryCode"),
         request_body(ChannelId=["web"]): rejection("wrong_type", "ChannelId"),
+        with_extra('"ChannelId": {"a": 1, "a": 2}'): rejection("wrong_type", "ChannelId"),
         request_body(Amount=[1]): rejection("wrong_type", "Amount"),
         request_body(Amount="NaN"): rejection("wrong_type", "Amount"),
         VALID.replace("10.0", "1e999"): rejection("wrong_type", "Amount"),
