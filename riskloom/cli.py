@@ -19,6 +19,7 @@ from riskloom.operators.labels import RiskRule, risk_labels
 from riskloom.operators.splits import SplitPlan
 from riskloom.plans import explore, ingest, label, load, prepare, refresh, serve, train
 from riskloom.plans.inputs import is_text_feed, open_lines, open_transactions, typed
+from riskloom.queries.catalog import catalog
 from riskloom.session import build_session
 from riskloom.sources import csv_files
 from riskloom.storage.editions import publish_table
@@ -40,6 +41,9 @@ _OPTIONS = {
     "model_store": dict(help="a registry, or a folder with model_versions and model_terms"),
     "run_id": dict(help="a run saved in the registry"),
     "output": dict(help="folder to write to"),
+    "name": dict(choices=catalog(), metavar="name", help="one of: %(choices)s"),
+    "data_dir": dict(help="folder of <table>.parquet"),
+    "--output": dict(help="folder to write the whole result to"),
     "--accounts": dict(help="CSV account table written by explore"),
     "--history": dict(help="transactions from which known customers are scored"),
     "--features": dict(help="instead of --history, the output of stream-features"),
@@ -236,6 +240,13 @@ def _stream_monitor(spark: SparkSession, args: Namespace) -> None:
     jobs.monitor_requests(spark, args.source, args.output, args.model_store, args.interval).finish()
 
 
+@_command("query", "name", "data_dir", "--output")
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on a folder of the standard tables."""
+    result = catalog()[args.name](spark, args.data_dir)
+    (publish_table(result, args.output) if args.output else result).show()
+
+
 def _transactions(spark: SparkSession, args: Namespace) -> DataFrame:
     return typed(open_transactions(spark, args.transactions, not args.split_csv))
 

@@ -6,6 +6,7 @@ is a table, sorted by code point.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,10 +40,17 @@ class CategoryEncoderModel(FittedStage):
         before, after = F.array_repeat(zero, index), F.array_repeat(zero, size - 1 - index)
         return F.when(index == size, before).otherwise(F.concat(before, F.lit([1]), after))
 
+    def first_slots(self) -> dict[str, int]:
+        """Where each column's indicators begin when those of all columns stand in one row."""
+        return dict(zip(self.columns, accumulate(map(self.size, self.columns), initial=0)))
+
     def indicator_names(self) -> DataFrame:
-        """The ``feature_name`` of the indicator at each ``index`` of each ``feature``."""
-        name = indicator_name("feature", "feature_value").alias("feature_name")
-        return self.vocabulary.entries.select("feature", "index", name)
+        """The ``feature_name`` of every indicator, with its ``slot`` in that row."""
+        starts = [F.when(F.col("feature") == c, first) for c, first in self.first_slots().items()]
+        return self.vocabulary.entries.select(
+            (F.coalesce(*starts) + F.col("index")).alias("slot"),
+            indicator_name("feature", "feature_value").alias("feature_name"),
+        )
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         unseen = {column: self.size(column) for column in self.columns}

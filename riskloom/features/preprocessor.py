@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSlicer
 from pyspark.sql import Column, DataFrame
@@ -44,26 +43,20 @@ class PreprocessorModel(FittedStage):
     def slot(self, column: str) -> Column:
         """On transformed rows, a category's slot before any selection; null if it is unseen."""
         index = F.col(f"{column}_index")
-        return F.when(index < self.encoder.size(column), index + self._first_slots()[column])
+        first_slot = len(self.scaler.means) + self.encoder.first_slots()[column]
+        return F.when(index < self.encoder.size(column), first_slot + index)
 
     def feature_names(self) -> DataFrame:
         """The ``feature_name`` of every ``slot`` in the vector."""
-        indicators = self.encoder.indicator_names()
-        first_slot = F.coalesce(
-            *(F.when(F.col("feature") == c, first) for c, first in self._first_slots().items())
-        )
+        numbers, indicators = self.scaler.means, self.encoder.indicator_names()
         names = literal_table(
-            indicators.sparkSession, enumerate(self.scaler.means), "slot int, feature_name string"
-        ).union(indicators.select(first_slot + F.col("index"), "feature_name"))
+            indicators.sparkSession, enumerate(numbers), "slot int, feature_name string"
+        ).union(indicators.withColumn("slot", len(numbers) + F.col("slot")))
         if not self.kept_slots:
             return names
         kept_slot = F.array_position(F.lit(self.kept_slots), F.col("slot")).cast("int") - 1
         return names.withColumn("slot", kept_slot).where("slot >= 0")
 
-    def _first_slots(self) -> dict[str, int]:
-        sizes = map(self.encoder.size, self.encoder.columns)
-        return dict(zip(self.encoder.columns, accumulate(sizes, initial=len(self.scaler.means))))
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
         for stage in (self.filler, self.scaler, self.encoder):
             dataset = stage.transform(dataset)

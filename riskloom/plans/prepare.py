@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from riskloom.schema import (
     NUMERIC_FEATURES,
     TRAINING_INPUTS,
 )
+from riskloom.session import run_concurrently
 from riskloom.storage.editions import OutputFolder
 from riskloom.storage.scratch import materialize
 
@@ -38,9 +40,12 @@ class PreparedTable:
         # MLlib describes every slot in the column's metadata, which each file would repeat.
         rows = self.rows.withMetadata("features", {})
         with OutputFolder(spark, output).new_edition() as path:
-            self.preprocessing.save(f"{path}/preprocessing")
-            self.preprocessing.feature_names().write.parquet(f"{path}/feature_names")
-            rows.write.parquet(f"{path}/rows")
+            writes = [
+                partial(rows.write.parquet, f"{path}/rows"),
+                partial(self.preprocessing.feature_names().write.parquet, f"{path}/feature_names"),
+                partial(self.preprocessing.save, f"{path}/preprocessing"),
+            ]
+            run_concurrently(spark, writes)
         return replace(self, rows=spark.read.schema(rows.schema).parquet(f"{path}/rows"))
 
 

@@ -24,6 +24,7 @@ from riskloom.schema import (
     NUMERIC_FEATURES,
 )
 from riskloom.sources.tables import read_table
+from riskloom.storage.editions import publish_table
 from riskloom.storage.scratch import materialize, scratch_path
 
 WOE_FEATURES = (*DIMENSION_COLUMNS, "account_id")
@@ -114,8 +115,9 @@ SELECT customer_id, {sql.each(f"{_SCALE} AS @_scaled", CUSTOMER_MEASURES, ", ")}
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw feed's categories as 0/1 arrays over the transaction log's vocabularies."""
-    encoder = _fit_and_save(CategoryEncoder(CATEGORY_COLUMNS), payments(spark, data_dir))
+    """The raw feed's categories as 0/1 arrays over the log's vocabularies, whose names it saves."""
+    encoder = CategoryEncoder(CATEGORY_COLUMNS).fit(payments(spark, data_dir))
+    publish_table(encoder.indicator_names().orderBy("slot"), scratch_path(spark, "indicator-names"))
     return encoder.transform(read_table(spark, data_dir, "raw_payments")).select(
         "record_id",
         encoder.indicators("product_category").alias("category_indicators"),
@@ -185,8 +187,9 @@ FEED_VECTORS_SQL = f"WITH {_FITTED}, {sql.FEED} SELECT record_id, {_PREPROCESSED
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One labelled, filled and scaled row per customer, with the number of one-hot columns."""
-    table = prepare.training_table(payments(spark, data_dir), RULE)
+    """Write a labelled feature vector for every customer, and return the parts each is made of."""
+    output = scratch_path(spark, "training-table")
+    table = prepare.training_table(payments(spark, data_dir), RULE).publish(output)
     return table.rows.select(
         "customer_id",
         *(F.col(f"{name}_scaled").alias(name) for name in NUMERIC_FEATURES),

@@ -34,6 +34,10 @@ class Location:
         """Delete the folder and all it holds."""
         self._fs.delete(self._path, True)
 
+    def remove_at_exit(self) -> None:
+        """Delete the folder when the Spark application ends."""
+        self._fs.deleteOnExit(self._path)
+
     def write_text(self, text: str) -> None:
         """Create a small file, and its folders. It is an error if the file exists."""
         stream = self._fs.create(self._path, False)

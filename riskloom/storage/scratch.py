@@ -9,6 +9,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.storage.files import Location
+
 _SETTING = "spark.checkpoint.dir"
 _setup_lock = threading.Lock()
 
@@ -39,10 +41,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def stage(df: DataFrame, *partition_by: str) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet, for readers that each need only part of it."""
+    """Like :func:`materialize`, but as Parquet, for readers that each need only part of it.
+
+    Such a copy can be as large as the input, so it is removed when the application ends.
+    """
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
     df.write.partitionBy(*partition_by).parquet(path)
+    Location(spark, path).remove_at_exit()
     return spark.read.schema(df.schema).parquet(path)
 
 

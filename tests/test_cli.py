@@ -88,6 +88,12 @@ def test_raw_feed_is_typed_for_commands_that_need_it(spark, run, odd_dir, tmp_pa
     assert_rows(read_output(spark, tmp_path).select("customer_id"), customers)
 
 
+def test_ready_made_query_is_shown_and_written(spark, run, odd_dir, tmp_path, capsys):
+    assert run("query", "require_columns", odd_dir, "--output", tmp_path) == 0
+    assert "missing_to_label" in capsys.readouterr().out
+    assert_rows(read_output(spark, tmp_path), exports.require_columns(spark, odd_dir))
+
+
 def test_limits_are_options(spark, run, odd_dir, tmp_path):
     limits = ["--recency-limit", "999", "--frequency-limit", "0", "--monetary-limit", "1e9"]
     feed = table_path(odd_dir, "raw_payments")

@@ -97,6 +97,14 @@ def test_large_vocabulary_is_indexed_in_code_point_order(spark, as_if_large):
     assert_rows(indexed, [(word, n) for n, word in enumerate(sorted(words))])
 
 
+def test_indicator_names_follow_the_order_of_the_indicators(fitted_on, new_rows):
+    encoder = CategoryEncoder(["kind", "is_high_risk"]).fit(fitted_on)
+    expected = ["kind=A", "kind=B", "kind=missing", "is_high_risk=0", "is_high_risk=1"]
+    assert_rows(encoder.indicator_names(), enumerate(expected))
+    indicators = encoder.transform(new_rows).select("id", encoder.indicators("kind"))
+    assert_rows(indicators, [(1, [0, 1, 0]), (2, [0, 0, 0]), (3, [0, 0, 1])])
+
+
 def test_woe_encodes_any_type_and_gives_unknown_values_zero(fitted_on, new_rows):
     encoded = WoeEncoder(["kind", "amount"], "is_high_risk").fit(fitted_on).transform(new_rows)
     expected = [(1, 0.0, -math.inf), (2, 0.0, 0.0), (3, 0.0, 0.0)]
