@@ -18,10 +18,9 @@ from riskloom.operators.customers import customer_features
 from riskloom.operators.labels import RiskRule, risk_labels
 from riskloom.operators.splits import SplitPlan
 from riskloom.plans import explore, ingest, label, load, prepare, refresh, serve, train
-from riskloom.plans.inputs import is_text_feed, open_lines, open_transactions, typed
+from riskloom.plans.inputs import is_text_feed, open_accounts, open_lines, open_transactions, typed
 from riskloom.queries.catalog import catalog
 from riskloom.session import build_session
-from riskloom.sources import csv_files
 from riskloom.storage.editions import publish_table
 from riskloom.storage.scratch import scratch_path, stage
 from riskloom.streaming import jobs
@@ -44,7 +43,7 @@ _OPTIONS = {
     "name": dict(choices=catalog(), metavar="name", help="one of: %(choices)s"),
     "data_dir": dict(help="folder of <table>.parquet"),
     "--output": dict(help="folder to write the whole result to"),
-    "--accounts": dict(help="CSV account table written by explore"),
+    "--accounts": dict(help="CSV account table, or the output folder of explore"),
     "--history": dict(help="transactions from which known customers are scored"),
     "--features": dict(help="instead of --history, the output of stream-features"),
     "--split-csv": dict(action="store_true", help="split large CSV files; no field spans lines"),
@@ -133,7 +132,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Type a raw feed; write its usable and its rejected rows."""
     feed = spark.read.parquet(args.feed)
-    loaded = load.load_feed(feed, scratch_path(spark, "feed"), args.accounts, args.strict)
+    loaded = load.load_feed(feed, scratch_path(spark, "feed"), _accounts(spark, args), args.strict)
     publish_table(loaded.transactions, f"{args.output}/transactions")
     publish_table(loaded.rejected, f"{args.output}/rejected")
 
@@ -174,7 +173,7 @@ def _train(spark: SparkSession, args: Namespace) -> None:
         ModelRegistry(spark, args.registry),
         _rule(args),
         _experiment(args),
-        csv_files.read_accounts(spark, args.accounts) if args.accounts else None,
+        _accounts(spark, args),
     )
     comparison.results.show(truncate=False)
 
@@ -251,6 +250,10 @@ def _transactions(spark: SparkSession, args: Namespace) -> DataFrame:
     return typed(open_transactions(spark, args.transactions, not args.split_csv))
 
 
+def _accounts(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return open_accounts(spark, args.accounts) if args.accounts else None
+
+
 def _histories(spark: SparkSession, args: Namespace) -> DataFrame | None:
     if args.features:
         return stage(read_upserted(spark, args.features, "customer_id"))

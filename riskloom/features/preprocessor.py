@@ -84,7 +84,8 @@ class PreprocessorModel(FittedStage):
 class Preprocessor(Stage):
     """Learns medians, then means and deviations of the filled numbers, and the vocabularies.
 
-    With ``keep_best``, it also reads the label and keeps that many features by ANOVA score.
+    It needs at least one column of each kind. With ``keep_best``, it also reads the label and
+    keeps that many features by ANOVA score.
     """
 
     numeric: Sequence[str]

@@ -47,6 +47,11 @@ def sum_or_zero(column: Column | str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
 
 
+def exceeds(total: Column, limit: float) -> Column:
+    """Whether a sum is above a limit by more than the order of its additions can account for."""
+    return total > limit + _ROUNDING_NOISE * abs(limit)
+
+
 def varies(column: Column | str) -> Column:
     """Aggregate: whether the values differ by more than rounding noise.
 

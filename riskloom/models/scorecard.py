@@ -62,7 +62,7 @@ def scorecard_table(model: PipelineModel) -> DataFrame:
     """Every range and category of a fitted scorecard, with its weight and coefficient.
 
     A range includes its lower bound. A customer's log-odds are the ``intercept`` plus the
-    ``log_odds`` of the one row they match for each feature.
+    ``log_odds`` of the one row they match for each feature. An unlisted category adds nothing.
     """
     encoder, regression = model.stages
     weights = encoder.weights.table().withColumnRenamed("feature", "encoded")
@@ -82,8 +82,9 @@ def scorecard_table(model: PipelineModel) -> DataFrame:
         "encoded string, feature_value string, lower_bound double, upper_bound double",
     )
     return (
-        weights.join(coefficients, "encoded")
-        .join(ranges, ["encoded", "feature_value"], "left")
+        weights.join(ranges, ["encoded", "feature_value"], "full")
+        .fillna(0, ["row_count", "woe"])
+        .join(coefficients, "encoded")
         .select(
             "feature",
             F.when(F.isnull("lower_bound"), F.col("feature_value")).alias("category"),

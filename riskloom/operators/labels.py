@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import sum_or_zero
+from riskloom.functions.numbers import exceeds, sum_or_zero
 from riskloom.functions.times import elapsed_days, instant
 from riskloom.operators.cleaning import require_columns
 from riskloom.operators.reshape import aggregate_to_rows
@@ -35,7 +35,7 @@ class RiskRule:
         return {
             "by_recency": F.col("recency") > self.recency_limit,
             "by_frequency": F.col("frequency") < self.frequency_limit,
-            "by_monetary": F.col("monetary") > self.monetary_limit,
+            "by_monetary": exceeds(F.col("monetary"), self.monetary_limit),
         }
 
     def label(self) -> Column:

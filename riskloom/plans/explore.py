@@ -14,6 +14,7 @@ from riskloom.session import run_concurrently
 from riskloom.sources import csv_files
 from riskloom.sources.csv_exports import ExportScan, scan_exports
 from riskloom.storage.editions import OutputFolder
+from riskloom.storage.files import Location
 from riskloom.storage.scratch import materialize, stage
 
 logger = logging.getLogger(__name__)
@@ -36,6 +37,11 @@ class Exploration:
         """The latest complete run in an output folder."""
         return cls(spark, OutputFolder(spark, output).current())
 
+    @staticmethod
+    def is_at(spark: SparkSession, path: str) -> bool:
+        """Whether a path holds the files of a run."""
+        return Location(spark, f"{path}/reports").exists()
+
     @property
     def transactions_csv(self) -> str:
         return f"{self.path}/transactions"

@@ -9,7 +9,8 @@ from riskloom.functions.times import parse_time
 from riskloom.operators.joins import lookup
 from riskloom.schema import TRANSACTIONS_SCHEMA
 from riskloom.sources.csv_exports import field_text, read_headers, scan_exports, split_lines
-from riskloom.storage.editions import OutputFolder
+from riskloom.storage.editions import OutputFolder, resolve
+from riskloom.storage.files import Location
 from riskloom.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -30,6 +31,11 @@ class ExportStore:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = OutputFolder(spark, path)
 
+    @staticmethod
+    def is_at(spark: SparkSession, path: str) -> bool:
+        """Whether files have been ingested into a path."""
+        return Location(spark, f"{resolve(spark, path)}/verdicts").exists()
+
     def ingest(self, lines: DataFrame) -> None:
         """Load the files that are not loaded yet. A refused file is examined again on each run.
 

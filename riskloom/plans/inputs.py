@@ -7,7 +7,7 @@ from riskloom.operators.cleaning import normalize, screen_feed
 from riskloom.plans.explore import Exploration
 from riskloom.plans.ingest import ExportStore
 from riskloom.sources.csv_exports import read_lines
-from riskloom.sources.csv_files import read_transactions
+from riskloom.sources.csv_files import read_accounts, read_transactions
 from riskloom.storage.editions import resolve
 from riskloom.storage.files import Location
 
@@ -23,15 +23,23 @@ def open_transactions(spark: SparkSession, path: str, multi_line: bool = True) -
     A Parquet table of text stays text, for the jobs that report on it; :func:`typed` converts it.
     """
     current = resolve(spark, path)
-    if Location(spark, f"{current}/verdicts").exists():
+    if ExportStore.is_at(spark, path):
         return ExportStore(spark, path).transactions()
-    if Location(spark, f"{current}/reports").exists():
+    if Exploration.is_at(spark, current):
         return Exploration(spark, current).transactions()
     if _is_parquet(spark, current):
         return normalize(spark.read.parquet(current))
     return read_transactions(spark, current, strict=True, multi_line=multi_line)
 
 
+def open_accounts(spark: SparkSession, path: str) -> DataFrame:
+    """Account measures from CSV files, or from what ``explore`` wrote."""
+    current = resolve(spark, path)
+    if Exploration.is_at(spark, current):
+        return Exploration(spark, current).accounts()
+    return read_accounts(spark, current)
+
+
 def is_text_feed(transactions: DataFrame) -> bool:
     """Whether the transactions still have to be parsed."""
     return ("start_time", "string") in transactions.dtypes

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from riskloom.operators.accounts import attach_account_rfm
 from riskloom.operators.cleaning import report_dropped, require_columns, screen_feed
 from riskloom.schema import TRAINING_INPUTS
-from riskloom.sources.csv_files import read_accounts
 from riskloom.storage.editions import OutputFolder
 from riskloom.storage.scratch import materialize
 from riskloom.storage.screened_table import ScreenedTable, screened_writer
@@ -29,18 +28,17 @@ class LoadedFeed:
 
 
 def load_feed(
-    feed: DataFrame, output: str, accounts_csv: str | None = None, strict: bool = False
+    feed: DataFrame, output: str, accounts: DataFrame | None = None, strict: bool = False
 ) -> LoadedFeed:
     """Type the feed once into ``output``, setting apart rows without a customer, time or amount.
 
     Args:
-        accounts_csv: a stored account table. Each transaction gains the measures of the account
+        accounts: the stored account table. Each transaction gains the measures of the account
             that bears its customer's id.
         strict: fail on an unreadable time instead of dropping its row.
     """
     spark = feed.sparkSession
     screened = screen_feed(require_columns(feed, ["record_id", *TRAINING_INPUTS]), strict)
-    accounts = read_accounts(spark, accounts_csv) if accounts_csv else None
     with OutputFolder(spark, output).new_edition() as path:
         screened_writer(screened).save(path)
     table = ScreenedTable(spark, path, screened.schema, feed.columns, screened.columns)

@@ -8,7 +8,7 @@ from riskloom.plans.load import LoadedFeed, load_feed
 from riskloom.queries import sql_fragments as sql
 from riskloom.queries.inputs import payments
 from riskloom.schema import TRAINING_INPUTS
-from riskloom.sources.csv_files import write_accounts
+from riskloom.sources.csv_files import read_accounts, write_accounts
 from riskloom.sources.tables import read_table
 from riskloom.storage.scratch import scratch_path
 
@@ -17,7 +17,7 @@ def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's usable rows, typed, with measures from the transaction log's account table."""
     accounts_csv = scratch_path(spark, "accounts")
     write_accounts(account_rfm(payments(spark, data_dir)), accounts_csv)
-    return _load(spark, data_dir, accounts_csv).transactions
+    return _load(spark, data_dir, read_accounts(spark, accounts_csv)).transactions
 
 
 LOADED_FEED_SQL = f"""
@@ -68,7 +68,7 @@ FROM feed WHERE start_time IS NULL ORDER BY record_id LIMIT 5
 """
 
 
-def _load(spark: SparkSession, data_dir: str, accounts_csv: str | None = None) -> LoadedFeed:
+def _load(spark: SparkSession, data_dir: str, accounts: DataFrame | None = None) -> LoadedFeed:
     feed = read_table(spark, data_dir, "raw_payments")
     needed = [name for name in ("record_id", *TRAINING_INPUTS) if name in feed.columns]
-    return load_feed(feed.select(*needed), scratch_path(spark, "feed"), accounts_csv)
+    return load_feed(feed.select(*needed), scratch_path(spark, "feed"), accounts)

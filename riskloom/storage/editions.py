@@ -44,7 +44,7 @@ class OutputFolder:
 
     def editions(self) -> list[Edition]:
         """The complete editions, oldest first."""
-        markers = Location(self.spark, f"{self.path}/{_PREFIX}*/{_MARKER}").matches()
+        markers = Location(self.spark, f"{self.path}/{_PREFIX}[0-9]*/{_MARKER}").matches()
         return sorted(Edition.at(posixpath.dirname(marker)) for marker in markers)
 
     def current(self) -> str:
@@ -63,7 +63,7 @@ class OutputFolder:
     @contextmanager
     def new_edition(self, tag: str = "") -> Iterator[str]:
         """Give a fresh path to write to, and publish it if the block ends without an error."""
-        started = Location(self.spark, f"{self.path}/{_PREFIX}*").matches()
+        started = Location(self.spark, f"{self.path}/{_PREFIX}[0-9]*").matches()
         number = max((Edition.at(path).number for path in started), default=0) + 1
         path = f"{self.path}/{_PREFIX}{number:06d}" + (f"-{tag}" if tag else "")
         yield path

@@ -68,7 +68,7 @@ def test_ingested_exports_can_be_labelled(spark, run, odd_dir, tmp_path):
     assert_rows(labels, [("c1", 1), ("c2", 0)])
 
 
-def test_profiled_log_gives_the_same_histories_as_streamed_features(spark, run, odd_dir, tmp_path):
+def test_profiled_log_supplies_histories_and_account_measures(spark, run, odd_dir, tmp_path):
     log, requests = table_path(odd_dir, "payments"), table_path(odd_dir, "score_requests")
     assert run("profile", log, tmp_path / "history") == 0
     assert run("stream-features", log, tmp_path / "features") == 0
@@ -81,6 +81,11 @@ def test_profiled_log_gives_the_same_histories_as_streamed_features(spark, run,
         known.append(sorted(column_of(answers, "request_id")))
     assert known[0] == known[1] != []
 
+    feed = table_path(odd_dir, "raw_payments")
+    assert run("load", feed, tmp_path / "loaded", "--accounts", tmp_path / "history") == 0
+    expected = feeds.load_transactions(spark, odd_dir)
+    assert_rows(read_output(spark, tmp_path / "loaded/transactions")[expected.columns], expected)
+
 
 def test_raw_feed_is_typed_for_commands_that_need_it(spark, run, odd_dir, tmp_path):
     assert run("segment", table_path(odd_dir, "raw_payments"), tmp_path) == 0

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from riskloom.models.segments import assign_segments, segment_profile
-from riskloom.operators.labels import RiskRule, default_rate_labels, label_history
+from riskloom.operators.labels import RiskRule, default_rate_labels, label_history, risk_labels
 from riskloom.plans.label import label_by_segment
 from riskloom.queries import features, labels
 from riskloom.queries.inputs import REPORTING_DATE, payments
@@ -26,6 +26,13 @@ def test_every_limit_is_strict(spark):
     assert_rows(measures.withColumn("label", RiskRule().label()), rows)
 
 
+def test_cents_that_add_up_to_the_limit_do_not_exceed_it(spark):
+    log = payments_table(spark, [payment(amount=0.8)] * 1250 + [payment("c2", amount=0.1)] * 10_000)
+    labelled = risk_labels(log.coalesce(1), RiskRule(REPORTING_DATE))
+    assert max(column_of(labelled, "monetary")) > 1000
+    assert column_of(labelled, "is_high_risk") == [0, 0]
+
+
 def test_default_rate_threshold_is_strict_and_a_setting(spark):
     flags = payments_table(spark, [payment(default_flag=flag) for flag in (0, 1, None)])
     for threshold, expected in ((0.5, 0), (0.4, 1)):
