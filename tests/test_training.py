@@ -103,6 +103,14 @@ def test_both_solvers_cope_with_constant_features(customers, monkeypatch, newton
     np.testing.assert_allclose(rows.p, exact, atol=0.001)
 
 
+def test_logistic_regression_reaches_the_optimum_on_separable_classes(customers):
+    separable = customers.withColumn("is_high_risk", F.expr("int(amount_sum > 150)"))
+    model = TrainingSet.prepare(separable, standard_features()).fit(Logistic())
+    rows = frame(with_probability(model, separable, "p"))
+    exact = exact_probabilities(rows, np.full(len(rows), True))
+    np.testing.assert_allclose(rows.p, exact, atol=0.001)
+
+
 def test_default_model_reaches_the_optimum(spark, folder):
     predictions = frame(training.train_default_model(spark, folder))
     rows = frame(defaulting_customers(payments(spark, folder), REPORTING_DATE))
