@@ -10,6 +10,10 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The full path, with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -38,14 +42,18 @@ class Location:
         """Delete the folder when the Spark application ends."""
         self._fs.deleteOnExit(self._path)
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file, and its folders. It is an error if the file exists."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        """Like :meth:`write_bytes`, in UTF-8."""
+        self.write_bytes(text.encode())
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._path)
