@@ -1,6 +1,7 @@
 """Base classes that make plain dataclasses into ``pyspark.ml`` stages."""
 
 import json
+import logging
 import time
 from dataclasses import fields, is_dataclass
 from typing import Any
@@ -10,6 +11,9 @@ from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.storage.files import Location
+from riskloom.storage.scratch import scratch_path
+
+logger = logging.getLogger(__name__)
 
 
 class Stage(Estimator):
@@ -37,6 +41,15 @@ class FittedStage(Model, MLReadable, MLWritable):
         return _StageReader(cls)
 
 
+def fit_and_save(estimator: Estimator, df: DataFrame, path: str | None = None) -> Model:
+    """Fit a stage and keep it for reuse at a new ``path``, by default in the shared folder."""
+    model = estimator.fit(df)
+    path = path or scratch_path(df.sparkSession, type(model).__name__)
+    model.save(path)
+    logger.info("saved the fitted %s to %s", type(model).__name__, path)
+    return model
+
+
 class _StageWriter(MLWriter):
     def __init__(self, stage: FittedStage):
         super().__init__()

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from riskloom.features.codebook import Codebook
@@ -55,22 +55,49 @@ class WoeEncoder(Stage):
 
 
 def information_value(
-    df: DataFrame, columns: Sequence[str], target: str, smoothing: float = 0.5
+    df: DataFrame, columns: Sequence[str], target: str, fold_key: str, smoothing: float = 0.5
 ) -> DataFrame:
-    """How strongly each column's weights of evidence separate the classes, as one figure.
+    """How strongly each column's weights of evidence separate the classes, and the columns' rank.
 
-    Over the column's values it sums (g - b) * ln(g / b), where g and b are the value's shares of
-    the smoothed non-events and events. The shares each sum to 1, so the class totals drop out of
-    the logarithm and one aggregation is enough.
+    ``information_value`` sums (g - b) * ln(g / b) over the column's values, where g and b are a
+    value's shares of the smoothed non-events and events. That flatters a column with many values,
+    whose weights fit noise. So the rank goes by ``out_of_fold_value``. The rows are halved by a
+    hash of ``fold_key``, and each half's weights are judged on the other half by the
+    Donsker-Varadhan bound, which equals that sum for true weights and falls to 0 for useless ones.
     """
-    events, rows = F.col("events"), F.col("row_count")
-    woe = weight_of_evidence(events, rows, smoothing)
-    good, bad = rows - events + smoothing, events + smoothing
-    separation = F.sum(good * woe) / F.sum(good) - F.sum(bad * woe) / F.sum(bad)
+    digest = F.md5(F.coalesce(F.col(fold_key).cast("string"), F.lit("")))
+    halved = require_columns(df, [fold_key]).withColumn("half", (digest < "8").cast("int"))
+    counts = _by_value(halved, columns, target, "string", "half").agg(
+        *(
+            F.count_if((F.col(target) == label) & (F.col("half") == half)).alias(f"{name}_{half}")
+            for label, name in enumerate(("good", "bad"))
+            for half in (0, 1)
+        )
+    )
+    one, other = ((F.col(f"good_{half}"), F.col(f"bad_{half}")) for half in (0, 1))
+    good, bad = one[0] + other[0] + smoothing, one[1] + other[1] + smoothing
+
+    def mean(value: Column, weight: Column) -> Column:
+        return F.try_divide(F.sum(value * weight), F.sum(weight))
+
+    def separation(odds: Column, good: Column, bad: Column) -> Column:
+        return mean(F.log(odds), good) - mean(F.log(odds), bad)
+
+    def bound(fitted: tuple[Column, Column], good: Column, bad: Column) -> Column:
+        odds = (fitted[0] + smoothing) / (fitted[1] + smoothing)
+        return separation(odds, good, bad) - F.log(mean(odds, bad) * mean(1 / odds, good))
+
+    out_of_fold = F.greatest((bound(one, *other) + bound(other, *one)) / 2, F.lit(0.0))
+    # The window runs over one row per column.
+    rank = F.row_number().over(Window.orderBy(F.desc(F.round("out_of_fold_value", 12)), "feature"))
     return (
-        _event_counts(df, columns, target, "string")
-        .groupBy("feature")
-        .agg(F.count("*").alias("distinct_values"), separation.alias("information_value"))
+        counts.groupBy("feature")
+        .agg(
+            F.count("*").alias("distinct_values"),
+            separation(good / bad, good, bad).alias("information_value"),
+            out_of_fold.alias("out_of_fold_value"),
+        )
+        .withColumn("feature_rank", rank)
     )
 
 
@@ -121,14 +148,20 @@ def monotonic_bins(
 def _event_counts(
     df: DataFrame, columns: Sequence[str], target: str | None, value_type: str
 ) -> DataFrame:
+    return _by_value(df, columns, target, value_type).agg(
+        F.count("*").alias("row_count"), F.count_if(F.col(target) == 1).alias("events")
+    )
+
+
+def _by_value(
+    df: DataFrame, columns: Sequence[str], target: str | None, value_type: str, *keep: str
+) -> GroupedData:
     if not target:
         raise ValueError("weight of evidence needs a target column")
     labelled = require_columns(df, [*columns, target]).where(F.col(target).isin(0, 1))
-    typed = labelled.select(target, *(F.col(name).cast(value_type) for name in columns))
-    return (
-        stack_columns(typed, columns, keep=[target])
-        .groupBy(F.col("column_name").alias("feature"), F.col("value").alias("feature_value"))
-        .agg(F.count("*").alias("row_count"), F.count_if(F.col(target) == 1).alias("events"))
+    typed = labelled.select(target, *keep, *(F.col(name).cast(value_type) for name in columns))
+    return stack_columns(typed, columns, keep=[target, *keep]).groupBy(
+        F.col("column_name").alias("feature"), F.col("value").alias("feature_value")
     )
 
 

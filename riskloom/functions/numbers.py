@@ -1,6 +1,7 @@
 """Reading numbers from text, and arithmetic that yields null instead of NaN or an error."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 _DECIMAL = r"^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 _INTEGER = r"^ *[+-]?[0-9]{1,18} *\z"
 
-_ROUNDING_NOISE = 1e-12
+# The relative errors of a long sum, and of a few arithmetic steps.
+_SUM_NOISE, _ROUNDING_NOISE = 1e-12, 1e-14
 
 
 def finite(number: Column) -> Column:
@@ -37,6 +39,11 @@ def double(value: float | None) -> Column:
     return F.lit(value).cast("double")
 
 
+def double_array(values: Iterable[float]) -> Column:
+    """An array literal. It is sent as one text, which is far cheaper than a literal per value."""
+    return F.split(F.lit(",".join(repr(float(v)) for v in values)), ",").cast("array<double>")
+
+
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     """The quotient, or 0 when the denominator is 0."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
@@ -47,9 +54,19 @@ def sum_or_zero(column: Column | str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
 
 
-def exceeds(total: Column, limit: float) -> Column:
-    """Whether a sum is above a limit by more than the order of its additions can account for."""
-    return total > limit + _ROUNDING_NOISE * abs(limit)
+def snap_to(total: Column, limit: float) -> Column:
+    """The limit if a sum misses it by no more than the order of additions can; else the sum."""
+    return F.when(F.abs(total - limit) < _SUM_NOISE * abs(limit), double(limit)).otherwise(total)
+
+
+def squared_deviations(value: Column, weight: Column) -> Column:
+    """Aggregate: the weighted sum of squared deviations from the weighted mean, in one pass.
+
+    Built from Spark's running covariances, it does not cancel as a plain sum of squares would.
+    """
+    mean = F.try_divide(F.sum(value * weight), F.sum(weight))
+    per_row = F.covar_pop(value * weight, value) - mean * F.covar_pop(weight, value)
+    return F.abs(per_row) * F.count(value)
 
 
 def varies(column: Column | str) -> Column:

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.errors import MissingColumnsError
@@ -11,7 +11,6 @@ from riskloom.functions.numbers import finite, parse_flag, parse_number
 from riskloom.functions.times import parse_time, parse_time_strictly
 from riskloom.operators.reshape import select_once
 from riskloom.schema import FLAG_COLUMNS, IDENTIFIER_COLUMNS, LABEL_INPUTS, MONEY_COLUMNS
-from riskloom.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -57,7 +56,8 @@ def parse_columns(transactions: DataFrame, strict: bool = False) -> DataFrame:
 
 def drop_incomplete(transactions: DataFrame) -> DataFrame:
     """Keep the typed transactions that have a customer, a time and an amount."""
-    return require_columns(transactions, LABEL_INPUTS).dropna(subset=list(LABEL_INPUTS))
+    is_complete = " and ".join(f"{name} is not null" for name in LABEL_INPUTS)
+    return require_columns(transactions, LABEL_INPUTS).where(is_complete)
 
 
 def screen_feed(feed: DataFrame, strict: bool = False) -> DataFrame:
@@ -90,26 +90,16 @@ def report_dropped(rows: int) -> None:
     logger.log(level, "dropped %d rows without a customer, a time or an amount", rows)
 
 
-def time_failure(time: Column, raw_time: Column) -> Column:
-    """A grouping key that tells rows without a readable time apart, and is null for all others."""
-    example = F.struct("record_id", raw_time.alias("raw_start_time"))
-    return F.when(time.isNull(), example).alias("failure")
-
-
-def first_failures(tally: DataFrame, examples: int = 5) -> DataFrame:
-    """The earliest failures and the totals, from a materialized ``row_count`` per failure key."""
-    rows, failed = F.col("row_count"), F.isnotnull("failure")
-    failed_rows = F.sum(F.when(failed, rows)).alias("failed_rows")
-    totals = F.struct(failed_rows, F.sum(rows).alias("total_rows"))
-    first = tally.where(failed).select("failure.*").orderBy("record_id").limit(examples)
-    example_no = F.row_number().over(Window.orderBy("record_id")).alias("example_no")
-    return first.withColumn("totals", tally.agg(totals).scalar()).select(
-        example_no, "record_id", "raw_start_time", "totals.*"
-    )
+def first_bad_times(feed: DataFrame, examples: int = 5) -> DataFrame:
+    """The first rows of a text feed whose time is null or unreadable, with that text."""
+    failed = feed.where(parse_time(F.col("start_time")).isNull()).orderBy("record_id")
+    return failed.limit(examples).select("record_id", F.col("start_time").alias("raw_start_time"))
 
 
 def bad_time_report(feed: DataFrame, examples: int = 5) -> DataFrame:
-    """The first rows of a text feed whose time is null or unreadable, and how many there are."""
-    text = F.col("start_time")
-    by_failure = feed.groupBy(time_failure(parse_time(text), text))
-    return first_failures(materialize(by_failure.agg(F.count("*").alias("row_count"))), examples)
+    """The :func:`first_bad_times`, numbered, with the counts of all such rows and of all rows."""
+    failed_rows = F.count_if(parse_time(F.col("start_time")).isNull()).alias("failed_rows")
+    totals = feed.agg(F.struct(failed_rows, F.count("*").alias("total_rows")))
+    example_no = F.row_number().over(Window.orderBy("record_id")).alias("example_no")
+    first = first_bad_times(feed, examples).select(example_no, "*")
+    return first.withColumn("totals", totals.scalar()).select(*first.columns, "totals.*")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import double, sum_or_zero
+from riskloom.functions.numbers import double, squared_deviations, sum_or_zero
 from riskloom.functions.times import elapsed_days, utc_date, utc_hour
 from riskloom.operators.cleaning import drop_incomplete, require_columns
 from riskloom.schema import CATEGORY_COLUMNS, MISSING_CATEGORY, TRAINING_INPUTS
@@ -11,12 +11,8 @@ from riskloom.schema import CATEGORY_COLUMNS, MISSING_CATEGORY, TRAINING_INPUTS
 _FEATURE_PREFIXES = {"amount": "amount", "txn_value": "value"}
 
 
-def feature_aggregates() -> list[Column]:
-    """Aggregates over a customer's transactions that give the model features and active span.
-
-    All combine before the shuffle, and a mode keeps only one counter per category, so even the
-    busiest customer leaves each task as a single small row.
-    """
+def money_aggregates() -> list[Column]:
+    """Aggregates over a customer's transactions that give the numeric model features."""
     aggregates = []
     for column, prefix in _FEATURE_PREFIXES.items():
         aggregates += [
@@ -24,17 +20,54 @@ def feature_aggregates() -> list[Column]:
             sum_or_zero(column).alias(f"{prefix}_sum"),
             F.stddev_samp(column).alias(f"{prefix}_std"),
         ]
-    for column in CATEGORY_COLUMNS:
-        usual = F.mode(column, deterministic=True)
-        aggregates.append(F.coalesce(usual, F.lit(MISSING_CATEGORY)).alias(column))
-    span = elapsed_days(F.min("start_time"), F.max("start_time"))
-    return [*aggregates, span.alias("active_days")]
+    return aggregates
+
+
+def summarise_customers(transactions: DataFrame) -> DataFrame:
+    """Per ``customer_id``: the model features, active span, last time and number of payments.
+
+    Transactions are first tallied by customer and category, once for each categorical column, and
+    the tallies then merged. No step holds more than a few numbers per key, however many payments
+    or categories a customer has. Spark's ``mode`` would keep a map per customer instead, which
+    also rules out code generation.
+    """
+    is_first = F.col("column_no") == 0
+    once = {name: F.when(is_first, F.col(name)) for name in (*_FEATURE_PREFIXES, "start_time")}
+    moments = {"n": F.count, "sum": F.sum, "variance": F.var_pop}
+    tallies = (
+        transactions.select(
+            "*", F.posexplode(F.array(*CATEGORY_COLUMNS)).alias("column_no", "category_value")
+        )
+        .withColumns(once)
+        .groupBy("customer_id", "column_no", "category_value")
+        .agg(
+            F.count("*").alias("uses"),
+            F.min("start_time").alias("first_time"),
+            F.max("start_time").alias("last_time"),
+            *(f(c).alias(f"{c}_{name}") for c in _FEATURE_PREFIXES for name, f in moments.items()),
+        )
+    )
+    return tallies.groupBy("customer_id").agg(
+        *(merged for names in _FEATURE_PREFIXES.items() for merged in _merged_moments(*names)),
+        *(_usual_category(number).alias(name) for number, name in enumerate(CATEGORY_COLUMNS)),
+        elapsed_days(F.min("first_time"), F.max("last_time")).alias("active_days"),
+        F.max("last_time").alias("last_time"),
+        F.sum(F.when(is_first, F.col("uses"))).alias("frequency"),
+    )
 
 
 def customer_features(transactions: DataFrame) -> DataFrame:
-    """Each customer's features, from complete transactions. Works on batches and on streams."""
+    """Each customer's features, from complete transactions. Works on batches and on streams.
+
+    A stream allows one aggregation only, so its state holds a counter for each category used.
+    """
     complete = drop_incomplete(require_columns(transactions, TRAINING_INPUTS))
-    return complete.groupBy("customer_id").agg(*feature_aggregates())
+    if not transactions.isStreaming:
+        return summarise_customers(complete).drop("last_time", "frequency")
+    none = F.lit(MISSING_CATEGORY)
+    modes = [F.coalesce(F.mode(c, deterministic=True), none).alias(c) for c in CATEGORY_COLUMNS]
+    span = elapsed_days(F.min("start_time"), F.max("start_time")).alias("active_days")
+    return complete.groupBy("customer_id").agg(*money_aggregates(), *modes, span)
 
 
 def single_payment_features() -> dict[str, Column]:
@@ -46,16 +79,29 @@ def single_payment_features() -> dict[str, Column]:
     return features | {column: F.col(column) for column in CATEGORY_COLUMNS}
 
 
-def with_temporal_features(transactions: DataFrame) -> DataFrame:
-    """Add the UTC hour, day of the month, month, weekday (Monday is 0) and year."""
-    time = F.col("start_time")
+def calendar_parts(time: Column) -> dict[str, Column]:
+    """The UTC hour, day of the month, month, weekday (Monday is 0) and year."""
     date = utc_date(time)
-    return require_columns(transactions, ["start_time"]).withColumns(
-        {
-            "transaction_hour": utc_hour(time),
-            "transaction_day": F.dayofmonth(date),
-            "transaction_month": F.month(date),
-            "transaction_weekday": F.weekday(date),
-            "transaction_year": F.year(date),
-        }
-    )
+    return {
+        "transaction_hour": utc_hour(time),
+        "transaction_day": F.dayofmonth(date),
+        "transaction_month": F.month(date),
+        "transaction_weekday": F.weekday(date),
+        "transaction_year": F.year(date),
+    }
+
+
+def _merged_moments(column: str, prefix: str) -> list[Column]:
+    count, total, variance = (F.col(f"{column}_{name}") for name in ("n", "sum", "variance"))
+    squares = F.sum(count * variance) + squared_deviations(F.try_divide(total, count), count)
+    return [
+        F.try_divide(F.sum(total), F.sum(count)).alias(f"{prefix}_mean"),
+        sum_or_zero(total).alias(f"{prefix}_sum"),
+        F.sqrt(F.try_divide(squares, F.sum(count) - 1)).alias(f"{prefix}_std"),
+    ]
+
+
+def _usual_category(column_no: int) -> Column:
+    is_own = (F.col("column_no") == column_no) & F.isnotnull("category_value")
+    commonest = F.min(F.when(is_own, F.struct(-F.col("uses"), "category_value")))
+    return F.coalesce(commonest["category_value"], F.lit(MISSING_CATEGORY))

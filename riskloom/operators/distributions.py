@@ -6,7 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.reshape import literal_table, value_counts
+from riskloom.functions.numbers import squared_deviations
+from riskloom.operators.quantiles import number_counts
+from riskloom.operators.reshape import literal_table, stack_columns
+from riskloom.storage.scratch import materialize
 
 _DENSITY_SCHEMA = "point_no int, grid_value double, density double, curve_height double"
 _NEGLIGIBLE_DENSITY = 1e-100
@@ -14,15 +17,21 @@ _NEGLIGIBLE_DENSITY = 1e-100
 _KERNEL_REACH = 39
 
 
-def histogram(df: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
+def histogram(
+    df: DataFrame, columns: Sequence[str], bins: int, weight: Column | int = 1
+) -> DataFrame:
     """Equal-width bins from each column's minimum to its maximum, empty bins included.
 
     A value on an inner edge belongs to the upper bin. A constant column is widened by 0.5 each
-    way, and a column without values has no bins.
+    way, and a column without values has no bins. Each row counts ``weight`` times.
     """
     spans = _spans(df, columns)
-    numbered = df.select(*(_bin_no(name, spans.get(name), bins).alias(name) for name in columns))
-    counts = value_counts(numbered, columns).withColumnRenamed("value", "bin_no")
+    numbers = [_bin_no(name, spans.get(name), bins).alias(name) for name in columns]
+    counts = (
+        stack_columns(df.select(*numbers, F.lit(weight).alias("_weight")), columns, ["_weight"])
+        .groupBy("column_name", F.col("value").alias("bin_no"))
+        .agg(F.sum("_weight").alias("row_count"))
+    )
 
     def edge(bin_no: Column) -> Column:
         return F.col("low") + bin_no * (F.col("high") - F.col("low")) / bins
@@ -49,30 +58,31 @@ def density_curve(df: DataFrame, column: str, bins: int, points: int = 200) -> D
     is evaluated once, and only at the grid points its kernel reaches. A column with fewer than
     two distinct values has no curve.
     """
-    values = df.select(F.col(column).cast("double").alias("value")).dropna()
-    count, low, high, deviation = values.agg(
-        F.count("value"), F.min("value"), F.max("value"), F.stddev_samp("value")
+    return density_of_counts(materialize(number_counts(df, [column])), bins, points)
+
+
+def density_of_counts(counts: DataFrame, bins: int, points: int = 200) -> DataFrame:
+    """The :func:`density_curve` from the materialized ``row_count`` of each ``value``."""
+    value, rows = F.col("value"), F.col("row_count")
+    count, low, high, squares = counts.agg(
+        F.sum(rows), F.min(value), F.max(value), squared_deviations(value, rows)
     ).first()
     if low == high:
-        return literal_table(df.sparkSession, [], _DENSITY_SCHEMA)
+        return literal_table(counts.sparkSession, [], _DENSITY_SCHEMA)
 
-    bandwidth = deviation * count ** (-1 / 5)
+    bandwidth = math.sqrt(squares / (count - 1)) * count ** (-1 / 5)
     step = (high - low) / (points - 1)
     reach = min(_KERNEL_REACH * bandwidth / step, points)
-    own_point = (F.col("value") - low) / step
+    own_point = (value - low) / step
     reached = F.sequence(
         F.greatest(F.floor(own_point - reach), F.lit(0)),
         F.least(F.ceil(own_point + reach), F.lit(points - 1)),
     )
     grid_value = low + F.col("point_no") * (high - low) / (points - 1)
-    distance = (grid_value - F.col("value")) / bandwidth
-    masses = (
-        values.groupBy("value")
-        .count()
-        .withColumn("point_no", F.explode(reached))
-        .select("point_no", (F.col("count") * F.exp(-distance * distance / 2)).alias("mass"))
-    )
-    grid = df.sparkSession.range(points, numPartitions=1).select("id", F.lit(0.0))
+    distance = (grid_value - value) / bandwidth
+    mass = (rows * F.exp(-distance * distance / 2)).alias("mass")
+    masses = counts.withColumn("point_no", F.explode(reached)).select("point_no", mass)
+    grid = counts.sparkSession.range(points, numPartitions=1).select("id", F.lit(0.0))
     estimate = F.sum("mass") / (count * bandwidth * math.sqrt(2 * math.pi))
     return (
         masses.union(grid)

@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import exceeds, sum_or_zero
+from riskloom.functions.numbers import snap_to, sum_or_zero
 from riskloom.functions.times import elapsed_days, instant
 from riskloom.operators.cleaning import require_columns
 from riskloom.operators.reshape import aggregate_to_rows
@@ -30,12 +30,16 @@ class RiskRule:
     frequency_limit: int = 5
     monetary_limit: float = 1000
 
+    def monetary(self) -> Column:
+        """The total as it is judged and shown: rounding noise never lifts it over the limit."""
+        return snap_to(F.col("monetary"), self.monetary_limit)
+
     def triggers(self) -> dict[str, Column]:
         """The three conditions, over the columns ``recency``, ``frequency`` and ``monetary``."""
         return {
             "by_recency": F.col("recency") > self.recency_limit,
             "by_frequency": F.col("frequency") < self.frequency_limit,
-            "by_monetary": exceeds(F.col("monetary"), self.monetary_limit),
+            "by_monetary": self.monetary() > self.monetary_limit,
         }
 
     def label(self) -> Column:
@@ -46,7 +50,8 @@ class RiskRule:
     def apply(self, activity: DataFrame) -> DataFrame:
         """Add ``recency`` and the label to a table of :func:`activity_aggregates`."""
         recency = elapsed_days(F.col("last_time"), instant(self.as_of))
-        return activity.withColumn("recency", recency).withColumn(LABEL, self.label())
+        measures = activity.withColumns({"recency": recency, "monetary": self.monetary()})
+        return measures.withColumn(LABEL, self.label())
 
 
 def activity_aggregates() -> list[Column]:
@@ -58,15 +63,20 @@ def activity_aggregates() -> list[Column]:
     ]
 
 
-def risk_labels(transactions: DataFrame, rule: RiskRule, *also: Column) -> DataFrame:
-    """Each customer's measures and proxy label, with any further aggregates in ``also``.
+def customer_activity(transactions: DataFrame, *also: Column) -> DataFrame:
+    """Each customer's :func:`activity_aggregates`, with any further aggregates in ``also``.
 
     A transaction needs a customer and a time; one without an amount still shows recent activity.
     Works on batches and on streams.
     """
     require_columns(transactions, LABEL_INPUTS)
     dated = transactions.where("customer_id is not null and start_time is not null")
-    return rule.apply(dated.groupBy("customer_id").agg(*activity_aggregates(), *also))
+    return dated.groupBy("customer_id").agg(*activity_aggregates(), *also)
+
+
+def risk_labels(transactions: DataFrame, rule: RiskRule, *also: Column) -> DataFrame:
+    """The :func:`customer_activity` with each customer's recency and proxy label."""
+    return rule.apply(customer_activity(transactions, *also))
 
 
 def default_rate_labels(
@@ -147,7 +157,7 @@ def label_history(transactions: DataFrame, rule: RiskRule, dates: Sequence[datet
         states.withColumn("period", F.explode("periods"))
         .withColumn("as_of", F.get(F.array(*cutoffs), "period"))
         .withColumn("recency", elapsed_days(F.col("last_time"), F.col("as_of")))
-        .select("as_of", "customer_id", "recency", "frequency", "monetary")
+        .select("as_of", "customer_id", "recency", "frequency", rule.monetary().alias("monetary"))
         .withColumn(LABEL, rule.label())
     )
 

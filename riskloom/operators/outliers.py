@@ -11,6 +11,7 @@ from riskloom.functions.times import utc_hour
 from riskloom.operators.quantiles import QUARTILES, approx_quantiles, exact_quantiles
 from riskloom.operators.reshape import aggregate_to_rows, stack_columns
 from riskloom.schema import DIMENSION_COLUMNS
+from riskloom.storage.scratch import materialize
 
 FENCE_FACTOR = 1.5
 
@@ -51,49 +52,25 @@ def approx_quartiles(df: DataFrame, columns: Sequence[str]) -> dict[str, Quartil
 
 def outlier_summary(df: DataFrame, quartiles: Mapping[str, Quartiles]) -> DataFrame:
     """Per column, its fences and its outliers' number and share of all rows."""
-
-    def summary(name: str, q: Quartiles) -> dict:
-        outliers = F.count_if(q.is_outlier(name))
-        return {
-            "column_name": name,
-            "value_count": F.count(name),
-            "q1": double(q.q1),
-            "q3": double(q.q3),
-            "lower_fence": double(q.lower_fence),
-            "upper_fence": double(q.upper_fence),
-            "outlier_count": outliers,
-            "total_rows": F.count("*"),
-            "outlier_share": F.try_divide(outliers, F.count("*")),
-        }
-
-    return aggregate_to_rows(df, (summary(name, q) for name, q in quartiles.items()))
+    return aggregate_to_rows(df, (_outlier_figures(name, q) for name, q in quartiles.items()))
 
 
 def box_stats(df: DataFrame, column: str, quartiles: Quartiles) -> DataFrame:
     """Quartiles, whiskers at the furthest values within the fences, and the counts beyond."""
-    value = F.col(column)
-    q1, q3 = double(quartiles.q1), double(quartiles.q3)
-    lower, upper = double(quartiles.lower_fence), double(quartiles.upper_fence)
-    return df.agg(
-        q1.alias("q1"),
-        double(quartiles.q2).alias("q2"),
-        q3.alias("q3"),
-        F.least(F.min(F.when(value >= lower, value)), q1).alias("lower_whisker"),
-        F.greatest(F.max(F.when(value <= upper, value)), q3).alias("upper_whisker"),
-        F.count_if(value < lower).alias("below_count"),
-        F.count_if(value > upper).alias("above_count"),
-    )
+    return aggregate_to_rows(df, [_box_figures(column, quartiles)])
 
 
 def fraud_rates(transactions: DataFrame, amount_quartiles: Quartiles) -> DataFrame:
     """The fraud rate of all transactions with a known result, and of the amount outliers."""
-    among_outliers = F.when(amount_quartiles.is_outlier("amount"), F.col("fraud_result"))
-    return transactions.agg(
-        F.count("fraud_result").alias("known_rows"),
-        F.avg("fraud_result").alias("fraud_rate"),
-        F.count(among_outliers).alias("known_outlier_rows"),
-        F.avg(among_outliers).alias("outlier_fraud_rate"),
-    )
+    return aggregate_to_rows(transactions, [_fraud_figures(amount_quartiles)])
+
+
+def amount_reports(transactions: DataFrame, quartiles: Quartiles) -> list[DataFrame]:
+    """:func:`box_stats`, :func:`outlier_summary` and :func:`fraud_rates` from one pass."""
+    box, summary = _box_figures("amount", quartiles), _outlier_figures("amount", quartiles)
+    fraud = _fraud_figures(quartiles)
+    figures = materialize(aggregate_to_rows(transactions, [box | summary | fraud]))
+    return [figures.select(*report) for report in (box, summary, fraud)]
 
 
 def fraud_rates_by_group(transactions: DataFrame, amount_quartiles: Quartiles) -> DataFrame:
@@ -114,3 +91,43 @@ def fraud_rates_by_group(transactions: DataFrame, amount_quartiles: Quartiles) -
             F.avg(F.when(F.col("is_outlier"), F.col("fraud_result"))).alias("outlier_fraud_rate"),
         )
     )
+
+
+def _outlier_figures(column: str, quartiles: Quartiles) -> dict:
+    outliers = F.count_if(quartiles.is_outlier(column))
+    return {
+        "column_name": column,
+        "value_count": F.count(column),
+        "q1": double(quartiles.q1),
+        "q3": double(quartiles.q3),
+        "lower_fence": double(quartiles.lower_fence),
+        "upper_fence": double(quartiles.upper_fence),
+        "outlier_count": outliers,
+        "total_rows": F.count("*"),
+        "outlier_share": F.try_divide(outliers, F.count("*")),
+    }
+
+
+def _box_figures(column: str, quartiles: Quartiles) -> dict:
+    value = F.col(column)
+    q1, q3 = double(quartiles.q1), double(quartiles.q3)
+    lower, upper = double(quartiles.lower_fence), double(quartiles.upper_fence)
+    return {
+        "q1": q1,
+        "q2": double(quartiles.q2),
+        "q3": q3,
+        "lower_whisker": F.least(F.min(F.when(value >= lower, value)), q1),
+        "upper_whisker": F.greatest(F.max(F.when(value <= upper, value)), q3),
+        "below_count": F.count_if(value < lower),
+        "above_count": F.count_if(value > upper),
+    }
+
+
+def _fraud_figures(amount_quartiles: Quartiles) -> dict:
+    among_outliers = F.when(amount_quartiles.is_outlier("amount"), F.col("fraud_result"))
+    return {
+        "known_rows": F.count("fraud_result"),
+        "fraud_rate": F.avg("fraud_result"),
+        "known_outlier_rows": F.count(among_outliers),
+        "outlier_fraud_rate": F.avg(among_outliers),
+    }

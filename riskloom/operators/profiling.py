@@ -98,8 +98,13 @@ def describe_numeric(df: DataFrame) -> DataFrame:
     All come from the value counts, so the table is scanned once.
     """
     columns = numeric_columns(df)
+    return describe_number_counts(number_counts(df, columns), columns)
+
+
+def describe_number_counts(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`describe_numeric` from the ``row_count`` of each ``column_name`` and ``value``."""
     value, rows = F.col("value"), F.col("row_count")
-    counts = number_counts(df, columns).withColumn("mass", value * rows)
+    counts = counts.withColumn("mass", value * rows)
     ranked = running_totals(counts, ["column_name"], ["value"], ["row_count", "mass"])
     mean = F.col("mass_total") / F.col("row_count_total")
     variance = F.try_divide(F.sum(rows * (value - mean) ** 2), F.sum(rows) - 1)
@@ -120,9 +125,14 @@ def describe_numeric(df: DataFrame) -> DataFrame:
 def describe_categorical(df: DataFrame) -> DataFrame:
     """Count, distinct count and commonest value of each text column; ties go to the smallest."""
     columns = text_columns(df)
+    return describe_text_counts(value_counts(df, columns), columns)
+
+
+def describe_text_counts(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`describe_categorical` from the ``row_count`` of each ``column_name`` and ``value``."""
     commonest_first = F.struct(-F.col("row_count"), "value")
     return (
-        with_every_column(value_counts(df, columns), columns)
+        with_every_column(counts, columns)
         .groupBy("column_name")
         .agg(
             sum_or_zero("row_count").alias("value_count"),
@@ -157,7 +167,8 @@ def correlation_matrix(df: DataFrame) -> DataFrame:
     stacked = df.selectExpr(f"stack({len(pairs)}, {cells}) as (pair_no, x, y)")
     # Spark's own corr raises an error for a constant column.
     pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    correlation = F.when(varies("x") & varies("y"), pearson)
+    clamped = pearson / F.greatest(F.abs(pearson), F.lit(1))
+    correlation = F.when(varies("x") & varies("y"), clamped)
     figures = (
         stacked.where("x is not null and y is not null")
         .groupBy("pair_no")

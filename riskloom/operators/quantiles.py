@@ -33,7 +33,17 @@ def exact_quantiles(
     df: DataFrame, columns: Sequence[str], fractions: Sequence[float]
 ) -> dict[str, list[float | None]]:
     """Each column's quantiles, from one scan. A column without values gets ``None`` for each."""
-    ranked = running_totals(number_counts(df, columns), ["column_name"], ["value"], ["row_count"])
+    return quantiles_of_counts(number_counts(df, columns), columns, fractions)
+
+
+def quantiles_of_counts(
+    counts: DataFrame, columns: Sequence[str], fractions: Sequence[float]
+) -> dict[str, list[float | None]]:
+    """The same from :func:`number_counts`. Only values near a wanted position are ranked."""
+    positions = F.array(*((F.col("row_count_total") - 1) * fraction for fraction in fractions))
+    first, rows = F.col("row_count_before"), F.col("row_count")
+    is_near = F.exists(positions, lambda position: position.between(first - 1, first + rows))
+    ranked = running_totals(counts, ["column_name"], ["value"], ["row_count"], needed=is_near)
     found = dict(ranked.groupBy("column_name").agg(F.array(*map(quantile, fractions))).collect())
     return {name: found.get(name, [None] * len(fractions)) for name in columns}
 

@@ -13,13 +13,18 @@ _MAX_RANGES = 50_000
 
 
 def running_totals(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], weights: Sequence[str]
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    weights: Sequence[str],
+    needed: Column | None = None,
 ) -> DataFrame:
     """Add ``<weight>_before``, its sum over the group's earlier rows, and ``<weight>_total``.
 
     A window puts each group in one task, so it is used as it is only for a table of at most
     ``ROWS_PER_RANGE`` rows. A larger table is cut into even ranges of the sort order. Each range
-    is summed on its own, and shifted by the totals of the ranges before it.
+    is summed on its own, and shifted by the totals of the ranges before it. Ranges that
+    fail ``needed`` are left out unranked; it sees a range as one row with the summed weights.
 
     ``by`` must be free of nulls, and ``order`` must be unique within a group.
     """
@@ -36,9 +41,13 @@ def running_totals(
     )
     range_key = [*by, "_range"]
     range_totals = ranged.groupBy(*range_key).agg(*(F.sum(w).alias(w) for w in weights))
-    offsets = _accumulate(range_totals, by, ["_range"], weights).drop(*weights)
+    offsets = _accumulate(range_totals, by, ["_range"], weights)
+    if needed is not None:
+        offsets = materialize(offsets.where(needed))
+        numbers = [number for (number,) in offsets.select("_range").distinct().collect()]
+        ranged = ranged.where(F.col("_range").isin(numbers))
     shifted = {f"{w}_before": F.col(f"{w}_before") + _before(w, range_key, order) for w in weights}
-    return ranged.join(offsets, range_key).withColumns(shifted).drop("_range")
+    return ranged.join(offsets.drop(*weights), range_key).withColumns(shifted).drop("_range")
 
 
 def with_position(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:

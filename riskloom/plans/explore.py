@@ -5,10 +5,12 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.operators import distributions, outliers, profiling
 from riskloom.operators.accounts import account_rfm
 from riskloom.operators.cleaning import require_columns
+from riskloom.operators.quantiles import QUARTILES, number_counts, quantiles_of_counts
 from riskloom.schema import ACCOUNT_MEASURES, TRANSACTION_COLUMNS
 from riskloom.session import run_concurrently
 from riskloom.sources import csv_files
@@ -116,13 +118,16 @@ def _values(transactions: DataFrame) -> Reports:
 
 
 def _amounts(transactions: DataFrame) -> Reports:
-    quartiles = outliers.exact_quartiles(transactions, ["amount"])
+    counts = materialize(number_counts(transactions, ["amount"]))
+    quartiles = outliers.Quartiles(*quantiles_of_counts(counts, ["amount"], QUARTILES)["amount"])
+    box, summary, fraud = outliers.amount_reports(transactions, quartiles)
+    amounts, rows = counts.withColumnRenamed("value", "amount"), F.col("row_count")
     return {
-        "amount_histogram": distributions.histogram(transactions, ["amount"], AMOUNT_BINS),
-        "amount_density": distributions.density_curve(transactions, "amount", AMOUNT_BINS),
-        "amount_box": outliers.box_stats(transactions, "amount", quartiles["amount"]),
-        "amount_outliers": outliers.outlier_summary(transactions, quartiles),
-        "fraud_rates": outliers.fraud_rates(transactions, quartiles["amount"]),
+        "amount_histogram": distributions.histogram(amounts, ["amount"], AMOUNT_BINS, rows),
+        "amount_density": distributions.density_of_counts(counts, AMOUNT_BINS),
+        "amount_box": box,
+        "amount_outliers": summary,
+        "fraud_rates": fraud,
     }
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.models.segments import assign_segments, label_least_engaged
-from riskloom.operators.cleaning import first_failures, require_columns, screen_feed, time_failure
+from riskloom.operators.cleaning import first_bad_times, require_columns, screen_feed
 from riskloom.operators.labels import RiskRule, activity_aggregates
 from riskloom.plans.prepare import labelled_customers
 from riskloom.schema import LABEL_INPUTS
@@ -21,25 +21,30 @@ def label_feed(feed: DataFrame, rule: RiskRule) -> DataFrame:
     """Label the customers of a text feed by rule, and warn about times that cannot be read.
 
     Those rows are left out. A row with an unreadable amount still counts as recent activity. One
-    aggregation serves both the labels and the warning, so the text is parsed once.
+    aggregation gives both the labels and the number of such rows, which form a single group.
     """
     require_columns(feed, ["record_id", *LABEL_INPUTS])
-    failure = time_failure(F.col("start_time"), F.col("raw_start_time"))
-    groups = screen_feed(feed).groupBy("customer_id", failure)
+    failed = F.isnull("start_time")
+    keys = F.when(~failed, F.col("customer_id")).alias("customer_id"), failed.alias("failed")
+    groups = screen_feed(feed).groupBy(*keys)
     tally = materialize(groups.agg(*activity_aggregates(), F.count("*").alias("row_count")))
-    if examples := first_failures(tally).collect():
-        texts = [example.raw_start_time for example in examples]
-        logger.warning("%d times could not be read, such as %r", examples[0].failed_rows, texts)
-    activity = tally.where("failure is null and customer_id != ''").drop("failure", "row_count")
-    return rule.apply(activity)
+    for failures in tally.where("failed").collect():
+        texts = [example.raw_start_time for example in first_bad_times(feed).collect()]
+        logger.warning("%d times could not be read, such as %r", failures.row_count, texts)
+    return rule.apply(tally.where("customer_id != ''").drop("failed", "row_count"))
 
 
-def label_by_segment(
-    transactions: DataFrame, output: str, as_of: datetime, segments: int = 3
-) -> DataFrame:
-    """Write the customer feature table with the least engaged segment marked high-risk.
+def segmented_customers(transactions: DataFrame, as_of: datetime, segments: int = 3) -> DataFrame:
+    """The customer feature table, with the least engaged segment marked high-risk.
 
     Segments are assigned on the rows of the feature table itself, so no customer can be lost.
     """
     customers = labelled_customers(transactions, RiskRule(as_of))
-    return publish_table(label_least_engaged(assign_segments(customers, segments)), output)
+    return label_least_engaged(assign_segments(customers, segments))
+
+
+def label_by_segment(
+    transactions: DataFrame, output: str, as_of: datetime, segments: int = 3
+) -> DataFrame:
+    """Write the :func:`segmented_customers`, and return them as stored."""
+    return publish_table(segmented_customers(transactions, as_of, segments), output)

@@ -27,6 +27,11 @@ class LoadedFeed:
     dropped_rows: int
 
 
+def first_rows(transactions: DataFrame) -> DataFrame:
+    """The earliest few rows of a feed, to check by eye."""
+    return transactions.orderBy("record_id").limit(PREVIEW_ROWS)
+
+
 def load_feed(
     feed: DataFrame, output: str, accounts: DataFrame | None = None, strict: bool = False
 ) -> LoadedFeed:
@@ -44,7 +49,7 @@ def load_feed(
     table = ScreenedTable(spark, path, screened.schema, feed.columns, screened.columns)
 
     transactions, rejected = table.accepted(), table.rejected()
-    preview = transactions.orderBy("record_id").limit(PREVIEW_ROWS)
+    preview = first_rows(transactions)
     logger.info("first transactions: %s", preview.collect())
     dropped_rows = rejected.count()
     report_dropped(dropped_rows)

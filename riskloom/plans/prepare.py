@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from riskloom.features.preprocessor import Preprocessor, PreprocessorModel
 from riskloom.functions.numbers import sum_or_zero
 from riskloom.operators.cleaning import drop_incomplete, report_dropped, require_columns
-from riskloom.operators.customers import feature_aggregates
-from riskloom.operators.labels import RiskRule, activity_aggregates, default_rate_labels
+from riskloom.operators.customers import summarise_customers
+from riskloom.operators.labels import RiskRule, default_rate_labels
 from riskloom.schema import (
     CATEGORY_COLUMNS,
     LABEL,
@@ -58,13 +58,14 @@ def labelled_customers(transactions: DataFrame, rule: RiskRule) -> DataFrame:
     require_columns(transactions, TRAINING_INPUTS)
     complete = F.isnotnull("start_time") & F.isnotnull("amount")
     groups = materialize(
-        transactions.groupBy(F.when(complete, F.col("customer_id")).alias("customer_id"))
-        .agg(*feature_aggregates(), *activity_aggregates(), F.count("*").alias("payment_count"))
+        transactions.withColumn("customer_id", F.when(complete, F.col("customer_id")))
+        .transform(summarise_customers)
+        .withColumn("monetary", F.col("amount_sum"))
         .transform(rule.apply)
     )
     is_customer = F.isnotnull("customer_id")
     dropped, customers, high_risk = groups.agg(
-        sum_or_zero(F.when(~is_customer, F.col("payment_count"))),
+        sum_or_zero(F.when(~is_customer, F.col("frequency"))),
         F.count_if(is_customer),
         F.zeroifnull(F.avg(F.when(is_customer, F.col(LABEL)))),
     ).first()

@@ -1,6 +1,5 @@
 """Building, filling, scaling, encoding and ranking features."""
 
-from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +7,8 @@ from riskloom.features.categorical import CategoryEncoder
 from riskloom.features.numeric import GapFiller, Standardizer
 from riskloom.features.preprocessor import Preprocessor, PreprocessorModel
 from riskloom.features.selection import anova_scores, best_features
+from riskloom.features.stages import fit_and_save
+from riskloom.features.temporal import TemporalFeatures
 from riskloom.features.woe import WoeEncoder, information_value, monotonic_bins
 from riskloom.operators import customers
 from riskloom.operators.cleaning import parse_columns
@@ -73,7 +74,7 @@ FROM customers
 def temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The UTC hour, day, month, weekday and year of every transaction."""
     times = payments(spark, data_dir).select("transaction_id", "start_time")
-    return customers.with_temporal_features(times)
+    return TemporalFeatures().transform(times)
 
 
 CALENDAR_FEATURES_SQL = f"""
@@ -88,7 +89,7 @@ FROM tx
 def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions with missing money filled by the median, and categories by 'missing'."""
     transactions = payments(spark, data_dir)
-    filler = _fit_and_save(GapFiller(MONEY_COLUMNS, CATEGORY_COLUMNS), transactions)
+    filler = fit_and_save(GapFiller(MONEY_COLUMNS, CATEGORY_COLUMNS), transactions)
     filled = filler.transform(transactions)
     return filled.select("transaction_id", *MONEY_COLUMNS, *CATEGORY_COLUMNS)
 
@@ -104,7 +105,7 @@ FROM tx
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's recency, frequency and monetary value on a common scale."""
     measures = materialize(training_labels(spark, data_dir))
-    scaler = _fit_and_save(Standardizer(CUSTOMER_MEASURES), measures)
+    scaler = fit_and_save(Standardizer(CUSTOMER_MEASURES), measures)
     return scaler.transform(measures).select("customer_id", *scaler.outputs)
 
 
@@ -137,7 +138,7 @@ FROM raw_payments, vocabularies
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed's categories as their positions in the transaction log's vocabularies."""
-    encoder = _fit_and_save(CategoryEncoder(DIMENSION_COLUMNS), payments(spark, data_dir))
+    encoder = fit_and_save(CategoryEncoder(DIMENSION_COLUMNS), payments(spark, data_dir))
     return encoder.transform(read_table(spark, data_dir, "raw_payments")).selectExpr(
         "record_id",
         "product_category_index as category_index",
@@ -271,7 +272,7 @@ WOE_TABLE_SQL = sql.each(
 def woe_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with its categorical values replaced by their weight of evidence."""
     transactions = payments(spark, data_dir)
-    encoder = _fit_and_save(WoeEncoder(WOE_FEATURES, "default_flag"), transactions)
+    encoder = fit_and_save(WoeEncoder(WOE_FEATURES, "default_flag"), transactions)
     return encoder.transform(transactions).selectExpr(
         "transaction_id",
         "product_category_woe as category_woe",
@@ -295,18 +296,37 @@ SELECT * FROM (
 
 def woe_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each categorical feature says about default, to choose which are worth encoding."""
-    return information_value(payments(spark, data_dir), WOE_FEATURES, "default_flag")
+    transactions = payments(spark, data_dir)
+    return information_value(transactions, WOE_FEATURES, "default_flag", fold_key="transaction_id")
 
 
-INFORMATION_VALUE_SQL = sql.each(
-    """SELECT '@' AS feature, count(*) AS distinct_values,
-              sum((good - bad) * ln(good / bad)) AS information_value
-       FROM (SELECT n0 / sum(n0) OVER () AS good, n1 / sum(n1) OVER () AS bad
-             FROM (SELECT sum(1 - default_flag) + 5e-1 AS n0, sum(default_flag) + 5e-1 AS n1
-                   FROM payments WHERE default_flag IN (0, 1) AND @ IS NOT NULL GROUP BY @))
-       HAVING count(*) > 0""",
-    WOE_FEATURES,
-)
+_HALVED_VALUES = """SELECT '@' AS feature, @ AS x, default_flag AS y,
+           md5(coalesce(transaction_id, '')) < '8' AS half
+    FROM payments WHERE default_flag IN (0, 1) AND @ IS NOT NULL"""
+
+INFORMATION_VALUE_SQL = f"""
+WITH used AS ({sql.each(_HALVED_VALUES, WOE_FEATURES)}),
+shares AS (
+    SELECT feature, n0 / sum(n0) OVER own AS good, n1 / sum(n1) OVER own AS bad
+    FROM (SELECT feature, sum(1 - y) + 5e-1 AS n0, sum(y) + 5e-1 AS n1
+          FROM used GROUP BY feature, x)
+    WINDOW own AS (PARTITION BY feature)),
+fitted AS (
+    SELECT feature, x, NOT half AS half, ln((sum(1 - y) + 5e-1) / (sum(y) + 5e-1)) AS woe
+    FROM used GROUP BY ALL),
+bounds AS (
+    SELECT feature, avg(t) FILTER (y = 0) - ln(avg(exp(t)) FILTER (y = 1))
+                  - avg(t) FILTER (y = 1) - ln(avg(exp(-t)) FILTER (y = 0)) AS bound
+    FROM (SELECT *, coalesce(woe, 0) AS t FROM used LEFT JOIN fitted USING (feature, x, half))
+    GROUP BY feature, half),
+judged AS (
+    SELECT feature, if(count(bound) = 2, greatest(avg(bound), 0), 0) AS out_of_fold_value
+    FROM bounds GROUP BY feature)
+SELECT feature, count(*) AS distinct_values,
+       sum((good - bad) * ln(good / bad)) AS information_value, out_of_fold_value,
+       row_number() OVER (ORDER BY round(out_of_fold_value, 12) DESC, feature)::INT AS feature_rank
+FROM shares JOIN judged USING (feature) GROUP BY feature, out_of_fold_value
+"""
 
 
 def monotonic_woe_bins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,12 +359,6 @@ FROM bins JOIN chosen USING (feature, k)
 """
 
 
-def _fit_and_save(estimator: Estimator, df: DataFrame) -> Model:
-    model = estimator.fit(df)
-    model.save(scratch_path(df.sparkSession, type(model).__name__))
-    return model
-
-
 def _vector_parts(rows: DataFrame, preprocessing: PreprocessorModel, key: str) -> DataFrame:
     return rows.select(
         key,

@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.accounts import account_rfm
-from riskloom.operators.cleaning import bad_time_report
-from riskloom.plans.load import LoadedFeed, load_feed
+from riskloom.operators.cleaning import bad_time_report, report_dropped, screen_feed
+from riskloom.plans.load import first_rows, load_feed
 from riskloom.queries import sql_fragments as sql
 from riskloom.queries.inputs import payments
 from riskloom.schema import TRAINING_INPUTS
 from riskloom.sources.csv_files import read_accounts, write_accounts
 from riskloom.sources.tables import read_table
-from riskloom.storage.scratch import scratch_path
+from riskloom.storage.scratch import materialize, scratch_path
 
 
 def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's usable rows, typed, with measures from the transaction log's account table."""
     accounts_csv = scratch_path(spark, "accounts")
     write_accounts(account_rfm(payments(spark, data_dir)), accounts_csv)
-    return _load(spark, data_dir, read_accounts(spark, accounts_csv)).transactions
+    accounts = read_accounts(spark, accounts_csv)
+    return load_feed(_feed(spark, data_dir), scratch_path(spark, "feed"), accounts).transactions
 
 
 LOADED_FEED_SQL = f"""
@@ -31,7 +32,8 @@ WHERE reject_reason IS NULL
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five usable rows of the feed, to check by eye before training."""
-    return _load(spark, data_dir).preview
+    feed = _feed(spark, data_dir)
+    return first_rows(screen_feed(feed).where("reject_reason is null").select(*feed.columns))
 
 
 FIRST_ROWS_SQL = f"""
@@ -43,9 +45,13 @@ FROM screened WHERE reject_reason IS NULL ORDER BY record_id LIMIT 5
 
 def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that loading drops, with the cause and the original text."""
-    return _load(spark, data_dir).rejected.select(
-        "record_id", "reject_reason", "customer_id", "raw_start_time", "raw_amount"
+    rejected = materialize(
+        screen_feed(_feed(spark, data_dir))
+        .where("reject_reason is not null")
+        .select("record_id", "reject_reason", "customer_id", "raw_start_time", "raw_amount")
     )
+    report_dropped(rejected.count())
+    return rejected
 
 
 REJECTED_ROWS_SQL = f"""
@@ -68,7 +74,6 @@ FROM feed WHERE start_time IS NULL ORDER BY record_id LIMIT 5
 """
 
 
-def _load(spark: SparkSession, data_dir: str, accounts: DataFrame | None = None) -> LoadedFeed:
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "raw_payments")
-    needed = [name for name in ("record_id", *TRAINING_INPUTS) if name in feed.columns]
-    return load_feed(feed.select(*needed), scratch_path(spark, "feed"), accounts)
+    return feed.select(*(name for name in ("record_id", *TRAINING_INPUTS) if name in feed.columns))

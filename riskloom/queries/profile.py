@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import distributions, outliers, profiling
+from riskloom.operators.cleaning import normalize
 from riskloom.operators.quantiles import QUARTILES, approx_quantiles
 from riskloom.plans.explore import AMOUNT_BINS
 from riskloom.queries import sql_fragments as sql
@@ -15,6 +16,7 @@ from riskloom.schema import (
     MONEY_COLUMNS,
     TRANSACTION_COLUMNS,
 )
+from riskloom.sources.tables import read_table
 
 _ALL_COLUMNS = (*TRANSACTION_COLUMNS, "loaded_at")
 _NUMBERS = (*MONEY_COLUMNS, *FLAG_COLUMNS)
@@ -194,8 +196,10 @@ FROM fenced
 
 def iqr_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction whose amount lies outside the interquartile fences."""
-    transactions, quartiles = _with_amount_quartiles(spark, data_dir)
-    return transactions.where(quartiles.is_outlier("amount")).select(
+    _, quartiles = _with_amount_quartiles(spark, data_dir)
+    # On the stored column the fences reach the scan. Non-finite amounts pass them, and go after.
+    beyond = read_table(spark, data_dir, "payments").where(quartiles.is_outlier("amount"))
+    return normalize(beyond).where("amount is not null").select(
         "transaction_id", "account_id", "customer_id", "start_time", "amount", "fraud_result"
     )
 

@@ -13,7 +13,7 @@ from riskloom.features.categorical import CategoryEncoder
 from riskloom.features.numeric import Standardizer
 from riskloom.features.preprocessor import Preprocessor
 from riskloom.features.selection import anova_scores
-from riskloom.features.woe import WoeEncoder, monotonic_bins
+from riskloom.features.woe import WoeEncoder, information_value, monotonic_bins
 from riskloom.plans.prepare import training_table
 from riskloom.queries.inputs import RULE
 from tests.support import assert_rows, column_of, payment, payments_table, rows_of, table
@@ -132,3 +132,13 @@ def test_training_table_reports_drops_shape_and_class_shares(spark, caplog):
         assert report in caplog.text
     with pytest.raises(MissingColumnsError, match="channel_id"):
         training_table(log.drop("channel_id"), RULE)
+
+
+def test_many_values_earn_nothing_out_of_fold_against_a_random_target(spark):
+    rows = spark.range(20_000).selectExpr(
+        "id", "id % 2000 as account", "int(rand(1) < 0.3) as y", "if(rand(2) < 0.1, y, 2) as hint"
+    )
+    ranked = information_value(rows, ["account", "hint"], "y", fold_key="id")
+    hint, account = ranked.orderBy("feature_rank").collect()
+    assert account.feature == "account" and account.information_value > 0.3
+    assert account.out_of_fold_value == 0 and hint.out_of_fold_value > 0.3

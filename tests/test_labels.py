@@ -29,7 +29,9 @@ def test_every_limit_is_strict(spark):
 def test_cents_that_add_up_to_the_limit_do_not_exceed_it(spark):
     log = payments_table(spark, [payment(amount=0.8)] * 1250 + [payment("c2", amount=0.1)] * 10_000)
     labelled = risk_labels(log.coalesce(1), RiskRule(REPORTING_DATE))
-    assert max(column_of(labelled, "monetary")) > 1000
+    plain_sums = log.coalesce(1).groupBy("customer_id").sum("amount")
+    assert max(column_of(plain_sums, "sum(amount)")) > 1000
+    assert column_of(labelled, "monetary") == [1000, 1000]
     assert column_of(labelled, "is_high_risk") == [0, 0]
 
 
