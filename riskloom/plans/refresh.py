@@ -1,6 +1,7 @@
 """Keeping the account RFM table current, one load of transactions at a time."""
 
 import logging
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,18 +47,18 @@ class AccountStore:
         self._merge(month.replace(day=1), account_totals(transactions))
 
     def catch_up(self, payments: DataFrame, open_month: date | None = None) -> None:
-        """Merge, in order, the loads after the last merged one.
+        """Merge, in order, all loads that the totals do not include yet.
 
         ``open_month`` and later months are left for a later run, because they are still being
         loaded. However many loads are pending, their transactions are scanned once.
         """
         require_columns(payments, ["loaded_at"])
-        if merged := self.merged_months():
-            next_month = max(merged) + timedelta(days=31)
-            payments = payments.where(F.col("loaded_at") >= _month_start(next_month))
+        loaded_at = F.col("loaded_at")
+        for start, end in _spans(self.merged_months()):
+            payments = payments.where((loaded_at < start) | (loaded_at >= end))
         if open_month:
-            payments = payments.where(F.col("loaded_at") < _month_start(open_month))
-        by_month = payments.withColumn("month", F.trunc(utc_date(F.col("loaded_at")), "month"))
+            payments = payments.where(loaded_at < _month_start(open_month))
+        by_month = payments.withColumn("month", F.trunc(utc_date(loaded_at), "month"))
         pending = stage(account_totals(by_month, "month"), "month")
         for (month,) in sorted(pending.select("month").distinct().collect()):
             self._merge(month, pending.where(F.col("month") == month.isoformat()).drop("month"))
@@ -85,5 +86,12 @@ class AccountStore:
         return self._folder.read(self._folder.editions()[-1:], _TOTALS_SCHEMA)
 
 
+def _spans(months: list[date]) -> Iterable[tuple[Column, Column]]:
+    """The start and the end of each unbroken run of months."""
+    following = {(month + timedelta(days=31)).replace(day=1) for month in months}
+    edges = [_month_start(month) for month in sorted(following.symmetric_difference(months))]
+    return zip(edges[::2], edges[1::2])
+
+
 def _month_start(day: date) -> Column:
     return instant(datetime(day.year, day.month, 1))

@@ -104,3 +104,11 @@ def test_catch_up_resumes_after_a_crash(spark, odd_dir, tmp_path, crash_before_p
     for _ in range(2):
         store.catch_up(log)
     assert_rows(store.accounts().drop("load_count"), account_rfm(log))
+
+
+def test_catch_up_fills_the_gaps_around_a_load_merged_early(spark, odd_dir, tmp_path):
+    log, store = payments(spark, odd_dir), AccountStore(spark, str(tmp_path))
+    december = "loaded_at >= '2024-12-01T00:00:00Z' and loaded_at < '2025-01-01T00:00:00Z'"
+    store.merge_load(date(2024, 12, 1), log.where(december))
+    store.catch_up(log)
+    assert_rows(store.accounts().drop("load_count"), account_rfm(log))
