@@ -6,15 +6,18 @@ from riskloom.errors import DataNotFoundError
 from riskloom.operators.cleaning import normalize, screen_feed
 from riskloom.plans.explore import Exploration
 from riskloom.plans.ingest import ExportStore
-from riskloom.sources.csv_exports import read_lines
+from riskloom.sources.csv_exports import read_lines, read_records
 from riskloom.sources.csv_files import read_accounts, read_transactions
 from riskloom.storage.editions import resolve
 from riskloom.storage.files import Location
 
 
-def open_lines(spark: SparkSession, path: str) -> DataFrame:
+def open_lines(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """The lines of CSV exports, from the files themselves or from a Parquet table of lines."""
-    return spark.read.parquet(path) if _is_parquet(spark, path) else read_lines(spark, path)
+    current = resolve(spark, path)
+    if _is_parquet(spark, current):
+        return spark.read.parquet(current)
+    return read_records(spark, current) if multi_line else read_lines(spark, current)
 
 
 def open_transactions(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.plans.all_columns import profile_all_columns
 from riskloom.plans.explore import explore_exports
 from riskloom.plans.ingest import ExportStore
 from riskloom.queries import sql_fragments as sql
@@ -78,6 +79,35 @@ FROM absent
 """
 
 
+def profile_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text and number statistics of every column in any export's header, known or not."""
+    lines = read_table(spark, data_dir, "export_lines")
+    return profile_all_columns(lines, scratch_path(spark, "columns"))
+
+
+COLUMN_PROFILE_SQL = f"""
+WITH {sql.EXPORTS},
+named AS (
+    SELECT column_name, count(DISTINCT file_name) AS file_count
+    FROM (SELECT file_name, unnest(names) AS column_name FROM headers) GROUP BY column_name),
+cells AS (
+    SELECT column_name, nullif(fields[list_position(names, column_name)], '') AS cell,
+           {sql.number("cell")} AS x
+    FROM text_records JOIN headers USING (file_name), named),
+commonest AS (
+    SELECT column_name, cell AS top_value, count(*) AS top_count
+    FROM cells WHERE cell IS NOT NULL GROUP BY column_name, cell
+    QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY top_count DESC, cell) = 1)
+SELECT column_name, file_count, count(cell) AS value_count,
+       (SELECT count(*) FROM text_records) - count(cell) AS missing_count,
+       count(DISTINCT cell) AS distinct_values, top_value, top_count, count(x) AS number_count,
+       avg(x) AS mean_value, stddev_samp(x) AS std_dev, min(x) AS min_value,
+       {sql.each("quantile_cont(x, @ / 4) AS q@", (1, 2, 3), ", ")}, max(x) AS max_value
+FROM named LEFT JOIN cells USING (column_name) LEFT JOIN commonest USING (column_name)
+GROUP BY column_name, file_count, top_value, top_count
+"""
+
+
 def csv_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exports whose times are all readable, and report on every file."""
     store = ExportStore(spark, scratch_path(spark, "exports"))

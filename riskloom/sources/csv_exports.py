@@ -5,7 +5,7 @@ header, and a *record* is any other well-formed line with as many fields. Each l
 few numbers that describe its header, so a file of any size is read by many tasks.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +16,7 @@ from riskloom.functions.csv_text import split_fields, unquote
 from riskloom.functions.numbers import is_integer, parse_number
 from riskloom.operators.cleaning import parse_columns
 from riskloom.operators.joins import lookup
+from riskloom.operators.ranking import with_position
 from riskloom.operators.reshape import select_once
 from riskloom.schema import EXTERNAL_NAMES, LABEL_INPUTS, TRAINING_INPUTS, TRANSACTION_COLUMNS
 from riskloom.storage.scratch import materialize, stage
@@ -38,13 +39,13 @@ class ExportScan:
         return rejected.select("file_name", "line_no", "line_text", "reject_reason")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The table of lines for the text files under ``path``.
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """The table of lines for the text files under ``path``, by default cut at LF, CR and CRLF.
 
     Lines are numbered within each split of a file, then shifted by the lines of earlier splits.
     """
     lines = stage(
-        spark.read.text(path, recursiveFileLookup=True).select(
+        spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("serial"),
@@ -62,25 +63,60 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_records(spark: SparkSession, path: str, max_lines: int = 100_000) -> DataFrame:
+    """Like :func:`read_lines`, but a line break inside quotes belongs to its field.
+
+    Such a record runs from one line with an odd number of quotes to the next, and bears its first
+    line's number. Finding those pairs needs no reader that starts at the top, so a file of any
+    size is still shared among tasks. A stray quote does not swallow what follows it: lines that
+    make no well-formed record, or one of more than ``max_lines``, are judged one by one.
+    """
+    lines, text = read_lines(spark, path, "\n"), F.col("line_text")
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    uneven = lines.where(quotes % 2 == 1).drop("line_text")
+    spanned = (
+        with_position(uneven, ["file_name"], ["line_no"])
+        .groupBy("file_name", F.expr("position div 2"))
+        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+        .where(F.col("last_line") - F.col("first_line") < max_lines)
+        .withColumn("line_no", F.explode(F.sequence("first_line", "last_line")))
+    )
+    marked = lines.join(spanned, ["file_name", "line_no"], "left")
+    whole = F.array(F.struct(F.col("first_line").alias("line_no"), text))
+    is_record = split_fields(_without_return(text)).isNotNull()
+    joined = (
+        marked.where("first_line is not null")
+        .groupBy("file_name", "first_line")
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", text))).alias("parts"))
+        .withColumn("line_text", F.array_join("parts.line_text", "\n"))
+        .select("file_name", F.inline(F.when(is_record, whole).otherwise(F.col("parts"))))
+    )
+    records = marked.where("first_line is null").select(*lines.columns).union(joined)
+    return stage(records.withColumn("line_text", _without_return(text)))
+
+
 def read_headers(lines: DataFrame) -> DataFrame:
     """``file_name`` and ``column_names`` of every file whose first line is well-formed."""
     names = F.transform(split_fields(F.col("line_text")), unquote).alias("column_names")
     return materialize(lines.where("line_no = 1").select("file_name", names).dropna())
 
 
-def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def split_lines(lines: DataFrame, headers: DataFrame, names: Sequence[str] = ()) -> DataFrame:
     """Every line with its ``fields`` and its ``line_kind``.
 
     The kind is 'header', 'record', or why the line is neither: 'bad_quotes', 'no_header' or
-    'wrong_field_count'. :func:`field_text` picks a record's fields by name.
+    'wrong_field_count'. :func:`field_text` picks a record's fields by name. ``places`` tells
+    where each of ``names`` stands among the fields; -1 if the file lacks it.
     """
+
+    def place(header: Column | str) -> Column:
+        return (F.array_position("column_names", header) - 1).cast("int")
+
     layouts = headers.select(
         "file_name",
         F.size("column_names").alias("field_count"),
-        *(
-            (F.array_position("column_names", header) - 1).cast("int").alias(f"{name}_at")
-            for name, header in EXTERNAL_NAMES.items()
-        ),
+        F.transform(F.lit(list(names)).cast("array<string>"), place).alias("places"),
+        *(place(header).alias(f"{name}_at") for name, header in EXTERNAL_NAMES.items()),
     )
     located = lookup(lines, layouts, "file_name")
     kind = (
@@ -172,6 +208,10 @@ def check_headers(lines: DataFrame, fail: bool = False) -> DataFrame:
     return report
 
 
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def _type_width(text: Column) -> Column:
     """0, 1 or 2 for a field that needs a bigint, a double or a string."""
     fits_double = (text == "") | parse_number(text).isNotNull()

@@ -1,5 +1,7 @@
 """The CSV files that jobs hand to each other: processed transactions and account measures."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,6 +32,7 @@ _LOSSLESS = {
 
 # Fields may hold line breaks, so a file cannot be split between tasks and has to stay small.
 _ROWS_PER_FILE = 1_000_000
+_CASE_SETTING = "spark.sql.caseSensitive"
 
 
 def write_transactions(transactions: DataFrame, path: str) -> None:
@@ -40,10 +43,11 @@ def write_transactions(transactions: DataFrame, path: str) -> None:
     _write(normalize(transactions), EXTERNAL_NAMES, path)
 
 
-def publish_transactions(transactions: DataFrame, folder: str) -> None:
-    """Write transactions as CSV files that replace what an output folder held before."""
+def publish_transactions(transactions: DataFrame, folder: str) -> str:
+    """Write transactions as CSV files that replace an output folder's, and return their path."""
     with OutputFolder(transactions.sparkSession, folder).new_edition() as path:
         write_transactions(transactions, path)
+    return path
 
 
 def read_transactions(
@@ -75,10 +79,23 @@ def read_accounts(spark: SparkSession, path: str) -> DataFrame:
     return accounts.select(*(F.col(field.name).try_cast(field.dataType) for field in fields))
 
 
+def write_with_headers(df: DataFrame, headers: Sequence[str], path: str) -> None:
+    """Write all columns to a new folder as CSV, under headers that may differ in case alone."""
+    conf = df.sparkSession.conf
+    before = conf.get(_CASE_SETTING)
+    conf.set(_CASE_SETTING, "true")
+    try:
+        _save(df.toDF(*headers), path)
+    finally:
+        conf.set(_CASE_SETTING, before)
+
+
 def _write(df: DataFrame, headers: dict[str, str], path: str) -> None:
-    columns = [F.col(name).alias(headers[name]) for name in df.columns if name in headers]
-    writer = df.select(*columns).write.options(**_LOSSLESS, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.csv(path, emptyValue="")
+    _save(df.select(*(F.col(c).alias(headers[c]) for c in df.columns if c in headers)), path)
+
+
+def _save(df: DataFrame, path: str) -> None:
+    df.write.options(**_LOSSLESS, maxRecordsPerFile=_ROWS_PER_FILE).csv(path, emptyValue="")
 
 
 def _read(spark: SparkSession, path: str, headers: dict[str, str], multi_line: bool) -> DataFrame:

@@ -3,6 +3,7 @@
 Spark's overwrite mode deletes a folder before it writes, so a failed rerun leaves nothing, and a
 mistyped path destroys data. Here every run writes a new numbered subfolder, an *edition*, and
 marks it when done. Readers only see complete editions. A folder takes one writer at a time.
+For readers outside this package, the file ``_LATEST`` names the edition completed last.
 """
 
 import posixpath
@@ -18,6 +19,7 @@ from riskloom.storage.files import Location
 
 _PREFIX = "edition-"
 _MARKER = "_COMPLETE"
+_POINTER = "_LATEST"
 
 
 @dataclass(frozen=True, order=True)
@@ -68,6 +70,8 @@ class OutputFolder:
         path = f"{self.path}/{_PREFIX}{number:06d}" + (f"-{tag}" if tag else "")
         yield path
         Location(self.spark, f"{path}/{_MARKER}").write_text("")
+        pointer = Location(self.spark, f"{self.path}/{_POINTER}")
+        pointer.write_bytes(posixpath.basename(path).encode(), replace=True)
         self._own_editions.append(Edition(number, tag, path))
 
     def discard_own_editions(self, before: int) -> None:

@@ -42,9 +42,9 @@ class Location:
         """Delete the folder when the Spark application ends."""
         self._fs.deleteOnExit(self._path)
 
-    def write_bytes(self, content: bytes) -> None:
-        """Create a small file, and its folders. It is an error if the file exists."""
-        stream = self._fs.create(self._path, False)
+    def write_bytes(self, content: bytes, replace: bool = False) -> None:
+        """Create a small file, and its folders. Without ``replace``, it must not exist yet."""
+        stream = self._fs.create(self._path, replace)
         try:
             stream.write(content)
         finally:

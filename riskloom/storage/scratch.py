@@ -5,6 +5,8 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +42,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table on the executors while a block passes over it many times."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def stage(df: DataFrame, *partition_by: str) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, for readers that each need only part of it.
 

@@ -23,6 +23,7 @@ SQL = {
     exports.csv_infer_types: exports.INFERRED_TYPES_SQL,
     exports.require_columns: exports.ABSENT_COLUMNS_SQL,
     exports.csv_strict_load: exports.LOAD_VERDICTS_SQL,
+    exports.profile_export_columns: exports.COLUMN_PROFILE_SQL,
     exports.csv_sink: exports.CSV_ROUND_TRIP_SQL,
     feeds.load_transactions: feeds.LOADED_FEED_SQL,
     feeds.preview_rows: feeds.FIRST_ROWS_SQL,
