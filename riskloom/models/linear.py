@@ -1,10 +1,10 @@
 """Logistic models that are stored as data: a table of versions and a table of terms.
 
-A loaded model is a single column expression, so scoring with it needs no join and no shuffle.
+The few numeric terms become literals. The terms of categories stay a table that is joined, so a
+model may know any number of them.
 """
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Row
@@ -12,30 +12,13 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import ModelNotFoundError
 from riskloom.features.preprocessor import PreprocessorModel
+from riskloom.functions.numbers import double, double_array
 from riskloom.functions.risk import logistic
+from riskloom.operators.joins import lookup, size_in_bytes
 from riskloom.schema import CATEGORY_COLUMNS
 
 PRODUCTION = "production"
 STAGING = "staging"
-MAX_TERMS = 10_000
-
-
-class Term(NamedTuple):
-    """Adds ``weight * (x - center) / spread`` to the log-odds.
-
-    For a number, x is the feature or, if that is missing, ``fill_value``. For a category, x is 1
-    if the feature equals ``category``, else 0.
-    """
-
-    feature: str
-    category: str
-    fill_value: float
-    center: float
-    spread: float
-    weight: float
-
-    def effect(self, x: Column | float) -> Column | float:
-        return (x - self.center) * self.weight / (self.spread or 1.0)
 
 
 def latest_version(versions: DataFrame, stage: str) -> Row:
@@ -49,62 +32,89 @@ def latest_version(versions: DataFrame, stage: str) -> Row:
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A logistic model with its preprocessing. Its version is the id of the run that made it."""
+    """A logistic model with its preprocessing. Its version is the id of the run that made it.
+
+    Each term adds ``weight * (x - center) / spread`` to the log-odds. For a number, x is the
+    feature or, if that is missing, ``fill_value``. For a category, x is 1 if the feature equals
+    ``category``, else 0.
+
+    Attributes:
+        slopes: ``weight / spread`` for each ``feature`` and ``category``.
+        features: per feature, its ``numeric`` terms, its effect when no category matches, and the
+            size of its slopes.
+    """
 
     version: str
     intercept: float
-    terms: tuple[Term, ...]
+    slopes: DataFrame
+    features: dict[str, Row]
+
+    @classmethod
+    def of(cls, version: str, intercept: float, terms: DataFrame) -> "LinearModel":
+        """The model with these stored terms. A spread of zero counts as 1."""
+        terms = terms.withColumn("slope", F.expr("weight / if(spread = 0, 1, spread)"))
+        slopes = terms.select("feature", "category", "slope")
+        is_number = ~F.col("feature").isin(*CATEGORY_COLUMNS)
+        numeric = F.collect_list(F.when(is_number, F.struct("fill_value", "center", "slope")))
+        summary = terms.groupBy("feature").agg(
+            F.sort_array(numeric).alias("numeric"),
+            F.sum(-F.col("center") * F.col("slope")).alias("unmatched"),
+            size_in_bytes(slopes).alias("size"),
+        )
+        return cls(version, intercept, slopes, {row.feature: row for row in summary.collect()})
 
     @classmethod
     def load(cls, versions: DataFrame, terms: DataFrame, stage: str = PRODUCTION) -> "LinearModel":
         """The newest model in a stage."""
         version = latest_version(versions, stage)
-        own_terms = terms.where(F.col("run_id") == version.run_id).select(*Term._fields)
-        rows = own_terms.take(MAX_TERMS + 1)
-        _check_size(version.run_id, len(rows))
-        return cls(version.run_id, version.intercept, tuple(sorted(map(Term._make, rows))))
+        own_terms = terms.where(F.col("run_id") == version.run_id)
+        return cls.of(version.run_id, version.intercept, own_terms)
 
     @classmethod
     def from_trained(cls, version: str, model: PipelineModel) -> "LinearModel":
         """The terms of a logistic regression that was trained on the standard features."""
-        preprocessing, regression = model.stages
+        preprocessing, *_, regression = model.stages
         if not isinstance(preprocessing, PreprocessorModel) or not hasattr(regression, "intercept"):
             raise ValueError(f"run {version} is not a logistic regression on the standard features")
-        _check_size(version, preprocessing.vector_size)
-        weights, scaler = regression.coefficients.toArray().tolist(), preprocessing.scaler
-        terms = []
-        for slot, name in preprocessing.feature_names().collect():
-            feature, _, category = name.partition("=")
-            fill_value = preprocessing.filler.medians.get(feature, 0.0)
-            center, spread = scaler.means.get(feature, 0.0), scaler.deviations.get(feature, 1.0)
-            terms.append(Term(feature, category, fill_value, center, spread, weights[slot]))
-        return cls(version, regression.intercept, tuple(sorted(terms)))
-
-    def categories(self, feature: str) -> list[str]:
-        """The values of a categorical feature that the model knows."""
-        return [term.category for term in self._terms_of(feature)]
-
-    def contribution(self, feature: str) -> Column:
-        """What a feature adds to the log-odds; 0 if the model does not use it."""
-        terms = self._terms_of(feature)
-        if feature not in CATEGORY_COLUMNS or not terms:
-            effects = (term.effect(F.coalesce(feature, F.lit(term.fill_value))) for term in terms)
-            return sum(effects, F.lit(0.0))
-        unseen = sum(term.effect(0.0) for term in terms)
-        known = [unseen - term.effect(0.0) + term.effect(1.0) for term in terms]
-        by_category = F.map_from_arrays(F.lit(self.categories(feature)), F.lit(known))
-        return F.coalesce(F.try_element_at(by_category, feature), F.lit(unseen))
+        name = F.split("feature_name", "=", 2)
+
+        def fitted(values: dict[str, float], for_categories: float) -> Column:
+            numbers = (F.when(name[0] == feature, double(v)) for feature, v in values.items())
+            return F.coalesce(*numbers, F.lit(for_categories))
+
+        terms = preprocessing.feature_names().select(
+            name[0].alias("feature"),
+            F.get(name, 1).alias("category"),
+            fitted(preprocessing.filler.medians, 0.0).alias("fill_value"),
+            fitted(preprocessing.scaler.means, 0.0).alias("center"),
+            fitted(preprocessing.scaler.deviations, 1.0).alias("spread"),
+            F.get(double_array(regression.coefficients.toArray()), "slot").alias("weight"),
+        )
+        return cls.of(version, regression.intercept, terms)
+
+    def with_slopes(self, rows: DataFrame) -> DataFrame:
+        """Add ``<feature>_slope`` for each categorical feature; null if the value has no term."""
+        joined = rows
+        for name in CATEGORY_COLUMNS:
+            own = self.slopes.where(F.col("feature") == name).drop("feature")
+            size = self.features[name].size if name in self.features else 0
+            joined = lookup(joined, own.toDF(name, f"{name}_slope"), name, size, traffic=rows)
+        return joined
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add ``risk_probability`` to rows of model features."""
-        used = sorted({term.feature for term in self.terms})
-        log_odds = sum(map(self.contribution, used), F.lit(self.intercept))
-        return features.withColumn("risk_probability", logistic(log_odds))
-
-    def _terms_of(self, feature: str) -> list[Term]:
-        return [term for term in self.terms if term.feature == feature]
-
-
-def _check_size(run_id: str, term_count: int) -> None:
-    if term_count > MAX_TERMS:
-        raise ValueError(f"run {run_id} has more than {MAX_TERMS} terms")
+        log_odds = sum(map(self.contribution, sorted(self.features)), F.lit(self.intercept))
+        probability = logistic(log_odds).alias("risk_probability")
+        return self.with_slopes(features).select(*features.columns, probability)
+
+    def contribution(self, name: str) -> Column:
+        """On rows :meth:`with_slopes`, what a feature adds to the log-odds; 0 if it is unused."""
+        if name not in self.features:
+            return F.lit(0.0)
+        if name in CATEGORY_COLUMNS:
+            return self.features[name].unmatched + F.zeroifnull(f"{name}_slope")
+        effects = (
+            (F.coalesce(name, F.lit(fill_value)) - center) * slope
+            for fill_value, center, slope in self.features[name].numeric
+        )
+        return sum(effects, F.lit(0.0))

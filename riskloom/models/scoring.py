@@ -12,10 +12,16 @@ from riskloom.operators.customers import single_payment_features
 from riskloom.operators.joins import lookup
 from riskloom.schema import CATEGORY_COLUMNS, MODEL_FEATURES
 from riskloom.sources.requests import guess_account_id, parse_requests, valid_requests
+from riskloom.storage.scratch import materialize
 
 DECISION_COLUMNS = ("customer_id", "risk_probability", "risk_category", "model_version")
 RESPONSE_COLUMNS = ("request_id", *DECISION_COLUMNS, "has_history")
 REJECTION_COLUMNS = ("request_id", "received_at", "reject_reason", "bad_field", "body_json")
+ANSWERS_SCHEMA = """
+    request_id bigint, received_at timestamp, customer_id string, risk_probability double,
+    risk_category string, model_version string, has_history boolean, reject_reason string,
+    bad_field string, body_json string
+"""
 
 
 class RiskModel(Protocol):
@@ -35,22 +41,19 @@ def decide(features: DataFrame, model: RiskModel) -> DataFrame:
 
 
 def answer_requests(
-    requests: DataFrame,
-    model: RiskModel,
-    histories: DataFrame | None = None,
-    backlog: DataFrame | None = None,
+    requests: DataFrame, model: RiskModel, histories: DataFrame | None = None
 ) -> DataFrame:
     """One row per request: a response, or a ``reject_reason`` with the body.
 
     A request is scored as a customer with that one payment, unless its account is a customer in
     ``histories``, a stored or materialized table of ``customer_features``. Works on batches and
-    on streams; for a stream, a ``backlog`` of logged requests shows which accounts are hot.
+    on streams, but only in a batch can hot accounts be found and spread.
     """
     valid = F.isnull("reject_reason")
     parsed = parse_requests(requests).withColumn("body_json", F.when(~valid, F.col("body_json")))
     features = _request_features(parsed)
     if histories is not None:
-        features = _prefer_history(features, histories, requests if backlog is None else backlog)
+        features = _prefer_history(features, histories, requests)
     return decide(features, model).select(
         "request_id",
         "received_at",
@@ -61,6 +64,13 @@ def answer_requests(
     )
 
 
+def requested_histories(histories: DataFrame, requests: DataFrame) -> DataFrame:
+    """Only the histories that some requests ask for, so that the rest need not be shuffled."""
+    accounts = valid_requests(requests).select(F.col("account_id").alias("customer_id")).distinct()
+    asked = materialize(accounts.withColumn("is_asked", F.lit(True)))
+    return materialize(lookup(histories, asked, "customer_id").where("is_asked").drop("is_asked"))
+
+
 def hourly_summary(answers: DataFrame) -> DataFrame:
     """Requests, rejections, high-risk answers and mean probability per UTC hour of arrival."""
     return answers.groupBy(utc_hour_start(F.col("received_at")).alias("hour_start")).agg(
@@ -75,7 +85,7 @@ def explain_requests(requests: DataFrame, model: LinearModel) -> DataFrame:
     """Per valid request and feature, what the feature added to the log-odds."""
     contributions = [model.contribution(name).alias(name) for name in MODEL_FEATURES]
     return (
-        _request_features(valid_requests(requests))
+        model.with_slopes(_request_features(valid_requests(requests)))
         .select("request_id", *contributions)
         .unpivot("request_id", list(MODEL_FEATURES), "feature", "contribution")
     )
@@ -98,9 +108,9 @@ def compare_models(requests: DataFrame, production: RiskModel, staging: RiskMode
 
 def unseen_categories(requests: DataFrame, model: LinearModel) -> DataFrame:
     """The categories in valid requests that the model has no term for, and so ignores."""
-    unseen = {c: F.when(~F.col(c).isin(model.categories(c)), F.col(c)) for c in CATEGORY_COLUMNS}
+    unseen = {c: F.when(F.isnull(f"{c}_slope"), F.col(c)) for c in CATEGORY_COLUMNS}
     return (
-        valid_requests(requests)
+        model.with_slopes(valid_requests(requests))
         .withColumns(unseen)
         .unpivot(["account_id", "received_at"], list(CATEGORY_COLUMNS), "feature", "category")
         .where("category is not null")

@@ -8,23 +8,63 @@ No job sets a watermark, because a row counts however late it is. The state is o
 customer or hour.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.registry import load_model
 from riskloom.models.scoring import (
+    ANSWERS_SCHEMA,
     REJECTION_COLUMNS,
     RESPONSE_COLUMNS,
     answer_requests,
     hourly_summary,
+    requested_histories,
 )
 from riskloom.operators.cleaning import normalize, screen_feed
 from riskloom.operators.customers import customer_features
-from riskloom.operators.labels import RiskRule, risk_labels
+from riskloom.operators.labels import RiskRule, customer_activity
 from riskloom.schema import PAYMENTS_SCHEMA, RAW_PAYMENTS_SCHEMA, REQUESTS_SCHEMA
 from riskloom.sources.tables import stream_table
+from riskloom.storage.editions import OutputFolder
 from riskloom.storage.keyed_table import KeyedTable
 from riskloom.storage.screened_table import ScreenedTable
-from riskloom.streaming.sinks import RunningStream, append_screened, upsert_changes
+from riskloom.streaming.sinks import (
+    RunningStream,
+    append_batches,
+    append_screened,
+    read_upserted,
+    upsert_changes,
+)
+
+
+@dataclass(frozen=True)
+class LabelTable:
+    """What :func:`maintain_labels` keeps. Recency and label are derived on reading."""
+
+    activity: KeyedTable
+    rule: RiskRule
+
+    def read(self) -> DataFrame:
+        return self.rule.apply(self.activity.read())
+
+
+@dataclass(frozen=True)
+class AnswerLog:
+    """What :func:`serve_requests` has appended to its ``output`` so far."""
+
+    spark: SparkSession
+    output: str
+
+    def accepted(self) -> DataFrame:
+        return self._read().where("reject_reason is null").select(*RESPONSE_COLUMNS)
+
+    def rejected(self) -> DataFrame:
+        return self._read().where("reject_reason is not null").select(*REJECTION_COLUMNS)
+
+    def _read(self) -> DataFrame:
+        folder = OutputFolder(self.spark, f"{self.output}/table")
+        return folder.read(folder.editions(), ANSWERS_SCHEMA)
 
 
 def clean_feed(
@@ -38,13 +78,20 @@ def clean_feed(
 
 def maintain_labels(
     spark: SparkSession, source: str, output: str, rule: RiskRule, interval: str | None = None
-) -> RunningStream[KeyedTable]:
+) -> RunningStream[LabelTable]:
     """Keep each customer's measures and label current.
 
-    Recency is stored as of the rule's date. ``RiskRule.apply`` ages the table to any other.
+    Only the last time, the count and the total are stored. So idle customers age without being
+    rewritten, and a restart with another date or other limits applies to everyone at once.
     """
     payments = normalize(stream_table(spark, source, PAYMENTS_SCHEMA))
-    return upsert_changes(risk_labels(payments, rule), output, "customer_id", interval)
+    stream = upsert_changes(customer_activity(payments), output, "customer_id", interval)
+    return RunningStream(stream.query, LabelTable(stream.table, rule))
+
+
+def read_labels(spark: SparkSession, output: str, rule: RiskRule) -> DataFrame:
+    """The table that :func:`maintain_labels` keeps, for another job, judged by any rule."""
+    return rule.apply(read_upserted(spark, output, "customer_id"))
 
 
 def maintain_features(
@@ -62,13 +109,19 @@ def serve_requests(
     model_store: str,
     histories: DataFrame | None = None,
     interval: str | None = None,
-) -> RunningStream[ScreenedTable]:
-    """Answer requests with the model that is in production at the start."""
+) -> RunningStream[AnswerLog]:
+    """Answer requests with the model that is in production at the start.
+
+    Each micro-batch takes only the histories of its own accounts, and finds its own hot ones.
+    """
     model = load_model(spark, model_store)
-    requests = stream_table(spark, source, REQUESTS_SCHEMA)
-    backlog = spark.read.schema(REQUESTS_SCHEMA).parquet(source)
-    answers = answer_requests(requests, model, histories, backlog)
-    return append_screened(answers, output, RESPONSE_COLUMNS, REJECTION_COLUMNS, interval)
+
+    def answer(batch: DataFrame) -> DataFrame:
+        needed = None if histories is None else requested_histories(histories, batch)
+        return answer_requests(batch, model, needed)
+
+    query = append_batches(stream_table(spark, source, REQUESTS_SCHEMA), answer, output, interval)
+    return RunningStream(query, AnswerLog(spark, output))
 
 
 def monitor_requests(

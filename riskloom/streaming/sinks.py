@@ -1,6 +1,6 @@
-"""The two ways a stream is stored. Both resume from their checkpoint without loss or repeats."""
+"""The ways a stream is stored. All resume from their checkpoint without loss or repeats."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Generic, TypeVar
 
@@ -11,7 +11,7 @@ from riskloom.storage.editions import OutputFolder
 from riskloom.storage.keyed_table import KeyedTable
 from riskloom.storage.screened_table import ScreenedTable, screened_writer
 
-Table = TypeVar("Table", KeyedTable, ScreenedTable)
+Table = TypeVar("Table")
 
 
 @dataclass(frozen=True)
@@ -41,6 +41,27 @@ def append_screened(
     return RunningStream(query, table)
 
 
+def append_batches(
+    rows: DataFrame,
+    transform: Callable[[DataFrame], DataFrame],
+    output: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Append each micro-batch's result as an edition of ``<output>/table``.
+
+    ``transform`` gets an ordinary table, which it may measure before it picks a plan. An edition
+    is tagged with its batch, so a batch that is replayed after a crash is not written twice.
+    """
+    folder = OutputFolder(rows.sparkSession, f"{output}/table")
+
+    def append(batch: DataFrame, batch_no: int) -> None:
+        if [edition.tag for edition in folder.editions()[-1:]] != [str(batch_no)]:
+            with folder.new_edition(str(batch_no)) as path:
+                transform(batch).write.parquet(path)
+
+    return _schedule(rows.writeStream.foreachBatch(append), output, interval).start()
+
+
 def upsert_changes(
     aggregate: DataFrame, output: str, key: str, interval: str | None
 ) -> RunningStream[KeyedTable]:

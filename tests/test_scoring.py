@@ -1,14 +1,19 @@
 """Scoring with stored linear models."""
 
+import json
 import math
 import shutil
 
 import pytest
 
 from riskloom.errors import ModelNotFoundError
+from riskloom.models.registry import load_linear_model
+from riskloom.models.scoring import answer_requests, explain_requests
 from riskloom.queries import scoring
-from riskloom.schema import MODEL_VERSIONS_SCHEMA
-from tests.support import rows_of, write_parquet
+from riskloom.schema import MODEL_TERMS_SCHEMA, MODEL_VERSIONS_SCHEMA, REQUESTS_SCHEMA
+from riskloom.sources.requests import REQUEST_FIELDS
+from riskloom.streaming.jobs import serve_requests
+from tests.support import assert_rows, rows_of, utc, write_parquet
 
 
 @pytest.fixture
@@ -41,3 +46,26 @@ def test_comparison_is_empty_without_both_models(spark, odd_dir, without_product
     empty = scoring.compare_model_versions(spark, without_production)
     assert empty.count() == 0
     assert empty.dtypes == scoring.compare_model_versions(spark, odd_dir).dtypes
+
+
+def test_a_model_of_very_many_categories_scores_explains_and_streams(spark, tmp_path):
+    weights = [math.sin(n) for n in range(50_000)]
+    terms = [("r", "product_category", f"k{n}", 0.0, 0.1, 2.0, w) for n, w in enumerate(weights)]
+    terms.append(("r", "amount_sum", "", 0.0, 3.0, 4.0, 0.5))
+    versions = [(1, "r", "production", 0.3)]
+    # Requests made up for the test.
+    common, asked = dict.fromkeys(REQUEST_FIELDS.values(), "1"), [7, 49_999, 50_000]
+    bodies = {n: json.dumps(common | {"ProductCategory": f"k{n}"}) for n in asked}
+    logged = [(n, utc("2025-01-01"), body) for n, body in bodies.items()]
+    write_parquet(tmp_path / "model_terms.parquet", terms, MODEL_TERMS_SCHEMA)
+    write_parquet(tmp_path / "model_versions.parquet", versions, MODEL_VERSIONS_SCHEMA)
+    write_parquet(tmp_path / "in" / "requests.parquet", logged, REQUESTS_SCHEMA)
+
+    effects = {k: sum(w * ((n == k) - 0.1) / 2 for n, w in enumerate(weights)) for k in asked}
+    expected = [(k, 1 / (1 + math.exp(0.25 - 0.3 - effect))) for k, effect in effects.items()]
+    model, requests = load_linear_model(spark, str(tmp_path)), spark.read.parquet(f"{tmp_path}/in")
+    stream = serve_requests(spark, f"{tmp_path}/in", f"{tmp_path}/out", str(tmp_path))
+    for answers in (answer_requests(requests, model), stream.finish().accepted()):
+        assert_rows(answers.select("request_id", "risk_probability"), expected)
+    explained = explain_requests(requests, model).where("feature = 'product_category'")
+    assert_rows(explained.drop("feature"), effects.items())

@@ -1,10 +1,15 @@
 """Streams must equal their batch twins, whatever the arrival order, across stops and crashes."""
 
+import json
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.errors import ModelNotFoundError
 from riskloom.models.registry import load_model
@@ -14,11 +19,12 @@ from riskloom.operators.labels import risk_labels
 from riskloom.plans.load import load_feed
 from riskloom.plans.serve import serve_batch
 from riskloom.queries.inputs import RULE, payments
-from riskloom.schema import PAYMENTS_SCHEMA
+from riskloom.schema import PAYMENTS_SCHEMA, REQUESTS_SCHEMA
+from riskloom.sources.requests import REQUEST_FIELDS
 from riskloom.sources.tables import read_table
 from riskloom.storage.scratch import stage
 from riskloom.streaming import jobs
-from tests.support import assert_rows, column_of, payment, write_parquet
+from tests.support import arrow_table, assert_rows, column_of, payment, utc, write_parquet
 
 
 @pytest.fixture
@@ -92,21 +98,68 @@ def test_running_stream_rewrites_only_changed_customers(spark, source, output):
         for n, rows in enumerate(files):
             write_parquet(Path(source) / ".arriving", rows, PAYMENTS_SCHEMA)
             (Path(source) / ".arriving").rename(Path(source) / f"{n}.parquet")
-            while len(stream.table.folder.editions()) <= n:
+            while len(stream.table.activity.folder.editions()) <= n:
                 stream.query.processAllAvailable()
             labels += column_of(stream.table.read().where("customer_id = 'a'"), "is_high_risk")
     finally:
         stream.query.stop()
     assert labels == [1, 0, 1]
-    assert column_of(spark.read.parquet(stream.table.folder.current()), "customer_id") == ["a"]
+    last_change = spark.read.parquet(stream.table.activity.folder.current())
+    assert column_of(last_change, "customer_id") == ["a"]
+
+
+def test_a_restart_at_a_later_date_ages_every_customer(spark, source, output):
+    later = replace(RULE, as_of=utc("2025-06-01"))
+    for name, rule in (("idle", RULE), ("new", later)):
+        write_parquet(Path(source) / f"{name}.parquet", [payment(name)] * 5, PAYMENTS_SCHEMA)
+        streamed = jobs.maintain_labels(spark, source, output, rule).finish()
+    expected = risk_labels(spark.read.parquet(source), later)
+    assert column_of(expected, "is_high_risk") == [1, 1]
+    assert_rows(streamed.read(), expected)
+    assert_rows(jobs.read_labels(spark, output, later), expected)
+
+
+def test_an_account_that_turns_hot_later_is_spread_over_tasks(
+    spark, odd_dir, source, output, as_if_large, configure, monkeypatch
+):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "16")
+    configure("spark.sql.files.maxPartitionBytes", "2000")
+    # With a model that joins nothing, the files written show how the histories were joined.
+    even_odds = {"risk_probability": F.lit(0.5)}
+    constant = SimpleNamespace(version="v", score=lambda rows: rows.withColumns(even_odds))
+    monkeypatch.setattr(jobs, "load_model", lambda *_: constant)
+    histories = stage(customer_features(payments(spark, odd_dir)))
+    # Requests made up for the test, a third of them from one account.
+    common = dict.fromkeys(REQUEST_FIELDS.values(), "1")
+    bodies = (common | {"AccountId": f"c{n if n % 3 else 1}"} for n in range(3000))
+    rows = [(n, utc("2025-01-01"), json.dumps(body)) for n, body in enumerate(bodies)]
+
+    stream = jobs.serve_requests(spark, source, output, odd_dir, histories, "100 milliseconds")
+    try:
+        arriving = Path(source) / ".arriving"
+        pq.write_table(arrow_table(rows, REQUESTS_SCHEMA), arriving, row_group_size=100)
+        arriving.rename(Path(source) / "requests.parquet")
+        while stream.table.accepted().isEmpty():
+            stream.query.processAllAvailable()
+    finally:
+        stream.query.stop()
+    hot = stream.table.accepted().where("customer_id = 'c1' and has_history")
+    per_task = Counter(column_of(hot.withColumn("file", F.input_file_name()), "file"))
+    # Salts are hashed to the 16 partitions, so a few of them share one.
+    assert per_task.total() == 1001 and len(per_task) >= 8 and max(per_task.values()) < 1001 / 3
 
 
 def test_each_request_is_answered_once(spark, odd_dir, arrivals, source, output, as_if_large):
     histories = stage(customer_features(payments(spark, odd_dir)))
     idle = jobs.serve_requests(spark, source, output, odd_dir, histories).finish()
     assert idle.accepted().count() == 0
-    for _ in arrivals("score_requests"):
-        streamed = jobs.serve_requests(spark, source, output, odd_dir, histories).finish()
+    files = arrivals("score_requests")
+    next(files)
+    jobs.serve_requests(spark, source, output, odd_dir, histories).finish()
+    forget_first_commit(output)
+    next(files)
+    streamed = jobs.serve_requests(spark, source, output, odd_dir, histories).finish()
 
     requests = read_table(spark, odd_dir, "score_requests")
     batch = serve_batch(requests, odd_dir, f"{output}-batch", histories)
