@@ -13,12 +13,14 @@ from riskloom.models.classifiers import CANDIDATES, BoostedTrees
 from riskloom.models.fitting import standard_features
 from riskloom.models.linear import PRODUCTION
 from riskloom.models.registry import ModelRegistry
-from riskloom.models.validation import tune_boosted_trees
+from riskloom.models.validation import boosting_grid
 from riskloom.operators.customers import customer_features
-from riskloom.operators.labels import RiskRule, risk_labels
-from riskloom.operators.splits import SplitPlan
+from riskloom.operators.labels import RiskRule, class_distribution, risk_labels
 from riskloom.plans import explore, ingest, label, load, prepare, refresh, serve, train
+from riskloom.plans.all_columns import ingest_all_columns, profile_all_columns
+from riskloom.plans.backtest import backtest
 from riskloom.plans.inputs import is_text_feed, open_accounts, open_lines, open_transactions, typed
+from riskloom.plans.payment_model import serve_payment_model, train_payment_model
 from riskloom.queries.catalog import catalog
 from riskloom.session import build_session
 from riskloom.storage.editions import publish_table
@@ -47,6 +49,7 @@ _OPTIONS = {
     "--history": dict(help="transactions from which known customers are scored"),
     "--features": dict(help="instead of --history, the output of stream-features"),
     "--split-csv": dict(action="store_true", help="split large CSV files; no field spans lines"),
+    "--single-line": dict(action="store_true", help="no field spans lines, which reads faster"),
     "--strict": dict(action="store_true", help="fail on an unreadable time"),
     "--as-of": dict(type=datetime.fromisoformat, help="UTC time that recency runs to (now)"),
     "--recency-limit": dict(type=int, help="high-risk above this many idle days (90)"),
@@ -57,13 +60,23 @@ _OPTIONS = {
     "--models": dict(nargs="+", choices=[c.name for c in CANDIDATES], help="candidates (all)"),
     "--no-folds": dict(action="store_true", help="skip cross-validation"),
     "--trees": dict(type=int, default=BoostedTrees.trees, help="trees per candidate"),
+    "--max-depth": dict(type=int, default=BoostedTrees.max_depth, help="of the boosted trees"),
+    "--learning-rate": dict(type=float, default=BoostedTrees.learning_rate, help="of the same"),
+    "--depths": dict(nargs="+", type=int, default=[5, 6], help="tree depths to try"),
+    "--learning-rates": dict(nargs="+", type=float, default=[0.1, 0.3], help="rates to try"),
+    "--by-segment": dict(action="store_true", help="learn the least engaged segment, not the rule"),
+    "--dates": dict(nargs="+", type=datetime.fromisoformat, required=True, help="past UTC times"),
     "--stage": dict(default=PRODUCTION, help="stage to put the run in"),
     "--interval": dict(help="keep running, a batch per interval such as '1 minute'"),
 }
-_RULE = ("--as-of", "--recency-limit", "--frequency-limit", "--monetary-limit")
+_LIMITS = ("--recency-limit", "--frequency-limit", "--monetary-limit")
+_RULE = ("--as-of", *_LIMITS)
+_EXPORTS = ("exports", "--single-line")
 _TRANSACTIONS = ("transactions", "--split-csv")
 _HISTORY = ("--history", "--features")
-_EXPERIMENT = ("--experiment", "--models", "--keep-best", "--no-folds")
+_GRID = ("--depths", "--learning-rates", "--trees")
+_BOOSTING = ("--max-depth", "--learning-rate")
+_EXPERIMENT = ("--experiment", "--models", "--keep-best", "--no-folds", *_BOOSTING)
 
 _commands: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -108,10 +121,10 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("explore", "exports", "output")
+@_command("explore", *_EXPORTS, "output")
 def _explore(spark: SparkSession, args: Namespace) -> None:
     """Profile CSV exports; write processed transactions and account measures."""
-    explore.explore_exports(open_lines(spark, args.exports), args.output)
+    explore.explore_exports(_lines(spark, args), args.output)
 
 
 @_command("profile", *_TRANSACTIONS, "output")
@@ -120,14 +133,26 @@ def _profile(spark: SparkSession, args: Namespace) -> None:
     explore.explore(_transactions(spark, args), args.output)
 
 
-@_command("ingest", "exports", "output")
+@_command("ingest", *_EXPORTS, "output")
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load new CSV exports into a typed table, refusing files with bad times."""
     store = ingest.ExportStore(spark, args.output)
-    store.ingest(open_lines(spark, args.exports))
+    store.ingest(_lines(spark, args))
     store.report().groupBy("accepted", "refusal").count().show()
 
 
+@_command("ingest-all", *_EXPORTS, "output")
+def _ingest_all(spark: SparkSession, args: Namespace) -> None:
+    """Load CSV files into one typed table that keeps every column of every file."""
+    ingest_all_columns(_lines(spark, args), args.output)
+
+
+@_command("profile-all", *_EXPORTS, "output")
+def _profile_all(spark: SparkSession, args: Namespace) -> None:
+    """Profile every column of the exports, known or not; write the records with them all."""
+    profile_all_columns(_lines(spark, args), args.output).show()
+
+
 @_command("load", "feed", "output", "--accounts", "--strict")
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Type a raw feed; write its usable and its rejected rows."""
@@ -165,26 +190,30 @@ def _prepare(spark: SparkSession, args: Namespace) -> None:
     prepare.training_table(transactions, _rule(args), args.keep_best).publish(args.output)
 
 
-@_command("train", *_TRANSACTIONS, "registry", "--accounts", *_EXPERIMENT, *_RULE)
+@_command("train", *_TRANSACTIONS, "registry", "--accounts", "--by-segment", *_EXPERIMENT, *_RULE)
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train, compare, save and record the candidate classifiers."""
-    comparison = train.train_and_compare(
-        _transactions(spark, args),
-        ModelRegistry(spark, args.registry),
-        _rule(args),
-        _experiment(args),
-        _accounts(spark, args),
-    )
+    inputs = _transactions(spark, args), ModelRegistry(spark, args.registry)
+    rule, experiment = _rule(args), _experiment(args)
+    if args.by_segment:
+        comparison = train.train_on_segments(*inputs, rule.as_of, experiment)
+    else:
+        comparison = train.train_and_compare(*inputs, rule, experiment, _accounts(spark, args))
     comparison.results.show(truncate=False)
 
 
-@_command("tune", *_TRANSACTIONS, "--trees", *_RULE)
+@_command("tune", *_TRANSACTIONS, "registry", "--experiment", *_GRID, *_RULE)
 def _tune(spark: SparkSession, args: Namespace) -> None:
-    """Search depth and learning rate of the boosted trees."""
-    features, plan = standard_features(), SplitPlan()
-    labelled = prepare.labelled_customers(_transactions(spark, args), _rule(args))
-    customers = train.split_for_training(labelled, features, plan)
-    tune_boosted_trees(customers, features, plan.folds, trees=args.trees).show()
+    """Search depth and learning rate of the boosted trees; refit, save and record the best."""
+    grid = boosting_grid(args.depths, args.learning_rates, args.trees)
+    inputs = _transactions(spark, args), ModelRegistry(spark, args.registry), _rule(args)
+    train.tune_and_train(*inputs, train.Experiment(args.experiment, grid)).search.show()
+
+
+@_command("backtest", *_TRANSACTIONS, "output", "--dates", *_LIMITS)
+def _backtest(spark: SparkSession, args: Namespace) -> None:
+    """Relabel and retrain at past dates, and compare with the defaults that followed."""
+    backtest(_transactions(spark, args), args.dates, args.output, _rule(args)).show()
 
 
 @_command("promote", "registry", "run_id", "--stage")
@@ -200,13 +229,21 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     serve.serve_batch(requests, args.model_store, args.output, _histories(spark, args))
 
 
-@_command("retrain", "exports", "requests", "output", *_EXPERIMENT, *_RULE)
+@_command("retrain", *_EXPORTS, "requests", "output", *_EXPERIMENT, *_RULE)
 def _retrain(spark: SparkSession, args: Namespace) -> None:
     """Explore, train, promote the best model and answer requests, in one run."""
-    lines, requests = open_lines(spark, args.exports), spark.read.parquet(args.requests)
+    lines, requests = _lines(spark, args), spark.read.parquet(args.requests)
     serve.retrain_and_serve(lines, requests, args.output, _rule(args), _experiment(args))
 
 
+@_command("score-payments", *_TRANSACTIONS, "requests", "registry", "output")
+def _score_payments(spark: SparkSession, args: Namespace) -> None:
+    """Learn default from single payments, save that model and answer requests with it."""
+    registry = ModelRegistry(spark, args.registry)
+    run_id = train_payment_model(_transactions(spark, args), registry)
+    serve_payment_model(spark.read.parquet(args.requests), registry, run_id, args.output)
+
+
 @_command("stream-clean", "source", "output", "--interval")
 def _stream_clean(spark: SparkSession, args: Namespace) -> None:
     """Type a raw feed as it arrives."""
@@ -216,7 +253,8 @@ def _stream_clean(spark: SparkSession, args: Namespace) -> None:
 @_command("stream-labels", "source", "output", "--interval", *_RULE)
 def _stream_labels(spark: SparkSession, args: Namespace) -> None:
     """Keep customer labels current as transactions arrive."""
-    jobs.maintain_labels(spark, args.source, args.output, _rule(args), args.interval).finish()
+    stream = jobs.maintain_labels(spark, args.source, args.output, _rule(args), args.interval)
+    class_distribution(stream.finish().read()).show()
 
 
 @_command("stream-features", "source", "output", "--interval")
@@ -246,6 +284,10 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     (publish_table(result, args.output) if args.output else result).show()
 
 
+def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
+    return open_lines(spark, args.exports, not args.single_line)
+
+
 def _transactions(spark: SparkSession, args: Namespace) -> DataFrame:
     return typed(open_transactions(spark, args.transactions, not args.split_csv))
 
@@ -268,9 +310,11 @@ def _rule(args: Namespace) -> RiskRule:
 
 
 def _experiment(args: Namespace) -> train.Experiment:
+    boosted = BoostedTrees(max_depth=args.max_depth, learning_rate=args.learning_rate)
+    candidates = [boosted if c.name == boosted.name else c for c in CANDIDATES]
     return train.Experiment(
         args.experiment,
-        [c for c in CANDIDATES if not args.models or c.name in args.models],
+        [c for c in candidates if not args.models or c.name in args.models],
         standard_features(args.keep_best),
         cross_validation=not args.no_folds,
     )

@@ -1,5 +1,6 @@
 """The candidate classifiers: their settings, and how each makes up for class imbalance."""
 
+import logging
 import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
@@ -13,13 +14,16 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.splits import ClassCounts, by_class
 from riskloom.schema import LABEL
+from riskloom.storage.scratch import cached
+
+logger = logging.getLogger(__name__)
 
 _COLUMNS = {"labelCol": LABEL, "weightCol": "weight"}
 
 # A Newton step sums a features-by-features matrix in every task.
 MAX_NEWTON_FEATURES = 1000
 _MAX_NEWTON_STEPS = 25
-_MAX_NEWTON_FITS = 10
+_MAX_NEWTON_FITS = 3
 
 
 class Classifier(ABC):
@@ -47,20 +51,26 @@ class Logistic(Classifier):
 
     One huge customer squeezes the scaled sums of all others, and L-BFGS then needs hundreds of
     passes over the data, more the larger it is. Newton's method needs about twenty, so L-BFGS is
-    only used for very wide vectors or where Newton's method does not converge.
+    only used for very wide vectors or where Newton's method does not converge. If L-BFGS does not
+    converge within ``max_passes`` either, a warning says so.
     """
 
     name: ClassVar[str] = "logistic_regression"
     penalty: float = 1.0
+    max_passes: int = 1000
 
     def _fit_weighted(self, examples: DataFrame, counts: ClassCounts) -> Model:
         narrow = examples.select("features").first()[0].size <= MAX_NEWTON_FEATURES
-        if narrow and (model := self._fit_by_newton(examples, counts)):
-            return model
+        with cached(examples):
+            if narrow and (model := self._fit_by_newton(examples, counts)):
+                return model
         # This solver penalises the mean loss, and balanced weights add up to the number of rows.
         strength = self.penalty / counts.total
-        settings = {"standardization": False, "maxIter": 1000, "tol": 1e-8}
-        return LogisticRegression(regParam=strength, **settings, **_COLUMNS).fit(examples)
+        settings = {"standardization": False, "maxIter": self.max_passes, "tol": 1e-8}
+        model = LogisticRegression(regParam=strength, **settings, **_COLUMNS).fit(examples)
+        if model.summary.totalIterations >= self.max_passes:
+            logger.warning("logistic regression did not converge in %d passes", self.max_passes)
+        return model
 
     def _fit_by_newton(self, examples: DataFrame, counts: ClassCounts) -> Model | None:
         # This solver multiplies its penalty by the curvature of the loss, which is only known
@@ -85,21 +95,22 @@ class Logistic(Classifier):
 class RandomForest(Classifier):
     """Deep Gini trees, each split choosing among the square root of the features.
 
-    Fully grown trees would gain nodes with every added customer, until the model no longer fits
-    in memory. ``min_leaf_share`` of the total weight bounds the leaves of a tree instead.
+    Trees grow until their leaves are pure, or to MLlib's greatest depth, so the model grows with
+    the rows it is fitted on. ``max_rows`` bounds those: of more, about that many are drawn.
     """
 
     name: ClassVar[str] = "random_forest"
     trees: int = 100
-    max_depth: int = 20
-    min_leaf_share: float = 0.001
+    max_depth: int = 30
+    max_rows: int = 1_000_000
     seed: int = 42
 
     def _fit_weighted(self, examples: DataFrame, counts: ClassCounts) -> Model:
+        if counts.total > self.max_rows:
+            examples = examples.sample(self.max_rows / counts.total, self.seed)
         return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.max_depth,
-            minWeightFractionPerNode=self.min_leaf_share,
             featureSubsetStrategy="sqrt",
             # Saves walking every row down every tree again at each level.
             cacheNodeIds=True,

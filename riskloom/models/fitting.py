@@ -19,6 +19,8 @@ from riskloom.operators.splits import ClassCounts
 from riskloom.schema import CATEGORY_COLUMNS, LABEL, NUMERIC_FEATURES
 from riskloom.storage.scratch import materialize
 
+_ROWS_PER_PARTITION = 50_000
+
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -66,9 +68,9 @@ def arrange_for_fitting(customers: DataFrame, row_count: int) -> DataFrame:
 
     MLlib seeds each partition separately, so a fixed layout is what makes fits repeatable. Every
     pass costs a step per row of a partition, and a merge per partition; a partition count that
-    grows with the square root of the rows keeps the two in balance.
+    grows with the square root of the rows keeps the two in balance, until partitions are full.
     """
-    partitions = max(2, math.ceil(math.sqrt(row_count) / 50))
+    partitions = math.ceil(max(2, math.sqrt(row_count) / 50, row_count / _ROWS_PER_PARTITION))
     by_customer = customers.repartition(partitions, "customer_id")
     return materialize(by_customer.sortWithinPartitions("customer_id"))
 

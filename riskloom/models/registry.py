@@ -63,8 +63,7 @@ class ModelRegistry:
 
     def register(self, run_id: str, stage: str = PRODUCTION) -> int:
         """Make a saved run the next version, in the given stage, and return its number."""
-        if not Location(self.spark, self._model_path(run_id)).exists():
-            raise ModelNotFoundError(f"no run {run_id} is saved in {self.path}")
+        self._require_saved(run_id)
         version_no = (self.versions.read().agg(F.max("version_no")).first()[0] or 0) + 1
         version = literal_table(self.spark, [(version_no, run_id, stage)], _VERSIONS_SCHEMA)
         self.versions.upsert(version)
@@ -73,9 +72,17 @@ class ModelRegistry:
 
     def load(self, stage: str = PRODUCTION) -> TrainedModel:
         """The newest model in a stage. Raises ``ModelNotFoundError`` if it has none."""
-        run_id = latest_version(self.versions.read(), stage).run_id
+        return self.load_run(latest_version(self.versions.read(), stage).run_id)
+
+    def load_run(self, run_id: str) -> TrainedModel:
+        """A run's model, whether or not it is in a stage."""
+        self._require_saved(run_id)
         return TrainedModel(run_id, PipelineModel.load(self._model_path(run_id)))
 
+    def _require_saved(self, run_id: str) -> None:
+        if not Location(self.spark, self._model_path(run_id)).exists():
+            raise ModelNotFoundError(f"no run {run_id} is saved in {self.path}")
+
     def _model_path(self, run_id: str) -> str:
         return f"{self.path}/models/{run_id}"
 

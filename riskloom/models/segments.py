@@ -1,5 +1,6 @@
 """Customer segments from k-means on standardised recency, frequency and monetary value."""
 
+import logging
 import math
 from functools import partial
 
@@ -12,16 +13,22 @@ from riskloom.features.numeric import Standardizer
 from riskloom.models.fitting import arrange_for_fitting
 from riskloom.schema import CUSTOMER_MEASURES, LABEL
 from riskloom.session import run_concurrently
+from riskloom.storage.scratch import cached
+
+logger = logging.getLogger(__name__)
 
 # The block solver fails when there are fewer distinct points than segments.
-_SOLVER = {"solver": "row", "maxIter": 300, "tol": 1e-6}
-_STARTS = 4
+_SOLVER = {"solver": "row", "tol": 1e-6, "featuresCol": "point", "predictionCol": "segment"}
 
 
-def assign_segments(customers: DataFrame, segments: int = 3, seed: int = 42) -> DataFrame:
+def assign_segments(
+    customers: DataFrame, segments: int = 3, seed: int = 42, starts: int = 4, max_passes: int = 300
+) -> DataFrame:
     """Add each customer's ``segment`` and ``disengagement``.
 
-    Disengagement is standardised recency minus standardised frequency and monetary value.
+    Disengagement is standardised recency minus standardised frequency and monetary value. The
+    tightest of ``starts`` fits is used, because one alone may spend its segments on outliers. A
+    warning says if that fit has not converged within ``max_passes``.
     ``customers`` is read several times, so it should be stored or materialized.
     """
     scaler = Standardizer(CUSTOMER_MEASURES).fit(customers)
@@ -35,7 +42,13 @@ def assign_segments(customers: DataFrame, segments: int = 3, seed: int = 42) ->
     if row_count == 0:
         return points.withColumn("segment", F.lit(0)).drop("point")
     points = arrange_for_fitting(points, row_count)
-    return _fit(points, segments, seed).transform(points).drop("point")
+    learners = [
+        KMeans(k=segments, seed=seed + n, maxIter=max_passes, **_SOLVER) for n in range(starts)
+    ]
+    model = _tightest(points, learners)
+    if model.summary.numIter >= max_passes:
+        logger.warning("k-means did not converge in %d passes", max_passes)
+    return model.transform(points).drop("point")
 
 
 def segment_profile(segmented: DataFrame) -> DataFrame:
@@ -62,11 +75,10 @@ def label_least_engaged(segmented: DataFrame) -> DataFrame:
     return segmented.withColumn(LABEL, (F.col("segment") == least_engaged).cast("int"))
 
 
-def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """The tightest of several converged fits. One alone may spend its segments on outliers."""
-    settings = dict(featuresCol="point", predictionCol="segment", k=segments, **_SOLVER)
-    fits = [partial(KMeans(seed=seed + n, **settings).fit, points) for n in range(_STARTS)]
-    models = run_concurrently(points.sparkSession, fits)
+def _tightest(points: DataFrame, learners: list[KMeans]) -> KMeansModel:
+    with cached(points.select("point")) as shared:
+        fits = [partial(learner.fit, shared) for learner in learners]
+        models = run_concurrently(points.sparkSession, fits)
     # Starts that reach the same optimum differ by rounding noise, which must not pick the winner.
     lowest = min(model.summary.trainingCost for model in models)
     return next(m for m in models if math.isclose(m.summary.trainingCost, lowest, abs_tol=1e-9))

@@ -58,20 +58,22 @@ def cross_validate(
     )
 
 
-def tune_boosted_trees(
-    customers: DataFrame,
-    features: FeatureSet,
-    folds: int,
+def boosting_grid(
     depths: Sequence[int] = (5, 6),
     learning_rates: Sequence[float] = (0.1, 0.3),
     trees: int = BoostedTrees.trees,
+) -> list[BoostedTrees]:
+    """Boosted trees at every depth and learning rate, by default as many as training uses."""
+    return [BoostedTrees(trees, depth, rate) for depth, rate in product(depths, learning_rates)]
+
+
+def tune_boosted_trees(
+    customers: DataFrame, features: FeatureSet, folds: int, candidates: Sequence[BoostedTrees]
 ) -> DataFrame:
-    """The cross-validated ROC AUC of every depth and learning rate, on the same folds."""
-    grid = list(product(depths, learning_rates))
-    candidates = [BoostedTrees(trees, depth, rate) for depth, rate in grid]
+    """The settings and the cross-validated ROC AUC of every candidate, on the same folds."""
     settings = literal_table(
         customers.sparkSession,
-        [(candidate_no, *setting) for candidate_no, setting in enumerate(grid, 1)],
+        [(n, own.max_depth, own.learning_rate) for n, own in enumerate(candidates, 1)],
         "candidate_no int, max_depth int, learning_rate double",
     )
     means = candidate_means(cross_validate(customers, features, candidates, folds))

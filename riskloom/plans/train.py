@@ -2,22 +2,31 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.numbers import double
 from riskloom.functions.risk import predicts_positive
 from riskloom.models.checks import require_trainable
 from riskloom.models.classifiers import CANDIDATES, Classifier, Logistic
 from riskloom.models.fitting import FeatureSet, TrainingSet, standard_features, with_probability
 from riskloom.models.registry import ModelRegistry, TrainedModel
 from riskloom.models.scorecard import scorecard_features, scorecard_table
-from riskloom.models.validation import candidate_means, cross_validate, is_best, scored_outcomes
+from riskloom.models.validation import (
+    candidate_means,
+    cross_validate,
+    is_best,
+    scored_outcomes,
+    tune_boosted_trees,
+)
 from riskloom.operators.labels import RiskRule
 from riskloom.operators.metrics import METRICS, evaluate
 from riskloom.operators.splits import SplitPlan, split_customers
+from riskloom.plans.label import segmented_customers
 from riskloom.plans.prepare import labelled_customers
 from riskloom.schema import ACCOUNT_MEASURES, LABEL
 from riskloom.session import run_concurrently
@@ -26,6 +35,9 @@ from riskloom.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
+PREDICTION_COLUMNS = ("customer_id", LABEL, "split", "probability", "predicted")
+_ACCOUNT_FEATURES = {f"account_{name}": name for name in ACCOUNT_MEASURES}
+
 
 @dataclass(frozen=True)
 class Experiment:
@@ -52,13 +64,26 @@ class TrainingRun:
 
 @dataclass(frozen=True)
 class Comparison:
-    """One row of metrics per candidate, and the winner, if any has a test AUC above 0."""
+    """One row of metrics per candidate, and the winner, if any has a test AUC above 0.
+
+    ``predictions`` has a row for each ``run_id`` and customer, and is computed only if it is read.
+    """
 
     results: DataFrame
+    predictions: DataFrame
     best_model_name: str | None
     best_run_id: str | None
 
 
+@dataclass(frozen=True)
+class Tuning:
+    """A row per candidate in ``search``; the refitted winner's run, and its row of figures."""
+
+    search: DataFrame
+    winner: TrainingRun
+    result: DataFrame
+
+
 def split_for_training(
     customers: DataFrame, features: FeatureSet, plan: SplitPlan = SplitPlan()
 ) -> DataFrame:
@@ -77,12 +102,8 @@ def train_model(
     """Fit one classifier on the training part of labelled customers, and save it."""
     customers = split_for_training(customers, features, plan)
     model = TrainingSet.prepare(customers.where("split = 'train'"), features).fit(classifier)
-    predicted = predicts_positive(F.col("probability")).cast("int").alias("predicted")
-    predictions = with_probability(model, customers, "probability")
-    return TrainingRun(
-        registry.save(model),
-        predictions.select("customer_id", LABEL, "split", "probability", predicted),
-    )
+    saved = registry.save(model)
+    return TrainingRun(saved, _predict(saved, customers).select(*PREDICTION_COLUMNS))
 
 
 def train_scorecard(
@@ -110,22 +131,37 @@ def train_and_compare(
     experiment: Experiment = Experiment(),
     accounts: DataFrame | None = None,
 ) -> Comparison:
-    """Cross-validate, fit, test, save and record every candidate, and name the best.
+    """Label customers by the rule, and :func:`compare` the experiment's candidates on them.
 
-    With ``accounts``, each customer also gets ``account_<measure>`` columns from the account
-    that bears their id, for an experiment's features to use.
+    If the experiment's features name ``account_<measure>`` columns, each customer gets them from
+    the row of ``accounts`` that bears their id.
     """
     customers = labelled_customers(transactions, rule)
-    if accounts is not None:
+    if accounts is not None and _ACCOUNT_FEATURES.keys() & experiment.features.numeric:
         customers = _with_account_measures(customers, accounts)
-    customers = split_for_training(customers, experiment.features, experiment.split)
+    return compare(customers, registry, experiment)
+
 
+def train_on_segments(
+    transactions: DataFrame,
+    registry: ModelRegistry,
+    as_of: datetime,
+    experiment: Experiment = Experiment("segment_risk"),
+) -> Comparison:
+    """Like :func:`train_and_compare`, with the least engaged segment as the high-risk class."""
+    return compare(materialize(segmented_customers(transactions, as_of)), registry, experiment)
+
+
+def compare(customers: DataFrame, registry: ModelRegistry, experiment: Experiment) -> Comparison:
+    """Cross-validate, fit, test, save and record every candidate, and name the best."""
+    customers = split_for_training(customers, experiment.features, experiment.split)
     steps, metrics = [partial(_test_candidates, customers, experiment, registry)], [*METRICS]
     if experiment.cross_validation:
         steps.append(partial(_validate_candidates, customers, experiment))
         metrics.insert(0, "cv_mean_auc")
-    parts = run_concurrently(registry.spark, steps)
-    figures = reduce(lambda left, right: left.join(right, "candidate_no"), parts)
+    (models, figures), *validated = run_concurrently(registry.spark, steps)
+    for means in validated:
+        figures = figures.join(means, "candidate_no")
     results = materialize(
         figures.withColumn("is_best", is_best("roc_auc")).select(
             "run_id", "model_name", "train_rows", "test_rows", *metrics, "is_best"
@@ -134,11 +170,44 @@ def train_and_compare(
     registry.record_metrics(results.withColumn("experiment", F.lit(experiment.name)), metrics)
     best = results.where("is_best").select("model_name", "run_id").first() or (None, None)
     logger.info("best model of %s: %s (run %s)", experiment.name, *best)
-    return Comparison(results, *best)
+    predictions = (_predict(m, customers).withColumn("run_id", F.lit(m.version)) for m in models)
+    return Comparison(results, reduce(DataFrame.union, predictions), *best)
+
+
+def tune_and_train(
+    transactions: DataFrame, registry: ModelRegistry, rule: RiskRule, experiment: Experiment
+) -> Tuning:
+    """Cross-validate an experiment's boosted candidates; refit, test, save and record the best.
+
+    The earliest wins a tie. Settings are recorded beside the metrics: the winner's under its run
+    id, and each candidate's under ``<run id>-<candidate number>``.
+    """
+    features, plan = experiment.features, experiment.split
+    customers = split_for_training(labelled_customers(transactions, rule), features, plan)
+    search = materialize(tune_boosted_trees(customers, features, plan.folds, experiment.candidates))
+    best = search.orderBy(F.desc("cv_mean_auc"), "candidate_no").first()
+    winner = experiment.candidates[best.candidate_no - 1]
+    only_winner = replace(experiment, candidates=[winner])
+    [model], tested = _test_candidates(customers, only_winner, registry)
+
+    searched = ["max_depth", "learning_rate", "cv_mean_auc"]
+    names = {"experiment": F.lit(experiment.name), "model_name": F.lit(winner.name)}
+    trial_id = F.concat_ws("-", F.lit(model.version), "candidate_no")
+    result = materialize(tested.withColumns(names | {n: double(best[n]) for n in searched}))
+    registry.record_metrics(search.withColumns(names | {"run_id": trial_id}), searched)
+    registry.record_metrics(result, [*searched, *METRICS])
+    logger.info("best settings of %s: %s (run %s)", experiment.name, winner, model.version)
+    predictions = _predict(model, customers).select(*PREDICTION_COLUMNS)
+    return Tuning(search, TrainingRun(model, predictions), result)
+
+
+def _predict(model: TrainedModel, customers: DataFrame) -> DataFrame:
+    scored = with_probability(model.stages, customers, "probability")
+    return scored.withColumn("predicted", predicts_positive(F.col("probability")).cast("int"))
 
 
 def _with_account_measures(customers: DataFrame, accounts: DataFrame) -> DataFrame:
-    measures = [F.col(name).alias(f"account_{name}") for name in ACCOUNT_MEASURES]
+    measures = [F.col(measure).alias(name) for name, measure in _ACCOUNT_FEATURES.items()]
     by_customer = accounts.select(F.col("account_id").alias("customer_id"), *measures)
     return materialize(customers.join(by_customer, "customer_id", "left"))
 
@@ -151,12 +220,12 @@ def _validate_candidates(customers: DataFrame, experiment: Experiment) -> DataFr
 
 def _test_candidates(
     customers: DataFrame, experiment: Experiment, registry: ModelRegistry
-) -> DataFrame:
+) -> tuple[Sequence[TrainedModel], DataFrame]:
     training_set = TrainingSet.prepare(customers.where("split = 'train'"), experiment.features)
 
-    def run(candidate_no: int, candidate: Classifier) -> DataFrame:
+    def run(candidate_no: int, candidate: Classifier) -> tuple[TrainedModel, DataFrame]:
         model = registry.save(training_set.fit(candidate))
-        return scored_outcomes(
+        return model, scored_outcomes(
             model.stages,
             customers.where("split = 'test'"),
             candidate_no=candidate_no,
@@ -165,8 +234,9 @@ def _test_candidates(
         )
 
     runs = [partial(run, *numbered) for numbered in enumerate(experiment.candidates, 1)]
-    scores = reduce(DataFrame.union, run_concurrently(registry.spark, runs))
-    return evaluate(scores, ["candidate_no", "run_id", "model_name"]).withColumns(
+    models, scores = zip(*run_concurrently(registry.spark, runs))
+    figures = evaluate(reduce(DataFrame.union, scores), ["candidate_no", "run_id", "model_name"])
+    return models, figures.withColumns(
         {
             "train_rows": F.lit(training_set.counts.total).cast("bigint"),
             "test_rows": F.col("positives") + F.col("negatives"),

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.errors import ModelNotFoundError
 from riskloom.models import scoring
 from riskloom.models.linear import PRODUCTION, STAGING
-from riskloom.models.registry import load_linear_model, load_model
+from riskloom.models.registry import ModelRegistry, load_linear_model, load_model
 from riskloom.operators.customers import customer_features
 from riskloom.operators.reshape import literal_table
 from riskloom.plans import serve
-from riskloom.plans.train import Experiment
+from riskloom.plans.payment_model import serve_payment_model, train_payment_model
 from riskloom.queries import sql_fragments as sql
 from riskloom.queries.inputs import RULE, payments
 from riskloom.schema import MODEL_FEATURES
@@ -127,14 +127,17 @@ UNSEEN_CATEGORIES_SQL = f"WITH {sql.ANSWERS} " + sql.each(
 
 
 def retrain_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The responses of the best model that can be trained from the CSV exports.
-
-    The candidates are not cross-validated here, since that has no say in which one is served.
-    """
+    """The responses of the best model that can be trained from the CSV exports."""
     lines, output = read_table(spark, data_dir, "export_lines"), scratch_path(spark, "retrained")
-    experiment = Experiment(cross_validation=False)
-    answers = serve.retrain_and_serve(lines, _logged(spark, data_dir), output, RULE, experiment)
-    return answers.accepted()
+    return serve.retrain_and_serve(lines, _logged(spark, data_dir), output, RULE).accepted()
+
+
+def serve_transaction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses of a saved and reloaded model that learnt default from single payments."""
+    registry = ModelRegistry(spark, scratch_path(spark, "registry"))
+    run_id = train_payment_model(payments(spark, data_dir), registry)
+    output = scratch_path(spark, "answers")
+    return serve_payment_model(_logged(spark, data_dir), registry, run_id, output).accepted()
 
 
 def _logged(spark: SparkSession, data_dir: str) -> DataFrame:

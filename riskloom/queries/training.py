@@ -1,30 +1,38 @@
 """Splitting customers, and training, validating and comparing classifiers."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.numbers import double
 from riskloom.models import checks
 from riskloom.models.classifiers import BoostedTrees, Classifier, Logistic, RandomForest
 from riskloom.models.fitting import FeatureSet, rfm_features, standard_features
 from riskloom.models.registry import ModelRegistry
 from riskloom.models.scoring import decide
-from riskloom.models.validation import cross_validate, tune_boosted_trees
+from riskloom.models.validation import boosting_grid, cross_validate, tune_boosted_trees
 from riskloom.operators import splits
+from riskloom.operators.cleaning import drop_incomplete, require_columns
+from riskloom.operators.customers import money_aggregates
+from riskloom.operators.labels import risk_labels
 from riskloom.plans import train
+from riskloom.plans.backtest import backtest
 from riskloom.plans.prepare import defaulting_customers, labelled_customers
 from riskloom.queries import sql_fragments as sql
 from riskloom.queries.inputs import REPORTING_DATE, RULE, payments, training_labels
-from riskloom.schema import LABEL, NUMERIC_FEATURES
+from riskloom.schema import LABEL, NUMERIC_FEATURES, TRAINING_INPUTS
 from riskloom.storage.scratch import materialize, scratch_path
 
 SPLIT = splits.SplitPlan()
-# The search makes twenty fits, so it compares short ensembles.
-SEARCH_TREES = 12
+BACKTEST_DATES = [datetime(2024, month, 1, tzinfo=UTC) for month in (4, 7, 10)]
 
 
 def training_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every feature can be filled and the label has both classes."""
-    return checks.training_checks(_customers(spark, data_dir), NUMERIC_FEATURES)
+    complete = drop_incomplete(require_columns(payments(spark, data_dir), TRAINING_INPUTS))
+    customers = risk_labels(complete, RULE, *money_aggregates())
+    return checks.training_checks(customers, NUMERIC_FEATURES)
 
 
 TRAINING_CHECKS_SQL = f"""
@@ -110,7 +118,22 @@ def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated ROC AUC of boosted trees at two depths and two learning rates."""
     features = standard_features()
     customers = train.split_for_training(_customers(spark, data_dir), features, SPLIT)
-    return tune_boosted_trees(customers, features, SPLIT.folds, trees=SEARCH_TREES)
+    return tune_boosted_trees(customers, features, SPLIT.folds, boosting_grid())
+
+
+def train_tuned_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of the search's refitted winner, beside its settings and all ROC AUCs."""
+    experiment = train.Experiment("tuned_boosting", boosting_grid())
+    tuning = train.tune_and_train(payments(spark, data_dir), _new_registry(spark), RULE, experiment)
+    result, trials = tuning.result.first(), sorted(tuning.search.collect())
+    return tuning.winner.predictions.withColumns(
+        {
+            "max_depth": F.lit(int(result.max_depth)),
+            "learning_rate": double(result.learning_rate),
+            **{f"cv_auc_{trial.candidate_no}": double(trial.cv_mean_auc) for trial in trials},
+            "roc_auc": double(result.roc_auc),
+        }
+    )
 
 
 def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +142,22 @@ def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.results.drop("run_id")
 
 
+def train_on_cluster_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each classifier's predictions of the least engaged segment, with its test ROC AUC."""
+    trained = train.train_on_segments(payments(spark, data_dir), _new_registry(spark), RULE.as_of)
+    # The results are one row per classifier.
+    return trained.predictions.join(F.broadcast(trained.results), "run_id").select(
+        *("customer_id", "model_name", "segment", LABEL, "split"),
+        *("probability", "predicted", "roc_auc", "is_best"),
+    )
+
+
+def backtest_proxy_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At three past quarter starts, how well label and baseline foresaw the later defaults."""
+    output = scratch_path(spark, "backtest")
+    return backtest(payments(spark, data_dir), BACKTEST_DATES, output, RULE)
+
+
 def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release a model, load it by stage, score all customers and check that nothing was lost."""
     customers, registry = _customers(spark, data_dir), _new_registry(spark)

@@ -7,7 +7,9 @@ import pytest
 from riskloom.cli import main
 from riskloom.models.registry import ModelRegistry
 from riskloom.plans.explore import Exploration
+from riskloom.plans.ingest import ExportStore
 from riskloom.queries import exports, feeds, scoring
+from riskloom.sources.csv_files import publish_transactions, read_transactions
 from riskloom.sources.tables import read_table, table_path
 from riskloom.storage.editions import resolve
 from tests.support import assert_matches_sql, assert_rows, column_of, data_dir, rows_of
@@ -68,6 +70,16 @@ def test_ingested_exports_can_be_labelled(spark, run, odd_dir, tmp_path):
     assert_rows(labels, [("c1", 1), ("c2", 0)])
 
 
+def test_files_with_line_breaks_in_fields_are_explored_and_ingested_whole(spark, run, tmp_path):
+    log, files = read_table(spark, data_dir("sf0.01"), "payments"), str(tmp_path / "files")
+    assert not log.where("contains(product_category, '\\n')").isEmpty()
+    publish_transactions(log, files)
+    assert run("explore", files, tmp_path / "explored") == run("ingest", files, tmp_path / "t") == 0
+    written = read_transactions(spark, files)
+    assert_rows(Exploration.current(spark, f"{tmp_path}/explored").transactions(), written)
+    assert_rows(ExportStore(spark, f"{tmp_path}/t").transactions()[written.columns], written)
+
+
 def test_profiled_log_supplies_histories_and_account_measures(spark, run, odd_dir, tmp_path):
     log, requests = table_path(odd_dir, "payments"), table_path(odd_dir, "score_requests")
     assert run("profile", log, tmp_path / "history") == 0

@@ -1,7 +1,8 @@
 """Training, against an exact solver and on held-out customers."""
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -10,20 +11,24 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import ModelNotFoundError, NotTrainableError
 from riskloom.features.preprocessor import Preprocessor
+from riskloom.functions.times import parse_time
 from riskloom.models import classifiers
 from riskloom.models.checks import require_trainable
 from riskloom.models.classifiers import BoostedTrees, Logistic, RandomForest
 from riskloom.models.fitting import FeatureSet, TrainingSet, standard_features, with_probability
 from riskloom.models.registry import ModelRegistry, load_linear_model
-from riskloom.models.validation import is_best, tune_boosted_trees
+from riskloom.models.segments import assign_segments
+from riskloom.models.validation import boosting_grid, is_best, tune_boosted_trees
 from riskloom.operators.splits import ClassCounts, SplitPlan, split_customers
 from riskloom.plans import train
+from riskloom.plans.backtest import backtest
 from riskloom.plans.prepare import defaulting_customers, labelled_customers
-from riskloom.queries import scoring, training
+from riskloom.queries import labels, scoring, training
 from riskloom.queries.inputs import REPORTING_DATE, RULE, payments
 from riskloom.schema import CATEGORY_COLUMNS, NUMERIC_FEATURES
+from riskloom.storage.editions import resolve
 from tests.odd_tables import write_learnable_payments
-from tests.support import assert_rows, column_of, data_dir, pairwise_auc, rows_of, table
+from tests.support import assert_rows, column_of, data_dir, pairwise_auc, rows_of, table, utc
 
 AUC_FLOORS = {"logistic_regression": 0.6, "random_forest": 0.82, "boosted_trees": 0.82}
 
@@ -45,6 +50,27 @@ def registry(spark, tmp_path) -> ModelRegistry:
     return ModelRegistry(spark, str(tmp_path))
 
 
+@pytest.fixture
+def queries_registry(registry, monkeypatch) -> ModelRegistry:
+    """The registry that the ready-made training queries write to."""
+    monkeypatch.setattr(training, "_new_registry", lambda spark: registry)
+    return registry
+
+
+@pytest.fixture
+def ensembles_asked_for(monkeypatch) -> list:
+    """Notes the settings of every tree ensemble that is to be fitted, and fits two trees of it."""
+    asked = []
+    for kind in (RandomForest, BoostedTrees):
+
+        def fit_two_trees(settings, *data, fit=kind._fit_weighted):
+            asked.append(settings)
+            return fit(replace(settings, trees=2, max_depth=min(settings.max_depth, 6)), *data)
+
+        monkeypatch.setattr(kind, "_fit_weighted", fit_two_trees)
+    return asked
+
+
 @dataclass
 class WatchedPreprocessor(Preprocessor):
     """Notes which customers each fit was given."""
@@ -195,7 +221,7 @@ def test_comparison_records_saves_and_ranks_every_run(spark, folder, customers,
 def test_search_tries_every_setting_and_marks_the_best(customers):
     features, plan = standard_features(), SplitPlan(folds=2)
     split = train.split_for_training(customers, features, plan)
-    result = sorted(rows_of(tune_boosted_trees(split, features, 2, depths=(1, 4), trees=2)))
+    result = sorted(rows_of(tune_boosted_trees(split, features, 2, boosting_grid((1, 4), trees=2))))
     assert [row[:3] for row in result] == [(1, 1, 0.1), (2, 1, 0.3), (3, 4, 0.1), (4, 4, 0.3)]
     best = max(result, key=lambda row: row[4])
     assert [row for row in result if row[5]] == [best] and best[4] > 0.82
@@ -225,11 +251,109 @@ def test_releases_are_repeatable_versioned_and_loaded_by_stage(spark, customers,
     assert later_job.load("staging").version == first.version
 
 
-@pytest.mark.parametrize(
-    "query", [training.train_random_forest, training.train_boosted_trees], ids=["forest", "boosted"]
-)
-def test_tree_ensembles_rank_held_out_customers(spark, folder, query):
-    assert held_out_auc(frame(query(spark, folder))) > 0.82
+def saved_classifier(registry: ModelRegistry):
+    [run] = Path(registry.path, "models").iterdir()
+    return registry.load_run(run.name).stages.stages[-1]
+
+
+def test_the_forest_has_a_hundred_fully_grown_trees(spark, folder, queries_registry):
+    assert held_out_auc(frame(training.train_random_forest(spark, folder))) > 0.82
+    forest = saved_classifier(queries_registry)
+    assert (len(forest.trees), forest.getMaxDepth(), forest.getSeed()) == (100, 30, 42)
+    assert (forest.getMinInstancesPerNode(), forest.getMinWeightFractionPerNode()) == (1, 0)
+
+
+def test_boosting_makes_a_hundred_rounds(spark, folder, queries_registry):
+    assert held_out_auc(frame(training.train_boosted_trees(spark, folder))) > 0.82
+    boosted = saved_classifier(queries_registry)
+    assert (len(boosted.trees), boosted.getMaxDepth(), boosted.getStepSize()) == (100, 6, 0.3)
+
+
+def test_a_forest_fitted_on_a_bounded_sample_scores_everyone(customers):
+    prepared = TrainingSet.prepare(customers, standard_features())
+    whole, bounded = (prepared.fit(RandomForest(1, max_rows=rows)) for rows in (10**6, 50))
+    assert bounded.stages[-1].totalNumNodes < whole.stages[-1].totalNumNodes / 3
+    assert with_probability(bounded, customers, "p").dropna(subset="p").count() == customers.count()
+
+
+def test_the_search_runs_at_full_size_and_its_winner_is_refitted_and_recorded(
+    spark, folder, queries_registry, ensembles_asked_for
+):
+    rows = frame(training.train_tuned_model(spark, folder))
+    grid = [BoostedTrees(100, depth, rate) for depth in (5, 6) for rate in (0.1, 0.3)]
+    areas = [rows[f"cv_auc_{n}"].iloc[0] for n in (1, 2, 3, 4)]
+    winner = grid[np.argmax(areas)]
+    assert sorted(ensembles_asked_for, key=repr) == sorted([*grid * 5, winner], key=repr)
+    assert {*zip(rows.max_depth, rows.learning_rate)} == {(winner.max_depth, winner.learning_rate)}
+    assert rows.roc_auc.iloc[0] == pytest.approx(held_out_auc(rows)) and min(areas) > 0.82
+    assert saved_classifier(queries_registry).getStepSize() == winner.learning_rate
+    recorded = queries_registry.metrics.read().groupBy("run_id").count()
+    assert sorted(column_of(recorded, "count")) == [3, 3, 3, 3, 8]
+
+
+def test_classifiers_learn_the_cluster_label(spark, queries_registry, ensembles_asked_for):
+    folder = data_dir("sf0.01")
+    rows = frame(training.train_on_cluster_label(spark, folder))
+    segments = frame(labels.cluster_proxy_target(spark, folder))[["segment", "is_high_risk"]]
+    for _, own in rows.groupby("model_name"):
+        assert own[segments.columns].equals(segments)
+        assert own.roc_auc.iloc[0] == pytest.approx(held_out_auc(own))
+    assert rows[rows.is_best].model_name.nunique() == 1
+    assert rows[rows.is_best].roc_auc.min() == rows.roc_auc.max() > 0.68
+    assert set(ensembles_asked_for) == {RandomForest(100, 30), BoostedTrees(100, 6, 0.3)}
+    assert queries_registry.metrics.read().count() == 18
+
+
+def test_the_full_chain_cross_validates(spark, tmp_path, monkeypatch, ensembles_asked_for):
+    monkeypatch.setattr(scoring, "scratch_path", lambda *_: str(tmp_path))
+    assert not scoring.retrain_and_serve(spark, data_dir("sf0.01")).isEmpty()
+    assert len(ensembles_asked_for) == 12
+    assert ModelRegistry(spark, f"{tmp_path}/registry").metrics.read().count() == 18
+
+
+def test_fits_that_do_not_converge_are_reported(customers, monkeypatch, caplog):
+    monkeypatch.setattr(classifiers, "MAX_NEWTON_FEATURES", 0)
+    TrainingSet.prepare(customers, standard_features()).fit(Logistic(max_passes=2))
+    assign_segments(customers, starts=1, max_passes=1)
+    assert "logistic regression did not converge" in caplog.text
+    assert "k-means did not converge" in caplog.text
+
+
+def test_backtest_fits_on_the_past_and_is_judged_on_the_future(spark, tmp_path):
+    log, dates = payments(spark, data_dir("sf0.01")), [utc("2020-01-01"), utc("2024-07-01")]
+    result = backtest(log, dates, str(tmp_path), RULE)
+
+    earlier = F.col("start_time") < dates[1]
+    rows = frame(labelled_customers(log.where(earlier), replace(RULE, as_of=dates[1])))
+    rows["probability"] = exact_probabilities(rows, np.full(len(rows), True))
+    later = frame(log.where(~earlier).where("amount is not null and default_flag in (0, 1)"))
+    known = rows.join(later.default_flag.groupby("customer_id").mean() > 0.5, how="inner")
+    areas = [pairwise_auc(known.default_flag, known[c]) for c in ("is_high_risk", "probability")]
+    counts = len(rows), rows.is_high_risk.sum(), len(known), known.default_flag.sum()
+    before_any, found = sorted(rows_of(result))
+    assert before_any == (dates[0], 0, 0, 0, 0, None, None)
+    assert found[1:] == pytest.approx((*counts, *areas), abs=0.001)
+    assert spark.read.parquet(resolve(spark, str(tmp_path))).count() == len(rows)
+
+
+def test_reloaded_payment_model_answers_as_the_optimum_does(spark):
+    folder = data_dir("sf0.01")
+    known = payments(spark, folder).where("default_flag in (0, 1)")
+    asked = scoring.parse_requests(spark, folder).where("reject_reason is null")
+    asked = asked.withColumn("start_time", parse_time(F.col("start_time_text")))
+    rows = known.unionByName(asked, allowMissingColumns=True).toArrow().to_pandas()
+    parts = {f"transaction_{part}": part for part in ("hour", "day", "month", "weekday")}
+    time = rows.start_time.dt.tz_convert("UTC").dt
+    rows = rows.assign(**{name: getattr(time, part) for name, part in parts.items()})
+    rows = rows.fillna(dict.fromkeys(CATEGORY_COLUMNS, "missing"))
+    rows["is_high_risk"] = (rows.default_flag == 1).astype(int)
+    numeric = ["amount", "txn_value", *parts]
+    rows["risk_probability"] = exact_probabilities(rows, rows.request_id.isna(), numeric)
+
+    compared = ["request_id", *parts, "risk_probability"]
+    expected = rows[compared].dropna(subset="request_id").sort_values("request_id")
+    answers = scoring.serve_transaction_model(spark, folder).orderBy("request_id")[compared]
+    np.testing.assert_allclose(answers.toArrow().to_pandas(), expected, atol=0.001)
 
 
 @pytest.mark.parametrize("classifier", [Logistic(), RandomForest(), BoostedTrees()], ids=repr)
