@@ -16,9 +16,9 @@ from riskloom.llm.tasks import Batches, map_batches, slices
 from riskloom.llm.words import Words, split_words
 
 BUCKETS, DIMENSIONS = 1 << 15, 48
-POOLED_SIZE = 2 * DIMENSIONS + 3
+_PLACES, _LAGS = (-2, -1, 1, 2), (1, 2, 3, 4)
+POOLED_SIZE = 2 * DIMENSIONS + len(_LAGS) + 2
 
-_PLACES = (-2, -1, 1, 2)
 _WORDS_AT_ONCE = 1 << 14
 
 
@@ -49,23 +49,25 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """A row of ``POOLED_SIZE`` numbers per text; zeros for a text without words.
 
-    They are the mean and the deviation of its word vectors, the length of that mean, the mean
-    cosine between neighbouring words, and the logarithm of the number of words.
+    They are the mean and the deviation of its word vectors, the mean cosine between words one to
+    four places apart, the length of the mean, and the logarithm of the number of words.
     """
     pooled = np.zeros((len(texts), POOLED_SIZE), np.float32)
     for row, hashes in zip(pooled, split_words(texts, verbatim=True)):
-        total, squares, cosines = np.zeros(DIMENSIONS), np.zeros(DIMENSIONS), 0.0
+        total, squares, cosines = np.zeros(DIMENSIONS), np.zeros(DIMENSIONS), np.zeros(len(_LAGS))
         for start in range(0, len(hashes), _WORDS_AT_ONCE):
-            with_next = vectors.take(_buckets(hashes[start : start + _WORDS_AT_ONCE + 1]), axis=0)
+            stop = start + _WORDS_AT_ONCE + max(_LAGS)
+            with_next = vectors.take(_buckets(hashes[start:stop]), axis=0)
             part = with_next[:_WORDS_AT_ONCE]
             total += np.einsum("ij->j", part)
             squares += np.einsum("ij,ij->j", part, part)
-            cosines += np.einsum("ij,ij->", with_next[1:], with_next[:-1])
+            shifted = (with_next[lag : lag + len(part)] for lag in _LAGS)
+            cosines += [np.einsum("ij,ij->", later, part[: len(later)]) for later in shifted]
         count = max(len(hashes), 1)
         mean = total / count
-        row[:DIMENSIONS] = mean
-        row[DIMENSIONS:-3] = np.sqrt(np.maximum(squares / count - mean**2, 0))
-        row[-3:] = np.sqrt(mean @ mean), cosines / count, np.log(count)
+        deviation = np.sqrt(np.maximum(squares / count - mean**2, 0))
+        row[:-2] = np.concatenate([mean, deviation, cosines / count])
+        row[-2:] = np.sqrt(mean @ mean), np.log(count)
     return pooled
 
 
