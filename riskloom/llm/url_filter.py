@@ -15,6 +15,8 @@ from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.numbers import double_array
+from riskloom.functions.risk import logistic
 from riskloom.llm.rows import text_or_empty
 from riskloom.storage.scratch import materialize
 
@@ -48,8 +50,7 @@ class UrlModel:
     intercept: float
 
     def block_probability(self, host: Column, path: Column) -> Column:
-        # One text, which Catalyst folds to an array, is much cheaper than a literal per weight.
-        weights = F.split(F.lit(",".join(map(repr, self.weights))), ",").cast("array<double>")
+        weights = double_array(self.weights)
         log_odds = self.intercept + F.aggregate(
             _slots(host, path, len(self.weights)),
             F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("n")),
@@ -58,7 +59,7 @@ class UrlModel:
             ),
             lambda summed: summed.total / F.sqrt(F.greatest(summed.n, F.lit(1))),
         )
-        return 1 / (1 + F.exp(-log_odds))
+        return logistic(log_odds)
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
