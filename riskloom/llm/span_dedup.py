@@ -94,13 +94,14 @@ def _fragments(texts: DataFrame, length: int, hot_anchors: np.ndarray) -> DataFr
     def cut(batches: Batches) -> Batches:
         for batch in batches:
             for rows in slices(batch["text"]):
-                yield _cut_and_fold(batch[rows].sort_by("doc_id"), length, hot.value)
+                yield _cut_and_fold(batch[rows], length, hot.value)
 
-    return map_batches(texts, cut, _FRAGMENTS)
+    # In a fixed order, a task that is run again folds the same copies as its lost attempt did.
+    return map_batches(texts.sortWithinPartitions("doc_id"), cut, _FRAGMENTS)
 
 
 def _cut_and_fold(docs: pa.RecordBatch, length: int, hot_anchors: np.ndarray) -> pa.RecordBatch:
-    """The fragments of some documents. Copies among them need not meet their originals again.
+    """The fragments of documents in id order. Copies among them need not meet their originals.
 
     Such copies get an anchor of their own, so that they spread evenly, and a row of them becomes
     one fragment.
