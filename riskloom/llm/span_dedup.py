@@ -27,6 +27,7 @@ from riskloom.storage.scratch import shared_folder, stage
 
 # Hot anchors are sought in a sample. They affect how evenly work is spread, never the result.
 HOT_FRAGMENTS, SAMPLE_SHARE, _MAX_HOT_ANCHORS = 5_000, 0.02, 1_000_000
+STRETCH_BYTES = 1 << 18
 
 _FRAGMENTS = "anchor long, fingerprint long, doc_id long, start long, windows long, is_copy boolean"
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
@@ -93,23 +94,34 @@ def _fragments(texts: DataFrame, length: int, hot_anchors: np.ndarray) -> DataFr
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:
-            for rows in slices(batch["text"]):
-                yield _cut_and_fold(batch[rows], length, hot.value)
+            stretches = _stretches(batch, length)
+            for rows in slices(stretches["content"], 2 * STRETCH_BYTES):
+                yield _cut_and_fold(stretches[rows], length, hot.value)
 
     # In a fixed order, a task that is run again folds the same copies as its lost attempt did.
     return map_batches(texts.sortWithinPartitions("doc_id"), cut, _FRAGMENTS)
 
 
-def _cut_and_fold(docs: pa.RecordBatch, length: int, hot_anchors: np.ndarray) -> pa.RecordBatch:
-    """The fragments of documents in id order. Copies among them need not meet their originals.
+def _stretches(docs: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """The texts in parts of bounded size, which overlap so that each window lies in just one."""
+    parts = [
+        (doc_id, offset, text[offset : offset + STRETCH_BYTES + length - 1])
+        for doc_id, text in zip(docs["doc_id"].to_pylist(), utf8_values(docs["text"]))
+        for offset in range(0, len(text) + 1, STRETCH_BYTES)
+    ]
+    return pa.record_batch(dict(zip(("doc_id", "offset", "content"), zip(*parts))))
+
+
+def _cut_and_fold(parts: pa.RecordBatch, length: int, hot_anchors: np.ndarray) -> pa.RecordBatch:
+    """The fragments of stretches in corpus order. Copies among them need not meet their originals.
 
     Such copies get an anchor of their own, so that they spread evenly, and a row of them becomes
     one fragment.
     """
     text, start, windows, anchor, fingerprint = cut_fragments(
-        utf8_values(docs["text"]), length, hot_anchors
+        utf8_values(parts["content"]), length, hot_anchors
     )
-    doc_id = docs["doc_id"].to_numpy()[text]
+    doc_id, start = parts["doc_id"].to_numpy()[text], parts["offset"].to_numpy()[text] + start
     is_copy = np.ones(len(start), bool)
     is_copy[np.unique(fingerprint, return_index=True)[1]] = False
     own_anchor = mix(mix(doc_id.view(np.uint64)) + start.view(np.uint64)).view(np.int64)

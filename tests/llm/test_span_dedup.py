@@ -88,7 +88,7 @@ def test_matches_brute_force(spark, monkeypatch, length, hot_fragments):
     texts |= {100 + n: source for n in range(30)}
     texts |= {-3: plain[:50], -2: plain[50:], -1: plain, 200: plain[1:] + "é", 201: "é" + plain}
     texts |= {202: "a" * 100, 203: "a" * 5000, 204: "xyz" * 34, 205: "漢字" * 500}
-    texts |= {206: prose(2, 6000) * 30}
+    texts |= {206: prose(2, 6000) * 30, 207: " " * 1_000_000}
     rows, settled = with_odd_rows(texts)
     result = remove_repeated_spans(documents(spark, rows), length, memory_bytes=100_000)
     assert_rows(result, brute_force(settled, length))
