@@ -82,7 +82,9 @@ class LineIndex:
             newest = self.runs()[-self._fanout :]
             if len(newest) < self._fanout or newest[0].level != newest[-1].level:
                 return
-            merged = _first_documents(reduce(DataFrame.union, map(self._read, newest)))
+            # A union of bare scans would list the runs' buckets side by side, not pair them up.
+            parts = [self._read(run).filter("hash IS NOT NULL") for run in newest]
+            merged = _first_documents(reduce(DataFrame.union, parts))
             self._write(merged, newest[0].level + 1, newest[0].buckets, replaced=len(newest))
 
     def _write(self, hashes: DataFrame, level: int, buckets: int, replaced: int = 0) -> Run:

@@ -1,9 +1,12 @@
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from riskloom.llm.line_dedup import LineIndex, drop_repeated_lines
 from riskloom.llm.queries import REPEATED_LINES_SQL, repeated_lines
+from riskloom.llm.tasks import mounted_path
 from tests.llm.corpus import CLASHING_NAMES, documents, prose, with_odd_rows
 from tests.support import assert_matches_sql, assert_rows, data_dir, plan_of
 
@@ -53,6 +56,10 @@ def test_an_index_lasts_is_compacted_and_takes_a_batch_twice(spark, tmp_path):
         result = index.add_batch(documents(spark, [(n, texts[n]) for n in ids]))
         assert_rows(result.select(RESULT), [expected[n] for n in ids])
     assert [run.level for run in index.runs()] == [2, 0]
+    merged = index.runs()[0]
+    paths = Path(mounted_path(merged.path)).glob("*.parquet")
+    files = [pq.read_table(path)["hash"].to_pylist() for path in paths]
+    assert 0 < len(files) <= merged.buckets and all(own == sorted(set(own)) for own in files)
     assert not [entry for entry in spark.catalog.listTables() if "line_run" in entry.name]
     assert "Exchange" not in plan_of(index._read(index.runs()[0]).groupBy("hash").count())
 
