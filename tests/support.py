@@ -18,6 +18,8 @@ from riskloom.schema import PAYMENTS_SCHEMA
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds {scale}")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

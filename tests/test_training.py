@@ -263,7 +263,7 @@ def test_the_forest_has_a_hundred_fully_grown_trees(spark, folder, queries_regis
     assert (forest.getMinInstancesPerNode(), forest.getMinWeightFractionPerNode()) == (1, 0)
 
 
-def test_boosting_makes_a_hundred_rounds(spark, folder, queries_registry):
+def test_boosting_adds_a_hundred_trees(spark, folder, queries_registry):
     assert held_out_auc(frame(training.train_boosted_trees(spark, folder))) > 0.82
     boosted = saved_classifier(queries_registry)
     assert (len(boosted.trees), boosted.getMaxDepth(), boosted.getStepSize()) == (100, 6, 0.3)
