@@ -50,16 +50,13 @@ class UrlModel:
     intercept: float
 
     def block_probability(self, host: Column, path: Column) -> Column:
-        weights = double_array(self.weights)
-        log_odds = self.intercept + F.aggregate(
-            _slots(host, path, len(self.weights)),
-            F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("n")),
-            lambda so_far, slot: F.struct(
-                (so_far.total + F.get(weights, slot)).alias("total"), (so_far.n + 1).alias("n")
-            ),
-            lambda summed: summed.total / F.sqrt(F.greatest(summed.n, F.lit(1))),
-        )
-        return logistic(log_odds)
+        def log_odds(weights: Column, slots: Column) -> Column:
+            total = F.aggregate(slots, F.lit(0.0), lambda sum_, slot: sum_ + F.get(weights, slot))
+            return self.intercept + total / F.sqrt(F.greatest(F.size(slots), F.lit(1)))
+
+        # As arguments of a lambda, both arrays are evaluated once and not again for every slot.
+        arguments = double_array(self.weights), _slots(host, path, len(self.weights))
+        return logistic(F.zip_with(*map(F.array, arguments), log_odds)[0])
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
