@@ -7,8 +7,8 @@ yet the pairs of a bucket are never listed:
 1. Texts with the same words are folded into one.
 2. A text leaves its ``MIN_BANDS - 1`` fullest buckets. Candidates still meet in another, and texts
    that merely share boilerplate drop out.
-3. Each text is aligned with the first members of a few of its buckets. That joins up a group of
-   copies, however large, with work in proportion to its size.
+3. Each text is aligned with the first members of a few of its buckets, candidates or not. That
+   joins up a group of copies, however large, with work in proportion to its size.
 4. Buckets that still hold several components are cut into tiles of bounded size. There each text
    outside the largest component is screened against the rest, and aligned where that could link.
 """

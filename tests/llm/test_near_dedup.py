@@ -81,15 +81,18 @@ def test_no_candidate_is_lost_in_crowded_buckets(spark, monkeypatch):
         texts[3 * n + 1] = f"{prose(n + 9, n % 30)} {passage} {prose(-n, n % 17)}"
     text_words = hashed(texts)
     keys = {doc_id: sketch(own) for doc_id, own in text_words.items()}
-    links = [
-        (a, b)
-        for a, b in combinations(texts, 2)
-        if np.sum(keys[a] == keys[b]) >= MIN_BANDS
-        and are_similar(text_words[a], text_words[b], 0.8)
-    ]
-    expected = classes_of(texts, links)
+    pairs = combinations(texts, 2)
+    similar = [(a, b) for a, b in pairs if are_similar(text_words[a], text_words[b], 0.8)]
+    candidates = [(a, b) for a, b in similar if np.sum(keys[a] == keys[b]) >= MIN_BANDS]
+    expected = classes_of(texts, candidates)
     assert 50 < len(set(expected.values())) < len(texts) - 50, "both outcomes should be common"
-    assert_rows(near_duplicate_classes(documents(spark, texts.items())), expected.items())
+
+    # The first alignments may also link similar texts that agree in fewer bands.
+    docs, widest = documents(spark, texts.items()), classes_of(texts, similar)
+    found = dict(rows_of(near_duplicate_classes(docs)))
+    assert all(found[n] == found[expected[n]] and widest[n] == widest[found[n]] for n in texts)
+    monkeypatch.setattr(near_dedup, "_FIRST_TRIES", 0)
+    assert_rows(near_duplicate_classes(docs), expected.items())
 
 
 def test_one_of_each_group_stays_among_odd_and_very_long_texts(spark):
