@@ -41,7 +41,8 @@ def test_the_temperature_undoes_overconfidence():
 
 
 def test_unlabelled_junk_goes_and_odd_rows_get_scores(spark):
-    texts = {n: prose(n, 60) if n % 3 else " $$$ ".join(words(n, 60)) for n in range(150)}
+    # Lengths vary, so that they do not give the label away.
+    texts = {n: (" " if n % 3 else " $$$ ").join(words(n, 30 << n % 5)) for n in range(150)}
     docs = documents(spark, with_odd_rows(texts)[0])
     labels = [(n, int(n % 3 > 0)) for n in range(90)] + [(0, 1), (1, None), (None, 0), (777, 0)]
     model = fit_quality_model(docs, table(spark, labels, LABELS), max_training_rows=80)
