@@ -37,11 +37,11 @@ def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 42) -> Net
     folds[np.argsort(labels, kind="stable")] = np.arange(len(labels)) % _CALIBRATION_FOLDS
     unseen_log_odds = np.empty(len(labels))
     for fold in np.unique(folds):
-        held = folds == fold
-        network = _train(features[~held], labels[~held], seed)
-        unseen_log_odds[held] = network.log_odds(features[held])
+        network = _train(features, labels, np.flatnonzero(folds != fold), seed)
+        for held in _in_batches(np.flatnonzero(folds == fold)):
+            unseen_log_odds[held] = network.log_odds(features[held])
     temperature = fit_temperature(unseen_log_odds, labels)
-    return replace(_train(features, labels, seed), temperature=temperature)
+    return replace(_train(features, labels, np.arange(len(labels)), seed), temperature=temperature)
 
 
 def fit_temperature(log_odds: np.ndarray, labels: np.ndarray) -> float:
@@ -55,11 +55,13 @@ def fit_temperature(log_odds: np.ndarray, labels: np.ndarray) -> float:
     return float(_TEMPERATURES[np.argmin(losses)])
 
 
-def _train(features: np.ndarray, labels: np.ndarray, seed: int) -> Network:
-    """Adam on noisy mini-batches, with a learning rate that falls to zero."""
+def _train(features: np.ndarray, labels: np.ndarray, used: np.ndarray, seed: int) -> Network:
+    """Adam on noisy mini-batches of the ``used`` rows, with a learning rate that falls to zero."""
     random = np.random.default_rng(seed)
-    center, spread = features.mean(axis=0, dtype=float), features.std(axis=0, dtype=float) + 1e-4
-    inputs, width = (features - center) / spread, features.shape[1]
+    parts, width = _in_batches(used), features.shape[1]
+    center = sum(features[rows].sum(axis=0, dtype=float) for rows in parts) / len(used)
+    squares = sum(((features[rows] - center) ** 2).sum(axis=0) for rows in parts)
+    spread = np.sqrt(squares / len(used)) + 1e-4
     layers = [
         random.normal(0, 0.1 * width**-0.5, (width, _HIDDEN_UNITS)),
         np.zeros(_HIDDEN_UNITS),
@@ -68,8 +70,8 @@ def _train(features: np.ndarray, labels: np.ndarray, seed: int) -> Network:
     ]
     means, squares = ([np.zeros_like(layer) for layer in layers] for _ in range(2))
     for step in range(1, _STEPS + 1):
-        rows = random.integers(len(labels), size=_BATCH_ROWS)
-        batch = inputs[rows] + random.normal(0, _INPUT_NOISE, (_BATCH_ROWS, width))
+        rows = used[random.integers(len(used), size=_BATCH_ROWS)]
+        batch = random.normal((features[rows] - center) / spread, _INPUT_NOISE)
         rate = _LEARNING_RATE * (1 - step / _STEPS) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         gradients = _gradients(layers, batch, labels[rows])
         for layer, mean, square, gradient in zip(layers, means, squares, gradients):
@@ -79,6 +81,11 @@ def _train(features: np.ndarray, labels: np.ndarray, seed: int) -> Network:
     return Network((features.min(axis=0), features.max(axis=0)), center, spread, layers)
 
 
+def _in_batches(rows: np.ndarray) -> list[np.ndarray]:
+    """Row numbers in small groups, so that the features are never copied whole."""
+    return np.array_split(rows, len(rows) // 1024 + 1)
+
+
 def _forward(layers: list[np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     hidden_weights, hidden_bias, output_weights, output_bias = layers
     hidden = np.maximum(inputs @ hidden_weights + hidden_bias, 0)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,24 +19,23 @@ MIN_SCORE = 0.7
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Word vectors and the network on top. Without a network, every text scores ``base_rate``."""
+    """Word vectors, broadcast at a fixed size of about 6 MB, and the network on top.
 
-    vectors: np.ndarray
+    Without a network, every text scores ``base_rate``.
+    """
+
+    vectors: Broadcast
     network: Network | None
     base_rate: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         if self.network is None:
             return np.full(len(texts), self.base_rate)
-        return self.network.probability(pool(texts, self.vectors))
+        return self.network.probability(pool(texts, self.vectors.value))
 
     def scorer(self, spark: SparkSession) -> Callable[[Column], Column]:
-        """A column function from a whole text to the chance that it is good. Null is empty.
-
-        The model that it broadcasts has a fixed size of about 6 MB.
-        """
-        model = spark.sparkContext.broadcast(self)
-        return column_function(spark, lambda texts: pa.array(model.value.scores(texts)), "double")
+        """A column function from a whole text to the chance that it is good. Null is empty."""
+        return column_function(spark, lambda texts: pa.array(self.scores(texts)), "double")
 
 
 def fit_quality_model(
@@ -49,11 +49,10 @@ def fit_quality_model(
     text gets it as its score; where none does, nothing speaks against any text, and all get 1.
     """
     spark = docs.sparkSession
-    vectors = learn_word_vectors(docs)
-    shared = spark.sparkContext.broadcast(vectors)
+    vectors = spark.sparkContext.broadcast(learn_word_vectors(docs))
 
     def pooled(texts: pa.Array) -> pa.Array:
-        return pa.array(list(pool(texts, shared.value)), pa.list_(pa.float32()))
+        return pa.array(list(pool(texts, vectors.value)), pa.list_(pa.float32()))
 
     drawn = (
         labels.filter(F.col("quality").isin(0, 1))
@@ -70,13 +69,14 @@ def fit_quality_model(
         .agg(F.max("text").alias("text"))
         .select("doc_id", "quality", column_function(spark, pooled, "array<float>")("text"))
         .toArrow()
-        .sort_by("doc_id")
     )
-    quality = examples["quality"].to_numpy()
+    order = np.argsort(examples["doc_id"].to_numpy())
+    quality = examples["quality"].to_numpy()[order]
     base_rate = float(quality.mean()) if len(quality) else 1.0
     if base_rate in (0, 1):
         return QualityModel(vectors, None, base_rate)
-    features = examples.columns[-1].combine_chunks().flatten().to_numpy().reshape(-1, POOLED_SIZE)
+    parts = [chunk.flatten().to_numpy() for chunk in examples.columns[-1].chunks]
+    features = np.concatenate(parts).reshape(-1, POOLED_SIZE)[order]
     return QualityModel(vectors, fit_network(features, quality), base_rate)
 
 

@@ -9,6 +9,7 @@ Words share a fixed number of hash buckets, so the table does not grow with the
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import mix
 from riskloom.llm.rows import text_or_empty
@@ -36,7 +37,8 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
 
     texts = docs.select(text_or_empty("text").alias("text"))
     partial = map_batches(texts, add_up, ", ".join(f"{name} long" for name in ["bucket", *names]))
-    buckets, *totals = partial.groupBy("bucket").sum(*names).toArrow().columns
+    summed = partial.groupBy("bucket").agg(*(F.sum(name).cast("float") for name in names))
+    buckets, *totals = summed.toArrow().columns
     vectors = np.zeros((BUCKETS, DIMENSIONS), np.float32)
     if len(buckets):
         order = np.argsort(buckets.to_numpy())
