@@ -60,6 +60,20 @@ def decoder(
     return column_function(spark, lambda ids: _vocabulary(model).decode(ids, check_every), "string")
 
 
+def round_trip(
+    spark: SparkSession, model_path: str, check_every: int = 50
+) -> Callable[[Column], Column]:
+    """Encoder and decoder in one Python worker: from texts to a struct of ``ids`` and ``text``."""
+    model = Path(model_path).read_bytes()
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _vocabulary(model).encode(texts, check_every)
+        decoded = _vocabulary(model).decode(ids, check_every)
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "text"])
+
+    return column_function(spark, there_and_back, "struct<ids: array<int>, text: string>")
+
+
 def merge(segment: str, costs: dict[str, float]) -> list[str]:
     """Join neighbouring symbols, the cheapest and then the leftmost pair first, while any can be.
 

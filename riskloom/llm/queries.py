@@ -88,16 +88,16 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text that they decode to."""
-    model = pieces.model_file(PIECE_MODEL)
-    ids = pieces.encoder(spark, model)(text_or_empty("text"))
+    coded = pieces.round_trip(spark, pieces.model_file(PIECE_MODEL))(text_or_empty("text"))
     return (
         read_table(spark, data_dir, "documents")
-        .select("doc_id", ids.alias("ids"))
+        .select("doc_id", coded.alias("coded"))
+        .select("doc_id", "coded.*")
         .select(
             "doc_id",
             F.size("ids").cast("long").alias("n_tokens"),
             F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-            F.sha2(pieces.decoder(spark, model)("ids"), 256).alias("decoded_sha256"),
+            F.sha2("text", 256).alias("decoded_sha256"),
         )
     )
 
