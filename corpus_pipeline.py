@@ -44,13 +44,13 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether decoding them gives its text back."""
-    model = pieces.model_file(PIECE_MODEL)
-    encoded = document_texts(docs).withColumn("ids", pieces.encoder(spark, model)("text"))
+    there_and_back = pieces.round_trip(spark, pieces.model_file(PIECE_MODEL))
+    encoded = document_texts(docs).withColumn("coded", there_and_back("text"))
     return encoded.select(
         "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (pieces.decoder(spark, model)("ids") == F.col("text")).alias("round_trips"),
+        "coded.ids",
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        (F.col("coded.text") == F.col("text")).alias("round_trips"),
     )
 
 
