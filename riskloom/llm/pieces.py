@@ -136,8 +136,9 @@ class Vocabulary:
         self._joins[tuple(self._numbers[pairs].T)] = True
 
     def encode(self, texts: pa.Array, check_every: int) -> pa.Array:
-        if len(self._merged) > _REMEMBERED_SEGMENTS:
-            self._merged.clear()
+        # Common segments come early, so the latest ones are the cheapest to forget.
+        while len(self._merged) > _REMEMBERED_SEGMENTS:
+            self._merged.popitem()
         decoded = [_as_text(text) for text in utf8_values(texts)]
         ids, new_segments = self._encode(decoded)
         probes = ["\n".join(segments) for segments in batched(new_segments, 16)]
