@@ -10,8 +10,7 @@ After Bingmann, Fischer and Osipov, "Inducing Suffix and LCP Arrays in External
 changes: tuples move in batches, and symbols are read from the text, which may be a mapped file.
 """
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -56,9 +55,10 @@ class _Level:
 
     def induce(self, seeds: Suffixes, cap: int) -> Iterator[np.ndarray]:
         """From the valleys in rising order, the tuples of all suffixes in falling order."""
-        upward = self._sweep(seeds, cap, downward=False)
+        upward = _in_blocks(self._sweep(seeds, cap, downward=False), self._workspace.block)
         falling = (tuple(tuples[1:].compress(tuples[0] & 1 == 0, axis=1)) for tuples in upward)
-        return self._sweep(_reverse(falling, self._workspace), cap, downward=True)
+        downward = self._sweep(_reverse(falling, self._workspace), cap, downward=True)
+        return _in_blocks(downward, self._workspace.block)
 
     def _find_valleys(self) -> Iterator[np.ndarray]:
         text, changes = self._text, np.empty(0, self._type)
@@ -80,11 +80,11 @@ class _Level:
         names, distinct = workspace.zeros(len(valleys), self._type), 0
         last, last_length = len(text), 0
         for keys, positions, _ in self.induce(seeds, cap=0):
-            rising = positions[(keys & 1 == 0) & (positions > 0)]
-            starts = rising[text[rising - 1] > text[rising]]
+            rising = positions.compress((keys & 1 == 0) & (positions > 0))
+            starts = rising.compress(text.take(rising - 1) > text.take(rising))
             if not len(starts):
                 continue
-            numbers = number_at[starts // 2]
+            numbers = number_at.take(starts // 2)
             is_last = numbers + 1 == len(valleys)
             lengths = np.where(is_last, len(text), valleys.take(numbers + 1, mode="clip"))
             lengths += 1 - starts
@@ -106,39 +106,56 @@ class _Level:
             queue.push(np.stack([keys, positions, shared], dtype=self._type))
 
         minima = _PrefixMinima(self._alphabet, cap, self._workspace) if cap else None
-        never, previous, done, done_size = 2 * self._alphabet, (-2, 0), [], 0
-        while (front := queue.front()).size:
-            next_keys = self._keys(front[1] - 1, downward)
-            next_keys[(next_keys < front[0]) | (front[1] == 0)] = never
-            # Tuples can leave together up to the first one that their inductions would overtake.
-            size = np.count_nonzero(front[0] <= np.minimum.accumulate(next_keys))
-            popped = queue.pop(size)
-            inducing = np.flatnonzero(next_keys[:size] < never)
-            induced = popped.take(inducing, axis=1)
-            induced[0] = next_keys[inducing]
-            induced[1] -= 1
+        previous = (-2, 0)
+        while queue:
+            tuples, end = queue.pop()
+            tuples, next_keys, added = self._complete(tuples, end, downward)
+            inducing = np.flatnonzero(next_keys >= end)
+            keys = next_keys.take(inducing)
+            shared = np.zeros_like(keys)
             if minima:
-                self._mend_seams(popped, previous, cap)
-                induced[2] = minima.induced(popped[2], inducing, induced[0] // 2)
-                previous = popped[:2, -1]
-            queue.push(induced)
-
-            done.append(popped.copy())
-            done_size += size
-            if done_size >= self._workspace.block or not queue.front().size:
-                yield np.hstack(done)
-                done, done_size = [], 0
-
-    def _mend_seams(self, popped: np.ndarray, previous: Iterable[int], cap: int) -> None:
-        """A tuple brings its common prefix with the last of its own key. Redo it at new keys."""
-        keys, positions, shared = popped
+                self._mend_prefixes(tuples, added, previous, cap)
+                shared, previous = minima.induced(tuples[2], inducing, keys >> 1), tuples[:2, -1]
+            queue.push(np.stack([keys, tuples[1].take(inducing) - 1, shared]))
+            yield tuples
+
+    def _complete(self, popped: np.ndarray, end: int, downward: bool) -> tuple[np.ndarray, ...]:
+        """Merge in the suffixes that popped tuples induce below ``end``, too early for the queue.
+
+        Returns all the tuples in order, the key that each induces, and the places of those added.
+        """
+        size = popped.shape[1]
+        parts, inducers = [popped], [np.arange(size)]
+        next_keys = [self._induced_keys(popped, downward)]
+        while len(rows := np.flatnonzero((next_keys[-1] >= 0) & (next_keys[-1] < end))):
+            added = parts[-1].take(rows, axis=1)
+            added[0], added[1] = next_keys[-1][rows], added[1] - 1
+            inducers.append(rows + size - parts[-1].shape[1])
+            parts.append(added)
+            next_keys.append(self._induced_keys(added, downward))
+            size += len(rows)
+        if len(parts) == 1:
+            return popped, next_keys[0], rows
+        tuples = np.hstack(parts)
+        order = _induction_order(tuples[0], np.concatenate(inducers), popped.shape[1])
+        places = np.flatnonzero(order >= popped.shape[1])
+        return tuples.take(order, axis=1), np.concatenate(next_keys).take(order), places
+
+    def _mend_prefixes(self, tuples: np.ndarray, added: np.ndarray, previous, cap: int) -> None:
+        """A queued tuple brings its common prefix with the last of its key. Measure the others."""
+        keys, positions, shared = tuples
         last_key, last_position = previous
-        steps = np.concatenate([[last_key], keys[:-1]]) ^ keys
-        shared[steps != 0] = 0
-        seams = np.flatnonzero(steps == 1)
-        if len(seams):
-            before = np.where(seams > 0, positions[seams - 1], last_position)
-            shared[seams] = self._common_prefix(positions[seams], before, cap)
+        steps = np.insert(keys[:-1], 0, last_key) ^ keys
+        steps[added] |= 1
+        shared *= steps == 0
+        unknown = np.flatnonzero(steps == 1)
+        before = np.where(unknown > 0, positions[unknown - 1], last_position)
+        shared[unknown] = self._common_prefix(positions[unknown], before, cap)
+
+    def _induced_keys(self, tuples: np.ndarray, downward: bool) -> np.ndarray:
+        """The key of each tuple's left neighbour, or -1 if this sweep does not induce it."""
+        keys = self._keys(tuples[1] - 1, downward)
+        return (keys + 1) * ((keys >= tuples[0]) & (tuples[1] > 0)) - 1
 
     def _keys(self, positions: np.ndarray, downward: bool) -> np.ndarray:
         symbols = self._text.take(positions).astype(self._type, copy=False)
@@ -147,7 +164,7 @@ class _Level:
     def _key_ranges(self, downward: bool) -> np.ndarray:
         """Ends of key ranges of even size, by sampling. A frequent symbol's keys stand alone."""
         length = len(self._text)
-        ranges = max(math.isqrt(length) // 8, length // self._workspace.block, 1)
+        ranges = max(length // self._workspace.block, length.bit_length() // 2, 1)
         drawn = np.random.default_rng(0).integers(length, size=16 * ranges)
         quantiles = np.sort(self._keys(drawn, downward))[::16]
         frequent = quantiles[~opens_run(quantiles)]
@@ -159,10 +176,11 @@ class _Level:
         lengths, offset = np.zeros(len(a), self._type), 0
         equal = np.flatnonzero(limits > 0)
         while len(equal):
-            equal = equal[self._text[a[equal] + offset] == self._text[b[equal] + offset]]
+            shifted = self._text[offset:]
+            equal = equal.compress(shifted.take(a.take(equal)) == shifted.take(b.take(equal)))
             offset += 1
             lengths[equal] = offset
-            equal = equal[limits[equal] > offset]
+            equal = equal.compress(limits.take(equal) > offset)
         return lengths
 
 
@@ -197,6 +215,38 @@ class _PrefixMinima:
         return lengths
 
 
+def _induction_order(keys: np.ndarray, inducers: np.ndarray, queued: int) -> np.ndarray:
+    """Order by key. On equal keys the first ``queued`` tuples lead, and others follow as induced.
+
+    Ties are broken by ever earlier inducers, twice as far back in each step.
+    """
+    ranks = keys.astype(np.int64) * len(keys) + np.minimum(np.arange(len(keys)), queued)
+    tied = np.arange(queued, len(keys))
+    while len(tied):
+        tied = tied[np.lexsort((ranks[inducers[tied]], ranks[tied]))]
+        was_apart = opens_run(ranks[tied])
+        is_apart = was_apart | opens_run(ranks[inducers[tied]])
+        first_now, first_before = np.maximum.accumulate(
+            np.arange(len(tied)) * np.stack([is_apart, was_apart]), axis=1
+        )
+        ranks[tied] += first_now - first_before
+        inducers[tied] = inducers[inducers[tied]]
+        tied = tied[~(is_apart & np.append(is_apart[1:], True))]
+    return np.argsort(ranks, kind="stable")
+
+
+def _in_blocks(batches: Iterator[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    gathered, room = [], size
+    for tuples in batches:
+        gathered.append(tuples)
+        room -= tuples.shape[1]
+        if room <= 0:
+            yield np.hstack(gathered)
+            gathered, room = [], size
+    if gathered:
+        yield np.hstack(gathered)
+
+
 def _reverse(suffixes: Suffixes, workspace: Workspace) -> Suffixes:
     """The same suffixes backwards, each common prefix moved to the other suffix of its pair."""
     blocks = [workspace.keep(np.stack(block)) for block in suffixes if len(block[0])]

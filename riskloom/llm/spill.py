@@ -65,55 +65,26 @@ class Workspace:
 class PriorityQueue:
     """Tuples that leave by rising key, and on equal keys in the order in which they came.
 
-    Tuples are the columns of an array whose first row holds their keys. No key may be pushed that
-    is below one already popped. They wait in sorted runs in the workspace, and come into memory
-    one range of keys at a time. ``bounds`` are the ends of these ranges; a range must either hold
-    few tuples or be a single key, which is then read block by block.
+    Tuples are the columns of an array whose first row holds their keys. They wait in sorted runs
+    in the workspace, and leave one range of keys at a time. ``bounds`` are the ends of these
+    ranges; a range must either hold few tuples or be a single key, which leaves block by block.
     """
 
     def __init__(self, bounds: np.ndarray, workspace: Workspace):
         self._bounds, self._workspace = bounds, workspace
         self._is_single = np.diff(bounds, prepend=0) == 1
         self._runs, self._arrivals = [], count()
-        self._unsorted, self._unsorted_size = [], 0
-        self._front, self._front_end = np.empty((0, 0)), 0
 
-    def push(self, tuples: np.ndarray) -> None:
-        near = tuples[0] < self._front_end
-        if near.any():
-            self._front = _sorted(np.hstack([self._front, tuples[:, near]]))
-            tuples = tuples[:, ~near]
-        if tuples.size:
-            self._unsorted.append(tuples)
-            self._unsorted_size += tuples.shape[1]
-        if self._unsorted_size >= self._workspace.block:
-            self._store_unsorted()
-
-    def front(self) -> np.ndarray:
-        """Some of the smallest tuples, in order. It is empty only if the queue is."""
-        if not self._front.size:
-            self._store_unsorted()
-            if self._runs:
-                self._load(self._runs[0][0])
-        return self._front
-
-    def pop(self, number: int) -> np.ndarray:
-        """Remove and return the first tuples of the front."""
-        popped, self._front = self._front[:, :number], self._front[:, number:]
-        return popped
-
-    def _store_unsorted(self) -> None:
-        if self._unsorted:
-            run = self._workspace.keep(_sorted(np.hstack(self._unsorted)))
-            self._unsorted, self._unsorted_size = [], 0
-            self._shelve(run, next(self._arrivals))
+    def __bool__(self) -> bool:
+        return bool(self._runs)
 
-    def _shelve(self, run: np.ndarray, arrival: int) -> None:
-        if run.size:
-            first_range = int(self._bounds.searchsorted(run[0, 0], "right"))
-            heapq.heappush(self._runs, (first_range, arrival, run))
+    def push(self, tuples: np.ndarray) -> None:
+        run = self._workspace.zeros(tuples.size, tuples.dtype).reshape(tuples.shape)
+        self._shelve(_sorted(tuples, run), next(self._arrivals))
 
-    def _load(self, number: int) -> None:
+    def pop(self) -> tuple[np.ndarray, int]:
+        """The next tuples in order, and the least key that may be pushed from now on."""
+        number = self._runs[0][0]
         end, is_single = self._bounds[number], self._is_single[number]
         parts, room = [], self._workspace.block if is_single else np.inf
         while self._runs and self._runs[0][0] == number and room > 0:
@@ -122,8 +93,13 @@ class PriorityQueue:
             parts.append(run[:, :cut])
             self._shelve(run[:, cut:], arrival)
             room -= cut
-        loaded = np.concatenate(parts, axis=1)
-        self._front, self._front_end = (loaded, 0) if is_single else (_sorted(loaded), end)
+        tuples = np.concatenate(parts, axis=1)
+        return (tuples, end - 1) if is_single else (_sorted(tuples), end)
+
+    def _shelve(self, run: np.ndarray, arrival: int) -> None:
+        if run.size:
+            first_range = int(self._bounds.searchsorted(run[0, 0], "right"))
+            heapq.heappush(self._runs, (first_range, arrival, run))
 
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
@@ -132,5 +108,5 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
     return np.sort(keys.astype(np.int64) << bits | np.arange(len(keys))) & ((1 << bits) - 1)
 
 
-def _sorted(tuples: np.ndarray) -> np.ndarray:
-    return tuples.take(stable_order(tuples[0]), axis=1)
+def _sorted(tuples: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    return tuples.take(stable_order(tuples[0]), axis=1, out=out, mode="clip")
