@@ -26,7 +26,6 @@ from riskloom.session import build_session
 from riskloom.storage.editions import publish_table
 from riskloom.storage.scratch import scratch_path, stage
 from riskloom.streaming import jobs
-from riskloom.streaming.sinks import read_upserted
 
 logger = logging.getLogger(__name__)
 
@@ -298,7 +297,7 @@ def _accounts(spark: SparkSession, args: Namespace) -> DataFrame | None:
 
 def _histories(spark: SparkSession, args: Namespace) -> DataFrame | None:
     if args.features:
-        return stage(read_upserted(spark, args.features, "customer_id"))
+        return stage(jobs.read_features(spark, args.features))
     if args.history:
         return stage(customer_features(typed(open_transactions(spark, args.history))))
     return None

@@ -49,7 +49,7 @@ def summarise_customers(transactions: DataFrame) -> DataFrame:
     )
     return tallies.groupBy("customer_id").agg(
         *(merged for names in _FEATURE_PREFIXES.items() for merged in _merged_moments(*names)),
-        *(_usual_category(number).alias(name) for number, name in enumerate(CATEGORY_COLUMNS)),
+        *(category_of(leading_tally(n)).alias(name) for n, name in enumerate(CATEGORY_COLUMNS)),
         elapsed_days(F.min("first_time"), F.max("last_time")).alias("active_days"),
         F.max("last_time").alias("last_time"),
         F.sum(F.when(is_first, F.col("uses"))).alias("frequency"),
@@ -57,17 +57,20 @@ def summarise_customers(transactions: DataFrame) -> DataFrame:
 
 
 def customer_features(transactions: DataFrame) -> DataFrame:
-    """Each customer's features, from complete transactions. Works on batches and on streams.
-
-    A stream allows one aggregation only, so its state holds a counter for each category used.
-    """
+    """Each customer's features, from complete transactions."""
     complete = drop_incomplete(require_columns(transactions, TRAINING_INPUTS))
-    if not transactions.isStreaming:
-        return summarise_customers(complete).drop("last_time", "frequency")
-    none = F.lit(MISSING_CATEGORY)
-    modes = [F.coalesce(F.mode(c, deterministic=True), none).alias(c) for c in CATEGORY_COLUMNS]
-    span = elapsed_days(F.min("start_time"), F.max("start_time")).alias("active_days")
-    return complete.groupBy("customer_id").agg(*money_aggregates(), *modes, span)
+    return summarise_customers(complete).drop("last_time", "frequency")
+
+
+def leading_tally(column_no: int) -> Column:
+    """Aggregate over tallies: a column's commonest category, in a struct that sorts first."""
+    is_own = (F.col("column_no") == column_no) & F.isnotnull("category_value")
+    return F.min(F.when(is_own, F.struct((-F.col("uses")).alias("minus_uses"), "category_value")))
+
+
+def category_of(tally: Column) -> Column:
+    """The category of a :func:`leading_tally`, or 'missing' if there is none."""
+    return F.coalesce(tally["category_value"], F.lit(MISSING_CATEGORY))
 
 
 def single_payment_features() -> dict[str, Column]:
@@ -99,9 +102,3 @@ def _merged_moments(column: str, prefix: str) -> list[Column]:
         sum_or_zero(total).alias(f"{prefix}_sum"),
         F.sqrt(F.try_divide(squares, F.sum(count) - 1)).alias(f"{prefix}_std"),
     ]
-
-
-def _usual_category(column_no: int) -> Column:
-    is_own = (F.col("column_no") == column_no) & F.isnotnull("category_value")
-    commonest = F.min(F.when(is_own, F.struct(-F.col("uses"), "category_value")))
-    return F.coalesce(commonest["category_value"], F.lit(MISSING_CATEGORY))

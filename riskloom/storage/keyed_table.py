@@ -1,6 +1,6 @@
 """A stored table with one row per key, on plain Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,12 +20,14 @@ class KeyedTable:
 
     Writing the same rows again changes nothing, which makes retries safe. Every ``max_changes``
     upserts the table is rewritten whole, so a read never merges more editions than that.
+    ``merge``, if given, makes one row of all of a key's rows, instead of taking the newest.
     """
 
     folder: OutputFolder
     schema: StructType | str
     keys: Sequence[str]
     max_changes: int = 20
+    merge: Callable[[DataFrame], DataFrame] | None = None
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and replace known ones. ``rows`` must hold each key once."""
@@ -43,6 +45,8 @@ class KeyedTable:
         editions = self._live_editions()
         if len(editions) <= 1:
             return self.folder.read(editions, self.schema)
+        if self.merge:
+            return self.merge(self.folder.read(editions, self.schema))
         numbered = [
             self.folder.read([edition], self.schema).withColumn("_edition", F.lit(edition.number))
             for edition in editions

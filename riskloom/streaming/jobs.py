@@ -5,7 +5,7 @@ Each reads Parquet files as they arrive at ``source``, and keeps its table and i
 what has arrived and ends. Starting it again with the same ``output`` resumes it.
 
 No job sets a watermark, because a row counts however late it is. The state is one small row per
-customer or hour.
+customer, category of a customer, or hour.
 """
 
 from dataclasses import dataclass
@@ -22,13 +22,13 @@ from riskloom.models.scoring import (
     requested_histories,
 )
 from riskloom.operators.cleaning import normalize, screen_feed
-from riskloom.operators.customers import customer_features
 from riskloom.operators.labels import RiskRule, customer_activity
 from riskloom.schema import PAYMENTS_SCHEMA, RAW_PAYMENTS_SCHEMA, REQUESTS_SCHEMA
 from riskloom.sources.tables import stream_table
 from riskloom.storage.editions import OutputFolder
 from riskloom.storage.keyed_table import KeyedTable
 from riskloom.storage.screened_table import ScreenedTable
+from riskloom.streaming import features
 from riskloom.streaming.sinks import (
     RunningStream,
     append_batches,
@@ -96,10 +96,19 @@ def read_labels(spark: SparkSession, output: str, rule: RiskRule) -> DataFrame:
 
 def maintain_features(
     spark: SparkSession, source: str, output: str, interval: str | None = None
-) -> RunningStream[KeyedTable]:
+) -> RunningStream[features.FeatureTable]:
     """Keep the customer feature table that scoring looks histories up in current."""
-    payments = normalize(stream_table(spark, source, PAYMENTS_SCHEMA))
-    return upsert_changes(customer_features(payments), output, "customer_id", interval)
+    tallies = features.running_tallies(normalize(stream_table(spark, source, PAYMENTS_SCHEMA)))
+    stream = upsert_changes(
+        tallies, output, "customer_id", interval, features.customer_updates, features.merge_updates
+    )
+    return RunningStream(stream.query, features.FeatureTable(stream.table))
+
+
+def read_features(spark: SparkSession, output: str) -> DataFrame:
+    """The table that :func:`maintain_features` keeps, for another job."""
+    stored = read_upserted(spark, output, "customer_id", features.merge_updates)
+    return features.without_counts(stored)
 
 
 def serve_requests(

@@ -12,6 +12,7 @@ from riskloom.storage.keyed_table import KeyedTable
 from riskloom.storage.screened_table import ScreenedTable, screened_writer
 
 Table = TypeVar("Table")
+Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -42,10 +43,7 @@ def append_screened(
 
 
 def append_batches(
-    rows: DataFrame,
-    transform: Callable[[DataFrame], DataFrame],
-    output: str,
-    interval: str | None,
+    rows: DataFrame, transform: Transform, output: str, interval: str | None
 ) -> StreamingQuery:
     """Append each micro-batch's result as an edition of ``<output>/table``.
 
@@ -63,24 +61,33 @@ def append_batches(
 
 
 def upsert_changes(
-    aggregate: DataFrame, output: str, key: str, interval: str | None
+    aggregate: DataFrame,
+    output: str,
+    key: str,
+    interval: str | None,
+    per_key: Transform = lambda changed: changed,
+    merge: Transform | None = None,
 ) -> RunningStream[KeyedTable]:
     """Upsert the rows of a streaming aggregate that each micro-batch changed.
 
     The rows carry totals rather than increments, so a micro-batch that is replayed after a crash
-    writes the same values again.
+    writes the same values again. If the aggregate is finer than ``key``, ``per_key`` makes one row
+    of each key's changes, and ``merge`` one of its rows from several micro-batches.
     """
     folder = OutputFolder(aggregate.sparkSession, f"{output}/table")
-    table = KeyedTable(folder, aggregate.schema, [key])
+    table = KeyedTable(folder, per_key(aggregate).schema, [key], merge=merge)
     writer = aggregate.writeStream.outputMode("update")
-    writer = writer.foreachBatch(lambda changed, _: table.upsert(changed))
+    writer = writer.foreachBatch(lambda changed, _: table.upsert(per_key(changed)))
     return RunningStream(_schedule(writer, output, interval).start(), table)
 
 
-def read_upserted(spark: SparkSession, output: str, key: str) -> DataFrame:
+def read_upserted(
+    spark: SparkSession, output: str, key: str, merge: Transform | None = None
+) -> DataFrame:
     """The current rows of a table that :func:`upsert_changes` maintains, for another job."""
     folder = OutputFolder(spark, f"{output}/table")
-    return KeyedTable(folder, spark.read.parquet(folder.current()).schema, [key]).read()
+    schema = spark.read.parquet(folder.current()).schema
+    return KeyedTable(folder, schema, [key], merge=merge).read()
 
 
 def _schedule(writer: DataStreamWriter, output: str, interval: str | None) -> DataStreamWriter:

@@ -80,6 +80,21 @@ def test_features_count_a_replayed_batch_once(spark, odd_dir, arrivals, source,
     assert_rows(streamed.read(), customer_features(payments(spark, odd_dir)))
 
 
+def test_the_usual_category_holds_until_another_overtakes_it(spark, source, output):
+    batches = [
+        {"holds": "bbb", "overtaken": "aab", "tied": "bba", "late": [None]},
+        {"holds": "aa", "overtaken": "bb", "tied": "a", "late": "c"},
+    ]
+    for n, batch in enumerate(batches):
+        rows = [payment(name, channel_id=used) for name, own in batch.items() for used in own]
+        write_parquet(Path(source) / f"{n}.parquet", rows, PAYMENTS_SCHEMA)
+        jobs.maintain_features(spark, source, output).finish()
+    stored = jobs.read_features(spark, output)
+    usual = {"holds": "b", "overtaken": "b", "tied": "a", "late": "c"}
+    assert_rows(stored["customer_id", "channel_id"], usual.items())
+    assert_rows(stored, customer_features(spark.read.parquet(source)))
+
+
 def test_labels_survive_a_crash(spark, odd_dir, arrivals, source, output, crash_before_publishing):
     files = arrivals("payments")
     next(files)
