@@ -10,6 +10,7 @@ from riskloom.storage.scratch import materialize
 
 ROWS_PER_RANGE = 200_000
 _MAX_RANGES = 50_000
+_SAMPLES_PER_RANGE = 8
 
 
 def running_totals(
@@ -24,21 +25,17 @@ def running_totals(
     A window puts each group in one task, so it is used as it is only for a table of at most
     ``ROWS_PER_RANGE`` rows. A larger table is cut into even ranges of the sort order. Each range
     is summed on its own, and shifted by the totals of the ranges before it. Ranges that
-    fail ``needed`` are left out unranked; it sees a range as one row with the summed weights.
+    fail ``needed`` are left out; it sees a range as one row with the summed weights. Rows are
+    shuffled once, and those that are left out not at all.
 
     ``by`` must be free of nulls, and ``order`` must be unique within a group.
     """
     rows = materialize(df)
-    range_count = min(math.ceil(rows.count() / ROWS_PER_RANGE), _MAX_RANGES)
-    if range_count <= 1:
+    row_count = rows.count()
+    if row_count <= ROWS_PER_RANGE:
         return _accumulate(rows, by, order, weights)
 
-    # Range bounds come from a sample, so they are pinned down before two branches read them.
-    ranged = materialize(
-        rows.repartitionByRange(range_count, *by, *order).withColumn(
-            "_range", F.spark_partition_id()
-        )
-    )
+    ranged = _with_range(rows, row_count, F.struct(*by, *order))
     range_key = [*by, "_range"]
     range_totals = ranged.groupBy(*range_key).agg(*(F.sum(w).alias(w) for w in weights))
     offsets = _accumulate(range_totals, by, ["_range"], weights)
@@ -50,10 +47,37 @@ def running_totals(
     return ranged.join(offsets.drop(*weights), range_key).withColumns(shifted).drop("_range")
 
 
-def with_position(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's 0-based ``position`` in its group, under the same terms as above."""
-    counted = running_totals(df.withColumn("_one", F.lit(1)), by, order, ["_one"])
-    return counted.select(*df.columns, F.col("_one_before").alias("position"))
+def with_position(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], only: Sequence[int] | None = None
+) -> DataFrame:
+    """Add each row's 0-based ``position`` in its group, under the same terms as above.
+
+    With ``only``, just the rows at those positions are returned.
+    """
+    first, needed = F.col("_one_before"), None
+    if only is not None:
+        wanted = F.lit([*only]).cast("array<bigint>")
+        needed = F.exists(wanted, lambda place: place.between(first, first + F.col("_one") - 1))
+    counted = running_totals(df.withColumn("_one", F.lit(1)), by, order, ["_one"], needed)
+    if needed is not None:
+        counted = counted.where(needed)
+    return counted.select(*df.columns, first.alias("position"))
+
+
+def _with_range(rows: DataFrame, row_count: int, key: Column) -> DataFrame:
+    """Add the ``_range`` of each row's key, by binary search among bounds from a bounded sample."""
+    ranges = min(math.ceil(row_count / ROWS_PER_RANGE), _MAX_RANGES)
+    sample = rows.where(F.pmod(F.xxhash64(key), F.lit(row_count)) < ranges * _SAMPLES_PER_RANGE)
+    bounds = F.filter(F.sort_array(F.collect_list(key)), lambda _, n: n % _SAMPLES_PER_RANGE == 0)
+    steps = F.lit([1 << bit for bit in range(ranges.bit_length(), -1, -1)])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get("_bounds", passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    # Declared free of nulls, or a join on it would repeat the search in a null filter.
+    number = F.coalesce(F.aggregate(steps, F.lit(0), advance), F.lit(0))
+    bounded = rows.withColumn("_bounds", materialize(sample.agg(bounds)).scalar())
+    return bounded.select(*rows.columns, number.alias("_range"))
 
 
 def _accumulate(

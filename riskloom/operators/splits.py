@@ -81,17 +81,15 @@ def split_customers(
     """Add ``split`` ('train' or 'test') and, for training customers, their ``fold``.
 
     Each class is lined up by a seeded hash of the unique ``key``, so the outcome does not depend
-    on row order or partitioning. Only the keys are ranked, to find who begins each fold. The rows
-    themselves are just compared with those few, and are never shuffled. ``labelled`` is read
-    several times, so it should be stored or materialized.
+    on row order or partitioning. Only the keys near the start of a fold are ranked, to find who
+    begins it. The rows themselves are just compared with those few, and are never shuffled.
+    ``labelled`` is read several times, so it should be stored or materialized.
     """
     draw = F.xxhash64(F.lit(plan.seed), key)
-    ranked = with_position(labelled.select(LABEL, draw.alias("draw"), key), [LABEL], ["draw", key])
-    starts = literal_table(
-        labelled.sparkSession,
-        plan.fold_starts(ClassCounts.of(labelled)),
-        f"{LABEL} int, fold int, position bigint",
-    )
+    firsts = list(plan.fold_starts(ClassCounts.of(labelled)))
+    starts = literal_table(labelled.sparkSession, firsts, f"{LABEL} int, fold int, position bigint")
+    keys = labelled.select(LABEL, draw.alias("draw"), key)
+    ranked = with_position(keys, [LABEL], ["draw", key], only=[place for *_, place in firsts])
     fold = F.lit(None).cast("int")
     for first in sorted(ranked.join(starts, [LABEL, "position"]).collect(), key=attrgetter("fold")):
         reached = (draw > first.draw) | ((draw == first.draw) & (F.col(key) >= first[key]))

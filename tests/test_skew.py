@@ -66,6 +66,14 @@ def test_one_group_is_ranked_by_many_tasks(spark, as_if_large, configure):
     ranked = with_position(spark.range(300).withColumn("g", F.lit(0)), ["g"], ["id"])
     assert ranked.where("position = id").count() == 300
     assert largest_partition_share(ranked) < 1 / 3
+    assert "_bounds" not in plan_of(ranked), "the bounds must not be copied into every row"
+
+
+@pytest.mark.parametrize("wanted", [[], [0, 14, 15, 149, 150]])
+def test_chosen_positions_are_found_in_every_group(spark, as_if_large, wanted):
+    rows = spark.range(300).withColumn("g", F.col("id") % 2)
+    expected = [(2 * place + g, g, place) for place in wanted if place < 150 for g in (0, 1)]
+    assert_rows(with_position(rows, ["g"], ["id"], only=wanted), expected)
 
 
 def test_exact_quantiles_match_numpy(spark, as_if_large):
