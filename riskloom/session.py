@@ -1,12 +1,17 @@
-"""The recommended Spark session, and running independent Spark actions side by side."""
+"""The recommended Spark session, its upkeep, and running independent actions side by side."""
 
+import gc
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 Result = TypeVar("Result")
 
 _MAX_CONCURRENT_STEPS = 20
@@ -39,6 +44,23 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def release_memory(spark: SparkSession) -> bool:
+    """Give back what finished steps still hold. Meant for the pauses between a long job's steps.
+
+    Spark drops shuffle files and broadcasts only once their handles have been garbage-collected.
+    And the C allocator keeps hundreds of MB that the JVM has freed after compiling plans, which
+    count against a container's limit. Returns whether this JVM offers to return those as well.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+    try:
+        _diagnostic_command(spark, "systemTrimNativeHeap")
+    except Py4JError as error:
+        logger.info("this JVM cannot trim its native heap: %s", error)
+        return False
+    return True
+
+
 def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent steps from several threads and return their results in order.
 
@@ -51,3 +73,14 @@ def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]])
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def _diagnostic_command(spark: SparkSession, command: str) -> None:
+    jvm = spark._jvm
+    arguments = spark.sparkContext._gateway.new_array(jvm.Object, 4)
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = command
+    # The server's own class is closed to Py4J, so the call goes through its public interface.
+    methods = jvm.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
