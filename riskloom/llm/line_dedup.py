@@ -60,10 +60,11 @@ class LineIndex:
     def add_batch(self, docs: DataFrame, min_length: int = MIN_LINE_LENGTH) -> DataFrame:
         """Like :func:`drop_repeated_lines`, for documents that come after all earlier batches."""
         docs = unique_rows(docs, "doc_id", "text")
-        return _without_lines(docs, self.add_lines(stage(_hashed_lines(docs, min_length))))
+        lines = stage(_hashed_lines(docs, min_length))
+        return _without_repeats(docs, lines, self.add_lines(lines))
 
     def add_lines(self, lines: DataFrame) -> DataFrame:
-        """Record a batch of ``hash`` and ``doc_id`` rows; return those another document owns."""
+        """Record a batch of ``hash`` and ``doc_id`` rows; return those that own their hash."""
         self._compact()
         runs = self.runs()
         fresh = _first_documents(lines)
@@ -73,9 +74,7 @@ class LineIndex:
             fresh = fresh.join(known.hint("merge"), taken, "left_anti")
         partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         own = self._write(fresh, level=0, buckets=runs[0].buckets if runs else partitions)
-        # With the document in the key, a line that very many documents hold is spread evenly.
-        owners = self._spark.read.schema(fresh.schema).parquet(own.path)
-        return lines.join(owners, ["hash", "doc_id"], "left_anti")
+        return self._spark.read.schema(fresh.schema).parquet(own.path)
 
     def _compact(self) -> None:
         while True:
@@ -136,9 +135,9 @@ def drop_repeated_lines(
 
     folder = scratch_path(spark, "lines")
     index = LineIndex(spark, folder)
-    repeats = [index.add_lines(lines.filter(F.col("batch") == n)) for n in range(len(bounds))]
+    owners = [index.add_lines(lines.filter(F.col("batch") == n)) for n in range(len(bounds))]
     Location(spark, folder).remove_at_exit()
-    return _without_lines(docs, reduce(DataFrame.union, repeats))
+    return _without_repeats(docs, lines, reduce(DataFrame.union, owners))
 
 
 def _lines() -> Column:
@@ -163,7 +162,9 @@ def _first_documents(lines: DataFrame) -> DataFrame:
     return lines.groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
 
 
-def _without_lines(docs: DataFrame, repeats: DataFrame) -> DataFrame:
+def _without_repeats(docs: DataFrame, hashed: DataFrame, owners: DataFrame) -> DataFrame:
+    # With the document in the key, a line that very many documents hold is spread evenly.
+    repeats = hashed.join(owners, ["hash", "doc_id"], "left_anti")
     per_document = repeats.groupBy("doc_id").agg(F.collect_list("line_no").alias("dropped"))
     lines, dropped = F.col("lines"), F.coalesce("dropped", F.array())
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
