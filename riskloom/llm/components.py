@@ -16,14 +16,15 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     Roots themselves get no row. In each step every id takes its smallest neighbour as its parent
     and then moves up to that one's parent, while its other links pass to the parents. Paths halve,
-    so the number of steps grows with the logarithm of a component's diameter.
+    so the number of steps grows with the logarithm of a component's diameter. Each step takes as
+    many tasks as its links need. ``links`` is read twice, so it should be stored.
     """
-    edges = materialize(_downward(links.toDF("a", "b")).distinct().hint("rebalance"))
+    moved, count = links.toDF("a", "b"), links.count()
     while True:
-        count = edges.count()
-        parents = edges.groupBy("high").agg(F.min("low"))
         tasks = max(math.ceil(count / _LINKS_PER_TASK), 1)
-        parents = materialize(parents.coalesce(tasks))
+        edges = materialize(_downward(moved).distinct().coalesce(tasks))
+        parents = materialize(edges.groupBy("high").agg(F.min("low")).coalesce(tasks))
+        count = edges.count()
         size = count * _BYTES_PER_PARENT
         hooked = lookup(edges, parents.toDF("high", "above_high"), "high", size)
         hooked = lookup(hooked, parents.toDF("low", "above_low"), "low", size, traffic=edges)
@@ -34,7 +35,6 @@ def component_roots(links: DataFrame) -> DataFrame:
             F.when(to_parent, F.col("high")).otherwise(F.col("above_high")).alias("a"),
             F.coalesce("above_low", "low").alias("b"),
         )
-        edges = materialize(_downward(moved).distinct().coalesce(tasks))
 
 
 def _downward(links: DataFrame) -> DataFrame:
