@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import gram_hashes, offsets_of
 from riskloom.llm.bm25 import FULL_SCORE, InvertedIndex, weigh_postings
-from riskloom.llm.rows import among, document_texts, text_or_empty, unique_rows
+from riskloom.llm.rows import among, document_texts, ids_and_texts, text_or_empty, unique_rows
 from riskloom.llm.tasks import Batches, map_batches, slices
 from riskloom.llm.words import Words, split_words
 from riskloom.storage.scratch import stage
 
 PART_WORDS = 64
+SHARD_TERMS = 1_000_000
 
 _TERM_WORDS, _MATCH_WORDS = 2, 5
 _LEAKS = """
@@ -60,7 +61,7 @@ def split_items(benchmark: DataFrame) -> DataFrame:
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), shard_terms: int = 1_000_000
+    docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), shard_terms: int = SHARD_TERMS
 ) -> DataFrame:
     """A row for each document and each item (``item_id``, ``question``, ``answer``) that it leaks.
 
@@ -72,7 +73,17 @@ def find_leaks(
     The index is measured, and broadcast in shards of about ``shard_terms`` terms, some 100 MB.
     Each shard takes one pass over the documents; their number does not affect the result.
     """
-    texts = document_texts(docs)
+    return _search(document_texts(docs), items, rule, shard_terms)
+
+
+def decontaminate(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """The documents, with all their columns, in which :func:`find_leaks` finds nothing."""
+    docs = unique_rows(docs, "doc_id", "text")
+    leaks = _search(ids_and_texts(docs), items, rule, SHARD_TERMS)
+    return among(docs, stage(leaks.select("doc_id").distinct()), listed=False)
+
+
+def _search(texts: DataFrame, items: DataFrame, rule: LeakRule, shard_terms: int) -> DataFrame:
     distinct = stage(
         items.groupBy(*(text_or_empty(name).alias(name) for name in ("question", "answer")))
         .agg(F.min("item_id").cast("long").alias("item_id"))
@@ -85,7 +96,7 @@ def find_leaks(
     postings = stage(weigh_postings(counted))
     shards = math.ceil((counted.agg(F.sum("frequency")).first()[0] or 0) / shard_terms)
 
-    found = [docs.sparkSession.createDataFrame([], _LEAKS).limit(0)]
+    found = [texts.sparkSession.createDataFrame([], _LEAKS).limit(0)]
     for number in range(shards):
         in_shard = F.pmod("item", F.lit(shards)) == number
         own = postings.filter(in_shard).select("item", "entry", "term", "weight").toArrow()
@@ -94,12 +105,6 @@ def find_leaks(
     return reduce(DataFrame.union, found)
 
 
-def decontaminate(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The documents, with all their columns, in which :func:`find_leaks` finds nothing."""
-    leaking = stage(find_leaks(docs, items, rule).select("doc_id").distinct())
-    return among(unique_rows(docs, "doc_id", "text"), leaking, listed=False)
-
-
 class _Shard:
     """Some items, with their index."""
 

@@ -21,7 +21,7 @@ from xxhash import xxh3_128_hexdigest
 
 from riskloom.llm.components import component_roots
 from riskloom.llm.order_minhash import BAND_MASK, BANDS, allowed_edits, are_similar, sketch
-from riskloom.llm.rows import among, document_texts, unique_rows
+from riskloom.llm.rows import among, document_texts, ids_and_texts, unique_rows
 from riskloom.llm.tasks import Batches, column_function, map_batches, slices, utf8_values
 from riskloom.llm.words import split_words
 from riskloom.operators.joins import lookup
@@ -46,11 +46,21 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
     are left out, and rows that share one count once, with the greatest text. Other columns are
     ignored.
     """
-    texts = document_texts(docs)
+    return _classes(document_texts(docs), similarity)
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """The first document of each of the :func:`near_duplicate_classes`, with all its columns."""
+    docs = unique_rows(docs, "doc_id", "text")
+    later = stage(_classes(ids_and_texts(docs), similarity).filter("doc_id != class_id"))
+    return among(docs, later, listed=False)
+
+
+def _classes(texts: DataFrame, similarity: float) -> DataFrame:
     sketches = stage(map_batches(texts, _sketch, "doc_id long, digest string, keys array<long>"))
     copies = _exact_copies(sketches)
     members = stage(_shared_buckets(among(sketches, copies, listed=False)))
-    as_words = column_function(docs.sparkSession, _packed_words, "binary")
+    as_words = column_function(texts.sparkSession, _packed_words, "binary")
     words = stage(
         among(texts, members)
         .select("doc_id", as_words("text").alias("words"))
@@ -65,12 +75,6 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
     return classes.select("doc_id", "class_id")
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """The first document of each of the :func:`near_duplicate_classes`, with all its columns."""
-    later = stage(near_duplicate_classes(docs, similarity).filter("doc_id != class_id"))
-    return among(unique_rows(docs, "doc_id", "text"), later, listed=False)
-
-
 def _sketch(batches: Batches) -> Batches:
     for batch in batches:
         for rows in slices(batch["text"]):

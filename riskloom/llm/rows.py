@@ -21,9 +21,13 @@ def unique_rows(df: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def document_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of the :func:`unique_rows`, with null texts as empty ones."""
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
-    return unique_rows(texts, "doc_id", "text")
+    """The :func:`unique_rows` of :func:`ids_and_texts`."""
+    return unique_rows(ids_and_texts(docs), "doc_id", "text")
+
+
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of every row, with null texts as empty ones."""
+    return docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
 
 
 def text_or_empty(column: str) -> Column:
