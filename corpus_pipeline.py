@@ -1,8 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode a corpus.
 
 Each stage takes what the one before it kept, and all but the last return the documents' own
-columns. A null text counts as empty. From the second stage on, rows without a ``doc_id`` are left
-out, and of rows that share one, that with the greatest text stays. No documents give no rows.
+columns. A null text counts as empty. The first and the last stage take rows one by one. The others
+leave out rows without a ``doc_id``, and of rows that share one keep that with the greatest text.
+No documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from riskloom.llm.line_dedup import drop_repeated_lines
 from riskloom.llm.near_dedup import drop_near_duplicates
 from riskloom.llm.quality import fit_quality_model, keep_good
 from riskloom.llm.queries import PIECE_MODEL
-from riskloom.llm.rows import document_texts
+from riskloom.llm.rows import ids_and_texts
 from riskloom.sources.tables import read_table
 from riskloom.storage.scratch import stage
 
@@ -45,7 +46,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether decoding them gives its text back."""
     there_and_back = pieces.round_trip(spark, pieces.model_file(PIECE_MODEL))
-    encoded = document_texts(docs).withColumn("coded", there_and_back("text"))
+    encoded = ids_and_texts(docs).withColumn("coded", there_and_back("text"))
     return encoded.select(
         "doc_id",
         "coded.ids",
