@@ -6,6 +6,9 @@ leave out rows without a ``doc_id``, and of rows that share one keep that with t
 No documents give no rows.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,15 +19,31 @@ from riskloom.llm.near_dedup import drop_near_duplicates
 from riskloom.llm.quality import fit_quality_model, keep_good
 from riskloom.llm.queries import PIECE_MODEL
 from riskloom.llm.rows import ids_and_texts
+from riskloom.session import release_memory
 from riskloom.sources.tables import read_table
 from riskloom.storage.scratch import stage
 
+Step = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _starts_clean(step: Step) -> Step:
+    """Free the shuffle files, broadcasts and memory of earlier stages before this one begins."""
+
+    @wraps(step)
+    def clean_step(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_memory(spark)
+        return step(spark, docs, sf_dir)
+
+    return clean_step
+
 
+@_starts_clean
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the folder's labels rejects."""
     return keep_good(docs, fit_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
+@_starts_clean
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that an earlier document holds, and bring ``n_chars`` up to date."""
     cleaned = drop_repeated_lines(docs).select("document.*")
@@ -33,16 +52,19 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
+@_starts_clean
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
     return drop_near_duplicates(docs)
 
 
+@_starts_clean
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that give away items of the folder's benchmark."""
     return decontaminate(docs, split_items(read_table(spark, sf_dir, "benchmark")))
 
 
+@_starts_clean
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether decoding them gives its text back."""
     there_and_back = pieces.round_trip(spark, pieces.model_file(PIECE_MODEL))
