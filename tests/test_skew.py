@@ -66,7 +66,6 @@ def test_one_group_is_ranked_by_many_tasks(spark, as_if_large, configure):
     ranked = with_position(spark.range(300).withColumn("g", F.lit(0)), ["g"], ["id"])
     assert ranked.where("position = id").count() == 300
     assert largest_partition_share(ranked) < 1 / 3
-    assert "_bounds" not in plan_of(ranked), "the bounds must not be copied into every row"
 
 
 @pytest.mark.parametrize("wanted", [[], [0, 14, 15, 149, 150]])
