@@ -1,15 +1,13 @@
 """Grouping documents that are few word edits apart, by Order MinHash and banded alignment.
 
-Two texts are candidates if their sketches agree in ``MIN_BANDS`` bands, and are linked if their
-alignment confirms it. Classes are the connected components of these links. No candidate is lost,
-yet the pairs of a bucket are never listed:
+Two texts are candidates if their sketches agree in any band, and are linked if their alignment
+confirms it. Classes are the connected components of these links. No candidate is lost, yet the
+pairs of a bucket are never listed:
 
 1. Texts with the same words are folded into one.
-2. A text leaves its ``MIN_BANDS - 1`` fullest buckets. Candidates still meet in another, and texts
-   that merely share boilerplate drop out.
-3. Each text is aligned with the first members of a few of its buckets, candidates or not. That
-   joins up a group of copies, however large, with work in proportion to its size.
-4. Buckets that still hold several components are cut into tiles of bounded size. There each text
+2. Each text is aligned with the first members of a few of its buckets. That joins up a group of
+   copies, however large, with work in proportion to its size.
+3. Buckets that still hold several components are cut into tiles of bounded size. There each text
    outside the largest component is screened against the rest, and aligned where that could link.
 """
 
@@ -25,9 +23,9 @@ from riskloom.llm.rows import among, document_texts, ids_and_texts, unique_rows
 from riskloom.llm.tasks import Batches, column_function, map_batches, slices, utf8_values
 from riskloom.llm.words import split_words
 from riskloom.operators.joins import lookup
+from riskloom.session import release_memory
 from riskloom.storage.scratch import stage
 
-MIN_BANDS = 4
 BLOCK_WORDS = 1_000_000
 
 _FIRST_TRIES = 3
@@ -38,9 +36,9 @@ _LINKS = "doc_id long, other long"
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Each ``doc_id`` with its ``class_id``, the smallest id among its near duplicates and theirs.
 
-    Similarity is 1 - word edits / words of the longer text, ignoring case and punctuation. Texts
-    that share 80% of their five-word shingles fail to become candidates less than once in a
-    billion, at 60% once in 250, and at 50% once in 8.
+    Similarity is 1 - word edits / words of the longer text, ignoring case and punctuation. By the
+    odds of the sketch, a pair at 0.8 fails to become a candidate less than once in 10,000, and at
+    0.85 less than once in a billion. The sketch is not sized for a ``similarity`` below 0.8.
 
     Texts without words are duplicates only of equal texts, and null is empty. Rows without an id
     are left out, and rows that share one count once, with the greatest text. Other columns are
@@ -60,6 +58,7 @@ def _classes(texts: DataFrame, similarity: float) -> DataFrame:
     sketches = stage(map_batches(texts, _sketch, "doc_id long, digest string, keys array<long>"))
     copies = _exact_copies(sketches)
     members = stage(_shared_buckets(among(sketches, copies, listed=False)))
+    release_memory(texts.sparkSession)  # The shuffled keys are nearly as large as the texts.
     as_words = column_function(texts.sparkSession, _packed_words, "binary")
     words = stage(
         among(texts, members)
@@ -104,37 +103,41 @@ def _exact_copies(sketches: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """Per text that may have a candidate: all ``keys`` it shares, and the ``buckets`` it stays in.
+    """Per text that has a candidate, the ``buckets`` that it shares.
 
-    Both are ordered by the size of the bucket, and in the same way for all texts.
+    They are ordered by size, and in the same way for all texts.
     """
     entries = sketches.select("doc_id", F.explode("keys").alias("key"))
     sizes = entries.groupBy("key").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
-    buckets = F.col("buckets")
+    shared = stage(sizes.filter("size > 1"))
+    release_memory(sketches.sparkSession)  # Drop one shuffle of all keys before the next.
     return (
-        entries.join(stage(sizes.filter("size > 1")), "key")
+        entries.join(shared, "key")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("size", "key", "first"))).alias("buckets"))
-        .filter(F.size(buckets) >= MIN_BANDS)
-        .withColumn("keys", buckets["key"])
-        .withColumn("buckets", F.slice(buckets, 1, F.size(buckets) - MIN_BANDS + 1))
     )
 
 
 def _first_links(members: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
-    """Align each text with the few texts that are first in most of its buckets."""
+    """Align each text with the few texts that are first in most of its buckets.
+
+    A single meeting is mostly chance, and is left to the tiles, which refute it more cheaply.
+    """
     best_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "other")
-    pairs = (
+    tries = stage(
         members.select("doc_id", F.explode("buckets.first").alias("other"))
         .filter("doc_id != other")
         .groupBy("doc_id", "other")
         .count()
+        .filter("count > 1")
         .withColumn("rank", F.row_number().over(best_first))
         .filter(F.col("rank") <= _FIRST_TRIES)
-        .join(words.select("doc_id", "words"), "doc_id")
-        .join(words.select("doc_id", "words").toDF("other", "other_words"), "other")
-        .select("doc_id", "other", "words", "other_words")
+        .select("doc_id", "other")
     )
+    pairs = tries
+    for side, name in (("doc_id", "words"), ("other", "other_words")):
+        ids = stage(tries.select(F.col(side).alias("doc_id")).distinct())
+        pairs = pairs.join(among(words.select("doc_id", "words"), ids).toDF(side, name), side)
 
     def verify(batches: Batches) -> Batches:
         for batch in batches:
@@ -172,13 +175,16 @@ def _remaining_links(
     main_blocks, other_blocks = F.col("main_blocks"), F.col("other_blocks")
     block = F.when(is_main, other_blocks + F.pmod(draw, main_blocks))
     last_partner = other_blocks + F.when(is_main, 0).otherwise(main_blocks) - 1
+    keys = members.select("doc_id", F.col("buckets.key").alias("keys"))
     tiles = (
         entries.join(unsettled, "key")
         .withColumn("block", block.otherwise(F.pmod(draw, other_blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
         .withColumn("tile", F.sort_array(F.array("block", "partner")))
         .select("doc_id", "class_id", "key", "tile", "block")
-        .join(members.select("doc_id", "keys").join(words.drop("weight"), "doc_id"), "doc_id")
+        .join(keys.join(words.drop("weight"), "doc_id"), "doc_id")
+        .withColumn("earlier_keys", F.expr("slice(keys, 1, int(array_position(keys, key)) - 1)"))
+        .drop("keys")
     )
     grouped = tiles.groupBy("key", "tile")
     return stage(grouped.applyInArrow(lambda tile: _link_tile(tile, similarity), _LINKS))
@@ -191,10 +197,10 @@ def _link_tile(tile: pa.Table, similarity: float) -> pa.Table:
     in the other text each take an edit, so counting words refutes most pairs without alignment.
     """
     tile = tile.sort_by([("block", "ascending"), ("doc_id", "ascending")])
-    key, (low, high) = tile["key"][0].as_py(), tile["tile"][0].as_py()
+    low, high = tile["tile"][0].as_py()
     askers = int(np.count_nonzero(tile["block"].to_numpy() == low))
     classes, words = tile["class_id"].to_numpy(), _unpacked_words(tile["words"])
-    keys = tile["keys"].to_numpy()
+    keys = tile["earlier_keys"].to_numpy()
     by_band = np.full((BANDS, len(tile)), BAND_MASK)
     for row, own in enumerate(keys):
         by_band[own & BAND_MASK, row] = own
@@ -207,10 +213,10 @@ def _link_tile(tile: pa.Table, similarity: float) -> pa.Table:
     component, links = classes.copy(), []
     for row in range(askers):
         start = row + 1 if low == high else askers
-        agrees = by_band[keys[row] & BAND_MASK, start:] == keys[row][:, None]
-        met_before = agrees[: np.argmax(keys[row] == key)].any(axis=0)
-        is_candidate = (agrees.sum(axis=0, dtype=np.uint8) >= MIN_BANDS) & ~met_before
-        others = start + np.flatnonzero(is_candidate & (component[start:] != component[row]))
+        met_before = (by_band[keys[row] & BAND_MASK, start:] == keys[row][:, None]).any(axis=0)
+        others = start + np.flatnonzero(~met_before & (component[start:] != component[row]))
+        if not len(others):
+            continue
         longer = np.maximum(lengths[others], lengths[row])
         unmatched = longer - np.minimum(counts[others], counts[row]).sum(axis=1, dtype=np.int64)
         for other in others[unmatched <= allowed_edits(longer, similarity)]:

@@ -4,16 +4,25 @@ After Marcais and others, "Locality-sensitive hashing for the edit distance". Pl
 text as a set. Here each shingle is labelled with how often it has occurred before, and a band
 holds several least shingles in the order of the text. So texts that repeat or rearrange the same
 material, which are far apart in edits, rarely share a band.
+
+The sketch is sized for one edit in five words. That can break every shingle of five words, but
+leaves three in five word pairs, wherever the edits fall. A band then agrees at least once in 14
+times, unless the texts repeat their pairs, and all bands fail less than once in 10,000.
+
+A band also holds the text's rough length, which keeps more unrelated texts apart. The odds above
+allow for that: edits that change the length leave a greater share of the pairs in common.
 """
 
 import numpy as np
 
 from riskloom.llm.arrays import GOLDEN, gram_hashes, mix, runs, spread
 
-SHINGLE_WORDS, BANDS, SHINGLES_PER_BAND = 5, 48, 3
-BAND_MASK = 63
+SHINGLE_WORDS, BANDS, SHINGLES_PER_BAND = 2, 128, 3
+BAND_MASK = 255
 
 _FACTORS = mix(np.arange(1, BANDS + 1, dtype=np.uint64)).astype(np.uint32)[:, None] | 1
+_LENGTH_STEP, _LENGTH_SHIFTS = 0.625, np.arange(BANDS) / BANDS
+_EDGE = np.zeros(SHINGLE_WORDS - 1, np.uint64)
 _CELLS_AT_ONCE = 1 << 20
 _FIRST_BAND = 128
 
@@ -21,9 +30,9 @@ _FIRST_BAND = 128
 def sketch(words: np.ndarray) -> np.ndarray:
     """One key per band, with the band's number in the bits of ``BAND_MASK``.
 
-    A text shorter than a shingle is one shingle. It must have at least one word.
+    The two ends of a text count as words, so that short texts have the same odds as long ones.
     """
-    shingles = gram_hashes(words, min(SHINGLE_WORDS, len(words)))
+    shingles = gram_hashes(np.concatenate([_EDGE, words, _EDGE]), SHINGLE_WORDS)
     labelled = mix(shingles + GOLDEN * _occurrence_numbers(shingles)).astype(np.uint32)
     chosen = np.empty((BANDS, min(SHINGLES_PER_BAND, len(shingles))), np.int64)
     step = max(_CELLS_AT_ONCE // len(shingles), 1)
@@ -32,7 +41,7 @@ def sketch(words: np.ndarray) -> np.ndarray:
         for places in chosen[first : first + step].T:
             places[:] = ranks.argmin(axis=1)
             ranks[np.arange(len(ranks)), places] = 0xFFFFFFFF
-    keys = np.zeros(BANDS, np.uint64)
+    keys = (np.log1p(len(words)) / _LENGTH_STEP + _LENGTH_SHIFTS).astype(np.uint64)
     for in_text_order in shingles[np.sort(chosen, axis=1)].T:
         keys = mix(keys + in_text_order)
     return keys.view(np.int64) & ~BAND_MASK | np.arange(BANDS)

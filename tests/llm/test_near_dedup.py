@@ -1,6 +1,6 @@
 import random
 from collections.abc import Iterable
-from itertools import combinations, pairwise
+from itertools import batched, combinations, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +8,7 @@ import pytest
 
 from riskloom.llm import near_dedup
 from riskloom.llm.components import component_roots
-from riskloom.llm.near_dedup import MIN_BANDS, drop_near_duplicates, near_duplicate_classes
+from riskloom.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from riskloom.llm.order_minhash import BANDS, are_similar, banded_distance, sketch
 from riskloom.llm.queries import near_duplicates
 from riskloom.llm.words import split_words
@@ -80,21 +80,40 @@ def test_no_candidate_is_lost_in_crowded_buckets(spark, monkeypatch):
     for n in range(150):
         texts[3 * n + 1] = f"{prose(n + 9, n % 30)} {passage} {prose(-n, n % 17)}"
     text_words = hashed(texts)
-    keys = {doc_id: sketch(own) for doc_id, own in text_words.items()}
     pairs = combinations(texts, 2)
     similar = [(a, b) for a, b in pairs if are_similar(text_words[a], text_words[b], 0.8)]
-    candidates = [(a, b) for a, b in similar if np.sum(keys[a] == keys[b]) >= MIN_BANDS]
-    expected = classes_of(texts, candidates)
+    expected = classes_of(texts, similar)
     assert 50 < len(set(expected.values())) < len(texts) - 50, "both outcomes should be common"
 
-    # The first alignments may also link similar texts that agree in fewer bands.
-    docs, widest = documents(spark, texts.items()), classes_of(texts, similar)
-    found = dict(rows_of(near_duplicate_classes(docs)))
-    assert all(found[n] == found[expected[n]] and widest[n] == widest[found[n]] for n in texts)
+    docs = documents(spark, texts.items())
+    assert_rows(near_duplicate_classes(docs), expected.items())
     monkeypatch.setattr(near_dedup, "_FIRST_TRIES", 0)
     assert_rows(near_duplicate_classes(docs), expected.items())
 
 
+def test_copies_are_found_down_to_the_threshold_wherever_their_edits_fall(spark):
+    # Made-up texts, each followed by a copy that is damaged on purpose.
+    texts = {}
+    cases = product([5, 10, 20, 100, 400], [5, 10, 15, 20, 25], ["even", "scattered", "mixed"] * 3)
+    for seed, (length, percent, kind) in enumerate(cases):
+        original, edits = words(seed, length), length * percent // 100
+        places = random.Random(seed).sample(range(length), edits)
+        if kind == "even":
+            places = [(2 * n + 1) * length // (2 * edits) for n in range(edits)]
+        copy = [f"other{n}" if n in places else word for n, word in enumerate(original)]
+        if kind == "mixed":
+            copy = edited(original, edits, seed)
+        texts |= {2 * seed: " ".join(original), 2 * seed + 1: " ".join(copy)}
+    own = hashed(texts)
+    similar = [
+        (a, b)
+        for a, b in batched(texts, 2)
+        if 5 * edit_distance(own[a], own[b]) <= max(len(own[a]), len(own[b]))
+    ]
+    found = near_duplicate_classes(documents(spark, texts.items()))
+    assert_rows(found, classes_of(texts, similar).items())
+
+
 def test_one_of_each_group_stays_among_odd_and_very_long_texts(spark):
     long = words(1, 60_000)
     texts = {1: " ".join(long), 2: " ".join(edited(long, 300, 1)), 3: " ".join(long[:40_000])}
