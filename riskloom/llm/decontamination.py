@@ -4,6 +4,9 @@ Items are indexed by their pairs of neighbouring words, long ones in parts. Ever
 into passages that overlap by half, so that any copy of a part lies wholly in one of them, and each
 passage is a BM25 query. What it retrieves is then verified word by word. Case, punctuation and
 spacing play no part. The index travels to the documents, which are never shuffled.
+
+Retrieval loses no shared word: any five words in a row of an item lie wholly in one of its parts,
+and score enough to retrieve it.
 """
 
 import math
@@ -13,10 +16,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import gram_hashes, offsets_of
+from riskloom.llm.arrays import gram_hashes, offsets_of, runs
 from riskloom.llm.bm25 import FULL_SCORE, InvertedIndex, weigh_postings
 from riskloom.llm.rows import among, document_texts, ids_and_texts, text_or_empty, unique_rows
 from riskloom.llm.tasks import Batches, map_batches, slices
@@ -27,6 +31,7 @@ PART_WORDS = 64
 SHARD_TERMS = 1_000_000
 
 _TERM_WORDS, _MATCH_WORDS = 2, 5
+_MATCH_TERMS = _MATCH_WORDS - _TERM_WORDS + 1
 _LEAKS = """
     doc_id long, item_id long, score double, question_overlap double, answer_overlap double,
     shared_words long
@@ -39,7 +44,8 @@ class LeakRule:
 
     Attributes:
         min_score: the share of an item part's own BM25 score at which a passage retrieves it.
-        min_overlap: a retrieved item leaks if this much of both question and answer is shared,
+            It is lowered for a part in which five words in a row score less.
+        min_overlap: an item leaks if this much of both question and answer is shared,
         min_shared_words: or if this many of its words are, as in an excerpt of a long item.
     """
 
@@ -99,7 +105,7 @@ def _search(texts: DataFrame, items: DataFrame, rule: LeakRule, shard_terms: int
     found = [texts.sparkSession.createDataFrame([], _LEAKS).limit(0)]
     for number in range(shards):
         in_shard = F.pmod("item", F.lit(shards)) == number
-        own = postings.filter(in_shard).select("item", "entry", "term", "weight").toArrow()
+        own = postings.filter(in_shard).select("item", "part", "entry", "term", "weight").toArrow()
         if len(own):
             found.append(_Shard(distinct.filter(in_shard).toArrow(), own, rule).search(texts))
     return reduce(DataFrame.union, found)
@@ -113,10 +119,20 @@ class _Shard:
         self._rule, self._item_ids = rule, items["item_id"].to_pylist()
         self._words = split_words(items["text"].combine_chunks())
         self._question_words = np.diff(split_words(items["question"].combine_chunks()).offsets)
-        item, entry, term, weight = (column.to_numpy() for column in postings.columns)
-        _, firsts, entries = np.unique(entry, return_index=True, return_inverse=True)
+        postings = postings.sort_by([("entry", "ascending"), ("term", "ascending")])
+        item, part, entry, term, weight = (column.to_numpy() for column in postings.columns)
+        firsts, lengths = runs(entry)
         self._item_of_entry = np.searchsorted(items["item"].to_numpy(), item[firsts])
-        self._index = InvertedIndex(term, entries, weight)
+
+        # Each part's weights are multiplied so that the score that retrieves it is FULL_SCORE.
+        self._boosts = np.empty(len(firsts), np.int64)
+        usual = max(math.ceil(rule.min_score * FULL_SCORE), 1)
+        for number, (first, stop) in enumerate(zip(firsts, firsts + lengths)):
+            words = _part(self._item_words(self._item_of_entry[number]), part[first])
+            lightest = _lightest_match(words, term[first:stop], weight[first:stop])
+            self._boosts[number] = math.ceil(FULL_SCORE / min(usual, lightest))
+        entries = np.repeat(np.arange(len(firsts)), lengths)
+        self._index = InvertedIndex(term, entries, weight * self._boosts[entries])
 
     def search(self, texts: DataFrame) -> DataFrame:
         shard = texts.sparkSession.sparkContext.broadcast(self)
@@ -150,8 +166,13 @@ class _Shard:
         first_passages = offsets_of(np.diff(words.offsets) // PART_WORDS + 1)
         own = first_passages[doc] + (places - words.offsets[doc]) // PART_WORDS
         passages = np.concatenate([own, np.maximum(own - 1, first_passages[doc])])
-        threshold = max(math.ceil(self._rule.min_score * FULL_SCORE), 1)
-        passage, entry, score = self._index.search(passages, np.tile(terms, 2), threshold).T
+        # A passage shares no word unless it has enough indexed terms in a row.
+        _, in_a_row = runs(places - np.arange(len(places)))
+        may_match = np.tile(np.repeat(in_a_row >= _MATCH_TERMS, in_a_row), 2)
+        asked = np.isin(passages, passages[may_match])
+        hits = self._index.search(passages[asked], np.tile(terms, 2)[asked], FULL_SCORE)
+        passage, entry, boosted = hits.T
+        score = boosted // self._boosts[entry]
 
         doc = np.searchsorted(first_passages, passage, "right") - 1
         start = words.offsets[doc] + (passage - first_passages[doc]) * PART_WORDS
@@ -161,8 +182,11 @@ class _Shard:
             retrieved[pair].append((int(score[hit]), words.hashes[start[hit] : stop[hit]]))
         return retrieved
 
+    def _item_words(self, item: int) -> np.ndarray:
+        return self._words.hashes[self._words.offsets[item] : self._words.offsets[item + 1]]
+
     def _overlap(self, item: int, passages: list[np.ndarray]) -> dict:
-        words = self._words.hashes[self._words.offsets[item] : self._words.offsets[item + 1]]
+        words = self._item_words(item)
         offered = np.sort(np.concatenate([gram_hashes(p, _MATCH_WORDS) for p in passages]))
         sought = gram_hashes(words, _MATCH_WORDS)
         found = np.searchsorted(offered, sought, "right") - np.searchsorted(offered, sought)
@@ -180,14 +204,30 @@ def _terms(words: np.ndarray) -> np.ndarray:
     return gram_hashes(words, _TERM_WORDS).view(np.int64)
 
 
+def _part_count(words: np.ndarray) -> int:
+    return math.ceil((len(words) - _MATCH_WORDS + 1) / (PART_WORDS - _MATCH_WORDS + 1))
+
+
+def _part(words: np.ndarray, number: int) -> np.ndarray:
+    """One of an item's parts, which are of even size and overlap by one word less than a match."""
+    matches, count = len(words) - _MATCH_WORDS + 1, _part_count(words)
+    return words[matches * number // count : matches * (number + 1) // count + _MATCH_WORDS - 1]
+
+
+def _lightest_match(part: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> int:
+    """The least score of five words in a row, given the part's sorted terms. Each counts once."""
+    matches = np.sort(sliding_window_view(np.searchsorted(terms, _terms(part)), _MATCH_TERMS))
+    return int((weights[matches] * (np.diff(matches, prepend=-1) > 0)).sum(axis=1).min())
+
+
 def _count_terms(batches: Batches) -> Batches:
     for batch in batches:
         counted = []
         for item, words in zip(batch["item"].to_pylist(), split_words(batch["text"])):
             if len(words) < _MATCH_WORDS:
                 continue
-            for number, part in enumerate(np.array_split(words, -(-len(words) // PART_WORDS))):
-                terms, counts = np.unique(_terms(part), return_counts=True)
+            for number in range(_part_count(words)):
+                terms, counts = np.unique(_terms(_part(words, number)), return_counts=True)
                 counted.append(np.stack(np.broadcast_arrays(item, number, terms, counts)))
         if counted:
             yield pa.record_batch(list(np.hstack(counted)), ["item", "part", "term", "frequency"])

@@ -68,6 +68,23 @@ def test_copies_are_found_wherever_they_stand(spark, shard_terms):
     assert_rows(find_leaks(docs, items, shard_terms=shard_terms)["doc_id", "item_id"], expected)
 
 
+def test_thirteen_shared_words_leak_from_anywhere_in_an_item_and_twelve_do_not(spark):
+    # Made-up excerpts: in one piece, in two, and of an item that repeats a word.
+    repetitive = [*words(7, 40), *["echo"] * 13, *words(8, 40)]
+    texts, expected = {3000: "echo " * 13}, [(3000, 3, 13)]
+    for n in range(len(LONG_ITEM) - 12):
+        texts[n] = " ".join(["filler"] * (n % 140) + LONG_ITEM[n : n + 13])
+        texts[1000 + n] = " ".join(LONG_ITEM[n : n + 12])
+        expected.append((n, 2, 13))
+    for n in range(190):
+        pieces = LONG_ITEM[n : n + 5] + ["filler"] * (2 * n + 1) + LONG_ITEM[n + 200 : n + 208]
+        texts[2000 + n] = " ".join(pieces)
+        expected.append((2000 + n, 2, 13))
+    items = table(spark, [*ITEMS, (3, " ".join(repetitive), None)], ITEM_COLUMNS)
+    leaks = find_leaks(documents(spark, texts.items()), items)
+    assert_rows(leaks["doc_id", "item_id", "shared_words"], expected)
+
+
 def test_clean_documents_stay_with_all_their_columns(spark):
     rows, settled = with_odd_rows({1: UNNAMED, 2: prose(9, 80)})
     docs = documents(spark, rows)
