@@ -1,13 +1,8 @@
 """Running Arrow functions on the executors, a small slice of the rows at a time."""
 
-import io
 import re
-import uuid
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,39 +10,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import riskloom
-from riskloom.storage.files import Location
-from riskloom.storage.scratch import scratch_path
+from riskloom.workers import prepare_workers
 
 SLICE_SIZE = 1 << 20
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 << 20
-_supplied_contexts = weakref.WeakSet()
-
 Batches = Iterator[pa.RecordBatch]
 
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Let Python workers import this package, and bound their batches unless the user has."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    package = Path(riskloom.__file__).parent
-    # A package that is not a folder was imported from an archive that Spark distributes already.
-    if spark.sparkContext in _supplied_contexts or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    folder = scratch_path(spark, "code")
-    path = f"{folder}/riskloom-{uuid.uuid4().hex}.zip"
-    Location(spark, path).write_bytes(content.getvalue())
-    Location(spark, folder).remove_at_exit()
-    spark.sparkContext.addPyFile(path)
-    _supplied_contexts.add(spark.sparkContext)
-
-
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions of this package."""
     prepare_workers(df.sparkSession)

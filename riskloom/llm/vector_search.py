@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.bit_slices import BitSlicedIndex
 from riskloom.llm.rows import unique_rows
-from riskloom.llm.tasks import Batches, map_batches, prepare_workers
+from riskloom.llm.tasks import Batches, map_batches
 from riskloom.storage.scratch import stage
+from riskloom.workers import prepare_workers
 
 _INDEX = "segment long, vec_ids binary, slices binary, dimensions long, base long"
 _LONG = np.iinfo(np.int64)

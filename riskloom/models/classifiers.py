@@ -12,8 +12,13 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.models.trees.binning import bin_examples
+from riskloom.models.trees.forest import grow_forest
+from riskloom.models.trees.models import ForestModel
+from riskloom.models.trees.tree import BinnedSet
 from riskloom.operators.splits import ClassCounts, by_class
 from riskloom.schema import LABEL
+from riskloom.session import release_memory
 from riskloom.storage.scratch import cached
 
 logger = logging.getLogger(__name__)
@@ -25,6 +30,10 @@ MAX_NEWTON_FEATURES = 1000
 _MAX_NEWTON_STEPS = 25
 _MAX_NEWTON_FITS = 3
 
+# MLlib builds every node of a forest on the Spark driver, and passes over the rows once for each
+# level of each boosted tree of each fit. Larger training sets go to ``riskloom.models.trees``.
+MAX_MLLIB_TREE_ROWS = 5_000
+
 
 class Classifier(ABC):
     """Settings from which an MLlib classifier is fitted."""
@@ -40,6 +49,9 @@ class Classifier(ABC):
         """The weight of each training row with this label."""
         return counts.balanced_weight(label)
 
+    def _binned(self, examples: DataFrame, counts: ClassCounts) -> BinnedSet:
+        return bin_examples(examples, counts, [self.class_weight(counts, n) for n in (0, 1)])
+
     @abstractmethod
     def _fit_weighted(self, examples: DataFrame, counts: ClassCounts) -> Model:
         """A model that adds ``probability``: that of class 1, or a vector for both classes."""
@@ -95,19 +107,25 @@ class Logistic(Classifier):
 class RandomForest(Classifier):
     """Deep Gini trees, each split choosing among the square root of the features.
 
-    Trees grow until their leaves are pure, or to MLlib's greatest depth, so the model grows with
-    the rows it is fitted on. ``max_rows`` bounds those: of more, about that many are drawn.
+    Trees grow until their leaves are pure, or to ``max_depth``, so the model grows with the rows
+    it is fitted on. All rows are used, unless ``max_rows`` asks for a draw of about that many.
     """
 
     name: ClassVar[str] = "random_forest"
     trees: int = 100
     max_depth: int = 30
-    max_rows: int = 1_000_000
+    max_rows: int | None = None
     seed: int = 42
 
     def _fit_weighted(self, examples: DataFrame, counts: ClassCounts) -> Model:
-        if counts.total > self.max_rows:
+        if self.max_rows is not None and counts.total > self.max_rows:
             examples = examples.sample(self.max_rows / counts.total, self.seed)
+            counts = ClassCounts.of(examples)
+        if counts.total > MAX_MLLIB_TREE_ROWS and all(counts):
+            data = self._binned(examples, counts)
+            parts = grow_forest(examples.sparkSession, data, self.trees, self.max_depth, self.seed)
+            release_memory(examples.sparkSession)  # The cells were shuffled once for every tree.
+            return ForestModel(data.thresholds, self.trees, parts)
         return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.max_depth,
