@@ -11,6 +11,7 @@ from riskloom.models.scoring import REJECTION_COLUMNS, RESPONSE_COLUMNS, answer_
 from riskloom.operators.labels import RiskRule
 from riskloom.plans.explore import explore_exports
 from riskloom.plans.train import Experiment, train_and_compare
+from riskloom.session import release_memory
 from riskloom.storage.editions import OutputFolder
 from riskloom.storage.screened_table import ScreenedTable, screened_writer
 
@@ -45,6 +46,7 @@ def retrain_and_serve(
     Each step reads only what the one before stored under ``output``, as separate jobs would.
     """
     explored = explore_exports(lines, f"{output}/exploration")
+    release_memory(lines.sparkSession)
     registry = ModelRegistry(lines.sparkSession, f"{output}/registry")
     comparison = train_and_compare(
         explored.transactions(), registry, rule, experiment, explored.accounts()
@@ -52,4 +54,5 @@ def retrain_and_serve(
     if comparison.best_run_id is None:
         raise NotTrainableError("cannot serve: no candidate has a test ROC AUC above 0")
     registry.register(comparison.best_run_id, PRODUCTION)
+    release_memory(lines.sparkSession)
     return serve_batch(requests, registry.path, f"{output}/answers")

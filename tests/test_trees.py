@@ -97,3 +97,14 @@ def test_a_large_forest_scores_a_stream(spark, examples, tmp_path):
     writer = scored["id", "p"].writeStream.format("memory").queryName("forest_scores")
     writer.trigger(availableNow=True).start().awaitTermination()
     assert_rows(spark.table("forest_scores"), with_probability(model, examples, "p")["id", "p"])
+
+
+def test_the_full_chain_serves_a_forest_from_its_stored_table(spark, tmp_path):
+    folder = data_dir("sf0.01")
+    inputs = [read_table(spark, folder, name) for name in ("export_lines", "score_requests")]
+    experiment = train.Experiment("forest", [RandomForest(4)], cross_validation=False)
+    answers = serve.retrain_and_serve(*inputs, str(tmp_path), RULE, experiment).accepted()
+    served = ModelRegistry(spark, f"{tmp_path}/registry").load().stages.stages[-1]
+    assert served.parts.inputFiles()
+    sound = answers.where("risk_probability between 0 and 1").select("request_id")
+    assert_rows(sound, scoring.score_batch(spark, folder).select("request_id"))
