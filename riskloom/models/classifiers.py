@@ -3,7 +3,9 @@
 import logging
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
 from pyspark.ml import Model
@@ -13,12 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.models.trees.binning import bin_examples
+from riskloom.models.trees.boosting import Request, boost
 from riskloom.models.trees.forest import grow_forest
-from riskloom.models.trees.models import ForestModel
+from riskloom.models.trees.models import BoostedModel, ForestModel
 from riskloom.models.trees.tree import BinnedSet
 from riskloom.operators.splits import ClassCounts, by_class
 from riskloom.schema import LABEL
-from riskloom.session import release_memory
+from riskloom.session import release_memory, run_concurrently
 from riskloom.storage.scratch import cached
 
 logger = logging.getLogger(__name__)
@@ -160,4 +163,24 @@ class BoostedTrees(Classifier):
         ).fit(examples)
 
 
+def boosts_in_step(classifier: Classifier, counts: ClassCounts) -> bool:
+    """Whether this fit is one for :func:`boost_together`."""
+    return isinstance(classifier, BoostedTrees) and counts.total > MAX_MLLIB_TREE_ROWS
+
+
+def boost_together(fits: Sequence[tuple[BoostedTrees, DataFrame, ClassCounts]]) -> list[Model]:
+    """A model for each of the settings and its examples, in as many Spark jobs as one takes."""
+    if not fits:
+        return []
+    spark = fits[0][1].sparkSession
+    binnings = {id(rows): partial(own._binned, rows, counts) for own, rows, counts in fits}
+    data = run_concurrently(spark, binnings.values())
+    requests = [
+        Request([*binnings].index(id(rows)), own.trees, own.max_depth, own.learning_rate)
+        for own, rows, _ in fits
+    ]
+    boosted = zip(requests, boost(spark, data, requests))
+    return [BoostedModel(data[request.data].thresholds, trees) for request, trees in boosted]
+
+
 CANDIDATES = (Logistic(), RandomForest(), BoostedTrees())

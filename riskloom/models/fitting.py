@@ -3,20 +3,22 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.numeric import Standardizer
 from riskloom.features.preprocessor import Preprocessor
 from riskloom.models.checks import require_trainable
-from riskloom.models.classifiers import Classifier
+from riskloom.models.classifiers import Classifier, boost_together, boosts_in_step
 from riskloom.operators.splits import ClassCounts
 from riskloom.schema import CATEGORY_COLUMNS, LABEL, NUMERIC_FEATURES
+from riskloom.session import run_concurrently
 from riskloom.storage.scratch import materialize
 
 _ROWS_PER_PARTITION = 50_000
@@ -63,6 +65,24 @@ class TrainingSet:
         return PipelineModel([self.preprocessing, classifier.fit(self.examples, self.counts)])
 
 
+def fit_all(
+    spark: SparkSession, fits: Sequence[tuple[TrainingSet, Classifier]]
+) -> list[PipelineModel]:
+    """:meth:`TrainingSet.fit` for each pair, side by side. Large boosted fits share their jobs."""
+    shared = {
+        n: (classifier, data.examples, data.counts)
+        for n, (data, classifier) in enumerate(fits)
+        if boosts_in_step(classifier, data.counts)
+    }
+    alone = {n: partial(data.fit, own) for n, (data, own) in enumerate(fits) if n not in shared}
+    steps = [partial(boost_together, [*shared.values()]), *alone.values()]
+    boosted, *others = run_concurrently(spark, steps)
+    models = dict(zip(alone, others))
+    for n, model in zip(shared, boosted):
+        models[n] = PipelineModel([fits[n][0].preprocessing, model])
+    return [models[n] for n in range(len(fits))]
+
+
 def arrange_for_fitting(customers: DataFrame, row_count: int) -> DataFrame:
     """Materialize customers in a layout that depends only on who they are.
 

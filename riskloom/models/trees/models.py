@@ -72,6 +72,20 @@ class ForestModel(FittedStage):
         return _summed_leaves(self.thresholds, lambda: map(unpack, parts.value))
 
 
+@dataclass
+class BoostedModel(FittedStage):
+    """Trees, each the arrays of a ``Tree`` and its values, that add up to half the log-odds."""
+
+    thresholds: list[list[float]]
+    trees: list[list[list[float]]]
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        prepare_workers(dataset.sparkSession)
+        trees = [[*map(np.array, tree)] for tree in self.trees]
+        margin = _summed_leaves(self.thresholds, lambda: trees)
+        return dataset.withColumn("probability", 1 / (1 + F.exp(-2 * margin)))
+
+
 def _summed_leaves(thresholds: list[list[float]], trees: Callable) -> Column:
     def total(rows: pa.Array) -> pa.Array:
         bins = by_feature(rows.to_pylist(), len(thresholds))

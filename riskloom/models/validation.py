@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.models.classifiers import BoostedTrees, Classifier
-from riskloom.models.fitting import FeatureSet, TrainingSet, with_probability
+from riskloom.models.fitting import FeatureSet, TrainingSet, fit_all, with_probability
 from riskloom.operators.metrics import evaluate
 from riskloom.operators.reshape import literal_table
 from riskloom.schema import LABEL
@@ -40,12 +40,13 @@ def cross_validate(
     others = [customers.where(fold != n) for n in range(folds)]
     prepared = run_concurrently(spark, [partial(TrainingSet.prepare, o, features) for o in others])
 
-    def validate(candidate_no: int, n: int) -> DataFrame:
-        model = prepared[n].fit(candidates[candidate_no - 1])
+    def validate(model: PipelineModel, candidate_no: int, n: int) -> DataFrame:
         return scored_outcomes(model, customers.where(fold == n), candidate_no=candidate_no, fold=n)
 
-    fits = product(range(1, len(candidates) + 1), range(folds))
-    predictions = run_concurrently(spark, [partial(validate, *fit) for fit in fits])
+    fits = list(product(range(1, len(candidates) + 1), range(folds)))
+    models = fit_all(spark, [(prepared[n], candidates[number - 1]) for number, n in fits])
+    steps = [partial(validate, model, *fit) for model, fit in zip(models, fits)]
+    predictions = run_concurrently(spark, steps)
     all_folds = Window.partitionBy("candidate_no")
     fold_rows = F.col("positives") + F.col("negatives")
     return evaluate(reduce(DataFrame.union, predictions), ["candidate_no", "fold"]).select(

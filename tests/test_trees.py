@@ -10,7 +10,7 @@ from riskloom.models import classifiers
 from riskloom.models.classifiers import BoostedTrees, Logistic, RandomForest
 from riskloom.models.fitting import standard_features, with_probability
 from riskloom.models.registry import ModelRegistry
-from riskloom.models.trees import binning, forest, models
+from riskloom.models.trees import binning, boosting, forest, models
 from riskloom.models.trees.tree import LEAF, unpack
 from riskloom.models.validation import boosting_grid, tune_boosted_trees
 from riskloom.operators.splits import ClassCounts, SplitPlan
@@ -99,6 +99,47 @@ def test_a_large_forest_scores_a_stream(spark, examples, tmp_path):
     assert_rows(spark.table("forest_scores"), with_probability(model, examples, "p")["id", "p"])
 
 
+@pytest.fixture(scope="module")
+def transactions(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("learnable")
+    write_learnable_payments(folder)
+    return payments(spark, str(folder))
+
+
+@pytest.fixture
+def boosting_passes(monkeypatch) -> list[int]:
+    """Notes for every pass over the data how many fits it served."""
+    served, total = [], boosting._total
+
+    def counted(histograms):
+        served.append(len(totals := total(histograms)))
+        return totals
+
+    monkeypatch.setattr(boosting, "_total", counted)
+    return served
+
+
+def test_boosting_in_step_gives_the_models_of_mllib(examples, monkeypatch):
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_CHECKPOINT", 2)
+    half = examples.where("id % 2 = 0")
+    settings = [BoostedTrees(6, 3, 0.3), BoostedTrees(3, 2, 0.1), BoostedTrees(4, 3, 0.2)]
+    fits = [(s, rows, ClassCounts.of(rows)) for s, rows in zip(settings, [examples, half, half])]
+    for (own, rows, counts), model in zip(fits, classifiers.boost_together(fits)):
+        weighted = rows.selectExpr("*", f"if({LABEL} = 1, {counts.boosting_weight(1)}D, 1) as w")
+        sizes = {"maxIter": own.trees, "maxDepth": own.max_depth, "stepSize": own.learning_rate}
+        expected = GBTClassifier(**sizes, labelCol=LABEL, weightCol="w").fit(weighted)
+        assert len(model.trees) == own.trees
+        np.testing.assert_allclose(*(probabilities(m, rows) for m in (model, expected)), atol=1e-8)
+
+
+def test_all_fits_of_a_search_share_their_passes(transactions, boosting_passes):
+    features, plan = standard_features(), SplitPlan(folds=2)
+    split = train.split_for_training(labelled_customers(transactions, RULE), features, plan)
+    search = tune_boosted_trees(split, features, 2, boosting_grid((2, 3), trees=2))
+    assert max(column_of(search, "cv_mean_auc")) > 0.82
+    assert boosting_passes == [8, 8, 4] * 2
+
+
 def test_the_full_chain_serves_a_forest_from_its_stored_table(spark, tmp_path):
     folder = data_dir("sf0.01")
     inputs = [read_table(spark, folder, name) for name in ("export_lines", "score_requests")]
