@@ -154,6 +154,8 @@ class BoostedTrees(Classifier):
         return counts.boosting_weight(label)
 
     def _fit_weighted(self, examples: DataFrame, counts: ClassCounts) -> Model:
+        if boosts_in_step(self, counts):
+            return boost_together([(self, examples, counts)])[0]
         return GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.max_depth,

@@ -140,6 +140,18 @@ def test_all_fits_of_a_search_share_their_passes(transactions, boosting_passes):
     assert boosting_passes == [8, 8, 4] * 2
 
 
+def test_the_winner_of_a_large_search_is_refitted_and_saved(
+    spark, transactions, tmp_path, boosting_passes
+):
+    registry, grid = ModelRegistry(spark, str(tmp_path)), boosting_grid((3,), trees=2)
+    experiment = train.Experiment("tuned", grid, split=SplitPlan(folds=2))
+    winner = train.tune_and_train(transactions, registry, RULE, experiment).winner
+    assert boosting_passes == [4] * 6 + [1] * 6
+    scored = registry.load_run(winner.model.version).score(labelled_customers(transactions, RULE))
+    expected = rows_of(winner.predictions["customer_id", "probability"])
+    assert_rows(scored["customer_id", "risk_probability"], expected)
+
+
 def test_the_full_chain_serves_a_forest_from_its_stored_table(spark, tmp_path):
     folder = data_dir("sf0.01")
     inputs = [read_table(spark, folder, name) for name in ("export_lines", "score_requests")]
