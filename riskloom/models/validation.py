@@ -6,7 +6,7 @@ turn. Here each fold is preprocessed once, and all fits share the cluster side b
 
 from collections.abc import Sequence
 from functools import partial, reduce
-from itertools import product
+from itertools import batched, product
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
@@ -36,16 +36,33 @@ def cross_validate(
     ``customers`` come from ``split_customers``; the test set, which has no fold, is never used.
     Candidates are numbered from 1. ``train_rows`` and ``cv_mean_auc`` cover all of their folds.
     """
-    spark, fold = customers.sparkSession, F.col("fold")
-    others = [customers.where(fold != n) for n in range(folds)]
-    prepared = run_concurrently(spark, [partial(TrainingSet.prepare, o, features) for o in others])
+    _, models = fit_on_each(without_each_fold(customers, folds), features, candidates)
+    return score_folds(customers, models)
+
+
+def without_each_fold(customers: DataFrame, folds: int) -> list[DataFrame]:
+    """For each fold, the customers of the other folds."""
+    return [customers.where(F.col("fold") != n) for n in range(folds)]
 
-    def validate(model: PipelineModel, candidate_no: int, n: int) -> DataFrame:
-        return scored_outcomes(model, customers.where(fold == n), candidate_no=candidate_no, fold=n)
 
-    fits = list(product(range(1, len(candidates) + 1), range(folds)))
-    models = fit_all(spark, [(prepared[n], candidates[number - 1]) for number, n in fits])
-    steps = [partial(validate, model, *fit) for model, fit in zip(models, fits)]
+def fit_on_each(
+    groups: Sequence[DataFrame], features: FeatureSet, candidates: Sequence[Classifier]
+) -> tuple[list[TrainingSet], list[Sequence[PipelineModel]]]:
+    """For each group of customers, its training set and every candidate's model of it."""
+    spark = groups[0].sparkSession
+    prepared = run_concurrently(spark, [partial(TrainingSet.prepare, g, features) for g in groups])
+    models = fit_all(spark, list(product(prepared, candidates)))
+    return prepared, list(batched(models, len(candidates)))
+
+
+def score_folds(customers: DataFrame, models: Sequence[Sequence[PipelineModel]]) -> DataFrame:
+    """:func:`cross_validate`, given the candidates' models :func:`without_each_fold`."""
+    spark, fold = customers.sparkSession, F.col("fold")
+    steps = [
+        partial(scored_outcomes, model, customers.where(fold == n), candidate_no=number, fold=n)
+        for n, own in enumerate(models)
+        for number, model in enumerate(own, 1)
+    ]
     predictions = run_concurrently(spark, steps)
     all_folds = Window.partitionBy("candidate_no")
     fold_rows = F.col("positives") + F.col("negatives")

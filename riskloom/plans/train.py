@@ -18,10 +18,12 @@ from riskloom.models.registry import ModelRegistry, TrainedModel
 from riskloom.models.scorecard import scorecard_features, scorecard_table
 from riskloom.models.validation import (
     candidate_means,
-    cross_validate,
+    fit_on_each,
     is_best,
+    score_folds,
     scored_outcomes,
     tune_boosted_trees,
+    without_each_fold,
 )
 from riskloom.operators.labels import RiskRule
 from riskloom.operators.metrics import METRICS, evaluate
@@ -155,13 +157,9 @@ def train_on_segments(
 def compare(customers: DataFrame, registry: ModelRegistry, experiment: Experiment) -> Comparison:
     """Cross-validate, fit, test, save and record every candidate, and name the best."""
     customers = split_for_training(customers, experiment.features, experiment.split)
-    steps, metrics = [partial(_test_candidates, customers, experiment, registry)], [*METRICS]
-    if experiment.cross_validation:
-        steps.append(partial(_validate_candidates, customers, experiment))
-        metrics.insert(0, "cv_mean_auc")
-    (models, figures), *validated = run_concurrently(registry.spark, steps)
-    for means in validated:
-        figures = figures.join(means, "candidate_no")
+    folds = experiment.split.folds if experiment.cross_validation else 0
+    models, figures = _test_candidates(customers, experiment, registry, folds)
+    metrics = ["cv_mean_auc", *METRICS] if folds else [*METRICS]
     results = materialize(
         figures.withColumn("is_best", is_best("roc_auc")).select(
             "run_id", "model_name", "train_rows", "test_rows", *metrics, "is_best"
@@ -212,19 +210,15 @@ def _with_account_measures(customers: DataFrame, accounts: DataFrame) -> DataFra
     return materialize(customers.join(by_customer, "customer_id", "left"))
 
 
-def _validate_candidates(customers: DataFrame, experiment: Experiment) -> DataFrame:
-    folds = experiment.split.folds
-    fold_scores = cross_validate(customers, experiment.features, experiment.candidates, folds)
-    return candidate_means(fold_scores).drop("train_rows")
-
-
 def _test_candidates(
-    customers: DataFrame, experiment: Experiment, registry: ModelRegistry
+    customers: DataFrame, experiment: Experiment, registry: ModelRegistry, folds: int = 0
 ) -> tuple[Sequence[TrainedModel], DataFrame]:
-    training_set = TrainingSet.prepare(customers.where("split = 'train'"), experiment.features)
+    # The folds are fitted along with the final models, so that they can share passes.
+    groups = [customers.where("split = 'train'"), *without_each_fold(customers, folds)]
+    prepared, (final, *by_fold) = fit_on_each(groups, experiment.features, experiment.candidates)
 
     def run(candidate_no: int, candidate: Classifier) -> tuple[TrainedModel, DataFrame]:
-        model = registry.save(training_set.fit(candidate))
+        model = registry.save(final[candidate_no - 1])
         return model, scored_outcomes(
             model.stages,
             customers.where("split = 'test'"),
@@ -236,9 +230,12 @@ def _test_candidates(
     runs = [partial(run, *numbered) for numbered in enumerate(experiment.candidates, 1)]
     models, scores = zip(*run_concurrently(registry.spark, runs))
     figures = evaluate(reduce(DataFrame.union, scores), ["candidate_no", "run_id", "model_name"])
+    if by_fold:
+        means = candidate_means(score_folds(customers, by_fold))
+        figures = figures.join(means.drop("train_rows"), "candidate_no")
     return models, figures.withColumns(
         {
-            "train_rows": F.lit(training_set.counts.total).cast("bigint"),
+            "train_rows": F.lit(prepared[0].counts.total).cast("bigint"),
             "test_rows": F.col("positives") + F.col("negatives"),
         }
     )

@@ -152,6 +152,17 @@ def test_the_winner_of_a_large_search_is_refitted_and_saved(
     assert_rows(scored["customer_id", "risk_probability"], expected)
 
 
+def test_a_comparison_boosts_its_folds_and_its_final_model_together(
+    spark, transactions, tmp_path, boosting_passes
+):
+    registry, candidates = ModelRegistry(spark, str(tmp_path)), [Logistic(), BoostedTrees(2, 3)]
+    experiment = train.Experiment("large", candidates, split=SplitPlan(folds=2))
+    results = train.train_and_compare(transactions, registry, RULE, experiment).results
+    assert boosting_passes == [3] * 6
+    boosted = results.where("model_name = 'boosted_trees'").first()
+    assert min(boosted.cv_mean_auc, boosted.roc_auc) > 0.82
+
+
 def test_the_full_chain_serves_a_forest_from_its_stored_table(spark, tmp_path):
     folder = data_dir("sf0.01")
     inputs = [read_table(spark, folder, name) for name in ("export_lines", "score_requests")]
