@@ -31,7 +31,7 @@ from riskloom.operators.splits import SplitPlan, split_customers
 from riskloom.plans.label import segmented_customers
 from riskloom.plans.prepare import labelled_customers
 from riskloom.schema import ACCOUNT_MEASURES, LABEL
-from riskloom.session import run_concurrently
+from riskloom.session import release_memory, run_concurrently
 from riskloom.storage.editions import publish_table
 from riskloom.storage.scratch import materialize
 
@@ -160,6 +160,7 @@ def compare(customers: DataFrame, registry: ModelRegistry, experiment: Experimen
     folds = experiment.split.folds if experiment.cross_validation else 0
     models, figures = _test_candidates(customers, experiment, registry, folds)
     metrics = ["cv_mean_auc", *METRICS] if folds else [*METRICS]
+    release_memory(registry.spark)
     results = materialize(
         figures.withColumn("is_best", is_best("roc_auc")).select(
             "run_id", "model_name", "train_rows", "test_rows", *metrics, "is_best"

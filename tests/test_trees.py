@@ -163,6 +163,14 @@ def test_a_comparison_boosts_its_folds_and_its_final_model_together(
     assert min(boosted.cv_mean_auc, boosted.roc_auc) > 0.82
 
 
+def test_large_ensembles_predict_the_cluster_label_for_everyone(spark, transactions, tmp_path):
+    registry, candidates = ModelRegistry(spark, str(tmp_path)), [RandomForest(4), BoostedTrees(2)]
+    experiment = train.Experiment("segments", candidates, cross_validation=False)
+    trained = train.train_on_segments(transactions, registry, RULE.as_of, experiment)
+    sound = trained.predictions.where("probability between 0 and 1").groupBy("run_id").count()
+    assert column_of(sound, "count") == [labelled_customers(transactions, RULE).count()] * 2
+
+
 def test_the_full_chain_serves_a_forest_from_its_stored_table(spark, tmp_path):
     folder = data_dir("sf0.01")
     inputs = [read_table(spark, folder, name) for name in ("export_lines", "score_requests")]
