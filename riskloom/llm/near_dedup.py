@@ -9,6 +9,10 @@ pairs of a bucket are never listed:
    copies, however large, with work in proportion to its size.
 3. Buckets that still hold several components are cut into tiles of bounded size. There each text
    outside the largest component is screened against the rest, and aligned where that could link.
+
+The tiles of a bucket grow with the square of its size. So a bucket that needs several first loses
+the texts that have too much of their own to be similar to another component's, as when a common
+passage is all that brought them together.
 """
 
 import numpy as np
@@ -17,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
+from riskloom.llm.arrays import gram_hashes, mix
 from riskloom.llm.components import component_roots
 from riskloom.llm.order_minhash import BAND_MASK, BANDS, allowed_edits, are_similar, sketch
 from riskloom.llm.rows import among, document_texts, ids_and_texts, unique_rows
@@ -29,6 +34,7 @@ from riskloom.storage.scratch import stage
 BLOCK_WORDS = 1_000_000
 
 _FIRST_TRIES = 3
+_GRAM_SIZES = (1, 2, 3)
 _WORDS_PER_ROW = 256
 _LINKS = "doc_id long, other long"
 
@@ -158,8 +164,21 @@ def _remaining_links(
             "doc_id", "class_id", "weight", F.explode("buckets.key").alias("key")
         )
     )
+    tiles = _tiles(_thin_crowds(entries, words, similarity))
+    keys = members.select("doc_id", F.col("buckets.key").alias("keys"))
+    tiles = (
+        tiles.join(keys.join(words.drop("weight"), "doc_id"), "doc_id")
+        .withColumn("earlier_keys", F.expr("slice(keys, 1, int(array_position(keys, key)) - 1)"))
+        .drop("keys")
+    )
+    grouped = tiles.groupBy("key", "tile")
+    return stage(grouped.applyInArrow(lambda tile: _link_tile(tile, similarity), _LINKS))
+
+
+def _unsettled_buckets(entries: DataFrame) -> DataFrame:
+    """The buckets with several classes: the heaviest class, and how to cut them into blocks."""
     largest = F.max(F.struct("weight", "class_id"))
-    unsettled = stage(
+    return stage(
         entries.groupBy("key", "class_id")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("key")
@@ -170,34 +189,112 @@ def _remaining_links(
         )
         .filter("other_blocks > 0")
     )
-    # The main class's blocks come last, and meet only the other blocks.
+
+
+def _thin_crowds(entries: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+    """The entries of unsettled buckets, without crowded texts where they can link nothing."""
+    unsettled, is_crowded = _unsettled_buckets(entries), F.col("other_blocks") > 1
+    placed = entries.join(unsettled, "key")
+    if unsettled.filter(is_crowded).isEmpty():
+        return placed
+    crowd = placed.filter(is_crowded).select("doc_id", "class_id").distinct()
+    bounds = _edit_bounds(stage(crowd.join(words.drop("weight"), "doc_id")), similarity)
+    judged = placed.join(bounds, "doc_id", "left")
+    # The longer text of a similar pair allows as many edits as either of the two needs. The bounds
+    # say nothing of texts outside the crowd, so a bucket with one of those stays whole.
+    buckets = judged.groupBy("key").agg(
+        F.expr("max(allowed) filter (where needed <= allowed)").alias("reach"),
+        F.bool_or(F.isnull("needed")).alias("stays_whole"),
+    )
+    could_link = "stays_whole or (needed <= possible and needed <= reach)"
+    kept = stage(judged.join(buckets, "key").filter(could_link).select(entries.columns))
+    return kept.join(_unsettled_buckets(kept), "key")
+
+
+def _edit_bounds(crowd: DataFrame, similarity: float) -> DataFrame:
+    """Per text, the edits ``needed`` at least to reach any text of another class in the ``crowd``.
+
+    A run of a few words that no other class has cannot survive an alignment with one, and runs
+    that do not overlap take an edit each. The text's own length has ``allowed`` edits. If it needs
+    more than are ``possible``, no longer text is similar to it either.
+    """
+
+    def list_grams(batches: Batches) -> Batches:
+        for batch in batches:
+            grams = [np.unique(_grams(text)) for text in _unpacked_words(batch["words"])]
+            listed = pa.array(grams, pa.list_(pa.int64()))
+            yield batch.select(["doc_id", "class_id"]).append_column("grams", listed)
+
+    def judge(batches: Batches) -> Batches:
+        for batch in batches:
+            both = zip(_unpacked_words(batch["words"]), batch["shared"].to_pylist())
+            bounds = [_bounds(text, shared or [], similarity) for text, shared in both]
+            columns = dict(zip(names, np.array(bounds, np.int64).reshape(-1, len(names)).T))
+            yield pa.record_batch({"doc_id": batch["doc_id"], **columns})
+
+    names = ["needed", "allowed", "possible"]
+    listed = map_batches(crowd, list_grams, "doc_id long, class_id long, grams array<long>")
+    grams = listed.select("doc_id", "class_id", F.explode("grams").alias("gram"))
+    is_shared = (F.min("class_id") < F.max("class_id")).alias("is_shared")
+    shared = (
+        grams.join(stage(grams.groupBy("gram").agg(is_shared).filter("is_shared")), "gram")
+        .groupBy("doc_id")
+        .agg(F.collect_list("gram").alias("shared"))
+    )
+    schema = ", ".join(f"{name} long" for name in ["doc_id", *names])
+    return stage(map_batches(crowd.join(shared, "doc_id", "left"), judge, schema))
+
+
+def _grams(words: np.ndarray) -> np.ndarray:
+    """The hashes of a text's runs of words, for each of the ``_GRAM_SIZES`` in turn."""
+    singles = mix(words.astype(np.uint64))
+    return np.concatenate([gram_hashes(singles, size) for size in _GRAM_SIZES]).view(np.int64)
+
+
+def _bounds(words: np.ndarray, shared: list[int], similarity: float) -> tuple[int, int, int]:
+    is_own = ~np.isin(_grams(words), shared)
+    counts = [max(len(words) - size + 1, 0) for size in _GRAM_SIZES]
+    latest_start = np.full(len(words), -1)
+    for size, own in zip(_GRAM_SIZES, np.split(is_own, np.cumsum(counts))):
+        starts = np.flatnonzero(own)
+        np.maximum.at(latest_start, starts + size - 1, starts)
+    edits = free = 0
+    for end, start in enumerate(latest_start.tolist()):
+        if start >= free:
+            edits, free = edits + 1, end + 1
+    # An inserted word also breaks a run of several, and the longer text then allows more edits.
+    longest = len(words) + edits - np.count_nonzero(is_own[: len(words)])
+    return edits, allowed_edits(len(words), similarity), allowed_edits(longest, similarity)
+
+
+def _tiles(placed: DataFrame) -> DataFrame:
+    """Each entry once for every tile, a pair of its bucket's blocks, that it takes part in.
+
+    The main class's blocks come last, and meet only the other blocks. Those meet each other too,
+    and the texts within one of them meet in its tile with the first block of the main class.
+    """
     is_main, draw = F.col("class_id") == F.col("main_class"), F.xxhash64("doc_id")
     main_blocks, other_blocks = F.col("main_blocks"), F.col("other_blocks")
     block = F.when(is_main, other_blocks + F.pmod(draw, main_blocks))
     last_partner = other_blocks + F.when(is_main, 0).otherwise(main_blocks) - 1
-    keys = members.select("doc_id", F.col("buckets.key").alias("keys"))
-    tiles = (
-        entries.join(unsettled, "key")
-        .withColumn("block", block.otherwise(F.pmod(draw, other_blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
+    partners = F.array_remove(F.sequence(F.lit(0), last_partner), F.col("block"))
+    meets_own = (F.col("partner") == other_blocks).alias("meets_own_block")
+    return (
+        placed.withColumn("block", block.otherwise(F.pmod(draw, other_blocks)))
+        .withColumn("partner", F.explode(partners))
         .withColumn("tile", F.sort_array(F.array("block", "partner")))
-        .select("doc_id", "class_id", "key", "tile", "block")
-        .join(keys.join(words.drop("weight"), "doc_id"), "doc_id")
-        .withColumn("earlier_keys", F.expr("slice(keys, 1, int(array_position(keys, key)) - 1)"))
-        .drop("keys")
+        .select("doc_id", "class_id", "key", "tile", "block", meets_own)
     )
-    grouped = tiles.groupBy("key", "tile")
-    return stage(grouped.applyInArrow(lambda tile: _link_tile(tile, similarity), _LINKS))
 
 
 def _link_tile(tile: pa.Table, similarity: float) -> pa.Table:
-    """Align the candidates between a tile's two blocks, or within its one, unless joined already.
+    """Align the candidates between a tile's blocks, and within the first if that is due here.
 
     A pair is looked at only in the first bucket that its texts share. Words that have no partner
     in the other text each take an edit, so counting words refutes most pairs without alignment.
     """
     tile = tile.sort_by([("block", "ascending"), ("doc_id", "ascending")])
-    low, high = tile["tile"][0].as_py()
+    low, meets_own_block = tile["tile"][0][0].as_py(), tile["meets_own_block"][0].as_py()
     askers = int(np.count_nonzero(tile["block"].to_numpy() == low))
     classes, words = tile["class_id"].to_numpy(), _unpacked_words(tile["words"])
     keys = tile["earlier_keys"].to_numpy()
@@ -212,7 +309,7 @@ def _link_tile(tile: pa.Table, similarity: float) -> pa.Table:
 
     component, links = classes.copy(), []
     for row in range(askers):
-        start = row + 1 if low == high else askers
+        start = row + 1 if meets_own_block else askers
         met_before = (by_band[keys[row] & BAND_MASK, start:] == keys[row][:, None]).any(axis=0)
         others = start + np.flatnonzero(~met_before & (component[start:] != component[row]))
         if not len(others):

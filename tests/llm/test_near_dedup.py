@@ -1,6 +1,6 @@
 import random
 from collections.abc import Iterable
-from itertools import batched, combinations, pairwise, product
+from itertools import batched, combinations, pairwise, permutations, product
 
 import numpy as np
 import pyarrow as pa
@@ -91,6 +91,46 @@ def test_no_candidate_is_lost_in_crowded_buckets(spark, monkeypatch):
     assert_rows(near_duplicate_classes(docs), expected.items())
 
 
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[tuple[int, int]]:
+    """Notes for each run how many bucket entries went to the tiles, and how many rows they made."""
+    counts, tiles = [], near_dedup._tiles
+
+    def counted(placed):
+        counts.append((placed.count(), tiles(placed).count()))
+        return tiles(placed)
+
+    monkeypatch.setattr(near_dedup, "_tiles", counted)
+    return counts
+
+
+def test_texts_that_only_share_a_passage_are_not_paired_up(spark, monkeypatch, tile_rows):
+    # Made-up texts that all end in the same passage, and a damaged copy of every hundredth.
+    originals = {n: words(n + 9, 50) + words(2, 60) for n in range(400)}
+    copies = {n + 1000: edited(originals[n], 8, n) for n in range(0, 400, 100)}
+    docs = documents(spark, [(n, " ".join(text)) for n, text in (originals | copies).items()])
+    monkeypatch.setattr(near_dedup, "_FIRST_TRIES", 0)
+    for block_words in (near_dedup.BLOCK_WORDS, 2_000):
+        monkeypatch.setattr(near_dedup, "BLOCK_WORDS", block_words)
+        assert_rows(near_duplicate_classes(docs), [(n, n % 1000) for n in originals | copies])
+    (entries, in_whole_buckets), (_, in_cut_buckets) = tile_rows
+    assert in_whole_buckets == entries and in_cut_buckets < entries / 5
+
+
+@pytest.mark.parametrize("similarity", [0.5, 0.8, 0.9])
+def test_a_text_is_never_set_aside_from_one_that_it_is_similar_to(similarity):
+    outcomes = set()
+    for seed in range(1500):
+        draw = random.Random(seed)
+        original = draw.choices(range(draw.choice([4, 500])), k=draw.choice([1, 5, 10, 40]))
+        copy = edited(original, draw.randint(0, len(original)), seed)
+        for a, b in permutations([np.array(original), np.array(copy)]) if copy else []:
+            needed, _, possible = near_dedup._bounds(a, near_dedup._grams(b).tolist(), similarity)
+            assert needed <= edit_distance(a, b)
+            outcomes.add((needed > possible, are_similar(a, b, similarity)))
+    assert (True, True) not in outcomes and {(True, False), (False, True)} <= outcomes
+
+
 def test_copies_are_found_down_to_the_threshold_wherever_their_edits_fall(spark):
     # Made-up texts, each followed by a copy that is damaged on purpose.
     texts = {}
